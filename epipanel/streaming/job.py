@@ -1,0 +1,51 @@
+"""What all streaming jobs share: a folder, a checkpoint and exactly-once batches."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from epipanel.sources.store import StoredTable
+
+# The order in which reports count as having arrived.
+ARRIVAL = ("received_at", "row_id")
+
+
+class StreamJob(ABC):
+    """A job whose tables and checkpoint lie in one folder of shared storage.
+
+    After a stop Spark replays the last unfinished batch under its old number. Every table records
+    the last batch that it took, so each batch reaches each table exactly once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume: a batch every ``interval``, or without one until caught up."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
+        return writer.foreachBatch(self.process).start(checkpointLocation=f"{self.folder}/checkpoint")
+
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process whatever has arrived since the last run, then stop."""
+        self.start(*streams).awaitTermination()
+
+    def table(self, name: str) -> StoredTable:
+        """One of the job's stored tables."""
+        return StoredTable(self.spark, f"{self.folder}/{name}")
+
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The one stream, reduced to the needed columns, whose batches the job processes."""
+
+    @abstractmethod
+    def process(self, rows: DataFrame, batch: int) -> None:
+        """Apply a batch to the stored tables. Applying it again must change nothing."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's output as of the last completed batch."""

@@ -20,6 +20,8 @@ MAX_HOT_KEYS = 1024
 MAX_PIECES = 32_768
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 500
+_TASKS_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -32,6 +34,12 @@ def piece_rows(spark: SparkSession) -> int:
     return max(1, hot_rows(spark) // 8)
 
 
+def max_pieces(spark: SparkSession) -> int:
+    """How many pieces are worth making: several for each task that a shuffle can have."""
+    shuffle_tasks = spark.conf.get(_ADAPTIVE_TASKS_SETTING, None) or spark.conf.get(_TASKS_SETTING)
+    return min(MAX_PIECES, 8 * max(int(shuffle_tasks), spark.sparkContext.defaultParallelism))
+
+
 def sample_keys(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """A thin sample of the keys, with the number of ``rows`` that each sampled row stands for."""
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows(frame.sparkSession))

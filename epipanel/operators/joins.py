@@ -4,45 +4,49 @@ Adaptive execution cannot split the right side of a left join, either side of a
 join fed directly by an aggregate, and those are the joins that raw reports go through. Here the
 larger side of each hot key is salted into pieces and its other side is copied to every piece.
 Without a hot key the result is a plain join, which Spark broadcasts if it finds a side small.
+
+The salt is a hash of an id column, so a retried task sends every row to the same piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.operators.hot_keys import MAX_PIECES, hottest, piece_rows, sample_keys
+from epipanel.operators.hot_keys import MAX_PIECES, hottest, max_pieces, piece_rows, sample_keys
 from epipanel.operators.projection import all_present, stack_labelled
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to possibly skewed ``rows``."""
-    return salted_join(rows, lookup, keys, "left", left_id=row_id)
+    splits = _hot_key_splits({"left": rows}, keys)
+    if splits is None:
+        return rows.join(lookup, list(keys), "left")
+    salted = _with_splits(rows, splits, keys).select(*rows.columns, _own_piece(keys, row_id))
+    copies = _with_splits(lookup, splits, keys).select(*lookup.columns, _explode(_all_pieces()))
+    # Knowing the copies to be unique lets Catalyst skip the join where its columns are unused.
+    unique = copies.dropDuplicates([*keys, "_salt"])
+    return salted.join(unique, [*keys, "_salt"], "left").drop("_salt")
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    *,
-    left_id: str,
-    right_id: str | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, left_id: str, right_id: str
 ) -> DataFrame:
-    """The rows of ``left.join(right, keys, how)``, for an inner, left or full join.
-
-    The salt is a hash of a side's id column, so a retried task sends every row to the same
-    piece. Leave ``right_id`` out if the right side has one row per key.
-    """
-    splittable = {"left": left, "right": right} if right_id else {"left": left}
-    splits = _hot_key_splits(splittable, keys)
+    """The rows of ``left.join(right, keys, how)``, for an inner, left or full join."""
+    splits = _hot_key_splits({"left": left, "right": right}, keys)
     if splits is None:
         return left.join(right, list(keys), how)
 
-    joined = _salted(left, "left", left_id, keys, splits).join(
-        _salted(right, "right", right_id or keys[0], keys, splits), [*keys, "_salt"], how
+    def salted(frame: DataFrame, side: str, row_id: str) -> DataFrame:
+        copied = F.coalesce(F.col("_split_side") != side, F.lit(False))
+        salts = F.when(copied, _all_pieces()).otherwise(F.array(_own_piece(keys, row_id)))
+        columns = (*frame.columns, copied.alias(f"_{side}_copy"), _explode(salts))
+        return _with_splits(frame, splits, keys).select(*columns)
+
+    joined = salted(left, "left", left_id).join(
+        salted(right, "right", right_id), [*keys, "_salt"], how
     )
     # The key of a copied row is known to match, so a copy whose own piece is empty is surplus.
     matched = all_present(["_left_copy", "_right_copy"])
@@ -62,21 +66,26 @@ def _hot_key_splits(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFra
     sizes = sample.groupBy(*keys).agg(
         (left_rows * right_rows).alias("rows"),
         F.when(left_rows >= right_rows, "left").otherwise("right").alias("_split_side"),
-        F.ceil(F.least(wanted, F.lit(MAX_PIECES))).alias("_pieces"),
+        F.ceil(F.least(wanted, F.lit(max_pieces(spark)))).alias("_pieces"),
     )
     splits = hottest(sizes).drop("rows").toArrow()
     return spark.createDataFrame(splits) if splits.num_rows else None
 
 
-def _salted(
-    frame: DataFrame, side: str, row_id: str, keys: Sequence[str], splits: DataFrame
-) -> DataFrame:
-    copied = F.coalesce(F.col("_split_side") != side, F.lit(False))
-    # Rows with a null key match nothing, so they may go to any task.
-    pieces = F.when(all_present(keys), F.coalesce("_pieces", F.lit(1))).otherwise(MAX_PIECES)
-    own_piece = F.array(F.pmod(F.xxhash64(row_id), pieces))
-    salts = F.when(copied, F.sequence(F.lit(0), pieces - 1)).otherwise(own_piece)
+def _with_splits(frame: DataFrame, splits: DataFrame, keys: Sequence[str]) -> DataFrame:
     # ``splits`` has at most MAX_HOT_KEYS rows.
-    return frame.join(F.broadcast(splits), list(keys), "left").select(
-        *frame.columns, copied.alias(f"_{side}_copy"), F.explode(salts).alias("_salt")
-    )
+    return frame.join(F.broadcast(splits), list(keys), "left").fillna(1, subset="_pieces")
+
+
+def _own_piece(keys: Sequence[str], row_id: str) -> Column:
+    # Rows with a null key match nothing, so they may go to any task.
+    pieces = F.when(all_present(keys), F.col("_pieces")).otherwise(MAX_PIECES)
+    return F.pmod(F.xxhash64(row_id), pieces).alias("_salt")
+
+
+def _all_pieces() -> Column:
+    return F.sequence(F.lit(0), F.col("_pieces") - 1)
+
+
+def _explode(salts: Column) -> Column:
+    return F.explode(salts).alias("_salt")

@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epipanel.operators.hot_keys import MAX_PIECES, hottest, piece_rows, sample_keys
+from epipanel.operators.hot_keys import MAX_PIECES, hottest, max_pieces, piece_rows, sample_keys
 from epipanel.operators.latest import last_present
-from epipanel.operators.projection import all_present
+from epipanel.operators.projection import all_present, computed_once
 
 # The segment number of every row of a series that is small enough to stay whole.
 UNCUT = -1
@@ -98,7 +98,8 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of a whole-number ``weight`` over the series up to and with the row.
 
-    Without keys the whole table is one series; with a weight of 1 this numbers its rows.
+    Keys must not be null. Without any, the whole table is one series, and a weight of 1 numbers
+    its rows.
     """
     series = _cut(frame, keys, order)
     so_far = series.in_segment().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -116,7 +117,8 @@ def with_segments(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Add ``name``: a number that never falls along a series and cuts it into task-sized runs."""
-    return _cut(frame, keys, order).rows.withColumnRenamed(_SEGMENT, name)
+    segment = computed_once(F.col(_SEGMENT)).alias(name)
+    return _cut(frame, keys, order).rows.select(*frame.columns, segment)
 
 
 @dataclass(frozen=True)
@@ -149,14 +151,12 @@ class _Series:
         return self.across_segments().orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
 
     def attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        renamed = {name: f"_summary_{name}" for name in (*self.keys, _SEGMENT)}
-        same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-        return rows.join(F.broadcast(summary.withColumnsRenamed(renamed)), same, "left")
+        return rows.join(F.broadcast(summary), [*self.keys, _SEGMENT], "left")
 
 
 def _cut(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Series:
+    fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
     if keys:
-        fingerprint = F.xxhash64(*keys)
         sample = sample_keys(frame, [fingerprint.alias("key")])
         hot = dict(hottest(sample.groupBy("key").agg(F.sum("rows").alias("rows"))).collect())
         if not hot:
@@ -165,33 +165,36 @@ def _cut(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Series
     else:
         in_cut_series, row_count = F.lit(True), frame.count()
 
-    place = _place([*keys, *order])
-    segment = _segment_number(frame.where(in_cut_series), row_count, place)
-    rows = frame.withColumn(_SEGMENT, F.when(in_cut_series, segment).otherwise(UNCUT))
-    return _Series(rows, keys, order, in_cut_series)
+    placed = frame.withColumn("_place", F.when(in_cut_series, _place(order, fingerprint)))
+    # The cut points' fields are all nullable. One cast here spares a cast in every comparison.
+    nullable = placed.schema["_place"].dataType.toNullable()
+    placed = placed.withColumn("_place", F.col("_place").cast(nullable))
+    rows = placed.withColumn(_SEGMENT, F.when(in_cut_series, 0))
+    # A binary search, unrolled so that it is compiled: each level adds one bit to the segment.
+    for cuts in _search_tree(placed.where(in_cut_series).select("_place"), row_count):
+        beyond = F.when(F.get(cuts, F.col(_SEGMENT)) < F.col("_place"), 1).otherwise(0)
+        rows = rows.withColumn(_SEGMENT, 2 * F.col(_SEGMENT) + beyond)
+    segment = F.coalesce(_SEGMENT, F.lit(UNCUT)).alias(_SEGMENT)
+    return _Series(rows.select(*frame.columns, segment), keys, order, in_cut_series)
 
 
-def _segment_number(rows: DataFrame, row_count: float, place: Column) -> Column:
-    """How many of some evenly spaced cut points lie before ``place``, by binary search.
+def _search_tree(places: DataFrame, row_count: float) -> list[Column]:
+    """Evenly spaced cut points as the levels of a binary search tree, one array per level.
 
-    The cut points are sampled once and become a literal, so that every later scan and every
+    The cut points are sampled once and become literals, so that every later scan and every
     retried task puts a row into the same segment.
     """
-    segments = min(MAX_PIECES, max(2, math.ceil(row_count / piece_rows(rows.sparkSession))))
+    spark = places.sparkSession
+    segments = min(max_pieces(spark), max(2, math.ceil(row_count / piece_rows(spark))))
     fraction = min(1.0, segments * _SAMPLED_ROWS_PER_SEGMENT / max(row_count, 1))
-    sample = rows.select(place.alias("place")).sample(fraction, seed=1)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("place")), lambda _, i: (i + 1) % _SAMPLED_ROWS_PER_SEGMENT == 0
-    )
-    found = sample.agg(F.slice(spaced, 1, MAX_PIECES).alias("cuts"))
-    text, size = found.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < place, passed + step).otherwise(passed)
+    in_order = F.sort_array(F.collect_list(places.columns[0]))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLED_ROWS_PER_SEGMENT == 0)
+    found = places.sample(fraction, seed=1).agg(F.slice(spaced, 1, MAX_PIECES - 1).alias("cuts"))
+    (cuts,) = found.select(F.transform("cuts", lambda cut: F.to_json(cut))).first()
 
-    steps = [2**power for power in reversed(range(max(size, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    steps = (2**level for level in reversed(range(max(len(cuts), 1).bit_length())))
+    levels = ("[" + ",".join(cuts[step - 1 :: 2 * step]) + "]" for step in steps)
+    return [F.from_json(F.lit(level), found.schema["cuts"].dataType) for level in levels]
 
 
 def _rows_after_segments(series: _Series, column: str, count: int) -> DataFrame:
@@ -206,9 +209,9 @@ def _rows_after_segments(series: _Series, column: str, count: int) -> DataFrame:
     )
 
 
-def _place(names: Sequence[str]) -> Column:
-    """A struct that compares as the columns sort: ascending with nulls last."""
-    parts = [part for name in names for part in (F.isnull(name), F.col(name))]
+def _place(order: Sequence[str], *first: Column) -> Column:
+    """A struct that compares by ``first`` and then as the columns sort: ascending, nulls last."""
+    parts = [*first, *(part for name in order for part in (F.isnull(name), F.col(name)))]
     return F.struct(*(part.alias(f"p{index}") for index, part in enumerate(parts)))
 
 

@@ -7,6 +7,7 @@ per measure; a *wide* file has the date first and then a column per location.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,16 +36,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(with_origin(scan), path)
 
 
-def number_lines(scanned: DataFrame, path: str) -> DataFrame:
-    """The lines table of a text scan of ``path``, with file names relative to it."""
-    uri_prefix = r"^[a-zA-Z][\w+.-]*:(//[^/]*)?"
-    root = F.regexp_replace(F.lit(Folder(scanned.sparkSession, path).path), uri_prefix, "")
-    encoded = F.replace(F.regexp_replace(FILE_PATH, uri_prefix, ""), F.lit("+"), F.lit("%2B"))
-    full = F.url_decode(encoded)
-    relative = F.nullif(F.substr(full, F.length(root) + 2), F.lit(""))
-    file_name = F.coalesce(relative, F.substring_index(full, "/", -1))
-    numbered = number_records(scanned, "line_id", "line_no")
-    return numbered.select("line_id", file_name, "line_no", "value").toDF(*LINE_COLUMNS)
+def number_lines(scanned: DataFrame, path: str, ordered_ids: bool = True) -> DataFrame:
+    """The lines table of a text scan of ``path``, with file names relative to it.
+
+    Without ``ordered_ids``, ``line_id`` is only a hash, which saves ordering the files.
+    """
+    numbered = number_records(scanned, "line_id" if ordered_ids else None, "line_no")
+    line_id = F.col("line_id") if ordered_ids else F.xxhash64(FILE_PATH, "line_no")
+    file_name = _relative_name(Folder(scanned.sparkSession, path).path)
+    return numbered.select(line_id, file_name, "line_no", "value").toDF(*LINE_COLUMNS)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -129,3 +129,12 @@ def _with_checked_date(split: DataFrame, text: Column) -> DataFrame:
     date = parse_iso_date(text)
     reason = F.coalesce("reason", F.when(text.isNotNull() & date.isNull(), "bad_date"))
     return split.withColumns({"date": date, "reason": reason})
+
+
+def _relative_name(root: str) -> Column:
+    """A file's path below ``root``, decoded from its URI, or its name if it is ``root`` itself."""
+    scheme_and_host = r"^[a-zA-Z][\w+.-]*:(//[^/]*)?"
+    encoded = F.regexp_replace(FILE_PATH, scheme_and_host, "")
+    full = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    below_root = F.substr(full, F.lit(len(re.sub(scheme_and_host, "", root)) + 2))
+    return F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index(full, "/", -1))

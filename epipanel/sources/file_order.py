@@ -1,16 +1,22 @@
-"""Numbering the records of text files as a sequential reader would, but in parallel."""
+"""Numbering the records of text files as a sequential reader would, but in parallel.
+
+A task reads a split of a file from top to bottom. A record's number is therefore its place in its
+split plus the sizes of the splits before it, and only the splits have to be sorted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.operators.joins import lookup_join
+from epipanel.functions.numbers import as_column
 from epipanel.operators.series import running_total
 from epipanel.session import materialize
 
 FILE_PATH = "_file_path"
+
 _SPLIT = (FILE_PATH, "_split_start")
+_MAX_BROADCAST_SPLITS = 200_000
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
@@ -19,23 +25,25 @@ def with_origin(scan: DataFrame) -> DataFrame:
     return scan.withColumns(dict(zip(_SPLIT, (path, start), strict=True)))
 
 
-def number_records(records: DataFrame, overall: str, in_file: str | None = None) -> DataFrame:
-    """Number the unshuffled result of :func:`with_origin` from 1, files in name order.
+def number_records(
+    records: DataFrame, overall: str | None = None, in_file: str | None = None
+) -> DataFrame:
+    """Number the unshuffled result of :func:`with_origin` from 1, in the columns that are named.
 
-    ``overall`` counts across all files and ``in_file`` restarts with each. A task reads a split
-    from top to bottom, so only the splits, not the records, have to be sorted.
+    ``overall`` counts across all files in name order, and ``in_file`` restarts with each.
     """
     tagged = materialize(records.withColumn("_tag", F.monotonically_increasing_id()))
-    splits = tagged.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("_tag").alias("_last"))
-    file_so_far = Window.partitionBy(FILE_PATH).orderBy("_split_start")
-    ends = (
-        running_total(materialize(splits), [], _SPLIT, "size", "_overall_end")
-        .withColumn("_file_end", F.sum("size").over(file_so_far))
-        .drop("size")
+    splits = materialize(
+        tagged.groupBy(*_SPLIT).agg(F.count("*").alias("_size"), F.max("_tag").alias("_last_tag"))
     )
-    before_end = F.col("_last") - F.col("_tag")
-    numbers = {overall: F.col("_overall_end") - before_end}
+    # For each split, the numbers of its last record.
+    ends = running_total(splits, [], _SPLIT, "_size", overall) if overall else splits
     if in_file:
-        numbers[in_file] = F.col("_file_end") - before_end
-    numbered = lookup_join(tagged, ends, _SPLIT, "_tag").withColumns(numbers)
-    return numbered.drop("_split_start", "_tag", "_last", "_overall_end", "_file_end")
+        file_so_far = Window.partitionBy(FILE_PATH).orderBy("_split_start")
+        ends = ends.withColumn(in_file, F.sum("_size").over(file_so_far))
+    if splits.count() <= _MAX_BROADCAST_SPLITS:
+        ends = F.broadcast(ends)
+
+    before_end = F.col("_last_tag") - F.col("_tag")
+    numbers = ((F.col(name) - before_end).alias(name) for name in (overall, in_file) if name)
+    return tagged.join(ends, list(_SPLIT)).select(*map(as_column, records.columns), *numbers)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.plans.deliveries import parse_deliveries
-from epipanel.session import concurrently, small_frame
+from epipanel.session import concurrently, materialize, small_frame
 from epipanel.sources.csv_lines import number_lines
 from epipanel.sources.file_order import with_origin
 from epipanel.streaming.job import StreamJob
@@ -39,7 +39,7 @@ class FileIngest(StreamJob):
         return with_origin(lines)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        lines = number_lines(rows, self.landing)
+        lines = materialize(number_lines(rows, self.landing, ordered_ids=False))
         reports, refused = parse_deliveries(lines, origin=("file_name", "line_no"))
         names = lines.where(F.col("line_no") == 1).select("file_name")
         concurrently(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from epipanel.columns import CARRIED_MEASURES, DAY_KEY
 from epipanel.maintenance.updates import keyless_rows
-from epipanel.operators.joins import salted_join
+from epipanel.operators.joins import lookup_join
 from epipanel.operators.latest import last_present
 from epipanel.operators.series import UNCUT, with_segments
 from epipanel.panel import keyed_reports
@@ -84,7 +84,7 @@ def _known_at_start(segmented: DataFrame, history: DataFrame) -> DataFrame:
         segmented.where(F.col("segment") != UNCUT), allowMissingColumns=True
     )
     relevant = (
-        salted_join(earlier, extent, ["location"], "inner", left_id="row_id")
+        lookup_join(earlier, extent, ["location"], "row_id")
         .withColumn("serves_from", F.coalesce(F.col("segment") + 1, "first_segment"))
         .where((F.col("date") <= F.col("last_date")) & (F.col("serves_from") <= F.col("last_segment")))
     )

@@ -95,8 +95,8 @@ def _storable(source: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _standing_reports(source: DataFrame, spec: TableSpec) -> DataFrame:
-    fitting = conform(_storable(source, spec), spec, "row_id")
-    return latest_rows(fitting, spec.key, "row_id").drop("row_id")
+    reports = _storable(source, spec).select("row_id", *existing_columns(source, spec.columns))
+    return conform(latest_rows(reports, spec.key, "row_id"), spec)
 
 
 def _complete(frame: DataFrame, spec: TableSpec) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.columns import CODE_DAY_KEY, LOCATION_ATTRIBUTES, VACCINATION_SHARES
-from epipanel.functions.numbers import finite, fits_bigint, is_finite, to_bigint
-from epipanel.operators.projection import columns_of_type, existing_columns, findings
+from epipanel.functions.numbers import BIGINT_LIMIT, finite, fits_bigint, is_finite, to_bigint
+from epipanel.operators.projection import columns_of_type, existing_columns
 
 # The declared length of each text column, in code points.
 TEXT_LENGTHS = {
@@ -146,16 +148,24 @@ def conform(frame: DataFrame, spec: TableSpec, *also: str) -> DataFrame:
 
 def misfit_values(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """One row per cell of the named columns that its declared type would refuse or change."""
-    floating = columns_of_type(frame, "double", "float")
-    checked = [n for n in existing_columns(frame, names) if n in TEXT_LENGTHS or n in floating]
-    return findings(frame, ["row_id"], {n: _problem(n) for n in checked}, "column_name", "problem")
-
-
-def _problem(name: str) -> Column:
-    if name in TEXT_LENGTHS:
-        return F.when(too_long(name), "too_long")
-    problem = F.when(~is_finite(name), "not_finite")
-    if name in _COUNTS:
-        problem = problem.when(~fits_bigint(name), "out_of_range")
-        problem = problem.when(F.col(name) != F.rint(name), "fractional")
-    return problem
+    names = existing_columns(frame, names)
+    texts = [name for name in names if name in TEXT_LENGTHS]
+    numbers = [name for name in columns_of_type(frame, "double", "float") if name in names]
+    suspicions = [too_long(name) for name in texts]
+    suspicions += [F.col(name) != F.rint(name) for name in numbers if name in _COUNTS]
+    suspicions.append(F.array_max(F.array(F.lit(0.0), *map(F.abs, numbers))) >= BIGINT_LIMIT)
+
+    # One short test clears nearly every row. Judging each column in place instead would generate
+    # a method too long for the JVM to compile.
+    suspects = frame.where(reduce(operator.or_, suspicions))
+    sizes = F.array(*(F.length(name) - TEXT_LENGTHS[name] for name in texts), *numbers)
+    cells = suspects.select("row_id", F.posexplode(sizes).alias("index", "value"))
+    name, value = F.lit(texts + numbers)[F.col("index")], F.col("value").cast("double")
+    problem = (
+        F.when(F.col("index") < len(texts), F.when(value > 0, "too_long"))
+        .when(~is_finite(value), "not_finite")
+        .when(~name.isin(*_COUNTS), None)
+        .when(~fits_bigint(value), "out_of_range")
+        .when(value != F.rint(value), "fractional")
+    )
+    return cells.select("row_id", name.alias("column_name"), problem.alias("problem")).dropna()

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epipanel.functions.numbers import as_column, finite
+from epipanel.functions.numbers import as_column, finite, to_bigint
+
+ISO_DATE = "yyyy-MM-dd"
 
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
@@ -19,7 +21,7 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE_DIGITS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_well_quoted(line: Column | str) -> Column:
@@ -70,4 +72,20 @@ def parse_integer(text: Column | str) -> Column:
 def parse_iso_date(text: Column | str) -> Column:
     """A real date written exactly as yyyy-MM-dd, or null."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(text.rlike(_DATE_DIGITS), text.try_cast("date"))
+
+
+def parse_cell(cell: Column | str, kind: str, date_format: str = ISO_DATE) -> Column:
+    """A text cell as the SQL type ``kind``, null if it spells a missing value.
+
+    Text in place of a number gives null too, but a malformed date fails the job.
+    """
+    text = unless_missing(cell)
+    if kind == "double":
+        return parse_number(cell)
+    if kind == "bigint":
+        return F.coalesce(parse_integer(cell), to_bigint(parse_number(cell)))
+    if kind == "date":
+        malformed = F.raise_error(F.concat(F.lit(f"not a {date_format} date: "), text))
+        return F.when(text.isNotNull(), F.coalesce(F.try_to_date(text, date_format), malformed))
+    return text.cast(kind)

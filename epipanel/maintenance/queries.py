@@ -7,8 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.maintenance import history
-from epipanel.maintenance.tables import CaseTable, CleanedSeries, VaccinationTable
+from epipanel.maintenance import history, jobs
 from epipanel.maintenance.updates import change_log
 from epipanel.session import scratch_folder
 from epipanel.sources.inputs import read_table
@@ -19,24 +18,19 @@ BACKFILL_FROM = datetime(2021, 10, 1, tzinfo=UTC)
 
 def upsert_vaccination_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vaccination table, keyed by code and date, after merging the corrections."""
-    table = VaccinationTable(spark, scratch_folder(spark, "vaccination-table"))
-    table.start(read_table(spark, data_dir, "vaccinations"))
-    table.apply(read_table(spark, data_dir, "vaccination_updates"))
-    return table.read()
+    output = scratch_folder(spark, "vaccination-table")
+    return jobs.merge_corrections(spark, *_reports_and_updates(spark, data_dir), output)
 
 
 def refresh_cleaned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cleaned series after the corrections, including the days that carried them."""
-    series = CleanedSeries(spark, scratch_folder(spark, "cleaned-series"))
-    series.start(read_table(spark, data_dir, "vaccinations"))
-    series.apply(read_table(spark, data_dir, "vaccination_updates"))
-    return series.read()
+    output = scratch_folder(spark, "cleaned-series")
+    return jobs.refresh_series(spark, *_reports_and_updates(spark, data_dir), output)
 
 
 def update_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the corrections really change, day by day and column by column."""
-    vaccinations = read_table(spark, data_dir, "vaccinations")
-    return change_log(vaccinations, read_table(spark, data_dir, "vaccination_updates"))
+    return change_log(*_reports_and_updates(spark, data_dir))
 
 
 def backfill_month_partitions(
@@ -44,9 +38,9 @@ def backfill_month_partitions(
 ) -> DataFrame:
     """Per month, how loading the reports received since a moment changed the stored case table."""
     indicators = read_table(spark, data_dir, "indicators")
-    table = CaseTable(spark, scratch_folder(spark, "case-table"))
-    table.load(indicators.where(F.col("received_at") < since))
-    return table.load(indicators.where(F.col("received_at") >= since))
+    output = scratch_folder(spark, "case-table")
+    jobs.load_cases(spark, indicators.where(F.col("received_at") < since), output)
+    return jobs.load_cases(spark, indicators.where(F.col("received_at") >= since), output)
 
 
 def location_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +52,7 @@ def location_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cases_as_known_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly case totals as they were known 1, 7 and 28 days after the month, and finally."""
     return history.cases_as_known_monthly(read_table(spark, data_dir, "indicators"))
+
+
+def _reports_and_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("vaccinations", "vaccination_updates")]

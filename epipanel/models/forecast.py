@@ -31,6 +31,7 @@ FEATURES = (
 )
 _WEEKS_OF_HISTORY = 4
 _MAX_LOG_GROWTH = 0.7
+_MAX_LEARNED_RISE = 3
 _MIN_TRAINING_ROWS = 10 * len(FEATURES)
 
 
@@ -51,13 +52,7 @@ class RateForecaster:
         ).first()
         coefficients = [float(name == "baseline") for name in FEATURES]
         if count >= _MIN_TRAINING_ROWS and varies:
-            # The variance of a count grows with its level, so high rates get less weight.
-            weighted = examples.withColumn("weight", 1 / (1 + F.col("baseline")))
-            assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-            regression = LinearRegression(
-                labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-3
-            )
-            coefficients = regression.fit(assembler.transform(weighted)).coefficients.tolist()
+            coefficients = _fit(examples, mean)
         row = (list(FEATURES), coefficients, count, mean or 0.0)
         schema = "features array<string>, coefficients array<double>, examples bigint, mean double"
         self.model.replace(small_frame(examples.sparkSession, [row], schema))
@@ -118,6 +113,23 @@ def forecast_features(
     return _derive_features(described).select(*DAY_KEY, "rate", "actual", *FEATURES)
 
 
+def _fit(examples: DataFrame, mean_rate: float) -> list[float]:
+    """Weighted least squares, since the variance of a count grows with its level.
+
+    Backlog dumps cannot be foreseen, so outcomes are capped before they can drag the fit along.
+    """
+    usual = F.col("baseline") + F.col("no_history") * max(mean_rate, 0.0)
+    prepared = examples.withColumns(
+        {
+            "label": _clamp(F.col("actual"), 0.0, 1 + _MAX_LEARNED_RISE * usual),
+            "weight": 1 / (1 + F.col("baseline")),
+        }
+    )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3)
+    return regression.fit(assembler.transform(prepared)).coefficients.tolist()
+
+
 def _derive_features(days: DataFrame) -> DataFrame:
     weekdays = [F.col(f"weekday_{week}") for week in range(_WEEKS_OF_HISTORY)]
     means = [F.col(f"mean_{week}") for week in range(_WEEKS_OF_HISTORY)]
@@ -151,5 +163,5 @@ def _log_growth(later: Column, earlier: Column) -> Column:
     return _clamp(growth, -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
 
 
-def _clamp(value: Column, lowest: float, highest: float) -> Column:
+def _clamp(value: Column, lowest: float, highest: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,8 @@ PEER_FEATURES = (
     "human_development_index",
 )
 
-_RESTARTS = 4
+# Among few points a k-means run often ends in a poor local optimum, but more runs cost little.
+_FEW_POINTS = 1000
 # Centres count as settled once none moves by more than this many standard deviations.
 _SETTLED = 2e-3
 _MAX_PASSES = 100
@@ -72,8 +73,11 @@ def location_peer_clusters(
     points = materialize(locations.select("location", F.array(*standardized).alias("features")))
 
     centres = means = np.zeros((1, len(features)))
-    if not points.isEmpty():
-        centres, means = _settle(points, _best_kmeans(points, clusters), clusters)
+    distinct = points.select("features").distinct().count()
+    if distinct > clusters:
+        centres = _best_kmeans(points, clusters, runs=16 if distinct < _FEW_POINTS else 4)
+    if distinct:
+        centres, means = _settle(points, centres, clusters)
     described = [(name, *scaling[i], means[:, i].tolist()) for i, name in enumerate(features)]
     schema = "feature string, mean double, stddev double, centres array<double>"
     model.replace(small_frame(spark, described, schema).coalesce(1))
@@ -86,13 +90,14 @@ def _mean_and_deviation(name: str) -> Column:
     return F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
 
 
-def _best_kmeans(points: DataFrame, clusters: int) -> np.ndarray:
-    """The centres of the best of several runs, since one run may end in a poor local optimum."""
-    runs = [
-        KMeans(k=clusters, seed=seed, maxIter=_MAX_PASSES, tol=_SETTLED) for seed in range(_RESTARTS)
-    ]
-    fits = concurrently(points.sparkSession, *(partial(run.fit, points) for run in runs))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+def _best_kmeans(points: DataFrame, clusters: int, runs: int) -> np.ndarray:
+    def fit(seed: int) -> KMeansModel:
+        # Each step of the seeding adds a new point, so it cannot end with too few of them.
+        options = {"initSteps": clusters, "maxIter": _MAX_PASSES, "tol": _SETTLED}
+        return KMeans(k=clusters, seed=seed, **options).fit(points)
+
+    fits = concurrently(points.sparkSession, *(partial(fit, seed) for seed in range(runs)))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return np.array(sorted(centre.tolist() for centre in best.clusterCenters()))
 
 

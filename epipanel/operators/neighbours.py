@@ -67,9 +67,14 @@ def _without_surplus_copies(points: DataFrame, count: int) -> DataFrame:
 def _fit_centres(members: DataFrame, member_count: int) -> np.ndarray:
     cells = min(_MAX_CELLS, max(2, math.isqrt(4 * member_count)))
     fraction = min(1.0, cells * _TRAINING_POINTS_PER_CELL / member_count)
-    training = members.sample(fraction, seed=1).select(array_to_vector("vector").alias("features"))
-    kmeans = KMeans(k=cells, initMode="random", maxIter=4, seed=1)
-    centres = np.array(kmeans.fit(training).clusterCenters())
+    # KMeans fails if it is asked for more centres than there are distinct points.
+    training = materialize(members.sample(fraction, seed=1).select("vector").distinct())
+    if training.count() <= cells:
+        centres = np.array([vector for (vector,) in training.collect()])
+    else:
+        kmeans = KMeans(k=cells, initMode="random", maxIter=4, seed=1)
+        fitted = kmeans.fit(training.select(array_to_vector("vector").alias("features")))
+        centres = np.array(fitted.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
 
 

@@ -46,7 +46,8 @@ def forward_fill(
     series = _cut(frame, keys, order)
     rows = series.rows
     if sort:
-        rows = rows.repartitionByRange(*_ascending([*keys, _SEGMENT]))
+        # Ranges of whole segments serve the window as well as hashing does.
+        rows = rows.repartitionByRange(*_ascending([*keys, _SEGMENT] if series.is_cut else keys))
     so_far = series.in_segment().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
     filled = rows.withColumns(_inside_series(keys, carried))
@@ -188,7 +189,7 @@ def _search_tree(places: DataFrame, row_count: float) -> list[Column]:
     segments = min(max_pieces(spark), max(2, math.ceil(row_count / piece_rows(spark))))
     fraction = min(1.0, segments * _SAMPLED_ROWS_PER_SEGMENT / max(row_count, 1))
     in_order = F.sort_array(F.collect_list(places.columns[0]))
-    spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLED_ROWS_PER_SEGMENT == 0)
+    spaced = F.filter(in_order, lambda _, index: index % _SAMPLED_ROWS_PER_SEGMENT == 0)
     found = places.sample(fraction, seed=1).agg(F.slice(spaced, 1, MAX_PIECES - 1).alias("cuts"))
     (cuts,) = found.select(F.transform("cuts", lambda cut: F.to_json(cut))).first()
 

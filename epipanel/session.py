@@ -21,7 +21,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. The jobs themselves run on any session."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the call site of every column expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("epipanel")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epipanel.functions.csv_text import parse_integer, parse_number, unless_missing
-from epipanel.functions.numbers import as_column, to_bigint
+from epipanel.functions.csv_text import (
+    ISO_DATE,
+    parse_cell,
+    parse_integer,
+    parse_number,
+)
+from epipanel.functions.numbers import as_column
 from epipanel.operators.projection import columns_of_type
 from epipanel.sources.file_order import FILE_PATH, number_records, with_origin
 
-ISO_DATE = "yyyy-MM-dd"
-
 # The types that a text column can turn out to have, from the narrowest to the widest.
 INFERRED_TYPES = ("bigint", "double", "string")
 
@@ -27,6 +30,7 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -65,7 +69,7 @@ def read_csv(
     text = reader.csv(path, multiLine=multiline, lineSep=line_end)
     types = types or {}
     typed = [
-        _from_text(unless_missing(name), types.get(name, "string"), date_format).alias(name)
+        parse_cell(name, types.get(name, "string"), date_format).alias(name)
         for name in text.columns
     ]
     if position is None or position in text.columns:
@@ -108,14 +112,3 @@ def read_written_csv(spark: SparkSession, folders: Sequence[str], schema: Struct
 def _has_open_quote(spark: SparkSession, path: str) -> bool:
     quotes = F.regexp_count("value", F.lit('"'))
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def _from_text(text: Column, kind: str, date_format: str) -> Column:
-    if kind == "double":
-        return parse_number(text)
-    if kind == "bigint":
-        return F.coalesce(parse_integer(text), to_bigint(parse_number(text)))
-    if kind == "date":
-        malformed = F.raise_error(F.concat(F.lit(f"not a {date_format} date: "), text))
-        return F.when(text.isNotNull(), F.coalesce(F.try_to_date(text, date_format), malformed))
-    return text.cast(kind)

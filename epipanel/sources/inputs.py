@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epipanel.columns import COLUMN_TYPES
 from epipanel.errors import EpipanelError
+from epipanel.functions.csv_text import parse_cell
 from epipanel.sources.csv_files import read_csv
 from epipanel.sources.csv_lines import read_lines
 from epipanel.sources.files import Folder
@@ -44,17 +46,30 @@ def read_case_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def open_rows(spark: SparkSession, source: Source, position: str | None = "row_id") -> DataFrame:
-    """Open a table of reports.
+    """Open a table of reports, with the known columns bound by name and in their usual types.
 
-    CSV columns get their types by name, and CSV rows are numbered in file order in the column
-    ``position``, since "the last report" means the last one in the file.
+    "The last report" means the last one in the file, so the column ``position`` holds file order:
+    CSV rows are numbered, and loaded deliveries take their ``line_id``.
     """
     table = _open_typed(spark, source)
-    return read_csv(spark, source, COLUMN_TYPES, position=position) if table is None else table
+    if table is None:
+        return read_csv(spark, source, COLUMN_TYPES, position=position)
+    changes = {
+        name: parse_cell(name, wanted) if kind == "string" else F.col(name).cast(wanted)
+        for name, kind in table.dtypes
+        if (wanted := COLUMN_TYPES.get(name, kind)) != kind
+    }
+    if position and position not in table.columns and "line_id" in table.columns:
+        changes[position] = F.col("line_id")
+    return table.withColumns(changes)
 
 
 def open_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Open raw CSV deliveries as a lines table: the files themselves, or such a table."""
+    if isinstance(source, str) and not source.startswith(CATALOG_PREFIX):
+        export = StoredTable(spark, source)
+        if export.exists() and export.file_format() != "parquet":
+            return read_lines(spark, *export.folders())
     table = _open_typed(spark, source)
     return read_lines(spark, source) if table is None else table
 

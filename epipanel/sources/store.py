@@ -70,6 +70,10 @@ class StoredTable:
         """Whether a streaming batch is already committed, so that its replay must be skipped."""
         return self._current().batch >= batch
 
+    def file_format(self) -> str:
+        """The format of the current files."""
+        return self._current().file_format
+
     def notes(self) -> dict:
         """The small facts that were committed together with the current rows."""
         return self._current().notes
@@ -176,6 +180,11 @@ class StoredTable:
                 "own input; choose an empty folder or an earlier output"
             )
 
+    def _refuse_place_among_data_files(self) -> None:
+        parent = Folder(self.spark, f"{self.path}/..")
+        if parent.last_match("{_SUCCESS,part-[0-9]*}"):
+            raise UnsafeWriteError(f"{self.path} lies inside the table {parent.path}")
+
     def _write(
         self,
         current: _Commit,
@@ -184,6 +193,8 @@ class StoredTable:
         partition_by: str | None,
         batch: int | None,
     ) -> _Commit:
+        if current.number == 0:
+            self._refuse_place_among_data_files()
         folder = self.new_version_folder()
         options = WRITE_OPTIONS if file_format == "csv" else {}
         frame.write.save(folder, file_format, "errorifexists", partition_by, **options)

@@ -12,7 +12,7 @@ from epipanel.maintenance.updates import (
     visible_rows,
 )
 from epipanel.operators.latest import latest_rows
-from epipanel.streaming.job import StreamJob
+from epipanel.streaming.base import StreamJob
 from epipanel.streaming.live_table import LiveTable
 
 

@@ -9,7 +9,7 @@ from epipanel.plans.deliveries import parse_deliveries
 from epipanel.session import concurrently, materialize, small_frame
 from epipanel.sources.csv_lines import number_lines
 from epipanel.sources.file_order import with_origin
-from epipanel.streaming.job import StreamJob
+from epipanel.streaming.base import StreamJob
 
 _RESULT_SCHEMA = (
     "file_name string, loaded_rows bigint, rejected_rows bigint, locations bigint, "

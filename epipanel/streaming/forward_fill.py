@@ -16,7 +16,7 @@ from epipanel.operators.joins import lookup_join
 from epipanel.operators.latest import last_present
 from epipanel.operators.series import UNCUT, with_segments
 from epipanel.panel import keyed_reports
-from epipanel.streaming.job import ARRIVAL, StreamJob
+from epipanel.streaming.base import ARRIVAL, StreamJob
 
 _REPORTED = tuple(f"reported_{name}" for name in CARRIED_MEASURES)
 

@@ -12,7 +12,7 @@ from epipanel.functions.coverage import THRESHOLDS
 from epipanel.functions.dates import utc_date
 from epipanel.operators.projection import all_present, stack_labelled
 from epipanel.panel import HORIZON, keyed_reports
-from epipanel.streaming.job import ARRIVAL, StreamJob
+from epipanel.streaming.base import ARRIVAL, StreamJob
 
 
 class CoverageMilestones(StreamJob):

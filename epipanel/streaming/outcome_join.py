@@ -10,7 +10,7 @@ from epipanel.functions.coverage import vaccination_level
 from epipanel.functions.numbers import per_100k, positive
 from epipanel.operators.projection import all_present
 from epipanel.panel import HORIZON, keyed_reports
-from epipanel.streaming.job import StreamJob
+from epipanel.streaming.base import StreamJob
 from epipanel.streaming.live_table import LiveTable
 
 

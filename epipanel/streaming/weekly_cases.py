@@ -9,7 +9,7 @@ from epipanel.columns import DAY_KEY
 from epipanel.functions.dates import utc_midnight, week_start
 from epipanel.panel import keyed_reports
 from epipanel.session import materialize
-from epipanel.streaming.job import StreamJob
+from epipanel.streaming.base import StreamJob
 from epipanel.streaming.live_table import LiveTable
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.errors import KeyViolationError
+from epipanel.errors import KeyViolationError, UnsafeWriteError
 from epipanel.operators.keys import offending_keys
 from epipanel.operators.projection import stack_labelled
 from epipanel.session import concurrently
@@ -161,14 +161,16 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
 
 def register(table: StoredTable, spec: TableSpec, name: str) -> None:
     """Point the catalog table ``name``, created with the declared types, at the current files."""
-    (folder,) = table.folders()
+    spark, (folder,) = table.spark, table.folders()
     identifier, location = f"IDENTIFIER({_sql_text(name)})", _sql_text(folder)
-    table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {identifier} ({spec.column_definitions()}) "
-        f"USING parquet LOCATION {location}"
-    )
-    table.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {location}")
-    table.spark.catalog.refreshTable(name)
+    if not spark.catalog.tableExists(name):
+        columns = spec.column_definitions()
+        spark.sql(f"CREATE TABLE {identifier} ({columns}) USING parquet LOCATION {location}")
+    elif spark.table(name).columns == list(spec.columns):
+        spark.sql(f"ALTER TABLE {identifier} SET LOCATION {location}")
+        spark.catalog.refreshTable(name)
+    else:
+        raise UnsafeWriteError(f"the catalog already has a table {name} with other columns")
 
 
 def _sql_text(text: str) -> str:

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epipanel.columns import VACCINATION_MEASURES
-from epipanel.expected_sql import INDICATOR_NUMBERS
+from epipanel.expected_sql import INDICATOR_NUMBERS, OBSERVATIONS
+from epipanel.sources.files import Folder
+from epipanel.sources.store import StoredTable
 
 _INSTANT = pa.timestamp("us", "UTC")
 _KEYS = [("location", pa.string()), ("iso_code", pa.string()), ("date", pa.date32())]
@@ -115,6 +123,36 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def observed_rows(data_dir: str) -> pd.DataFrame:
+    """The observations of a data folder with their location's attributes, computed by DuckDB."""
+    return run_sql(data_dir, f"WITH {OBSERVATIONS} SELECT * FROM observations").to_pandas()
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files below a folder, exactly as given, and return the folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def files_below(folder: Path) -> list[Path]:
+    """Everything in a folder, at any depth."""
+    return sorted(folder.rglob("*"))
+
+
+def data_files(stored: StoredTable) -> list[Path]:
+    """The current files of a stored table, in name order."""
+    (folder,) = stored.folders()
+    return sorted(Path(folder.removeprefix("file:")).rglob("part-*"))
+
+
+def csv_records(stored: StoredTable) -> list[dict[str, str]]:
+    """A stored table's CSV records in file order, as Python's own reader sees them."""
+    texts = (io.StringIO(path.read_bytes().decode(), newline="") for path in data_files(stored))
+    return [record for text in texts for record in csv.DictReader(text)]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples, to be compared with ``Counter([...])``."""
     return Counter(tuple(row) for row in frame.select(*(columns or ["*"])).collect())
@@ -155,6 +193,40 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def failing_always(frame: DataFrame, column: str = "id") -> DataFrame:
+    """``frame``, except that reading the column fails the job."""
+    failure = F.when(F.col(column).isNotNull(), F.raise_error("planted failure"))
+    return frame.withColumn(column, failure.otherwise(F.col(column)))
+
+
+def failing_once(frame: DataFrame) -> DataFrame:
+    """``frame``, except that the first attempt of its first task fails."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        task = TaskContext.get()
+        if (task.partitionId(), task.attemptNumber()) == (0, 0):
+            raise OSError("planted failure")
+
+    return frame.mapInArrow(pass_on, frame.schema)
+
+
+@contextmanager
+def stop_at_commit(table_name: str, after: bool = False) -> Iterator[None]:
+    """Make a job stop just before, or just ``after``, it commits to the table of that name."""
+    create_text = Folder.create_text
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        stop = folder.path.endswith(f"/{table_name}")
+        if after or not stop:
+            create_text(folder, name, text)
+        if stop:
+            raise OSError("planted stop")
+
+    with mock.patch.object(Folder, "create_text", create_or_stop):
+        yield
+
+
 def _sorted(rows: pa.Table) -> list[pa.ChunkedArray]:
     """The columns, sorted by the exact ones first and then by the floats at reduced precision."""
     exact, floats = [], []

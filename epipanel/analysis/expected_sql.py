@@ -31,7 +31,8 @@ LEFT JOIN means low ON low.horizon_days = m.horizon_days AND low.vaccination_lev
 COVERAGE_DECILE_OUTCOMES = f"""
 WITH {OBSERVATIONS},
     placed AS (
-        SELECT *, (1 + 10 * (rank() OVER (ORDER BY coverage) - 1) // count(*) OVER ())::INT AS decile
+        SELECT *,
+               (1 + 10 * (rank() OVER (ORDER BY coverage) - 1) // count(*) OVER ())::INT AS decile
         FROM observations)
 SELECT decile, count(*) AS observations, min(coverage) AS min_coverage,
        max(coverage) AS max_coverage, avg(outcome) AS mean_rate
@@ -90,7 +91,8 @@ WITH {OBSERVATIONS},
     measured AS (
         SELECT location, count(*) AS observations, corr(coverage, outcome) AS pearson,
                corr(coverage_rank, outcome_rank) AS spearman,
-               count(*) > 2 AND count(DISTINCT coverage) > 1 AND count(DISTINCT outcome) > 1 AS sound
+               count(*) > 2 AND count(DISTINCT coverage) > 1 AND count(DISTINCT outcome) > 1
+                   AS sound
         FROM ranked GROUP BY location)
 SELECT location, observations,
        if(sound, pearson, NULL) AS pearson, if(sound, spearman, NULL) AS spearman

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "steps", "warehouse", "quality", "reports", "analysis", "models", "maintenance")
+PACKAGES = (
+    "plans",
+    "steps",
+    "warehouse",
+    "quality",
+    "reports",
+    "analysis",
+    "models",
+    "maintenance",
+)
 
 
 def queries_of(module: ModuleType) -> dict[str, Query]:

@@ -20,7 +20,11 @@ from epipanel.warehouse import loader
 
 
 def run_query(
-    spark: SparkSession, name: str, data: str, output: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame | StoredTable:
     """Run a named query on a folder of Parquet tables, and show or publish its result."""
     query = library_queries().get(name)

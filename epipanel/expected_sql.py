@@ -53,7 +53,8 @@ def cleaned(table: str, position: str) -> str:
     return f"""
         SELECT {position}, location, date,
                {each(carried, CARRIED_MEASURES)}, {each("coalesce(@, 0) AS @", SAME_DAY_MEASURES)}
-        FROM {table} WINDOW series AS (PARTITION BY location ORDER BY date NULLS LAST, {position})"""
+        FROM {table}
+        WINDOW series AS (PARTITION BY location ORDER BY date NULLS LAST, {position})"""
 
 
 def _finite(table: str, names: Iterable[str]) -> str:
@@ -72,7 +73,8 @@ UPDATES = f"corrections AS ({_finite('vaccination_updates', VACCINATION_MEASURES
 OBSERVATIONS = f"""{REPORTS},
     observations AS (
         SELECT p.*, v.date, date_trunc('month', v.date)::DATE AS month,
-               v.people_vaccinated_per_hundred AS coverage, {level("coverage")} AS vaccination_level,
+               v.people_vaccinated_per_hundred AS coverage,
+               {level("coverage")} AS vaccination_level,
                c.new_cases AS future_cases, c.new_cases / p.population * 100000 AS outcome
         FROM dose_days v
         JOIN case_days c ON c.location = v.location AND c.date = v.date + 14

@@ -17,31 +17,28 @@ ISO_DATE = "yyyy-MM-dd"
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'"{_IN_QUOTES}"|[^",]*+'
+_FIELD_CONTENT = rf'"?+((?<="){_IN_QUOTES}|[^",]*+)"?+,'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DATE_DIGITS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def is_well_quoted(line: Column | str) -> Column:
-    """Whether every quote opens a field, closes one, or is doubled inside one."""
-    line = as_column(line)
-    return ~line.contains('"') | line.rlike(_WELL_QUOTED)
-
-
 def split_fields(line: Column | str) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
+    """The fields of a line without their outer quotes; null if the quoting is broken.
+
+    Inner quotes stay doubled, which matters only for fields kept as text: see :func:`field_text`.
+    """
     line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), quoted)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
 
 
-def unquote(field: Column | str) -> Column:
-    """A field's text: outer quotes dropped and doubled quotes made single."""
-    field = as_column(field)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_text(field: Column | str) -> Column:
+    """The text of a field from :func:`split_fields`, its doubled quotes made single."""
+    return F.replace(as_column(field), F.lit('""'), F.lit('"'))
 
 
 def quote(text: Column | str) -> Column:

@@ -38,6 +38,11 @@ def positive(value: Column | str) -> Column:
     return F.when(as_column(value) > 0, as_column(value))
 
 
+def clamp(value: Column | str, lowest: Column | float, highest: Column | float) -> Column:
+    """The value, moved into the given range; ``lowest`` for null."""
+    return F.least(F.greatest(as_column(value), F.lit(lowest)), F.lit(highest))
+
+
 def fits_bigint(value: Column | str) -> Column:
     """Whether a double lies in the signed 64-bit range."""
     value = as_column(value)
@@ -59,9 +64,14 @@ def sorted_median(values: Column | str) -> Column:
     return (lower + upper) / 2
 
 
+def varies(name: str) -> Column:
+    """Aggregate: whether the column has two different values. Unlike a variance it is exact."""
+    return F.min(name) < F.max(name)
+
+
 def correlation(x: str, y: str, minimum_rows: int = 3) -> Column:
     """Aggregate: Pearson's correlation, null for too few rows or a constant variable."""
-    defined = (F.count(x) >= minimum_rows) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    defined = (F.count(x) >= minimum_rows) & varies(x) & varies(y)
     return F.when(defined, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 

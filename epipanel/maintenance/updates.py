@@ -39,7 +39,8 @@ def update_entries(
 def visible_rows(entries: DataFrame, entity: str) -> DataFrame:
     """What readers see of entries: no withdrawn days, and the ``update_id`` applied, if any."""
     update_id = F.nullif("precedence", F.lit(_ORIGINAL)).alias("update_id")
-    return entries.where(~F.col("withdrawn")).select(entity, "date", *VACCINATION_MEASURES, update_id)
+    standing = entries.where(~F.col("withdrawn"))
+    return standing.select(entity, "date", *VACCINATION_MEASURES, update_id)
 
 
 def keyless_rows(rows: DataFrame, entity: str = "location") -> DataFrame:
@@ -58,14 +59,8 @@ def change_log(vaccinations: DataFrame, updates: DataFrame) -> DataFrame:
         *(F.max_by(name, "precedence").alias(f"new_{name}") for name in VACCINATION_MEASURES),
     )
     current = current_days(vaccinations, VACCINATION_MEASURES).withColumn("exists", F.lit(True))
-    differing = F.array_compact(
-        F.array(
-            *(
-                F.when(~F.equal_null(name, f"new_{name}"), name)
-                for name in sorted(VACCINATION_MEASURES)
-            )
-        )
-    )
+    marks = (F.when(~F.equal_null(name, f"new_{name}"), name) for name in VACCINATION_MEASURES)
+    differing = F.sort_array(F.array_compact(F.array(*marks)))
     withdrawn, exists = F.col("withdrawn"), F.col("exists").isNotNull()
     compared = winners.join(current, list(DAY_KEY), "left").withColumn(
         "changed_columns", F.when(exists & ~withdrawn, differing).otherwise(F.array())
@@ -75,5 +70,6 @@ def change_log(vaccinations: DataFrame, updates: DataFrame) -> DataFrame:
         .when(~withdrawn & ~exists, "insert")
         .when(F.size("changed_columns") > 0, "change")
         .otherwise("none")
+        .alias("effect")
     )
-    return compared.select(*DAY_KEY, "update_id", "updates", effect.alias("effect"), "changed_columns")
+    return compared.select(*DAY_KEY, "update_id", "updates", effect, "changed_columns")

@@ -6,6 +6,8 @@ linear equation per date, however many locations there are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,36 +39,32 @@ def two_way_fixed_effects(observed: DataFrame, max_dense_dates: int = MAX_DENSE_
         return small_frame(observed.sparkSession, [(0, 0, 0, None, None)], _SCHEMA)
 
     calendar, counts = np.array(per_day).T
-    effects = _date_effects(series, calendar, counts, dense=len(calendar) <= max_dense_dates)
 
-    def totals(slope: float) -> np.ndarray:
-        return sum_over_batches(series, lambda b: _Batch(b, calendar).totals(effects, slope), (5,))
+    def total(part: Callable[[_Batch], np.ndarray], *shape: int) -> np.ndarray:
+        return sum_over_batches(series, lambda rows: part(_Batch(rows, calendar)), shape)
 
-    locations, coverage_squares, xx, xy, _ = totals(0.0)
+    effects = _date_effects(total, counts, dense=len(calendar) <= max_dense_dates)
+    locations, coverage_squares, xx, xy = total(lambda batch: batch.moments(effects), 4)
     slope = std_error = None
     if xx > _NOISE * coverage_squares:
         slope = xy / xx
-        std_error = np.sqrt(totals(slope)[-1]) / xx
+        (score_squares,) = total(lambda batch: batch.score_squares(effects, slope), 1)
+        std_error = np.sqrt(score_squares) / xx
     row = (int(counts.sum()), int(np.rint(locations)), len(calendar), slope, std_error)
     return small_frame(observed.sparkSession, [row], _SCHEMA)
 
 
-def _date_effects(
-    series: DataFrame, calendar: np.ndarray, counts: np.ndarray, dense: bool
-) -> list[np.ndarray]:
+def _date_effects(total: Callable, counts: np.ndarray, dense: bool) -> list[np.ndarray]:
     """The date effects of coverage and of the outcome, given the location effects."""
-    size = len(calendar)
-    targets = sum_over_batches(series, lambda b: _Batch(b, calendar).targets(), (2, 2, size))
-    if dense:
-        multiply = sum_over_batches(series, lambda b: _Batch(b, calendar).matrix(), (size, size)).dot
-    else:
+    size = len(counts)
 
-        def multiply(effects: np.ndarray) -> np.ndarray:
-            return sum_over_batches(series, lambda b: _Batch(b, calendar).times(effects), (size,))
+    def multiply_on_cluster(effects: np.ndarray) -> np.ndarray:
+        return total(lambda batch: batch.times(effects), size)
 
+    multiply = total(_Batch.matrix, size, size).dot if dense else multiply_on_cluster
     return [
-        conjugate_gradient(multiply, target, counts, 1e-12 * np.linalg.norm(scale), "the date effects")
-        for target, scale in targets
+        conjugate_gradient(multiply, target, counts, 1e-12 * np.linalg.norm(scale), "date effects")
+        for target, scale in total(_Batch.targets, 2, 2, size)
     ]
 
 
@@ -83,8 +81,12 @@ class _Batch:
 
     def targets(self) -> np.ndarray:
         """Per variable, the equations' right-hand side and the magnitude of its terms."""
-        variables = (self.coverage, self.outcome)
-        return np.array([[self._by_date(self._centred(v)), self._by_date(abs(v))] for v in variables])
+        return np.array(
+            [
+                [self._by_date(self._centred(values)), self._by_date(np.abs(values))]
+                for values in (self.coverage, self.outcome)
+            ]
+        )
 
     def matrix(self) -> np.ndarray:
         present = np.zeros((len(self.lengths), self.dates))
@@ -95,11 +97,18 @@ class _Batch:
         """The product of :meth:`matrix` and ``effects``, without the matrix."""
         return self._by_date(self._centred(effects[self.date]))
 
-    def totals(self, effects: list[np.ndarray], slope: float) -> np.ndarray:
-        x = self._centred(self.coverage - effects[0][self.date])
-        y = self._centred(self.outcome - effects[1][self.date])
-        scores = np.bincount(self.location, x * (y - slope * x))
-        return np.array([len(scores), self.coverage @ self.coverage, x @ x, x @ y, scores @ scores])
+    def moments(self, effects: list[np.ndarray]) -> np.ndarray:
+        x, y = self._net_of(effects)
+        return np.array([len(self.lengths), self.coverage @ self.coverage, x @ x, x @ y])
+
+    def score_squares(self, effects: list[np.ndarray], slope: float) -> np.ndarray:
+        x, y = self._net_of(effects)
+        return np.sum(np.bincount(self.location, x * (y - slope * x)) ** 2, keepdims=True)
+
+    def _net_of(self, effects: list[np.ndarray]) -> list[np.ndarray]:
+        """Coverage and the outcome less their date and location effects."""
+        pairs = zip((self.coverage, self.outcome), effects, strict=True)
+        return [self._centred(values - by_date[self.date]) for values, by_date in pairs]
 
     def _centred(self, values: np.ndarray) -> np.ndarray:
         return values - (np.bincount(self.location, values) / self.lengths)[self.location]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.columns import COVERAGE, DAY_KEY
-from epipanel.functions.numbers import finite, per_100k
+from epipanel.functions.numbers import clamp, finite, per_100k, varies
 from epipanel.panel import HORIZON, calendar_days, current_values, populated_locations
 from epipanel.session import materialize, small_frame
 from epipanel.sources.store import StoredTable
@@ -47,18 +47,16 @@ class RateForecaster:
 
         With too few of them to learn from, the stored model is the baseline itself.
         """
-        count, mean, varies = examples.agg(
-            F.count("*"), F.avg("actual"), F.min("actual") < F.max("actual")
-        ).first()
+        count, mean, varied = examples.agg(F.count("*"), F.avg("actual"), varies("actual")).first()
         coefficients = [float(name == "baseline") for name in FEATURES]
-        if count >= _MIN_TRAINING_ROWS and varies:
+        if count >= _MIN_TRAINING_ROWS and varied:
             coefficients = _fit(examples, mean)
         row = (list(FEATURES), coefficients, count, mean or 0.0)
         schema = "features array<string>, coefficients array<double>, examples bigint, mean double"
         self.model.replace(small_frame(examples.sparkSession, [row], schema))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the stored model's ``predicted`` rate, and the ``naive`` one: no change from today."""
+        """Add the stored model's ``predicted`` rate, and the ``naive`` one: today's rate."""
         model = self.model.read().first()
         terms = zip(model.features, model.coefficients, strict=True)
         linear = sum(F.col(name) * coefficient for name, coefficient in terms)
@@ -121,7 +119,7 @@ def _fit(examples: DataFrame, mean_rate: float) -> list[float]:
     usual = F.col("baseline") + F.col("no_history") * max(mean_rate, 0.0)
     prepared = examples.withColumns(
         {
-            "label": _clamp(F.col("actual"), 0.0, 1 + _MAX_LEARNED_RISE * usual),
+            "label": clamp(F.col("actual"), 0.0, 1 + _MAX_LEARNED_RISE * usual),
             "weight": 1 / (1 + F.col("baseline")),
         }
     )
@@ -152,7 +150,7 @@ def _derive_features(days: DataFrame) -> DataFrame:
             "by_earlier_growth": baseline * _log_growth(means[1], means[2]),
             "by_growth_squared": baseline * growth * growth,
             "by_level": baseline * F.log1p(level),
-            "by_coverage": baseline * _clamp(F.col("coverage") / 100, 0.0, 1.0),
+            "by_coverage": baseline * clamp(F.col("coverage") / 100, 0.0, 1.0),
             "no_history": F.isnull(F.coalesce(*means)).cast("double"),
         }
     )
@@ -160,8 +158,4 @@ def _derive_features(days: DataFrame) -> DataFrame:
 
 def _log_growth(later: Column, earlier: Column) -> Column:
     growth = F.zeroifnull(F.log((later + 0.5) / (earlier + 0.5)))
-    return _clamp(growth, -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
-
-
-def _clamp(value: Column, lowest: float, highest: Column | float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+    return clamp(growth, -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)

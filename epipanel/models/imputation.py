@@ -15,23 +15,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.columns import LOCATION_ATTRIBUTES
-from epipanel.functions.numbers import hashed_normal, hashed_uniform, poisson_weight
+from epipanel.functions.numbers import hashed_normal, hashed_uniform, poisson_weight, varies
+from epipanel.models.normal_model import draw_missing, fit_models, with_constant
 from epipanel.models.regression import (
     DAILY_PREDICTORS,
     covariance_matrix,
     invert_covariance,
     regression_rows,
 )
-from epipanel.operators.matrices import array_sum, sum_over_batches
+from epipanel.operators.matrices import sum_over_batches
 from epipanel.panel import location_attributes
 from epipanel.session import materialize, small_frame
 
-# Every vector of variables starts with these; the attributes follow.
+# Every vector of variables starts with the daily ones; the attributes follow.
 _DAILY = ("outcome", *DAILY_PREDICTORS)
+_VARIABLES = (*_DAILY, *LOCATION_ATTRIBUTES)
 _SCHEMA = (
     "term string, coefficient double, std_error double, missing_information double, "
     "imputed_share double, observations bigint, locations bigint"
@@ -50,41 +52,23 @@ def imputed_attribute_regression(
     if imputations < 2:
         raise ValueError("pooling needs at least two imputations")
     locations = materialize(_location_sums(vaccinations, indicators))
-    count, days, *profiles = locations.agg(
-        F.count("*"),
-        F.sum("days"),
-        *(
-            F.struct(
-                F.avg(name).alias("mean"),
-                F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias("spread"),
-                F.avg(F.isnull(name).cast("double")).alias("missing"),
-            )
-            for name in (*_DAILY, *LOCATION_ATTRIBUTES)
-        ),
-    ).first()
-    profile = dict(zip((*_DAILY, *LOCATION_ATTRIBUTES), profiles, strict=True))
+    summary = locations.agg(F.count("*"), F.zeroifnull(F.sum("days")), *map(_profile, _VARIABLES))
+    count, days, *profiles = summary.first()
+    profile = pd.DataFrame(profiles, _VARIABLES, ["centre", "scale", "missing"], dtype=float)
 
     estimates = {}
     if count > 1:
-        names = [*_DAILY, *(name for name in LOCATION_ATTRIBUTES if profile[name].spread)]
-        centre = np.array([profile[name].mean for name in names])
-        scale = np.array([profile[name].spread or 1.0 for name in names])
-        table = materialize(_standardized(locations, names, centre, scale, imputations))
-        fits = _fit_regressions(table, _fit_normal_models(table, len(names), imputations), scale)
-        if fits is not None:
-            pooled = _pool(*_in_original_units(*fits, centre, scale), count)
-            estimates = dict(zip(["intercept", *names[1:]], pooled, strict=True))
-
-    shares = {"intercept": 0.0} | {name: p.missing for name, p in profile.items() if name != "outcome"}
-    rows = [
-        (term, *estimates.get(term, [None] * 3), share, days or 0, count)
-        for term, share in shares.items()
-    ]
+        usable = profile[profile.index.isin(_DAILY) | profile["scale"].notna()].fillna(1.0)
+        estimates = _pooled_estimates(locations, usable, imputations, count)
+    shares = {"intercept": 0.0, **profile["missing"].drop("outcome").fillna(0.0)}
+    rows = [(t, *estimates.get(t, [None] * 3), share, days, count) for t, share in shares.items()]
     return small_frame(indicators.sparkSession, rows, _SCHEMA)
 
 
 def _location_sums(vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
-    sums = regression_rows(vaccinations, indicators).groupBy("location").agg(
+    """Per location: its attributes, and the means and covariances of its daily variables."""
+    rows = regression_rows(vaccinations, indicators)
+    sums = rows.groupBy("location").agg(
         F.count("*").alias("days"),
         F.flatten(covariance_matrix(_DAILY)).alias("within"),
         *(F.avg(name).alias(name) for name in _DAILY),
@@ -92,120 +76,70 @@ def _location_sums(vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
     return sums.join(location_attributes(indicators, LOCATION_ATTRIBUTES), "location")
 
 
-def _standardized(
-    locations: DataFrame, names: list[str], centre: np.ndarray, scale: np.ndarray, imputations: int
-) -> DataFrame:
+def _profile(name: str) -> Column:
+    missing = F.avg(F.isnull(name).cast("double"))
+    return F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name)), missing)
+
+
+def _pooled_estimates(
+    locations: DataFrame, profile: pd.DataFrame, imputations: int, count: int
+) -> dict[str, np.ndarray]:
+    centre, scale = profile["centre"].to_numpy(), profile["scale"].to_numpy()
+    table = materialize(_standardized(locations, profile, imputations))
+    fits = _fit_regressions(table, fit_models(table, len(profile)), scale)
+    if fits is None:
+        return {}
+    pooled = _pool(*_in_original_units(*fits, centre, scale), count)
+    return dict(zip(["intercept", *profile.index[1:]], pooled, strict=True))
+
+
+def _standardized(locations: DataFrame, profile: pd.DataFrame, imputations: int) -> DataFrame:
     """Each location's ``values``, with its resampling ``weights`` and ``noise`` for every draw."""
-    values = ((F.col(n) - float(c)) / float(s) for n, c, s in zip(names, centre, scale, strict=True))
+    values = ((F.col(v.Index) - v.centre) / v.scale for v in profile.itertuples())
     draws = F.transform(F.lit(np.arange(imputations)), lambda i: hashed_uniform("location", i))
-    cells = F.sequence(F.lit(1), F.lit(imputations * len(names)))
+    cells = F.sequence(F.lit(1), F.lit(imputations * len(profile)))
     return locations.select(
         "days",
         "within",
         F.array(*values).alias("values"),
-        F.transform(draws, lambda draw: poisson_weight(draw)).alias("weights"),
+        F.transform(draws, poisson_weight).alias("weights"),
         F.transform(cells, lambda cell: hashed_normal("location", cell)).alias("noise"),
-        sum(F.col(name).isNotNull().cast("int") * 2**bit for bit, name in enumerate(names)).alias("known"),
     )
 
 
-def _fit_normal_models(table: DataFrame, size: int, imputations: int) -> np.ndarray:
-    """Per imputation, the mean (first row) and covariance (other rows) of the variables.
-
-    EM needs only the sums of products for each pattern of missing attributes, and there are at
-    most 2**14 patterns, so one task can fit a model from them.
-    """
-
-    def pattern_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = _with_constant(np.nan_to_num(np.stack(batch["values"])))
-            weights = np.stack(batch["weights"])
-            sums = [
-                (draw, known, ((values[rows].T * weights[rows, draw]) @ values[rows]).ravel())
-                for known, rows in batch.groupby("known").indices.items()
-                for draw in range(imputations)
-            ]
-            yield pd.DataFrame(sums, columns=["draw", "known", "sums"])
-
-    def fit(patterns: pd.DataFrame) -> pd.DataFrame:
-        known = (patterns["known"].to_numpy()[:, None] >> np.arange(size)) & 1
-        sums = np.stack(patterns["sums"]).reshape(-1, size + 1, size + 1)
-        return pd.DataFrame({"draw": patterns["draw"][:1], "model": [_em(known, sums).ravel()]})
-
-    models = (
-        table.select("known", "values", "weights")
-        .sortWithinPartitions("known")
-        .mapInPandas(pattern_sums, "draw int, known int, sums array<double>")
-        .groupBy("draw", "known")
-        .agg(array_sum("sums").alias("sums"))
-        .groupBy("draw")
-        .applyInPandas(fit, "draw int, model array<double>")
-    )
-    return np.array([model for _, model in sorted(models.collect())]).reshape(-1, size + 1, size)
-
-
-def _em(known: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Fit a normal model. One imaginary standard location keeps its covariance invertible."""
-    size, counts = known.shape[1], sums[:, 0, 0]
-    mean, covariance = np.zeros(size), np.eye(size)
-    for _ in range(500):
-        gain = _gain(covariance, known)
-        complete = np.concatenate([(mean - gain @ mean)[:, :, None], gain], axis=2)
-        totals = complete @ sums
-        products = (totals @ complete.transpose(0, 2, 1)).sum(axis=0) + np.eye(size)
-        products += np.tensordot(counts, covariance - gain @ covariance, axes=1)
-        mean = totals[:, :, 0].sum(axis=0) / (counts.sum() + 1)
-        covariance, earlier = products / (counts.sum() + 1) - np.outer(mean, mean), covariance
-        if np.abs(covariance - earlier).max() < 1e-4:
-            break
-    return np.vstack([mean, covariance])
-
-
-def _gain(covariance: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Per pattern, the matrix that predicts all deviations from the mean from the known ones."""
-    both = known[:, :, None] * known[:, None, :]
-    padded = covariance * both + np.eye(len(covariance)) * (1 - both)
-    return covariance @ (np.linalg.inv(padded) * both)
-
-
-def _completed(batch: pd.DataFrame, models: np.ndarray) -> np.ndarray:
-    """Per imputation and location: a constant, then the variables with the missing ones drawn."""
-    values = np.stack(batch["values"])
+def _products(batch: pd.DataFrame, models: np.ndarray, scale: np.ndarray) -> Iterator[np.ndarray]:
+    """Per imputation, each location's sums of products of a constant and all variables."""
+    daily = len(_DAILY)
+    values, days = np.stack(batch["values"]), batch["days"].to_numpy()
     noise = np.stack(batch["noise"]).reshape(len(batch), len(models), -1)
-    patterns, pattern_of = np.unique(~np.isnan(values), axis=0, return_inverse=True)
-    tables = []
+    within = np.stack(batch["within"]).reshape(-1, daily, daily)
     for draw, model in enumerate(models):
-        # An unconditional draw, corrected by how far it missed the known values, is conditional.
-        free = model[0] + noise[:, draw] @ np.linalg.cholesky(model[1:]).T
-        gain = _gain(model[1:], patterns.astype(float))[pattern_of]
-        tables.append(free + np.einsum("lij,lj->li", gain, np.nan_to_num(values - free)))
-    return _with_constant(np.array(tables))
+        means = with_constant(draw_missing(values, model, noise[:, draw]))
+        products = means[:, :, None] * means[:, None, :]
+        products[:, 1 : daily + 1, 1 : daily + 1] += within / np.outer(scale[:daily], scale[:daily])
+        yield products * days[:, None, None]
 
 
 def _fit_regressions(
     table: DataFrame, models: np.ndarray, scale: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray] | None:
     """Per imputation, the standardized coefficients and their clustered covariance matrix."""
-    width, daily = len(scale) + 1, slice(1, 1 + len(_DAILY))
-    shape, terms = (len(models), width, width), np.r_[0, 2:width]
-
-    def products(batch: pd.DataFrame) -> Iterator[np.ndarray]:
-        """Per imputation, each location's sums of products over its days."""
-        within = np.stack(batch["within"]).reshape(-1, len(_DAILY), len(_DAILY))
-        for means in _completed(batch, models):
-            mean_products = means[:, :, None] * means[:, None, :]
-            mean_products[:, daily, daily] += within / np.outer(*[scale[: len(_DAILY)]] * 2)
-            yield mean_products * batch["days"].to_numpy()[:, None, None]
-
-    grams = sum_over_batches(table, lambda b: np.array([p.sum(axis=0) for p in products(b)]), shape)
+    width = len(scale) + 1
+    shape = (len(models), width, width)
+    outcome, terms = 1, np.r_[0, 2:width]
+
+    def summed_products(batch: pd.DataFrame) -> np.ndarray:
+        return np.array([products.sum(axis=0) for products in _products(batch, models, scale)])
+
+    grams = sum_over_batches(table, summed_products, shape)
     inverses = [invert_covariance(gram[np.ix_(terms, terms)]) for gram in grams]
     if any(inverse is None for inverse in inverses):
         return None
-    coefficients = np.einsum("dij,dj->di", inverses, grams[:, terms, 1])
-    residual_of = np.insert(-coefficients, 1, 1.0, axis=1)
+    coefficients = np.einsum("dij,dj->di", inverses, grams[:, terms, outcome])
+    residual_weights = np.insert(-coefficients, outcome, 1.0, axis=1)
 
     def score_products(batch: pd.DataFrame) -> np.ndarray:
-        scores = [p @ residual for p, residual in zip(products(batch), residual_of, strict=True)]
+        scores = map(np.matmul, _products(batch, models, scale), residual_weights)
         return np.array([score.T @ score for score in scores])
 
     spreads = sum_over_batches(table, score_products, shape)[:, terms][:, :, terms]
@@ -231,7 +165,3 @@ def _pool(coefficients: np.ndarray, variances: np.ndarray, locations: int) -> np
     total = within + between
     share = np.divide(between, total, out=np.zeros_like(total), where=total > 0)
     return np.column_stack([coefficients.mean(axis=0), np.sqrt(total), share])
-
-
-def _with_constant(values: np.ndarray) -> np.ndarray:
-    return np.insert(values, 0, 1.0, axis=-1)

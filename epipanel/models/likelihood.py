@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.coverage import HIGH, LOW
 from epipanel.functions.dates import month_start
+from epipanel.functions.numbers import clamp
 from epipanel.models.solvers import Evaluation, maximize
 from epipanel.session import materialize, small_frame
 
@@ -34,9 +35,9 @@ def poisson_rate_model(observed: DataFrame) -> DataFrame:
             *((F.col(term) / 10).alias(term) for term in POISSON_TERMS),
         )
     )
-    cases = F.sum("future_cases")
-    centre = F.array(*(F.try_divide(F.sum(rows.future_cases * rows[t]), cases) for t in POISSON_TERMS))
-    months = rows.groupBy("month").agg(cases, centre, F.count("*")).collect()
+    cases = F.col("future_cases")
+    centre = (F.try_divide(F.sum(cases * F.col(term)), F.sum(cases)) for term in POISSON_TERMS)
+    months = rows.groupBy("month").agg(F.sum(cases), F.array(*centre), F.count("*")).collect()
     schema = "month date, month_cases double, centre array<double>, size bigint"
     # One row per calendar month. Months without cases say nothing about the coefficients.
     informative = F.broadcast(small_frame(spark, months, schema).where(F.col("month_cases") > 0))
@@ -68,7 +69,7 @@ def propensity_weighted_effect(observed: DataFrame, clip: float = 0.01) -> DataF
     features = [F.lit(1.0), F.col("median_age") / 10, F.col("human_development_index")]
     fit = maximize(lambda b: _ridge_logistic(groups, features, b), 3, "the propensity model")
 
-    propensity = F.least(F.greatest(_logistic(_linear(features, fit)), F.lit(clip)), F.lit(1 - clip))
+    propensity = clamp(_logistic(_linear(features, fit)), clip, 1 - clip)
     weight = 1 / F.when(F.col("treated"), propensity).otherwise(1 - propensity)
     return groups.groupBy("treated").agg(
         F.sum("days").alias("observations"),
@@ -100,7 +101,8 @@ def _surround_origin(points: DataFrame, x: str, y: str) -> bool:
     direction. It takes only the extreme angles in each eighth of the circle to decide.
     """
     angles = points.where(F.hypot(x, y) > 1e-9).select(F.atan2(y, x).alias("angle"))
-    sectors = angles.groupBy(F.floor(F.col("angle") * 4 / math.pi)).agg(F.min("angle"), F.max("angle"))
+    eighth = F.floor(F.col("angle") * 4 / math.pi)
+    sectors = angles.groupBy(eighth).agg(F.min("angle"), F.max("angle"))
     extremes = sorted(angle for _, *pair in sectors.collect() for angle in pair)
     return bool(extremes) and np.diff([*extremes, extremes[0] + 2 * math.pi]).max() < math.pi - 1e-7
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from epipanel.errors import ConvergenceError
 from epipanel.functions.dates import week_number
+from epipanel.functions.numbers import varies
 from epipanel.operators.neighbours import nearest_neighbours
 from epipanel.panel import current_values, location_attributes
 from epipanel.session import concurrently, materialize, small_frame
@@ -56,7 +57,10 @@ def similar_case_curves(indicators: DataFrame, count: int = 5) -> DataFrame:
 
 
 def location_peer_clusters(
-    indicators: DataFrame, model: StoredTable, clusters: int = 5, features: Sequence[str] = PEER_FEATURES
+    indicators: DataFrame,
+    model: StoredTable,
+    clusters: int = 5,
+    features: Sequence[str] = PEER_FEATURES,
 ) -> DataFrame:
     """Each location's demographic ``cluster`` and its ``distance`` from that cluster's mean.
 
@@ -87,7 +91,7 @@ def location_peer_clusters(
 
 
 def _mean_and_deviation(name: str) -> Column:
-    return F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+    return F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name)))
 
 
 def _best_kmeans(points: DataFrame, clusters: int, runs: int) -> np.ndarray:
@@ -104,8 +108,9 @@ def _best_kmeans(points: DataFrame, clusters: int, runs: int) -> np.ndarray:
 def _settle(points: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
     """Centres that leave no cluster empty, and the exact means of the clusters that they form."""
     mean = F.array(*(F.avg(F.col("features")[axis]) for axis in range(centres.shape[1])))
+    outlier = F.max(F.struct("gap", "features"))
     for _ in range(_MAX_PASSES):
-        groups = _assign(points, centres).groupBy("cluster").agg(mean, F.max(F.struct("gap", "features")))
+        groups = _assign(points, centres).groupBy("cluster").agg(mean, outlier)
         _, means, outliers = zip(*sorted(groups.collect()), strict=True)
         means, (gap, farthest) = np.array(means), max(outliers)
         if len(means) < clusters and gap > 1e-24:
@@ -117,8 +122,12 @@ def _settle(points: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.n
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    measured = points.withColumn("gaps", _squared_distances(centres)).withColumn("gap", F.array_min("gaps"))
-    return measured.withColumn("cluster", F.array_position("gaps", F.col("gap")).cast("int") - 1)
+    """Add the nearest centre's index, ``cluster``, and the squared distance to it, ``gap``."""
+    return (
+        points.withColumn("gaps", _squared_distances(centres))
+        .withColumn("gap", F.array_min("gaps"))
+        .withColumn("cluster", F.array_position("gaps", F.col("gap")).cast("int") - 1)
+    )
 
 
 def _squared_distances(centres: np.ndarray) -> Column:

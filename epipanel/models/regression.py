@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.columns import DAY_KEY
-from epipanel.functions.numbers import per_100k
+from epipanel.functions.numbers import per_100k, varies
 from epipanel.operators.projection import all_present
 from epipanel.panel import current_days, paired_days, with_outcome
 from epipanel.session import small_frame
@@ -57,16 +57,16 @@ def regression_rows(
     """The observations that have all ``DAILY_PREDICTORS`` and the given location attributes."""
     same_day = current_days(indicators, ["new_cases", "stringency_index"])
     days = paired_days(vaccinations, indicators).join(same_day, list(DAY_KEY))
-    rows = with_outcome(days, indicators, attributes).withColumn("current_rate", per_100k("new_cases"))
-    return rows.where(all_present(DAILY_PREDICTORS))
+    rows = with_outcome(days, indicators, attributes)
+    rated = rows.withColumn("current_rate", per_100k("new_cases"))
+    return rated.where(all_present(DAILY_PREDICTORS))
 
 
 def covariance_matrix(names: Sequence[str]) -> Column:
     """Aggregate: the columns' population covariances as nested arrays; exactly 0 if constant."""
 
     def entry(a: str, b: str) -> Column:
-        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-        return F.when(varies, F.covar_pop(*sorted((a, b)))).otherwise(0.0)
+        return F.when(varies(a) & varies(b), F.covar_pop(*sorted((a, b)))).otherwise(0.0)
 
     return F.array(*(F.array(*(entry(a, b) for b in names)) for a in names))
 

@@ -24,7 +24,7 @@ from epipanel.functions.numbers import RATE_BASE, per_100k
 from epipanel.models.solvers import Evaluation, maximize
 from epipanel.operators.projection import computed_once
 from epipanel.panel import current_values, location_attributes
-from epipanel.session import materialize
+from epipanel.session import materialize, spread
 
 WEEKS_BEFORE = 12
 WEEKS_AFTER = 8
@@ -34,13 +34,20 @@ _WINDOW = WEEKS_BEFORE + 1 + WEEKS_AFTER
 # Three periods of 16 bands each give at most 4,096 pools per week.
 _PERIODS = 3
 _BANDS = 16
+_TASK = ("week", "shard")
 _LOCATIONS_PER_TASK = 2000
 # Mismatch, relative to the location's own rate, that is taken for noise.
 _NOISE = 0.1
-_ESTIMATES = (
-    "donors bigint, effective_donors double, weeks_before int, weeks_after int, "
-    "fit_rmse double, observed_cases double, synthetic_cases double"
-)
+_CARRIED = {"location": "string", "event_date": "date", "population": "double"}
+_ESTIMATED = {
+    "donors": "bigint",
+    "effective_donors": "double",
+    "weeks_before": "int",
+    "weeks_after": "int",
+    "fit_rmse": "double",
+    "observed_cases": "double",
+    "synthetic_cases": "double",
+}
 
 
 def synthetic_control_effect(
@@ -57,32 +64,30 @@ def synthetic_control_effect(
     and reports cases in every week of the window that the data covers.
     """
     locations = materialize(_weekly_histories(vaccinations, indicators, threshold))
-    treated = locations.where(F.col("event_date").isNotNull()).withColumn("week", F.col("event_week"))
+    treated = locations.dropna(subset="event_date").withColumnRenamed("event_week", "week")
+    shards = F.ceil(F.count("*") / _LOCATIONS_PER_TASK).alias("shards")
     # One row per calendar week.
-    cohorts = treated.groupBy("week").agg(F.ceil(F.count("*") / _LOCATIONS_PER_TASK).alias("shards"))
-    cohorts = F.broadcast(materialize(cohorts))
+    cohorts = F.broadcast(materialize(treated.groupBy("week").agg(shards)))
 
     asking = treated.join(cohorts, "week").select(
         "week",
         F.pmod(F.xxhash64("location"), F.col("shards")).alias("shard"),
-        "location",
-        "event_date",
-        "population",
+        *_CARRIED,
         _window("rates").alias("rates"),
         _window("days").alias("days"),
     )
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    offered = materialize(_donor_pools(locations, cohorts)).withColumn("shard", shard)
-    estimates = (
-        asking.groupBy("week", "shard")
-        .cogroup(offered.groupBy("week", "shard"))
-        .applyInPandas(_estimate_cohort, f"location string, event_date date, population double, {_ESTIMATES}")
-    )
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    offered = materialize(_donor_pools(locations, cohorts)).withColumn("shard", every_shard)
+    asking, offered = (spread(side, *_TASK).groupBy(*_TASK) for side in (asking, offered))
+    schema = ", ".join(f"{name} {kind}" for name, kind in (_CARRIED | _ESTIMATED).items())
+    estimates = asking.cogroup(offered).applyInPandas(_estimate_cohort, schema)
     effect = per_100k(F.col("observed_cases") - F.col("synthetic_cases"))
     return estimates.withColumn("effect_per_100k", effect).drop("population")
 
 
-def _weekly_histories(vaccinations: DataFrame, indicators: DataFrame, threshold: float) -> DataFrame:
+def _weekly_histories(
+    vaccinations: DataFrame, indicators: DataFrame, threshold: float
+) -> DataFrame:
     """Per location with coverage: its event, and by week its mean daily rate and reported days."""
     events = current_values(vaccinations, COVERAGE).groupBy("location").agg(
         F.min(F.when(F.col(COVERAGE) >= threshold, F.col("date"))).alias("event_date")
@@ -100,10 +105,12 @@ def _weekly_histories(vaccinations: DataFrame, indicators: DataFrame, threshold:
         F.min("week").alias("first_week"),
         F.max("week").alias("last_week"),
     )
-    return events.withColumn("event_week", week_number("event_date")).join(histories, "location", "left")
+    described = events.join(histories, "location", "left")
+    return described.withColumn("event_week", week_number("event_date"))
 
 
 def _window(by_week: str) -> Column:
+    """A weekly map's values around the row's ``week``, null for weeks without reports."""
     weeks = F.sequence(F.col("week") - WEEKS_BEFORE, F.col("week") + WEEKS_AFTER)
     return F.transform(weeks, lambda week: F.col(by_week)[week])
 
@@ -113,14 +120,15 @@ def _donor_pools(locations: DataFrame, cohorts: DataFrame) -> DataFrame:
     first_week, last_week = locations.agg(F.min("first_week"), F.max("last_week")).first()
     week, rates = F.col("week"), F.col("window")
     untreated = F.isnull("event_week") | (F.col("event_week") > week + WEEKS_AFTER)
-    covered = F.least(week + WEEKS_AFTER, F.lit(last_week)) - F.greatest(week - WEEKS_BEFORE, F.lit(first_week)) + 1
+    start = F.greatest(week - WEEKS_BEFORE, F.lit(first_week))
+    end = F.least(week + WEEKS_AFTER, F.lit(last_week))
     donors = (
         locations.where(F.col("continent").isNotNull())
         .withColumn("week", F.explode(F.map_keys("rates")))
         .where(untreated)
         .join(cohorts, "week")
         .select("week", "shards", computed_once(_window("rates")).alias("window"))
-        .where(F.size(F.array_compact(rates)) == covered)
+        .where(F.size(F.array_compact(rates)) == end - start + 1)
     )
 
     def band(period: int) -> Column:
@@ -129,7 +137,8 @@ def _donor_pools(locations: DataFrame, cohorts: DataFrame) -> DataFrame:
         return F.least(F.floor(2 * F.log2(1 + F.greatest(mean, F.lit(0.0)))), F.lit(_BANDS - 1))
 
     pools = donors.groupBy("week", "shards", *map(band, range(_PERIODS))).agg(
-        F.count("*").alias("donors"), F.array(*(F.avg(rates[i]) for i in range(_WINDOW))).alias("rates")
+        F.count("*").alias("donors"),
+        F.array(*(F.avg(rates[i]) for i in range(_WINDOW))).alias("rates")
     )
     return pools.select("week", "shards", "donors", "rates")
 
@@ -137,10 +146,9 @@ def _donor_pools(locations: DataFrame, cohorts: DataFrame) -> DataFrame:
 def _estimate_cohort(treated: pd.DataFrame, pools: pd.DataFrame) -> pd.DataFrame:
     rates = np.array(pools["rates"].tolist(), dtype=float).reshape(-1, _WINDOW)
     donors = pools["donors"].to_numpy()
-    names = [field.split()[0] for field in _ESTIMATES.split(", ")]
     estimates = [_estimate(own, rates, donors) for own in treated.itertuples()]
-    described = treated[["location", "event_date", "population"]].reset_index(drop=True)
-    return described.join(pd.DataFrame(estimates, columns=names))
+    described = treated[list(_CARRIED)].reset_index(drop=True)
+    return described.join(pd.DataFrame(estimates, columns=list(_ESTIMATED)))
 
 
 def _estimate(own: tuple, pool_rates: np.ndarray, donors: np.ndarray) -> dict:

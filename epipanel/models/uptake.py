@@ -26,14 +26,15 @@ def uptake_curve_fit(vaccinations: DataFrame, min_points: int = 10) -> DataFrame
     ``t`` counts days from ``first_date``. Spark gathers each location's points, at most one per
     day, into one row; each row is then fitted by itself.
     """
+    point = F.struct(F.unix_date("date").alias("day"), "coverage")
     series = current_values(vaccinations, COVERAGE, "coverage").groupBy("location").agg(
         F.count("*").alias("points"),
         F.min("date").alias("first_date"),
-        F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "coverage"))).alias("p"),
+        F.sort_array(F.collect_list(point)).alias("series"),
     )
     fit = F.pandas_udf(_fit_all, ", ".join(f"{name} double" for name in _FIT))
     enough = spread(series.where(F.col("points") >= min_points), "location")
-    fitted = enough.withColumn("fit", fit("p.day", "p.coverage"))
+    fitted = enough.withColumn("fit", fit("series.day", "series.coverage"))
     return fitted.select("location", "points", "first_date", "fit.*")
 
 
@@ -53,7 +54,7 @@ def _rise(t: np.ndarray, midpoint: np.ndarray, width: np.ndarray) -> np.ndarray:
 def _best_on_grid(t: np.ndarray, coverage: np.ndarray) -> np.ndarray:
     """A start near the best valley. For a given midpoint and width the plateau is linear."""
     midpoints = np.clip(np.linspace(-0.5, 1.5, 21) * t[-1], *MIDPOINT_DAY)
-    midpoint, width = (axis.ravel() for axis in np.meshgrid(midpoints, np.geomspace(*WIDTH_DAYS, 9)))
+    midpoint, width = map(np.ravel, np.meshgrid(midpoints, np.geomspace(*WIDTH_DAYS, 9)))
     rises = _rise(t, midpoint[:, None], width[:, None])
     along, length = rises @ coverage, (rises * rises).sum(axis=1)
     plateau = np.clip(along / length, *PLATEAU)

@@ -45,8 +45,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.98) ->
     homes = materialize(members.withColumn("cell", _nearest_cells(centres, 1)[0]))
     sizes = _rows_per_cell(homes, len(centres.value))
     probes = _cells_to_probe(points, homes, centres.value, count, recall)
-    routes = materialize(points.withColumn("cell", _nearest_cells(centres, probes, sizes, count + 1)))
-    visits = routes.withColumn("cell", F.explode("cell"))
+    route = _nearest_cells(centres, probes, sizes, count + 1)
+    visits = materialize(points.withColumn("cell", route)).withColumn("cell", F.explode("cell"))
     visitors = _rows_per_cell(visits, len(sizes))
 
     block = ["cell", "visitor_block", "member_block"]
@@ -156,5 +156,6 @@ def _match(asking: pd.DataFrame, offered: pd.DataFrame, count: int) -> pd.DataFr
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
     closest_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
-    ranked = matches.select("id", F.row_number().over(closest_first).alias("place"), *matches.columns[1:])
+    place = F.row_number().over(closest_first).alias("place")
+    ranked = matches.select("id", place, "neighbour", "cell", "similarity")
     return ranked.where(F.col("place") <= count)

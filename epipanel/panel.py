@@ -83,13 +83,17 @@ def observations(
     return with_outcome(paired_days(vaccinations, indicators, horizon), indicators, required)
 
 
-def paired_days(vaccinations: DataFrame, indicators: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def paired_days(
+    vaccinations: DataFrame, indicators: DataFrame, horizon: int = HORIZON
+) -> DataFrame:
     """The current days with a ``coverage`` and with ``future_cases``, ``horizon`` days later."""
     later = current_values(indicators, "new_cases", "future_cases", days_ahead=horizon)
     return current_values(vaccinations, COVERAGE, "coverage").join(later, list(DAY_KEY))
 
 
-def with_outcome(paired: DataFrame, indicators: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def with_outcome(
+    paired: DataFrame, indicators: DataFrame, required: Sequence[str] = ()
+) -> DataFrame:
     """Make observations of :func:`paired_days`, dropping locations that lack an attribute."""
     return paired.join(populated_locations(indicators, required), "location").withColumns(
         {"vaccination_level": vaccination_level("coverage"), "outcome": per_100k("future_cases")}

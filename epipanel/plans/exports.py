@@ -12,7 +12,7 @@ from epipanel.operators.series import running_total
 from epipanel.panel import current_days
 from epipanel.session import materialize
 from epipanel.sources.csv_files import read_csv
-from epipanel.sources.file_order import FILE_PATH, number_records, with_origin
+from epipanel.sources.file_order import number_records, with_origin
 from epipanel.sources.inputs import Source, open_rows
 from epipanel.sources.store import StoredTable
 
@@ -41,14 +41,15 @@ def export_sorted_panel(spark: SparkSession, reports: Source, output: str) -> St
     order = [F.asc_nulls_last(name) for name in (*DAY_KEY, "row_id")]
     ordered = select_finite(rows, rows.columns).orderBy(*order)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
-        ordered = ordered.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+        ranges = ordered.repartitionByRange(_MAX_ORDERED_FILES, *order)
+        ordered = ranges.sortWithinPartitions(*order)
     return StoredTable(spark, output).replace(ordered, "csv")
 
 
 def export_positions(export: StoredTable) -> DataFrame:
     """Where each report stands in the files of an export, counted from 1."""
     records = with_origin(export.read().select("row_id", *DAY_KEY))
-    return number_records(records, "position").drop(FILE_PATH).select("position", "row_id", *DAY_KEY)
+    return number_records(records, "position").select("position", "row_id", *DAY_KEY)
 
 
 def export_case_matrix(

@@ -62,7 +62,7 @@ COLUMN_PROFILE = _UNION.join(
 
 IMPLAUSIBLE_VACCINATION_ROWS = f"""
 WITH {REPORTS},
-    judged AS (
+    checked AS (
         SELECT row_id, unnest([
                    if({each("@ < 0", VACCINATION_MEASURES, " OR ")}, 'negative', NULL),
                    if(people_fully_vaccinated > people_vaccinated, 'fully_above_people', NULL),
@@ -71,7 +71,7 @@ WITH {REPORTS},
                    if(people_vaccinated_per_hundred > 100, 'coverage_above_100', NULL)
                ]) AS rule, location, date
         FROM dose_reports LEFT JOIN places USING (location))
-SELECT * FROM judged WHERE rule IS NOT NULL"""
+SELECT * FROM checked WHERE rule IS NOT NULL"""
 
 POPULATION_CONFLICTS = """
 SELECT location, count(DISTINCT population) AS distinct_values,

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.functions.csv_text import unless_missing, unquote
-from epipanel.operators.projection import computed_once, stack_labelled
+from epipanel.functions.csv_text import unless_missing
+from epipanel.operators.projection import stack_labelled
 from epipanel.sources.csv_files import inferred_type
 from epipanel.sources.csv_lines import (
     check_long_lines,
@@ -37,8 +37,7 @@ def file_schemas(lines: DataFrame) -> DataFrame:
     )
     sound = data_lines(lines).where(F.col("reason").isNull())
     cells = sound.select("file_name", F.posexplode("fields").alias("index", "field"))
-    texts = cells.withColumn("text", unquote("field"))
-    values = texts.select("file_name", "index", computed_once(unless_missing("text")).alias("value"))
+    values = cells.withColumn("value", unless_missing("field"))
     profiles = values.groupBy("file_name", "index").agg(
         inferred_type(F.col("value")).alias("inferred_type"),
         F.count("value").alias("present"),

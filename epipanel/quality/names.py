@@ -65,13 +65,17 @@ def unmatched_name_suggestions(vaccinations: DataFrame, indicators: DataFrame) -
         .agg(F.min(F.struct("distance", "merit")).alias("best"))
     )
     return lookup_join(unmatched, nearest, ["form"], "location").select(
-        "location", "vaccination_rows", F.col("best.merit.name").alias("suggestion"), "best.distance"
+        "location",
+        "vaccination_rows",
+        F.col("best.merit.name").alias("suggestion"),
+        "best.distance",
     )
 
 
 def location_identity_groups(vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each name with its group: all names that chains of shared codes connect it to."""
-    both = vaccinations.select("location", "iso_code").union(indicators.select("location", "iso_code"))
+    keys = ["location", "iso_code"]
+    both = vaccinations.select(keys).union(indicators.select(keys))
     uses = materialize(both.where(F.col("location").isNotNull()).distinct())
     coded = uses.where(F.col("iso_code").isNotNull())
     # Linking a code's names to its least one connects them without forming all of their pairs.
@@ -82,9 +86,8 @@ def location_identity_groups(vaccinations: DataFrame, indicators: DataFrame) ->
     names = owned.groupBy("location").agg(
         F.count_if(F.col("owner") == F.col("location")).alias("owned_codes")
     )
-    members = materialize(
-        names.join(roots, "location", "left").withColumn("group_name", F.coalesce("root", "location"))
-    )
+    rooted = names.join(roots, "location", "left")
+    members = materialize(rooted.withColumn("group_name", F.coalesce("root", "location")))
     groups = members.groupBy("group_name").agg(
         F.count("*").alias("names"), F.sum("owned_codes").alias("codes")
     )

@@ -55,8 +55,10 @@ def staged_vs_one_shot(staged: DataFrame, one_shot: DataFrame) -> DataFrame:
 def unvaccinated_definition_gap(
     vaccinations: DataFrame, indicators: DataFrame, tolerance: float = 1.0
 ) -> DataFrame:
-    """The days on which the unvaccinated share differs by more than ``tolerance`` points
-    between its two definitions: from the zero-filled percentage and from the carried count."""
+    """The days on which the two unvaccinated shares differ by more than ``tolerance`` points.
+
+    One comes from the zero-filled percentage, the other from the carried head count.
+    """
     days = current_days(vaccinations, ["people_vaccinated", COVERAGE])
     carried = days.withColumn("people", F.coalesce(latest_so_far("people_vaccinated"), F.lit(0.0)))
     from_percentage = unvaccinated_share_from_coverage(F.coalesce(COVERAGE, F.lit(0.0)))

@@ -109,9 +109,9 @@ def case_spike_outliers(
 
     The score counts median absolute deviations, taken as at least one case.
     """
-    around = F.sort_array(F.collect_list("new_cases").over(calendar_days(-radius_days, radius_days)))
+    around = F.collect_list("new_cases").over(calendar_days(-radius_days, radius_days))
     days = current_values(indicators, "new_cases").withColumn("around", around)
-    located = days.select(*DAY_KEY, "new_cases", computed_once(F.col("around")).alias("values"))
+    located = days.withColumn("values", computed_once(F.sort_array("around"))).drop("around")
     centred = located.withColumns(
         {"neighbours": F.size("values"), "local_median": sorted_median("values")}
     )

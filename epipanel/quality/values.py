@@ -29,6 +29,7 @@ def column_profile(reports: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
+    mean = F.try_divide(F.sum(value * F.col("rows")), rows_where(value.isNotNull()))
     profile = counted.union(listed).groupBy("index").agg(
         F.sum("rows").alias("row_count"),
         rows_where(F.isnull("value")).alias("null_count"),
@@ -38,7 +39,7 @@ def column_profile(reports: DataFrame) -> DataFrame:
         F.count(value).alias("distinct_count"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        F.try_divide(F.sum(value * F.col("rows")), rows_where(value.isNotNull())).alias("mean_value"),
+        mean.alias("mean_value"),
     )
     return profile.select(F.lit(names)[F.col("index")].alias("column_name"), *profile.columns[1:])
 
@@ -54,9 +55,9 @@ def implausible_vaccination_rows(vaccinations: DataFrame, indicators: DataFrame)
         "people_above_population": people > F.col("population"),
         "coverage_above_100": F.col(COVERAGE) > 100,
     }
-    judged = lookup_join(reports, location_attributes(indicators), ["location"], "row_id")
+    described = lookup_join(reports, location_attributes(indicators), ["location"], "row_id")
     broken = {name: F.when(rule, True) for name, rule in rules.items()}
-    found = findings(judged, ["row_id", *DAY_KEY], broken, "rule", "broken")
+    found = findings(described, ["row_id", *DAY_KEY], broken, "rule", "broken")
     return found.select("row_id", "rule", *DAY_KEY)
 
 

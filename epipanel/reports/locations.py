@@ -33,7 +33,11 @@ def dense_daily_panel(vaccinations: DataFrame, measure: str = "people_vaccinated
     stretches = (
         days.withColumn("anchor", latest_so_far(date_of(measure)))
         .groupBy("location", "anchor")
-        .agg(F.min("date").alias("date"), F.max("date").alias("last"), F.max(measure).alias("value"))
+        .agg(
+            F.min("date").alias("date"),
+            F.max("date").alias("last"),
+            F.max(measure).alias("value"),
+        )
         .withColumns({f"next_{name}": F.lead(name).over(by_day()) for name in ("date", "value")})
     )
     calendar = F.sequence("date", F.coalesce(F.date_sub("next_date", 1), "last"))

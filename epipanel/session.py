@@ -78,7 +78,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(max(cores, min(shuffle_tasks, 4 * cores)), *(keys or frame.columns))
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few computed rows, of known size and read without Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -21,7 +21,7 @@ from epipanel.functions.csv_text import (
 )
 from epipanel.functions.numbers import as_column
 from epipanel.operators.projection import columns_of_type
-from epipanel.sources.file_order import FILE_PATH, number_records, with_origin
+from epipanel.sources.file_order import number_records, with_origin
 
 # The types that a text column can turn out to have, from the narrowest to the widest.
 INFERRED_TYPES = ("bigint", "double", "string")
@@ -74,7 +74,7 @@ def read_csv(
     ]
     if position is None or position in text.columns:
         return text.select(*typed)
-    return number_records(with_origin(text), position).drop(FILE_PATH).select(position, *typed)
+    return number_records(with_origin(text), position).select(position, *typed)
 
 
 def infer_numbers(frame: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from epipanel.errors import MalformedInputError
 from epipanel.functions.csv_text import (
+    field_text,
     parse_iso_date,
     parse_number,
     split_fields,
     unless_missing,
-    unquote,
 )
 from epipanel.operators.joins import lookup_join
 from epipanel.operators.projection import computed_once
@@ -52,7 +52,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where(F.col("line_no") == 1).groupBy("file_name")
     headers = first_lines.agg(F.min_by("line", "line_id").alias("line"))
     fields = split_fields(F.nullif("line", F.lit("")))
-    names = F.transform(fields, lambda field: unquote(field))
+    names = F.transform(fields, field_text)
     return headers.select("file_name", names.alias("names")).where(F.col("names").isNotNull())
 
 
@@ -82,29 +82,32 @@ def check_long_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     names = ["date", *types]
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in names))
-    cells = data_lines(lines, places=places).select(
-        *LINE_COLUMNS,
-        "reason",
-        *(F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(names)),
+    cells = (F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(names))
+    bound = data_lines(lines, places=places).select("*", F.inline(F.array(F.struct(*cells))))
+    values = (
+        (parse_number(name) if kind == "double" else field_text(unless_missing(name))).alias(name)
+        for name, kind in types.items()
     )
-    unquoted = cells.withColumns({name: unquote(name) for name in names})
-    texts = unquoted.withColumns({name: unless_missing(name) for name in names})
-    numbers = {name: parse_number(name) for name, kind in types.items() if kind == "double"}
-    return _with_checked_date(texts.withColumns(numbers), F.col("date"))
+    dated = _with_checked_date(bound, unless_missing("date"))
+    return dated.select(*LINE_COLUMNS, "reason", "date", *values)
 
 
 def check_wide_lines(lines: DataFrame) -> DataFrame:
     """Data lines of wide files, with ``date``, ``reason``, ``fields`` and the header ``names``."""
     split = data_lines(lines, names=F.col("names"))
-    return _with_checked_date(split, F.nullif(unquote(F.get("fields", 0)), F.lit("")))
+    return _with_checked_date(split, F.nullif(F.get("fields", 0), F.lit("")))
 
 
 def wide_entries(checked: DataFrame, value: str) -> DataFrame:
     """One row per accepted wide line and location column, even where the cell is empty."""
-    pairs = F.slice(F.arrays_zip("names", "fields"), 2, F.col("width") - 1)
-    cells = accepted(checked).select("line_id", "date", F.posexplode(pairs).alias("slot", "cell"))
-    texts = cells.withColumns({"location": F.col("cell.names"), value: unquote(F.col("cell.fields"))})
-    return texts.select("line_id", "slot", "date", "location", parse_number(value).alias(value))
+    cells = accepted(checked).select("*", F.posexplode("fields").alias("slot", "cell"))
+    return cells.where(F.col("slot") > 0).select(
+        "line_id",
+        "slot",
+        "date",
+        F.get("names", F.col("slot")).alias("location"),
+        parse_number("cell").alias(value),
+    )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -126,9 +129,10 @@ def fail_on_bad_date(rejected_lines: DataFrame) -> None:
 
 
 def _with_checked_date(split: DataFrame, text: Column) -> DataFrame:
-    date = parse_iso_date(text)
-    reason = F.coalesce("reason", F.when(text.isNotNull() & date.isNull(), "bad_date"))
-    return split.withColumns({"date": date, "reason": reason})
+    dated = split.withColumn("date_text", computed_once(text))
+    dated = dated.withColumn("date", computed_once(parse_iso_date("date_text")))
+    malformed = F.col("date_text").isNotNull() & F.col("date").isNull()
+    return dated.withColumn("reason", F.coalesce("reason", F.when(malformed, "bad_date")))
 
 
 def _relative_name(root: str) -> Column:

@@ -19,7 +19,7 @@ def present(text: str) -> str:
 
 
 def _checked(table: str, date_text: str) -> str:
-    """``<table>_split`` holds every line's fields, ``<table>_checked`` the judged data lines."""
+    """``<table>_split`` holds every line's fields, ``<table>_checked`` each data line's fate."""
     return f"""
     {table}_split AS (
         SELECT *, CASE WHEN line <> '' AND regexp_full_match(line, '{_FIELD}(,{_FIELD})*') THEN [

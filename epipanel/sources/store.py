@@ -168,21 +168,21 @@ class StoredTable:
 
     def new_version_folder(self) -> str:
         """A fresh folder for the next version. Its files stay invisible until committed."""
-        self._refuse_foreign_files()
-        name = f"{_VERSION_PREFIX}{self._current().number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        return self._folder.child(name)
+        number = self._current().number + 1
+        if number == 1:
+            self._refuse_place_of_other_data()
+        return self._folder.child(f"{_VERSION_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}")
 
-    def _refuse_foreign_files(self) -> None:
+    def _refuse_place_of_other_data(self) -> None:
+        """A new table may neither hide plain files, such as a job's own input, nor join them."""
         foreign = [n for n in self._folder.names() if not n.startswith((_VERSION_PREFIX, _COMMITS))]
         if foreign:
             raise UnsafeWriteError(
                 f"{self.path} holds other data, such as {foreign[0]}, which may be this job's "
                 "own input; choose an empty folder or an earlier output"
             )
-
-    def _refuse_place_among_data_files(self) -> None:
         parent = Folder(self.spark, f"{self.path}/..")
-        if parent.last_match("{_SUCCESS,part-[0-9]*}"):
+        if parent.last_match("_SUCCESS"):
             raise UnsafeWriteError(f"{self.path} lies inside the table {parent.path}")
 
     def _write(
@@ -193,8 +193,6 @@ class StoredTable:
         partition_by: str | None,
         batch: int | None,
     ) -> _Commit:
-        if current.number == 0:
-            self._refuse_place_among_data_files()
         folder = self.new_version_folder()
         options = WRITE_OPTIONS if file_format == "csv" else {}
         frame.write.save(folder, file_format, "errorifexists", partition_by, **options)

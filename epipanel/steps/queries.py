@@ -63,7 +63,7 @@ def last_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date of each structurally sound line of the vaccination files, or that it is malformed."""
+    """The date of each well-formed line of the vaccination files, or that it is malformed."""
     checked = check_long_lines(read_table(spark, data_dir, "vaccination_lines"), {})
     malformed = F.equal_null("reason", F.lit("bad_date"))
     sound = checked.where(F.isnull("reason") | malformed)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,9 @@ from epipanel.sources.store import StoredTable
 # The order in which reports count as having arrived.
 ARRIVAL = ("received_at", "row_id")
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie in one folder of shared storage.
@@ -28,7 +33,9 @@ class StreamJob(ABC):
         """Start or resume: a batch every ``interval``, or without one until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
-        return writer.foreachBatch(self.process).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        with _state_on_disk(self.spark):
+            return writer.foreachBatch(self.process).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
@@ -49,3 +56,19 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as of the last completed batch."""
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a starting query keep its state in RocksDB, not on the heap, unless told otherwise.
+
+    A query copies the session's settings when it starts, so the session is left as it was.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)

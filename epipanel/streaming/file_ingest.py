@@ -52,11 +52,11 @@ class FileIngest(StreamJob):
         """One row per file: what it put into the table and into the quarantine."""
         if not (self.files.exists() and self.reports.exists()):
             return small_frame(self.spark, [], _RESULT_SCHEMA)
-        loaded = self.reports.read().select("file_name", "location", "date", F.lit(1).alias("loaded"))
-        refused = self.reports.quarantine.read().select("file_name", "reason")
-        rows = loaded.unionByName(refused, allowMissingColumns=True)
-        return rows.unionByName(self.files.read(), allowMissingColumns=True).groupBy("file_name").agg(
-            F.count("loaded").alias("loaded_rows"),
+        rows = self.files.read()
+        for lines in (self.reports.read(), self.reports.quarantine.read().drop("line_no")):
+            rows = rows.unionByName(lines, allowMissingColumns=True)
+        return rows.groupBy("file_name").agg(
+            F.count("line_no").alias("loaded_rows"),
             F.count("reason").alias("rejected_rows"),
             F.count_distinct("location").alias("locations"),
             F.min("date").alias("first_date"),

@@ -86,7 +86,8 @@ def _known_at_start(segmented: DataFrame, history: DataFrame) -> DataFrame:
     relevant = (
         lookup_join(earlier, extent, ["location"], "row_id")
         .withColumn("serves_from", F.coalesce(F.col("segment") + 1, "first_segment"))
-        .where((F.col("date") <= F.col("last_date")) & (F.col("serves_from") <= F.col("last_segment")))
+        .where(F.col("date") <= F.col("last_date"))
+        .where(F.col("serves_from") <= F.col("last_segment"))
     )
     # Of all the days up to the batch's first, only the latest values can matter.
     day = F.greatest("date", "first_date").alias("date")
@@ -110,8 +111,8 @@ def _replay_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         steps = list(zip(batch["opens"].to_pandas(), batch["day"].to_pandas(), strict=True))
         for name, (days, values) in memories.items():
-            filled = []
-            for (opens, day), value in zip(steps, batch[f"reported_{name}"].to_pandas(), strict=True):
+            reported, filled = batch[f"reported_{name}"].to_pandas(), []
+            for (opens, day), value in zip(steps, reported, strict=True):
                 if opens:
                     days.clear()
                     values.clear()

@@ -34,7 +34,11 @@ def watch_deliveries(
 
 
 def watch_corrections(
-    spark: SparkSession, vaccinations: Source, updates: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    vaccinations: Source,
+    updates: str,
+    output: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep a live vaccination table, started from the given reports, correct as updates land."""
     job = LiveVaccinations(spark, output)
@@ -72,14 +76,22 @@ def watch_weekly_cases(
 
 
 def watch_outcomes(
-    spark: SparkSession, vaccinations: str, indicators: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    vaccinations: str,
+    indicators: str,
+    output: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Give each coverage report its outcome once the cases of 14 days later have landed."""
     return _run(OutcomeJoin(spark, output), [vaccinations, indicators], interval).result()
 
 
 def watch_delays(
-    spark: SparkSession, vaccinations: str, indicators: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    vaccinations: str,
+    indicators: str,
+    output: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Monitor how many reports land each day, how late, and how many restate a known day."""
     return _run(ReportingDelays(spark, output), [vaccinations, indicators], interval).result()

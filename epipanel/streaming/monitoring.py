@@ -37,7 +37,8 @@ class CoverageMilestones(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         key = ["location", "threshold"]
-        firsts = rows.groupBy(*key).agg(F.min(F.struct(*ARRIVAL, "date", "coverage")).alias("first"))
+        earliest = F.min(F.struct(*ARRIVAL, "date", "coverage"))
+        firsts = rows.groupBy(*key).agg(earliest.alias("first"))
         if self.alerts.exists():
             firsts = firsts.join(self.alerts.read(), key, "left_anti")
         details = (f"first.{name}" for name in ("row_id", "date", "received_at", "coverage"))
@@ -62,9 +63,8 @@ class ReportingDelays(StreamJob):
 
     def prepare(self, vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
         columns = (*DAY_KEY, utc_date("received_at").alias("arrival_day"))
-        return stack_labelled(
-            {"vaccinations": vaccinations.select(*columns), "indicators": indicators.select(*columns)}
-        )
+        sources = {"vaccinations": vaccinations, "indicators": indicators}
+        return stack_labelled({name: rows.select(*columns) for name, rows in sources.items()})
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.delays.has_batch(batch):

@@ -20,7 +20,7 @@ class OutcomeJoin(StreamJob):
     A stream-to-stream join could not take back a pair when either side is restated, and would pair
     every restatement with every other. Both streams therefore feed one stateful aggregation that
     holds the standing report of each side per location and day. No report is ever too late, so
-    that state is kept for good; use the RocksDB state store for it on a cluster.
+    that state is kept for good.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: int = HORIZON):
@@ -29,13 +29,13 @@ class OutcomeJoin(StreamJob):
         self.outcomes = LiveTable(self.table("outcomes"), DAY_KEY, "batch")
 
     def prepare(self, vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
-        coverage = keyed_reports(vaccinations, [COVERAGE]).withColumnRenamed("row_id", "coverage_id")
-        cases = (
-            keyed_reports(indicators, ["new_cases", "population"])
-            .withColumnRenamed("row_id", "cases_id")
-            .withColumn("date", F.date_sub("date", self.horizon))
+        coverage = keyed_reports(vaccinations, [COVERAGE])
+        cases = keyed_reports(indicators, ["new_cases", "population"])
+        cases = cases.withColumn("date", F.date_sub("date", self.horizon))
+        both = coverage.withColumnRenamed("row_id", "coverage_id").unionByName(
+            cases.withColumnRenamed("row_id", "cases_id"), allowMissingColumns=True
         )
-        return coverage.unionByName(cases, allowMissingColumns=True).groupBy(*DAY_KEY).agg(
+        return both.groupBy(*DAY_KEY).agg(
             F.max("coverage_id").alias("coverage_id"),
             F.max("cases_id").alias("cases_id"),
             F.max_by(COVERAGE, "coverage_id").alias("coverage"),

@@ -12,6 +12,7 @@ from epipanel.columns import (
 from epipanel.expected_sql import REPORTS, each, standing
 from epipanel.plans.expected_sql import ENRICHED, ONE_SHOT
 
+_FATES = ("bad_key", "orphan", "superseded", "loaded")
 _BOTH = ("vaccinations", "indicators")
 _FLAT_COUNTS = (
     "people_vaccinated",
@@ -90,7 +91,7 @@ FROM dose_facts JOIN codes USING (iso_code)"""
 def _audit(table: str, source: str, key: Sequence[str]) -> str:
     return f"""
 SELECT '{table}' AS table_name, count(*) AS source_rows,
-       {each("count(*) FILTER (fate = '@') AS @_rows", ["bad_key", "orphan", "superseded", "loaded"])}
+       {each("count(*) FILTER (fate = '@') AS @_rows", _FATES)}
 FROM (SELECT CASE WHEN {each("@ IS NULL", key, " OR ")} OR length(iso_code) > 10 THEN 'bad_key'
                   WHEN NOT coalesce(iso_code IN (SELECT iso_code FROM indicators), false)
                       THEN 'orphan'
@@ -129,7 +130,9 @@ WHERE iso_code IS NOT NULL
 )
 
 
-def _misfits(table: str, lengths: dict[str, int], counts: Sequence[str], rates: Sequence[str]) -> str:
+def _misfits(
+    table: str, lengths: dict[str, int], counts: Sequence[str], rates: Sequence[str]
+) -> str:
     problems = {name: f"WHEN length({name}) > {n} THEN 'too_long'" for name, n in lengths.items()}
     problems |= {name: f"WHEN NOT isfinite({name}) THEN 'not_finite'" for name in (*counts, *rates)}
     for name in counts:

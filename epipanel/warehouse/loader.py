@@ -132,8 +132,10 @@ def publish_star_schema(
     return stack_labelled(audits, "table_name")
 
 
-def publish_flat_table(spark: SparkSession, analysis: Source, output: str, name: str) -> StoredTable:
-    """Publish an analysis table, typed, as the catalog table ``name``, replacing an earlier load."""
+def publish_flat_table(
+    spark: SparkSession, analysis: Source, output: str, name: str
+) -> StoredTable:
+    """Publish an analysis table as the typed catalog table ``name``, replacing any earlier load."""
     content, refused = rows.flat_rows(open_rows(spark, analysis, position=None))
     table = StoredTable(spark, output).replace(content, refused=refused)
     register(table, FLAT_TABLE, name)

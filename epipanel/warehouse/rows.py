@@ -79,15 +79,16 @@ def flat_rows(analysis: DataFrame) -> tuple[DataFrame, DataFrame]:
         reason = reason.when(~fits_bigint(name), f"{name}_out_of_range")
     operands = ["population", "people_vaccinated"]
     overflow = all_present(operands) & unvaccinated_count(*map(to_bigint, operands)).isNull()
-    judged = analysis.select(reason.when(overflow, "unvaccinated_out_of_range").alias("reason"), "*")
+    reason = reason.when(overflow, "unvaccinated_out_of_range")
+    checked = analysis.select(reason.alias("reason"), "*")
 
-    typed = conform(judged.where(F.col("reason").isNull()), FLAT_TABLE).withColumns(
+    typed = conform(checked.where(F.col("reason").isNull()), FLAT_TABLE).withColumns(
         {
             "unvaccinated": unvaccinated_count(),
             "unvaccinated_per_hundred": unvaccinated_share_from_counts(),
         }
     )
-    return _complete(typed, FLAT_TABLE), judged.where(F.col("reason").isNotNull())
+    return _complete(typed, FLAT_TABLE), checked.where(F.col("reason").isNotNull())
 
 
 def _storable(source: DataFrame, spec: TableSpec) -> DataFrame:

@@ -155,8 +155,8 @@ def misfit_values(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     suspicions += [F.col(name) != F.rint(name) for name in numbers if name in _COUNTS]
     suspicions.append(F.array_max(F.array(F.lit(0.0), *map(F.abs, numbers))) >= BIGINT_LIMIT)
 
-    # One short test clears nearly every row. Judging each column in place instead would generate
-    # a method too long for the JVM to compile.
+    # One short test clears nearly every row. Classifying each column in place instead would
+    # generate a method too long for the JVM to compile.
     suspects = frame.where(reduce(operator.or_, suspicions))
     sizes = F.array(*(F.length(name) - TEXT_LENGTHS[name] for name in texts), *numbers)
     cells = suspects.select("row_id", F.posexplode(sizes).alias("index", "value"))

@@ -33,4 +33,5 @@ def foreign_key_orphans(sources: Mapping[str, DataFrame], locations: DataFrame)
 
 def declared_type_violations(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per named source, each cell that is too long, not finite, out of range or fractional."""
-    return stack_labelled({name: misfit_values(rows, rows.columns) for name, rows in sources.items()})
+    misfits = {name: misfit_values(rows, rows.columns) for name, rows in sources.items()}
+    return stack_labelled(misfits)

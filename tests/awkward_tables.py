@@ -16,7 +16,7 @@ from tests.support import day, instant, line_rows
 BUSY = "Busy"
 NAMES = [
     *(BUSY, "Aland", "aland", "Aland ", "St. Bree", 'Co"ria, Rep.', "", "NA", "Zürich"),
-    *("Zürich", "𝔘ber", "￮ber", "L" * 100, "M" * 101, "#one", "back\\slash"),
+    *("Zu\u0308rich", "𝔘ber", "\uffeeber", "L" * 100, "M" * 101, "#one", "back\\slash"),
 ]
 CODES = {name: f"C{index}" for index, name in enumerate(NAMES)} | {
     "aland": "C1",
@@ -27,8 +27,9 @@ CODES = {name: f"C{index}" for index, name in enumerate(NAMES)} | {
 FIRST_DAY, DAYS = 245, 50
 ODD_NUMBERS = [None, None, None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.0, 2.5, -2.5]
 HUGE_NUMBERS = [2.0**63, 2.0**63 - 1024, 1e30]
+COVERAGES = [[0.5, 20, 39.99], [70, 85.25, 105], [10, 40, 69.99, 70]]
 NOTES = [None, "", "NA", " padded ", 'say "hi"', "a,b", "back\\", '\\"', "one\ntwo", "cr\r\nlf\r"]
-CELLS = ["", "", "NA", "NaN", '"N/A"', "unknown", '"1,204"', " 7", "1e999", "12d", '"12"', "1.2E+01"]
+CELLS = ["", "NA", "NaN", '"N/A"', "unknown", '"1,204"', " 7", "1e999", "12d", '"12"', "1.2E+01"]
 DATES = ["", '""', "NA", "2021-02-30", "01/02/2021", "2021-9-7", " 2021-09-07", "0000-01-01"]
 
 
@@ -71,7 +72,7 @@ def _number(chance: random.Random, usual: float) -> float | None:
 def _vaccination(chance: random.Random) -> dict:
     row = _report(chance, ["ALAND", "St Bre", "Nowhere", "two\nlines"])
     row |= {name: _number(chance, chance.randrange(2000)) for name in VACCINATION_MEASURES}
-    bands = [[0.5, 20, 39.99], [70, 85.25, 105], [10, 40, 69.99, 70]][len(row["location"] or "") % 3]
+    bands = COVERAGES[len(row["location"] or "") % 3]
     row["people_vaccinated_per_hundred"] = chance.choice([*bands, *bands, None, math.nan])
     if chance.random() < 0.02:
         row[chance.choice(["people_vaccinated", "total_boosters"])] = chance.choice(HUGE_NUMBERS)

@@ -6,7 +6,7 @@ import csv
 import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -168,7 +168,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [f.type.id for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    for name, left, right in zip(actual.column_names, _sorted(actual), _sorted(expected), strict=True):
+    columns = zip(actual.column_names, _sorted(actual), _sorted(expected), strict=True)
+    for name, left, right in columns:
         if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=name)
@@ -177,6 +178,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert next((pair for pair in pairs if pair[0] != pair[1]), None) is None, name
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run for the frame."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -93,7 +93,7 @@ def test_staged_table_drops_unmatched_days_and_keeps_nulls(spark, inputs, tmp_pa
 def test_corrected_table_carries_coverage_and_counts_calendar_days(spark, inputs, tmp_path):
     result = jobs.build_corrected_table(spark, *inputs[:2], str(tmp_path / "out"), horizon=2)
     aland = result.read().where(F.col("location") == "Aland")
-    expected = [(day(0), None, None), (day(1), MEDIUM, 4), (day(2), MEDIUM, 5), (day(4), HIGH, None)]
+    expected = zip(map(day, [0, 1, 2, 4]), [None, MEDIUM, MEDIUM, HIGH], [None, 4, 5, None])
     assert_rows(aland, expected, "date", "vaccination_level", "future_new_cases")
 
 

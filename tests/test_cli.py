@@ -39,7 +39,8 @@ def test_a_staged_run_prints_its_summary(spark, inputs, tmp_path, capsys):
 
 def test_queries_can_be_listed_and_run_by_name(spark, sample_dir, capsys):
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*library_queries()]
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(library_queries())
     assert main(["query", "--name", "future_rate_by_level", "--data", sample_dir]) == 0
     assert "High (>=70%)" in capsys.readouterr().out
 

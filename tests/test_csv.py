@@ -24,7 +24,11 @@ def test_columns_bind_by_name_and_missing_values_become_null(spark, tmp_path):
     text = 'count,a.b,date\n12.0,"say ""hi""",2021-01-04\nNA, padded ,\n9007199254740993,N/A,NaN\n'
     folder = write_files(tmp_path, {"in.csv": text})
     frame = read_csv(spark, folder, {"date": "date", "count": "bigint"}, position="row_id")
-    expected = [(1, 12, 'say "hi"', day(0)), (2, None, " padded ", None), (3, 2**53 + 1, None, None)]
+    expected = [
+        (1, 12, 'say "hi"', day(0)),
+        (2, None, " padded ", None),
+        (3, 2**53 + 1, None, None),
+    ]
     assert_rows(frame, expected)
 
 
@@ -54,7 +58,11 @@ def test_file_order_survives_splitting(spark, tmp_path):
     def numbers(first, last):
         return "".join(f"{n}\n" for n in ["value", *range(first, last + 1)])
 
-    files = {"b+c %.csv": numbers(101, 2000), "a.csv": numbers(1, 100), "c.csv": numbers(2001, 2005)}
+    files = {
+        "b+c %.csv": numbers(101, 2000),
+        "a.csv": numbers(1, 100),
+        "c.csv": numbers(2001, 2005),
+    }
     folder = write_files(tmp_path / "in put", files)
     lines = [(name, *line) for name in sorted(files) for line in enumerate(files[name].split(), 1)]
     with settings(spark, TINY_SPLITS):
@@ -63,14 +71,14 @@ def test_file_order_survives_splitting(spark, tmp_path):
     assert read_lines(spark, f"{folder}/c.csv").first().file_name == "c.csv"
 
 
-@given(st.lists(st.none() | st.text('a ,"\\\n\r\t#\0﻿ é𝔘') | st.text(), max_size=40))
+@given(st.lists(st.none() | st.text('a ,"\\\n\r\t#\0\ufeff\u2028é𝔘') | st.text(), max_size=40))
 @example(["", " ", "NA", " NA", '"', '""', "\\", '\\"', "\r", "\r\n", '"\0', "#", "x" * 100_000])
 def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     rows = [(text, n, text) for n, text in enumerate(texts)]
     frame = small_frame(spark, rows, "location string, row_id bigint, source_note string")
     export = exports.export_reports(spark, frame, str(tmp_path_factory.mktemp("export")))
     assert_rows(export.read(), rows)
-    imported = [(None, n, None) if text in MISSING_TOKENS else (text, n, text) for text, n, _ in rows]
+    imported = [(None, row[1], None) if row[0] in MISSING_TOKENS else row for row in rows]
     assert_rows(exports.import_reports(export), imported)
 
 
@@ -81,7 +89,8 @@ def test_numbers_dates_and_instants_survive_two_exports(spark, tmp_path):
         (-(2**63), 5e-324, date(1, 1, 1), datetime(1901, 1, 1, 0, 0, 0, 1, UTC)),
         (0, 12345678.0, date(1582, 10, 10), None),
     ]
-    frame = small_frame(spark, [*rows, (1, math.nan, None, None), (2, -math.inf, None, None)], schema)
+    non_finite = [(1, math.nan, None, None), (2, -math.inf, None, None)]
+    frame = small_frame(spark, rows + non_finite, schema)
     expected = small_frame(spark, [*rows, (1, None, None, None), (2, None, None, None)], schema)
     for _ in range(2):
         frame = exports.import_reports(exports.export_reports(spark, frame, str(tmp_path / "out")))
@@ -89,7 +98,7 @@ def test_numbers_dates_and_instants_survive_two_exports(spark, tmp_path):
 
 
 DELIVERIES = {
-    "a.csv": 'location,date,people_vaccinated\r\nAland,2021-01-04,"1.2E+01"\r\n\r\nAland,soon,1\r\n',
+    "a.csv": 'location,date,people_vaccinated\r\nAland,2021-01-04,"1.2E1"\r\n\r\nAland,soon,1\r\n',
     "late/b.csv": 'date,extra,location\n2021-01-05,x,Aland\n2021-01-06,x\n2021-01-07,"x,Aland\n',
     "c.csv": "location,date\n",
 }
@@ -99,8 +108,13 @@ def test_a_folder_of_deliveries_is_read_file_by_file(spark, tmp_path):
     folder = write_files(tmp_path / "in", DELIVERIES)
     loaded = jobs.load_deliveries(spark, folder, str(tmp_path / "loaded"))
     columns = ("line_id", "file_name", "date", "people_vaccinated")
-    assert_rows(loaded.read(), [(2, "a.csv", day(0), 12), (7, "late/b.csv", day(1), None)], *columns)
-    refused = [("a.csv", 4, "bad_date"), ("late/b.csv", 3, "field_count"), ("late/b.csv", 4, "bad_quoting")]
+    reports = [(2, "a.csv", day(0), 12), (7, "late/b.csv", day(1), None)]
+    assert_rows(loaded.read(), reports, *columns)
+    refused = [
+        ("a.csv", 4, "bad_date"),
+        ("late/b.csv", 3, "field_count"),
+        ("late/b.csv", 4, "bad_quoting"),
+    ]
     assert_rows(loaded.quarantine.read(), refused, "file_name", "line_no", "reason")
 
     for cleaned in (

@@ -1,5 +1,6 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+import re
 from importlib import import_module
 
 import pytest
@@ -24,15 +25,24 @@ STATEMENTS = {
 }
 
 
+def run_checked(spark, name, data_dir):
+    """A query's rows, provided that its plan neither pairs all rows nor windows a whole table."""
+    result = library_queries()[name](spark, data_dir)
+    plan, rows = physical_plan(result), result.toArrow()
+    if rows.num_rows:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+        assert name in WITHOUT_SQL or not re.search("EvalPython|InPandas|InArrow", plan)
+    return rows
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, name):
-    actual = library_queries()[name](spark, data_dir).toArrow()
-    assert_same_table(actual, run_sql(data_dir, STATEMENTS[name]))
+    assert_same_table(run_checked(spark, name, data_dir), run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_schema_does_not_depend_on_the_data(spark, awkward_dir, empty_dir, name):
-    query = library_queries()[name]
-    awkward, empty = (query(spark, folder).toArrow() for folder in (awkward_dir, empty_dir))
+    awkward, empty = (run_checked(spark, name, folder) for folder in (awkward_dir, empty_dir))
     assert awkward.num_rows > 0
     assert (awkward.schema.names, awkward.schema.types) == (empty.schema.names, empty.schema.types)

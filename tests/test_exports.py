@@ -26,7 +26,8 @@ def test_the_cleaned_series_is_written_in_order(spark, awkward_dir, tmp_path, ei
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         cleaned = jobs.clean_vaccinations(spark, vaccinations, str(tmp_path))
     expected = run_sql(awkward_dir, f"{SORTED_PANEL_EXPORT} ORDER BY position")
-    assert [int(record["row_id"]) for record in csv_records(cleaned)] == expected["row_id"].to_pylist()
+    written = [int(record["row_id"]) for record in csv_records(cleaned)]
+    assert written == expected["row_id"].to_pylist()
 
 
 def test_case_sheets_can_be_read_back_as_wide_files(spark, awkward_dir, tmp_path, either_size):

@@ -27,7 +27,7 @@ def check(spark, function, kind, cases):
 
 
 def test_levels_begin_at_their_thresholds(spark):
-    known = [(-1.0, LOW), (39.99, LOW), (40.0, MEDIUM), (69.99, MEDIUM), (70.0, HIGH), (105.0, HIGH)]
+    known = [(-1, LOW), (39.99, LOW), (40, MEDIUM), (69.99, MEDIUM), (70, HIGH), (105, HIGH)]
     unknown = [None, math.nan, math.inf]
     check(spark, coverage.vaccination_level, "double", known + [(x, LOW) for x in unknown])
     check(spark, coverage.known_level, "double", known + [(x, None) for x in unknown])
@@ -89,7 +89,7 @@ def test_broken_quoting_gives_no_fields(spark):
 
 
 def fields_of(name):
-    return F.transform(csv_text.split_fields(name), lambda field: csv_text.unquote(field))
+    return F.transform(csv_text.split_fields(name), csv_text.field_text)
 
 
 @given(st.lists(st.lists(st.text('a,"\\ é𝔘'), min_size=1), min_size=1, max_size=30))

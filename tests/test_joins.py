@@ -10,13 +10,17 @@ from epipanel.operators.keys import offending_keys, orphan_rows
 from epipanel.session import small_frame
 from tests.support import assert_rows, failing_once, rows_of, settings
 
-SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 def side(spark, name, sizes):
     keys = [key for key, size in sizes.items() for _ in range(size)]
     random.Random(name).shuffle(keys)
-    return small_frame(spark, [(key, n) for n, key in enumerate(keys)], f"key string, {name} bigint")
+    rows = [(key, n) for n, key in enumerate(keys)]
+    return small_frame(spark, rows, f"key string, {name} bigint")
 
 
 def largest_share(frame):
@@ -36,7 +40,8 @@ def test_salted_join_equals_a_plain_join(spark, either_size, how):
 def test_lookup_join_keeps_every_row_once(spark, either_size):
     rows = side(spark, "a", {"hot": 90, "unknown": 40, None: 40, "cold": 1})
     lookup = side(spark, "b", {"hot": 1, "cold": 1, "unused": 1, None: 1})
-    assert rows_of(lookup_join(rows, lookup, ["key"], "a")) == rows_of(rows.join(lookup, "key", "left"))
+    joined = lookup_join(rows, lookup, ["key"], "a")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
 
 @pytest.mark.parametrize(("hot_key", "hot_side"), [(0, "left"), (0, "right"), (None, "left")])
@@ -47,7 +52,8 @@ def test_no_task_gets_a_whole_hot_key(spark, hot_key, hot_side):
     left, right = left.toDF("key", "a"), right.toDF("key", "b")
     with settings(spark, SHUFFLED_JOINS):
         assert largest_share(left.join(right, "key", "left")) > 1 / 3
-        assert largest_share(salted_join(left, right, ["key"], "left", left_id="a", right_id="b")) < 0.2
+        salted = salted_join(left, right, ["key"], "left", left_id="a", right_id="b")
+        assert largest_share(salted) < 0.2
 
 
 def test_key_checks_find_planted_violations(spark, either_size):

@@ -32,7 +32,8 @@ def rise(t, midpoint, width):
 def least_rmse(t, coverage):
     """The best of a fine grid of midpoints and widths, each with its best plateau."""
     midpoints = np.r_[np.arange(-1000, 1001, 20), np.arange(-60, t.max() + 60)]
-    shapes = rise(t, midpoints[:, None, None], np.geomspace(1, 365, 90)[:, None]).reshape(-1, len(t))
+    widths = np.geomspace(1, 365, 90)
+    shapes = rise(t, midpoints[:, None, None], widths[:, None]).reshape(-1, len(t))
     along, length = shapes @ coverage, np.einsum("ij,ij->i", shapes, shapes)
     plateau = np.clip(along / length, 0, 150)
     return np.sqrt((coverage @ coverage + plateau * (plateau * length - 2 * along)).min() / len(t))
@@ -52,8 +53,10 @@ def test_uptake_curves_are_as_good_as_a_fine_grid(spark, folder):
     for fit in fits:
         t, coverage = series.get_group(fit.location)[["t", "coverage"]].to_numpy().T
         curve = fit.plateau * rise(t, fit.midpoint_day, fit.width_days)
-        assert (fit.points, fit.rmse) == pytest.approx((len(t), np.sqrt(np.mean((curve - coverage) ** 2))))
-        assert 0 <= fit.plateau <= 150 and abs(fit.midpoint_day) <= 1000 and 1 <= fit.width_days <= 365
+        assert fit.points == len(t)
+        assert fit.rmse == pytest.approx(np.sqrt(np.mean((curve - coverage) ** 2)))
+        assert 0 <= fit.plateau <= 150
+        assert abs(fit.midpoint_day) <= 1000 and 1 <= fit.width_days <= 365
         good += fit.rmse <= 1.05 * least_rmse(t, coverage) + 0.01
     assert good >= 0.99 * len(fits)
 
@@ -85,7 +88,8 @@ def test_the_stored_forecast_beats_the_naive_one_on_later_dates(spark, sample_di
 
     errors = [(rows[name] - rows["outcome"]).abs().mean() for name in ("predicted", "naive")]
     assert errors[0] < 0.9 * errors[1]
-    assert RateForecaster(spark, str(tmp_path)).errors.read().first() == pytest.approx((len(rows), *errors))
+    reported = RateForecaster(spark, str(tmp_path)).errors.read().first()
+    assert reported == pytest.approx((len(rows), *errors))
 
 
 def test_forecasts_do_not_see_later_reports(spark, sample_dir, tmp_path):
@@ -93,11 +97,12 @@ def test_forecasts_do_not_see_later_reports(spark, sample_dir, tmp_path):
     known = F.col("date") <= FORECAST_FROM + timedelta(days=10)
     altered = indicators.withColumn("new_cases", F.when(known, 1).otherwise(7) * F.col("new_cases"))
     forecaster = RateForecaster(spark, str(tmp_path))
-    forecasts = [
-        forecaster.backtest(vaccinations, cases, FORECAST_FROM).where(known).drop("actual").toArrow()
-        for cases in (indicators, altered)
-    ]
-    assert_same_table(*forecasts)
+
+    def early_forecasts(cases):
+        forecasts = forecaster.backtest(vaccinations, cases, FORECAST_FROM)
+        return forecasts.where(known).drop("actual").toArrow()
+
+    assert_same_table(early_forecasts(altered), early_forecasts(indicators))
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "sample_dir", "awkward_dir"], indirect=True)
@@ -106,12 +111,14 @@ def test_similar_curves_are_nearly_always_the_most_similar(spark, folder):
         WITH {REPORTS}
         SELECT location, date_trunc('week', date) AS week, sum(new_cases) AS cases
         FROM case_days GROUP BY ALL HAVING cases <> 0"""
-    curves = run_sql(folder, statement).to_pandas().pivot_table("cases", "location", "week", fill_value=0)
+    weekly = run_sql(folder, statement).to_pandas()
+    curves = weekly.pivot_table("cases", "location", "week", fill_value=0)
     unit = curves.to_numpy() / np.linalg.norm(curves, axis=1, keepdims=True)
     cosines = unit @ unit.T - 9 * np.eye(len(unit))
 
     found = queries.similar_case_curves(spark, folder).toPandas()
-    found = found.sort_values(["location", "similarity", "neighbour"], ascending=[True, False, True])
+    order = ["location", "similarity", "neighbour"]
+    found = found.sort_values(order, ascending=[True, False, True])
     own, other = (curves.index.get_indexer(found[name]) for name in ("location", "neighbour"))
     assert found["place"].tolist() == [1, 2, 3, 4, 5] * len(curves)
     assert not found.duplicated(["location", "neighbour"]).any()
@@ -143,7 +150,8 @@ def test_peer_groups_are_close_to_the_best_possible(spark, folder, tmp_path):
     means = points.groupby(result["cluster"]).mean()
     gaps = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert means.index.tolist() == [0, 1, 2, 3, 4]
-    np.testing.assert_allclose(result["distance"], gaps[range(len(gaps)), result["cluster"]], atol=1e-9)
+    own_gaps = gaps[range(len(gaps)), result["cluster"]]
+    np.testing.assert_allclose(result["distance"], own_gaps, atol=1e-9)
     assert np.mean(gaps.argmin(axis=1) == result["cluster"]) >= 0.98
     assert (result["distance"] ** 2).sum() <= 1.15 * least_squared_distances(points.to_numpy(), 5)
 
@@ -152,9 +160,10 @@ def test_peer_groups_are_close_to_the_best_possible(spark, folder, tmp_path):
     np.testing.assert_allclose(stored["mean"], features[stored.index].mean())
 
 
-@pytest.mark.parametrize("ages", [[None], [30.1, 30.1, 30.1], [1, 2, 3], [1] * 60 + [2, 3, 4, 1000]])
+@pytest.mark.parametrize("ages", [[None], [30.1] * 3, [1, 2, 3], [1] * 60 + [2, 3, 4, 1000]])
 def test_every_distinct_location_gets_a_group_while_groups_are_left(spark, tmp_path, ages):
-    indicators = table(spark, "indicators", "location median_age", [(str(n), age) for n, age in enumerate(ages)])
+    rows = [(str(n), age) for n, age in enumerate(ages)]
+    indicators = table(spark, "indicators", "location median_age", rows)
     result = location_peer_clusters(indicators, StoredTable(spark, str(tmp_path))).toPandas()
     assert len(result) == len(ages)
     assert set(result["cluster"]) == set(range(len(set(ages))))
@@ -165,9 +174,9 @@ def test_synthetic_control_finds_a_planted_effect_and_no_other(spark, monkeypatc
     days, event = np.arange(25 * 7), 14 * 7
     early, late = (40 + 30 * np.sin(days / 20 + phase) for phase in (0, 2))
     blend = 0.3 * early + 0.7 * late
-    curves = {"Early": early, "Late": late, "Unlike": 300.0 + days, "Placebo": blend, "First": blend}
-    curves["Halved"] = np.where(days >= event, blend / 2, blend)
-    cases = [(name, day(t), curve[t], 100_000.0, "North") for name, curve in curves.items() for t in days]
+    curves = {"Early": early, "Late": late, "Unlike": 300.0 + days}
+    curves |= {"Placebo": blend, "First": blend, "Halved": blend / np.where(days >= event, 2, 1)}
+    cases = [(name, day(t), curves[name][t], 100_000.0, "North") for name in curves for t in days]
     cases += [("Aggregate", day(t), blend[t], 100_000.0, None) for t in days]
     coverage = [(name, day(0), 5.0) for name in [*curves, "Aggregate"]] + [("First", day(3), 70.0)]
     coverage += [(name, day(event), 70.0) for name in ("Halved", "Placebo", "No cases")]
@@ -182,7 +191,7 @@ def test_synthetic_control_finds_a_planted_effect_and_no_other(spark, monkeypatc
     fitted = effects.loc[["Halved", "Placebo"]]
     assert fitted[["donors", "weeks_before", "weeks_after"]].to_numpy().tolist() == [[3, 12, 8]] * 2
     np.testing.assert_allclose(fitted["synthetic_cases"], untreated, rtol=0.01)
-    np.testing.assert_allclose(fitted["effect_per_100k"], [-untreated / 2, 0], atol=0.01 * untreated)
+    np.testing.assert_allclose(fitted["effect_per_100k"] / untreated, [-0.5, 0], atol=0.01)
     assert set(effects.index[pd.isna(effects["effect_per_100k"])]) == {"First", "No cases"}
 
 

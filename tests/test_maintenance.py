@@ -49,7 +49,8 @@ def test_batches_may_come_late_empty_and_twice(spark, awkward_dir, tmp_path, job
 def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_path, kind):
     stored = kind(spark, str(tmp_path / "table"))
     stored.start(reports(spark, [("A", day(0), 1.0), ("A", day(40), 2.0)]))
-    batch = updates(spark, [(1, "A", day(0), 5.0, False), (2, "A", day(40), None, True), (3, "A", None, 9.0, False)])
+    keyed = [(1, "A", day(0), 5.0, False), (2, "A", day(40), None, True)]
+    batch = updates(spark, [*keyed, (3, "A", None, 9.0, False)])
     with stop_at_commit("table"), pytest.raises(OSError, match="planted stop"):
         stored.apply(batch)
     assert_rows(stored.read(), [(day(0), 1), (day(40), 2)], "date", "people_vaccinated")

@@ -57,7 +57,8 @@ def test_name_suggestions_match_brute_force(spark, data_dir):
     known, expected = counts("indicators"), []
     for name, rows in counts("vaccinations").items():
         if name not in known:
-            distance, _, best = min((edit_distance(form(name), form(k)), -n, k) for k, n in known.items())
+            ranked = ((edit_distance(form(name), form(k)), -n, k) for k, n in known.items())
+            distance, _, best = min(ranked)
             expected.append((name, rows, *((best, distance) if distance <= 2 else (None, None))))
     assert_rows(unmatched_name_suggestions(spark, data_dir), expected)
 
@@ -81,7 +82,7 @@ def search(spark, vectors):
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = [(f"{n:05d}", vector.tolist()) for n, vector in enumerate(vectors)]
     found = neighbours.nearest_neighbours(small_frame(spark, rows, "id string, v array<double>"), 5)
-    return vectors, found.toPandas().astype({"id": int, "neighbour": int}).sort_values(["id", "place"])
+    return vectors, found.orderBy("id", "place").toPandas().astype({"id": int, "neighbour": int})
 
 
 def test_recall_holds_even_for_vectors_without_structure(spark, monkeypatch):

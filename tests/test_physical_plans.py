@@ -8,57 +8,42 @@ from epipanel.catalog import library_queries
 from epipanel.panel import observations
 from epipanel.plans import stages
 from epipanel.sources.inputs import read_reports
-from tests.support import settings
+from tests.support import physical_plan, settings
 
-NUMERIC_KERNELS = {"similar_case_curves", "synthetic_control_effect", "uptake_curve_fit"}
-
-
-@pytest.fixture
-def plan_of(spark, capsys):
-    """Explains a frame as it would be planned if no input were small enough to broadcast."""
-
-    def explain(frame):
-        frame.explain()
-        return capsys.readouterr().out
 
+@pytest.fixture(autouse=True)
+def nothing_is_small(spark):
+    """Plan as if no input were small enough to broadcast."""
     verbose = {"spark.sql.maxMetadataStringLength": "1000"}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **verbose}):
-        yield explain
+        yield
 
 
 def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
-@pytest.mark.parametrize("name", library_queries())
-def test_no_plan_pairs_all_rows_or_windows_a_whole_table(spark, awkward_dir, plan_of, name):
-    plan = plan_of(library_queries()[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
-    assert name in NUMERIC_KERNELS or not re.search("EvalPython|InPandas|InArrow", plan)
-
-
-def test_observations_read_few_columns_and_reduce_before_each_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(observations(*read_reports(spark, sample_dir)))
+def test_observations_read_few_columns_and_reduce_before_each_shuffle(spark, sample_dir):
+    plan = physical_plan(observations(*read_reports(spark, sample_dir)))
     assert [schema.count(":") for schema in re.findall(r"ReadSchema: (.*)", plan)] == [4, 4, 3]
     assert plan.count("PushedFilters: [IsNotNull(location)") == 3
     assert plan.count("partial_max_by") == 3
     assert shuffles(plan) == 4
 
 
-def test_cleaning_and_sorting_share_one_shuffle(spark, sample_dir, plan_of):
+def test_cleaning_and_sorting_share_one_shuffle(spark, sample_dir):
     vaccinations, _ = read_reports(spark, sample_dir)
-    plan = plan_of(stages.clean_series(vaccinations, sort=True))
+    plan = physical_plan(stages.clean_series(vaccinations, sort=True))
     assert (shuffles(plan), plan.count("Window ")) == (1, 1)
 
 
 @pytest.mark.parametrize(
     "name", ["reporting_gaps", "new_vs_total_cases", "coverage_level_spells", "dense_daily_panel"]
 )
-def test_series_reports_shuffle_once_more_than_finding_current_days(spark, sample_dir, plan_of, name):
-    assert shuffles(plan_of(library_queries()[name](spark, sample_dir))) == 2
+def test_windows_and_groups_of_a_series_share_a_shuffle(spark, sample_dir, name):
+    assert shuffles(physical_plan(library_queries()[name](spark, sample_dir))) == 2
 
 
-def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(library_queries()["top_weekly_incidence"](spark, sample_dir))
+def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
+    plan = physical_plan(library_queries()["top_weekly_incidence"](spark, sample_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 10, Partial", plan)

@@ -74,7 +74,8 @@ def test_no_slope_when_the_effects_explain_coverage(spark, trend):
         for n in range(12)
         for t in range(2 * n, 2 * n + 5)
     ]
-    observed = small_frame(spark, rows, "location string, date date, coverage double, outcome double")
+    schema = "location string, date date, coverage double, outcome double"
+    observed = small_frame(spark, rows, schema)
     assert two_way_fixed_effects(observed).first() == (60, 12, 27, None, None)
 
 
@@ -103,7 +104,7 @@ CORNERS = [(10.0, 20.0), (10.0, 40.0), (50.0, 20.0), (50.0, 40.0)]
         pytest.param([*CORNERS, (30.0, 30.0)], [0, 0, 0, 0, 3], [1.0, 1.0], id="cases inside only"),
         pytest.param(CORNERS, [3, 5, 0, 0], [None, None], id="cases on one edge only"),
         pytest.param(CORNERS, [0, 0, 0, 0], [None, None], id="no cases"),
-        pytest.param([(x, 0.1 * x) for x in (1.0, 2.0, 7.0)], [1, 2, 3], [None, None], id="collinear"),
+        pytest.param([(1.0, 0.1), (2.0, 0.2), (7.0, 0.7)], [1, 2, 3], [None, None], id="collinear"),
     ],
 )
 def test_poisson_ratios_exist_only_where_the_likelihood_has_a_peak(spark, points, cases, ratios):
@@ -149,7 +150,8 @@ def simulated_reports(spark, missing=0.0, constant=()):
             outcome = 9 - 0.2 * coverage + 3 * values["median_age"] + shock + chance.normal()
             same_day = {"location": name, "date": day(number)}
             vaccinations.append(same_day | {"people_vaccinated_per_hundred": coverage})
-            indicators.append(place | same_day | {"new_cases": today, "stringency_index": strictness})
+            predictors = {"new_cases": today, "stringency_index": strictness}
+            indicators.append(place | same_day | predictors)
             indicators.append(place | {"date": day(number + 14), "new_cases": outcome})
             design.append([outcome, 1, coverage, today, strictness, *values.values()])
     tables = {"vaccinations": vaccinations, "indicators": indicators}

@@ -59,7 +59,8 @@ def test_forward_fill(spark, either_size, seed):
 def test_sorted_forward_fill_is_in_one_total_order(spark, either_size):
     rows = skewed_rows(4)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = forward_fill(small_frame(spark, rows, SCHEMA), ["key"], ORDER, ["value"], sort=True)
+        frame = small_frame(spark, rows, SCHEMA)
+        result = forward_fill(frame, ["key"], ORDER, ["value"], sort=True)
         actual = [tuple(row) for row in result.collect()]
     assert actual == sorted(filled(rows), key=lambda r: (r[0] or "~", r[1] or day(99), r[2]))
 
@@ -95,10 +96,8 @@ def test_running_total_per_key_and_over_the_whole_table(spark, either_size):
 
 
 def test_a_day_with_a_third_of_all_rows_is_cut_into_even_segments(spark):
-    hot = F.col("id") % 3 == 0
-    frame = spark.range(600_000).select(
-        "id", F.when(hot, -1).otherwise(F.col("id") % 1000).alias("key"), F.lit(day(0)).alias("date")
-    )
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    frame = spark.range(600_000).withColumns({"key": key, "date": F.lit(day(0))})
     sizes = dict(with_segments(frame, ["key"], ORDER, "part").groupBy("part").count().collect())
     assert sizes.pop(UNCUT) == 400_000
     assert max(sizes.values()) < 200_000 / 10
@@ -111,7 +110,8 @@ def test_retried_tasks_do_not_change_the_result(spark, as_if_huge):
 
 
 @pytest.mark.parametrize(
-    ("values", "median"), [([5], 5), ([1, 2], 1.5), ([1, 1, 9], 1), ([0] * 50 + [*range(1, 51)], 0.5)]
+    ("values", "median"),
+    [([5], 5), ([1, 2], 1.5), ([1, 1, 9], 1), ([0] * 50 + [*range(1, 51)], 0.5)],
 )
 def test_median_and_shared_ranks(spark, either_size, values, median):
     frame = small_frame(spark, [("g", float(value)) for value in values], "key string, x double")

@@ -81,7 +81,8 @@ def test_each_file_is_loaded_exactly_once(spark, tmp_path, output, after):
     more = {"a.csv": 'date,location\n2021-01-06,A\n\n2021-01-05,B\n"x\n', "c.csv": "date\n"}
     write_files(tmp_path / "in", more)
     expected = [("a.csv", 2, 1, 2, day(1), day(2)), ("b.csv", 1, 1, 1, day(0), day(0))]
-    assert_rows(stopped_then_resumed(run, "reports", after), [*expected, ("c.csv", 0, 0, 0, None, None)])
+    header_only = ("c.csv", 0, 0, 0, None, None)
+    assert_rows(stopped_then_resumed(run, "reports", after), [*expected, header_only])
     refused = FileIngest(spark, output, landing).reports.quarantine.read()
     assert_rows(refused, [("a.csv", 5), ("b.csv", 3)], "file_name", "line_no")
 
@@ -112,8 +113,11 @@ def test_filling_uses_only_what_was_known_wherever_batches_are_cut(
     )
     expected = []
     for n, (_, row_id, name, date, _) in enumerate(arrivals):
-        earlier = enumerate(arrivals[: n + 1])
-        known = [(r[3], i, r[4]) for i, r in earlier if r[2] == name and r[3] <= date and r[4] is not None]
+        known = [
+            (its_date, turn, value)
+            for turn, (_, _, its_name, its_date, value) in enumerate(arrivals[: n + 1])
+            if its_name == name and its_date <= date and value is not None
+        ]
         if name:
             expected.append((row_id, max(known)[2] if known else 0))
 
@@ -137,7 +141,9 @@ def test_carried_values_survive_a_stop(spark, land, output, after):
     assert_rows(result, [(1, 5), (2, 5), (3, 7)], "row_id", "people_vaccinated")
 
 
-@pytest.mark.parametrize(("table_name", "after"), [("weeks", False), ("weeks", True), ("open_days", True)])
+@pytest.mark.parametrize(
+    ("table_name", "after"), [("weeks", False), ("weeks", True), ("open_days", True)]
+)
 def test_a_week_takes_restatements_until_it_closes(spark, land, output, table_name, after):
     def deliver(*rows):
         keyed = [(n, "A", day(date), cases, instant(at)) for n, date, cases, at in rows]
@@ -173,7 +179,10 @@ def test_restatements_correct_or_remove_published_outcomes(spark, land, output,
     def run():
         return jobs.watch_outcomes(spark, *landings, output).drop("date")
 
-    landings = doses((5, "A", 80.0), (6, "B", 10.0)), cases((5, "A", 1.0, 1000.0), (6, "C", 3.0, 0.0))
+    landings = [
+        doses((5, "A", 80.0), (6, "B", 10.0)),
+        cases((5, "A", 1.0, 1000.0), (6, "C", 3.0, 0.0)),
+    ]
     assert_rows(run(), [("A", 80, HIGH, 1, 100)])
     doses((7, "A", None), (8, "C", 70.0))
     cases((8, "B", 2.0, 1000.0))
@@ -188,8 +197,11 @@ def test_no_alert_is_lost_or_repeated(spark, land, output, after):
     columns = "row_id location date people_vaccinated_per_hundred"
     landing = land("vaccinations", columns, [(1, "A", day(5), 39.9), (2, "A", day(6), 40.0)])
     jobs.watch_milestones(spark, landing, output)
-    land("vaccinations", columns, [(3, "A", day(0), 75.0), (4, "B", day(1), 70.0), (5, "B", day(0), 90.0)])
-    result = stopped_then_resumed(lambda: jobs.watch_milestones(spark, landing, output), "alerts", after)
+    later = [(3, "A", day(0), 75.0), (4, "B", day(1), 70.0), (5, "B", day(0), 90.0)]
+    land("vaccinations", columns, later)
+    result = stopped_then_resumed(
+        lambda: jobs.watch_milestones(spark, landing, output), "alerts", after
+    )
     expected = [("A", 40, 2), ("A", 70, 3), ("B", 40, 4), ("B", 70, 4)]
     assert_rows(result, expected, "location", "threshold", "row_id")
 
@@ -212,11 +224,14 @@ def test_a_running_job_picks_up_files_as_they_land(spark, land, output):
 def test_delays_and_restatements_are_counted_once(spark, land, output, table_name):
     columns = "location date received_at"
     first = [("A", day(0), instant(1)), ("A", day(0), instant(1.5))]
-    landings = land("vaccinations", columns, first), land("indicators", columns, [("A", None, instant(1))])
+    undated = [("A", None, instant(1))]
+    landings = land("vaccinations", columns, first), land("indicators", columns, undated)
     jobs.watch_delays(spark, *landings, output)
     land("vaccinations", columns, [("A", day(3), instant(1.9)), ("A", day(0), instant(15))])
     land("indicators", columns, [("A", day(0), instant(14))])
-    result = stopped_then_resumed(lambda: jobs.watch_delays(spark, *landings, output), table_name, True)
+    result = stopped_then_resumed(
+        lambda: jobs.watch_delays(spark, *landings, output), table_name, after=True
+    )
     expected = [("vaccinations", day(1), 3, 0, 1, 0, 1), ("vaccinations", day(15), 1, 0, 1, 1, 15)]
     expected += [("indicators", day(1), 1, 1, 0, 0, None), ("indicators", day(14), 1, 0, 0, 0, 14)]
     assert_rows(result, expected)

@@ -49,7 +49,11 @@ def test_the_star_schema_accounts_for_every_row(spark, reports, tmp_path, databa
     warehouse = loader.Warehouse(spark, folder)
     refused = warehouse.table(VACCINATION_FACTS).quarantine.read()
     assert_rows(refused, [(3, "unknown_code"), (4, "null_key")], "row_id", "reason")
-    misfits = [(2, "location", "too_long"), (2, "population", "out_of_range"), (3, "iso_code", "too_long")]
+    misfits = [
+        (2, "location", "too_long"),
+        (2, "population", "out_of_range"),
+        (3, "iso_code", "too_long"),
+    ]
     assert_rows(warehouse.table(LOCATION).beside("misfits").read(), misfits)
 
 
@@ -110,7 +114,8 @@ def test_the_flat_table_derives_its_own_columns_and_refuses_misfits(spark, tmp_p
 def test_someone_elses_catalog_table_is_left_alone(spark, tmp_path, database):
     loader.create_database(spark, database, str(tmp_path / "database"))
     spark.range(3).write.saveAsTable(f"{database}.taken")
-    analysis = small_frame(spark, [], "location string, population double, people_vaccinated double")
+    schema = "location string, population double, people_vaccinated double"
+    analysis = small_frame(spark, [], schema)
     with pytest.raises(UnsafeWriteError):
         loader.publish_flat_table(spark, analysis, str(tmp_path / "flat"), f"{database}.taken")
     assert spark.table(f"{database}.taken").count() == 3

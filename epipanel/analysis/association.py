@@ -18,7 +18,7 @@ from epipanel.functions.numbers import correlation, hashed_uniform, per_100k, po
 from epipanel.operators.joins import lookup_join
 from epipanel.operators.projection import computed_once
 from epipanel.operators.ranks import mean_rank, rank_values
-from epipanel.operators.series import forward_fill
+from epipanel.operators.series import Series
 from epipanel.panel import current_values, populated_locations
 from epipanel.session import concurrently, materialize
 
@@ -82,7 +82,8 @@ def matched_location_pairs(observed: DataFrame, attribute: str = MATCHED_ON) ->
     line = months.where("is_high").unionByName(controls, allowMissingColumns=True)
     line = line.withColumns({"above": F.col("below"), "descending": -F.col(attribute)})
     for direction, side in ((attribute, "below"), ("descending", "above")):
-        line = forward_fill(materialize(line), group, [direction, "is_high", "location"], [side])
+        sweep = Series.of(materialize(line), group, [direction, "is_high", "location"])
+        line = sweep.forward_fill([side]).rows()
 
     def candidate(side: str) -> Column:
         gap = F.abs(F.col(attribute) - F.col(side)[attribute])
@@ -147,5 +148,5 @@ def _with_overall_ranks(rows: DataFrame) -> DataFrame:
     by_coverage, by_outcome = concurrently(
         rows.sparkSession, lambda: ranks("coverage"), lambda: ranks("outcome")
     )
-    half_ranked = materialize(lookup_join(rows, by_coverage, ["coverage"], "location"))
+    half_ranked = lookup_join(rows, by_coverage, ["coverage"], "location")
     return lookup_join(half_ranked, by_outcome, ["outcome"], "location")

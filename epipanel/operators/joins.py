@@ -10,6 +10,7 @@ The salt is a hash of an id column, so a retried task sends every row to the sam
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,18 +18,38 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.hot_keys import MAX_PIECES, hottest, max_pieces, piece_rows, sample_keys
 from epipanel.operators.projection import all_present, stack_labelled
+from epipanel.session import materialize
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a materialized frame measures no more than the session's broadcast threshold.
+
+    Spark's own estimate for a filter or an aggregate is about the size of its whole input.
+    """
+    setting = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
+    varying = [name for name, kind in stored.dtypes if kind == "string" or "<" in kind]
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    row_bytes = sum(lengths, F.lit(8 + 8 * len(stored.columns)))
+    return limit > 0 and stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, to possibly skewed ``rows``."""
+    """Left-join ``lookup``, which has one row per key, to possibly skewed ``rows``.
+
+    A lookup that turns out to be small is broadcast, and the rows are not shuffled at all.
+    """
+    lookup, keys = materialize(lookup), list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, "left")
     splits = _hot_key_splits({"left": rows}, keys)
-    if splits is None:
-        return rows.join(lookup, list(keys), "left")
-    salted = _with_splits(rows, splits, keys).select(*rows.columns, _own_piece(keys, row_id))
-    copies = _with_splits(lookup, splits, keys).select(*lookup.columns, _explode(_all_pieces()))
-    # Knowing the copies to be unique lets Catalyst skip the join where its columns are unused.
-    unique = copies.dropDuplicates([*keys, "_salt"])
-    return salted.join(unique, [*keys, "_salt"], "left").drop("_salt")
+    if splits is not None:
+        rows = _with_splits(rows, splits, keys).select(*rows.columns, _own_piece(keys, row_id))
+        lookup = _with_splits(lookup, splits, keys).select(*lookup.columns, _explode(_all_pieces()))
+        keys.append("_salt")
+    # Knowing the lookup to be unique lets Catalyst skip the join where its columns are unused.
+    return rows.join(lookup.dropDuplicates(keys), keys, "left").drop("_salt")
 
 
 def salted_join(

@@ -19,13 +19,16 @@ def offending_keys(frame: DataFrame, key: Sequence[str], *aggregates: Column) ->
     return groups.select(*key, problem.alias("problem"), *details).dropna(subset="problem")
 
 
-def mark_known(rows: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Add ``known``: whether the row's ``key`` occurs in ``parents``, where it is unique."""
-    marked = lookup_join(rows, parents.select(key, F.lit(True).alias("known")), [key], row_id)
-    return marked.fillna(False, subset="known")
+def mark_orphans(rows: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Add ``orphan``: whether the row has a ``key`` that does not occur in ``parents``.
+
+    Rows are joined to the unknown keys, not to the known ones, since those are usually few.
+    """
+    unknown = rows.select(key).dropna().distinct().join(parents, key, "left_anti")
+    marked = lookup_join(rows, unknown.withColumn("orphan", F.lit(True)), [key], row_id)
+    return marked.withColumn("orphan", F.col("orphan").isNotNull())
 
 
 def orphan_rows(rows: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
     """The rows whose non-null ``key`` does not occur in ``parents``."""
-    marked = mark_known(rows.where(F.col(key).isNotNull()), parents, key, row_id)
-    return marked.where(~F.col("known")).select(*rows.columns)
+    return mark_orphans(rows, parents, key, row_id).where("orphan").select(*rows.columns)

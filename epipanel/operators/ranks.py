@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.operators.series import running_total
+from epipanel.operators.series import Series
 from epipanel.session import materialize
 
 
@@ -19,7 +19,7 @@ def rank_values(
     Any further ``aggregates`` are computed over the value's rows.
     """
     distinct = materialize(frame.groupBy(*keys, value).agg(F.count("*").alias("ties"), *aggregates))
-    ranked = running_total(distinct, keys, [value], "ties", "below")
+    ranked = Series.of(distinct, keys, [value]).running_total("ties", "below").rows()
     return ranked.withColumn("below", F.col("below") - F.col("ties"))
 
 

@@ -4,17 +4,16 @@ A window sends each series to one task, which fails when one series holds a thir
 These operators cut such a series into consecutive segments, run the window inside each segment,
 and pass what a segment needs from its neighbours through a summary with one row per segment. The
 summary has at most ``MAX_PIECES + MAX_HOT_KEYS`` rows, so it is safe to broadcast, and the table
-itself is shuffled once.
+itself is shuffled once, however many operators are chained::
 
-Series are ordered by the ``order`` columns, ascending with nulls last. The input is scanned more
-than once, so materialize it first if it is expensive to compute.
+    Series.of(reports, ["location"], ["date", "row_id"]).forward_fill(["total"]).lead(...).rows()
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,153 +29,158 @@ _SEGMENT = "_segment"
 _SAMPLED_ROWS_PER_SEGMENT = 8
 
 
-def forward_fill(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    *,
-    sort: bool = False,
-) -> DataFrame:
-    """Replace each null in ``columns`` by the series' nearest earlier value, however far back.
-
-    Rows with a null key belong to no series: they neither give nor take values. With ``sort``
-    the result is ordered by the keys and then ``order``, at no further shuffle.
-    """
-    series = _cut(frame, keys, order)
-    rows = series.rows
-    if sort:
-        # Ranges of whole segments serve the window as well as hashing does.
-        rows = rows.repartitionByRange(*_ascending([*keys, _SEGMENT] if series.is_cut else keys))
-    so_far = series.in_segment().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
-    filled = rows.withColumns(_inside_series(keys, carried))
-
-    if series.is_cut and columns:
-        place = _place(order)
-        closing = series.summarize(*(last_present(name, place).alias(name) for name in columns))
-        earlier = series.earlier_segments()
-        opening = closing.withColumns(
-            {f"_{name}": F.last(name, ignorenulls=True).over(earlier) for name in columns}
-        ).drop(*columns)
-        inherited = {name: F.coalesce(name, f"_{name}") for name in columns}
-        filled = series.attach(filled, opening).withColumns(_inside_series(keys, inherited))
-    if sort:
-        filled = filled.sortWithinPartitions(*_ascending([*keys, *order]))
-    return filled.select(*frame.columns)
-
-
-def lead_rows(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    column: str,
-    offset: int,
-    name: str,
-) -> DataFrame:
-    """Add ``name``: the value of ``column`` ``offset`` rows later in the series.
-
-    It is null for the last ``offset`` rows of a series and for rows with a null key.
-    """
-    if offset < 1:
-        raise ValueError(f"the offset must be at least 1, not {offset}")
-    series = _cut(frame, keys, order)
-    window = series.in_segment()
-    rows = series.rows.withColumn(name, F.lead(column, offset).over(window))
-
-    if series.is_cut:
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        overhang = F.row_number().over(window) + offset - F.count("*").over(whole)
-        rows = rows.withColumn("_overhang", overhang)
-        rows = series.attach(rows, _rows_after_segments(series, column, offset))
-        borrowed = F.get("_after", (F.col("_overhang") - 1).cast("int"))[column]
-        rows = rows.withColumn(name, F.when(F.col("_overhang") > 0, borrowed).otherwise(rows[name]))
-    return rows.select(*frame.columns, F.when(all_present(keys), F.col(name)).alias(name))
-
-
-def running_total(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column | str, name: str
-) -> DataFrame:
-    """Add ``name``: the sum of a whole-number ``weight`` over the series up to and with the row.
-
-    Keys must not be null. Without any, the whole table is one series, and a weight of 1 numbers
-    its rows.
-    """
-    series = _cut(frame, keys, order)
-    so_far = series.in_segment().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = series.rows.withColumn(name, F.sum(weight).over(so_far))
-
-    if series.is_cut:
-        totals = series.summarize(F.sum(weight).alias("_before"))
-        offsets = totals.withColumn("_before", F.sum("_before").over(series.earlier_segments()))
-        total = F.col(name) + F.coalesce("_before", F.lit(0))
-        rows = series.attach(rows, offsets).withColumn(name, total)
-    return rows.select(*frame.columns, name)
-
-
-def with_segments(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``name``: a number that never falls along a series and cuts it into task-sized runs."""
-    segment = computed_once(F.col(_SEGMENT)).alias(name)
-    return _cut(frame, keys, order).rows.select(*frame.columns, segment)
-
-
 @dataclass(frozen=True)
-class _Series:
-    """Rows labelled with their segment, and the windows and joins that segments need."""
+class Series:
+    """A table seen as one ordered series per key. Create it with :meth:`of`."""
 
-    rows: DataFrame
+    segmented: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    in_cut_series: Column | None
-
-    @property
-    def is_cut(self) -> bool:
-        return self.in_cut_series is not None
-
-    def cut_rows(self) -> DataFrame:
-        return self.rows.where(self.in_cut_series)
-
-    def summarize(self, *aggregates: Column) -> DataFrame:
-        return self.cut_rows().groupBy(*self.keys, _SEGMENT).agg(*aggregates)
-
-    def in_segment(self) -> WindowSpec:
+    # Whether a row's series is cut into segments; None if no series is.
+    is_cut: Column | None
+    keep_sorted: bool = False
+
+    @classmethod
+    def of(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], *, sort: bool = False
+    ) -> Series:
+        """Order each key's rows by the ``order`` columns, ascending with nulls last.
+
+        Without keys the whole table is one series. With ``sort``, :meth:`rows` come ordered by the
+        keys and then ``order``, at no further shuffle. The input is scanned more than once, so
+        materialize it first if it is expensive to compute.
+        """
+        segmented, is_cut = _cut(frame, keys, order)
+        if sort:
+            # Ranges of whole segments serve the windows as well as hashing does.
+            ranges = keys if is_cut is None else [*keys, _SEGMENT]
+            segmented = segmented.repartitionByRange(*_ascending(ranges))
+        return cls(segmented, keys, order, is_cut, sort)
+
+    def forward_fill(self, columns: Sequence[str]) -> Series:
+        """Replace each null in ``columns`` by the series' nearest earlier value, however far back.
+
+        Rows with a null key belong to no series: they neither give nor take values.
+        """
+        carried = {name: F.last(name, ignorenulls=True).over(self._so_far()) for name in columns}
+        filled = self.segmented.withColumns(self._unless_keyless(carried))
+        if self.is_cut is not None and columns:
+            place, earlier = _place(self.order), self._earlier_segments()
+            closing = self._summarize(*(last_present(name, place).alias(name) for name in columns))
+            opening = closing.withColumns(
+                {f"_{name}": F.last(name, ignorenulls=True).over(earlier) for name in columns}
+            )
+            inherited = {name: F.coalesce(name, f"_{name}") for name in columns}
+            filled = self._attach(filled, opening.drop(*columns))
+            filled = filled.withColumns(self._unless_keyless(inherited))
+        return self._with(filled)
+
+    def lead(self, column: str, offset: int, name: str) -> Series:
+        """Add ``name``: the value of ``column`` ``offset`` rows later in the series.
+
+        It is null for the last ``offset`` rows of a series and for rows with a null key.
+        """
+        if offset < 1:
+            raise ValueError(f"the offset must be at least 1, not {offset}")
+        window, value = self._in_segment(), F.col(name)
+        rows = self.segmented.withColumn(name, F.lead(column, offset).over(window))
+        if self.is_cut is not None:
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            overhang = F.row_number().over(window) + offset - F.count("*").over(whole)
+            rows = rows.withColumn("_overhang", overhang)
+            rows = self._attach(rows, self._values_after_segments(column, offset))
+            borrowed = F.get("_after", (F.col("_overhang") - 1).cast("int"))[column]
+            value = F.when(F.col("_overhang") > 0, borrowed).otherwise(value)
+        return self._with(rows, F.when(all_present(self.keys), value).alias(name))
+
+    def running_total(self, weight: Column | str, name: str) -> Series:
+        """Add ``name``: the sum of a whole-number ``weight`` up to and with the row.
+
+        Keys must not be null. A weight of 1 numbers the rows of each series.
+        """
+        rows = self.segmented.withColumn(name, F.sum(weight).over(self._so_far()))
+        if self.is_cut is None:
+            return self._with(rows, name)
+        totals = self._summarize(F.sum(weight).alias("_before"))
+        offsets = totals.withColumn("_before", F.sum("_before").over(self._earlier_segments()))
+        total = F.col(name) + F.zeroifnull("_before")
+        return self._with(self._attach(rows, offsets), total.alias(name))
+
+    def with_segment(self, name: str) -> Series:
+        """Add ``name``: a number that never falls along a series and cuts it into small runs."""
+        return self._with(self.segmented, computed_once(F.col(_SEGMENT)).alias(name))
+
+    def rows(self) -> DataFrame:
+        """The table, with everything that has been filled or added."""
+        rows = self.segmented.drop(_SEGMENT)
+        if self.keep_sorted:
+            return rows.sortWithinPartitions(*_ascending([*self.keys, *self.order]))
+        return rows
+
+    def _with(self, rows: DataFrame, *added: Column | str) -> Series:
+        return replace(self, segmented=rows.select(*self.segmented.columns, *added))
+
+    def _unless_keyless(self, values: dict[str, Column]) -> dict[str, Column]:
+        keyed = all_present(self.keys)
+        return {name: F.when(keyed, value).otherwise(F.col(name)) for name, value in values.items()}
+
+    def _in_segment(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SEGMENT).orderBy(*_ascending(self.order))
 
-    def across_segments(self) -> WindowSpec:
-        """A window over a summary, which is small enough for one task per series."""
+    def _so_far(self) -> WindowSpec:
+        return self._in_segment().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def _across_segments(self) -> WindowSpec:
+        """A window over the summary rows of each cut series, which are few enough for one task."""
         return Window.partitionBy(*self.keys, F.col(_SEGMENT) != UNCUT)
 
-    def earlier_segments(self) -> WindowSpec:
-        return self.across_segments().orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    def _earlier_segments(self) -> WindowSpec:
+        return self._across_segments().orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
 
-    def attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(summary), [*self.keys, _SEGMENT], "left")
+    def _summarize(self, *aggregates: Column) -> DataFrame:
+        return self.segmented.where(self.is_cut).groupBy(*self.keys, _SEGMENT).agg(*aggregates)
 
+    def _attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(summary), [*self.keys, _SEGMENT], "left")
 
-def _cut(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Series:
+    def _values_after_segments(self, column: str, count: int) -> DataFrame:
+        """Per segment, the ``count`` values that follow it, from as many segments as it takes."""
+        rank = F.row_number().over(self._in_segment())
+        ranked = self.segmented.where(self.is_cut).withColumn("_rank", rank)
+        following = self._across_segments().orderBy(_SEGMENT, "_rank").rowsBetween(1, count)
+        return (
+            ranked.where(F.col("_rank") <= count)
+            .withColumn("_after", F.collect_list(F.struct(column)).over(following))
+            .groupBy(*self.keys, _SEGMENT)
+            .agg(F.max_by("_after", "_rank").alias("_after"))
+        )
+
+
+def _cut(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Column | None]:
+    """The rows with their segment, and the test for whether a row's series is cut."""
     fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
     if keys:
         sample = sample_keys(frame, [fingerprint.alias("key")])
         hot = dict(hottest(sample.groupBy("key").agg(F.sum("rows").alias("rows"))).collect())
         if not hot:
-            return _Series(frame.withColumn(_SEGMENT, F.lit(UNCUT)), keys, order, None)
-        in_cut_series, row_count = fingerprint.isin(list(hot)), sum(hot.values())
+            return frame.withColumn(_SEGMENT, F.lit(UNCUT)), None
+        is_cut, row_count = fingerprint.isin(list(hot)), sum(hot.values())
     else:
-        in_cut_series, row_count = F.lit(True), frame.count()
+        is_cut, row_count = F.lit(True), frame.count()
 
-    placed = frame.withColumn("_place", F.when(in_cut_series, _place(order, fingerprint)))
+    placed = frame.withColumn("_place", F.when(is_cut, _place(order, fingerprint)))
     # The cut points' fields are all nullable. One cast here spares a cast in every comparison.
     nullable = placed.schema["_place"].dataType.toNullable()
     placed = placed.withColumn("_place", F.col("_place").cast(nullable))
-    rows = placed.withColumn(_SEGMENT, F.when(in_cut_series, 0))
+    rows = placed.withColumn(_SEGMENT, F.when(is_cut, 0))
     # A binary search, unrolled so that it is compiled: each level adds one bit to the segment.
-    for cuts in _search_tree(placed.where(in_cut_series).select("_place"), row_count):
+    for cuts in _search_tree(placed.where(is_cut).select("_place"), row_count):
         beyond = F.when(F.get(cuts, F.col(_SEGMENT)) < F.col("_place"), 1).otherwise(0)
         rows = rows.withColumn(_SEGMENT, 2 * F.col(_SEGMENT) + beyond)
     segment = F.coalesce(_SEGMENT, F.lit(UNCUT)).alias(_SEGMENT)
-    return _Series(rows.select(*frame.columns, segment), keys, order, in_cut_series)
+    return rows.select(*frame.columns, segment), is_cut
 
 
 def _search_tree(places: DataFrame, row_count: float) -> list[Column]:
@@ -198,18 +202,6 @@ def _search_tree(places: DataFrame, row_count: float) -> list[Column]:
     return [F.from_json(F.lit(level), found.schema["cuts"].dataType) for level in levels]
 
 
-def _rows_after_segments(series: _Series, column: str, count: int) -> DataFrame:
-    """Per segment, the ``count`` values that follow it, from as many later segments as needed."""
-    ranked = series.cut_rows().withColumn("_rank", F.row_number().over(series.in_segment()))
-    heads = ranked.where(F.col("_rank") <= count)
-    following = series.across_segments().orderBy(_SEGMENT, "_rank").rowsBetween(1, count)
-    return (
-        heads.withColumn("_after", F.collect_list(F.struct(column)).over(following))
-        .groupBy(*series.keys, _SEGMENT)
-        .agg(F.max_by("_after", "_rank").alias("_after"))
-    )
-
-
 def _place(order: Sequence[str], *first: Column) -> Column:
     """A struct that compares by ``first`` and then as the columns sort: ascending, nulls last."""
     parts = [*first, *(part for name in order for part in (F.isnull(name), F.col(name)))]
@@ -218,8 +210,3 @@ def _place(order: Sequence[str], *first: Column) -> Column:
 
 def _ascending(names: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
-
-
-def _inside_series(keys: Sequence[str], values: dict[str, Column]) -> dict[str, Column]:
-    keyed = all_present(keys)
-    return {name: F.when(keyed, value).otherwise(F.col(name)) for name, value in values.items()}

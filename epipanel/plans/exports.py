@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.columns import DAY_KEY
 from epipanel.functions.csv_text import quote
 from epipanel.operators.projection import all_present, select_finite
-from epipanel.operators.series import running_total
+from epipanel.operators.series import Series
 from epipanel.panel import current_days
 from epipanel.session import materialize
 from epipanel.sources.csv_files import read_csv
@@ -64,8 +64,9 @@ def export_case_matrix(
 def sheet_layout(indicators: DataFrame, sheet_size: int = SHEET_SIZE) -> DataFrame:
     """Deal the reporting locations, in name order, onto sheets: a ``sheet`` and ``slot`` each."""
     names = materialize(indicators.where(all_present(DAY_KEY)).select("location").distinct())
+    placed = Series.of(names, [], ["location"]).running_total(F.lit(1), "place").rows()
     index = F.col("place") - 1
-    slots = running_total(names, [], ["location"], F.lit(1), "place").select(
+    slots = placed.select(
         "location",
         (F.floor(index / sheet_size) + 1).alias("sheet"),
         (index % sheet_size).cast("int").alias("slot"),

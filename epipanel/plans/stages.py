@@ -12,8 +12,6 @@ rows. :func:`corrected_table` is the version without them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ from epipanel.functions.coverage import (
 from epipanel.functions.numbers import finite, per_100k
 from epipanel.operators.joins import lookup_join, salted_join
 from epipanel.operators.projection import existing_columns, require_columns, select_finite
-from epipanel.operators.series import forward_fill, lead_rows
+from epipanel.operators.series import Series
 from epipanel.panel import (
     HORIZON,
     current_days,
@@ -54,13 +52,8 @@ def clean_series(reports: DataFrame, position: str = "row_id", sort: bool = Fals
     Rows are taken by date and then by ``position``, their place in the file; repeated days stay.
     Measures that the input lacks are left out. ``sort`` orders the result by location and date.
     """
-    require_columns(reports, [position, *DAY_KEY], "vaccination reports")
-    measures = existing_columns(reports, CLEANED_MEASURES)
-    numbers = (finite(F.col(name).cast("double")).alias(name) for name in measures)
-    series = reports.select(position, *DAY_KEY, *numbers)
-    carried = existing_columns(series, CARRIED_MEASURES)
-    filled = forward_fill(series, ["location"], ["date", position], carried, sort=sort)
-    return filled.fillna(0.0, subset=measures)
+    measured = _wanted_measures(reports, position)
+    return _cleaned(Series.of(measured, ["location"], ["date", position], sort=sort))
 
 
 def attach_population(cleaned: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -103,7 +96,8 @@ def staged_table(enriched: DataFrame, cases: DataFrame, horizon: int = HORIZON)
     entries = select_finite(cases, [*DAY_KEY, *CASE_COLUMNS])
     entries = materialize(entries.withColumn("case_id", F.monotonically_increasing_id()))
     joined = salted_join(enriched, entries, DAY_KEY, "inner", left_id="row_id", right_id="case_id")
-    table = _with_outcomes(joined, ["date", "row_id", *CASE_COLUMNS, "case_id"], horizon)
+    series = _looking_ahead(joined, ["date", "row_id", *CASE_COLUMNS, "case_id"], horizon)
+    table = _with_outcomes(series.rows())
     wanted = [*DAY_KEY, *CLEANED_MEASURES, "population", *UNVACCINATED_COLUMNS, *CASE_COLUMNS]
     return table.select(*existing_columns(table, wanted), *_OUTCOME_COLUMNS)
 
@@ -116,10 +110,12 @@ def one_shot_table(
     The zeros go in after all arithmetic, so an unknown population gives 0 unvaccinated people.
     """
     require_columns(indicators, ["row_id", *DAY_KEY, "population", *CASE_COLUMNS], "indicators")
-    enriched = attach_population(clean_series(vaccinations), indicators)
-    table = _with_outcomes(
-        with_same_day_cases(enriched, indicators, "left"), ["date", "row_id", "case_id"], horizon
-    )
+    require_columns(vaccinations, ["people_vaccinated", COVERAGE], "vaccination reports")
+    # A left join only repeats reports, so filling after it gives the same values as filling before
+    # it, and shares its shuffle with the look-ahead.
+    joined = with_same_day_cases(_wanted_measures(vaccinations, "row_id"), indicators, "left")
+    cleaned = _cleaned(_looking_ahead(joined, ["date", "row_id", "case_id"], horizon))
+    table = _with_outcomes(attach_population(cleaned, indicators))
     wanted = [*DAY_KEY, *CLEANED_MEASURES, "population", *CASE_COLUMNS, *UNVACCINATED_COLUMNS]
     return table.select(*existing_columns(table, wanted), *_OUTCOME_COLUMNS).fillna(0.0)
 
@@ -178,9 +174,23 @@ def with_level_and_rate(days: DataFrame) -> DataFrame:
     )
 
 
-def _with_outcomes(joined: DataFrame, order: Sequence[str], horizon: int) -> DataFrame:
-    ahead = lead_rows(
-        materialize(joined), ["location"], order, "new_cases", horizon, "future_new_cases"
-    )
+def _wanted_measures(reports: DataFrame, position: str) -> DataFrame:
+    require_columns(reports, [position, *DAY_KEY], "vaccination reports")
+    measures = existing_columns(reports, CLEANED_MEASURES)
+    numbers = (finite(F.col(name).cast("double")).alias(name) for name in measures)
+    return reports.select(position, *DAY_KEY, *numbers)
+
+
+def _cleaned(series: Series) -> DataFrame:
+    filled = series.forward_fill(existing_columns(series.rows(), CARRIED_MEASURES)).rows()
+    return filled.fillna(0.0, subset=existing_columns(filled, CLEANED_MEASURES))
+
+
+def _looking_ahead(joined: DataFrame, order: list[str], horizon: int) -> Series:
+    series = Series.of(materialize(joined), ["location"], order)
+    return series.lead("new_cases", horizon, "future_new_cases")
+
+
+def _with_outcomes(days: DataFrame) -> DataFrame:
     future_rate = per_100k("future_new_cases")
-    return with_level_and_rate(ahead).withColumn("future_cases_per_100k", future_rate)
+    return with_level_and_rate(days).withColumn("future_cases_per_100k", future_rate)

@@ -10,7 +10,7 @@ from epipanel.functions.coverage import known_level, vaccination_level
 from epipanel.functions.numbers import is_finite, per_100k, positive
 from epipanel.operators.latest import last_present
 from epipanel.operators.projection import all_present, select_finite
-from epipanel.operators.series import forward_fill
+from epipanel.operators.series import Series
 from epipanel.panel import (
     by_day,
     calendar_days,
@@ -64,8 +64,8 @@ def case_days_with_latest_coverage(vaccinations: DataFrame, indicators: DataFram
         coverage.withColumn("coverage_date", F.col("date")), allowMissingColumns=True
     )
     # Nulls sort last, so a day's coverage comes before its case reports.
-    order = ["date", "coverage_date", "row_id"]
-    filled = forward_fill(timeline, ["location"], order, ["coverage", "coverage_date"])
+    series = Series.of(timeline, ["location"], ["date", "coverage_date", "row_id"])
+    filled = series.forward_fill(["coverage", "coverage_date"]).rows()
     dated = F.col("date").isNotNull()
     return filled.where(F.col("row_id").isNotNull()).select(
         *cases.columns,

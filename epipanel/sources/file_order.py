@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import as_column
-from epipanel.operators.series import running_total
+from epipanel.operators.joins import fits_broadcast
+from epipanel.operators.series import Series
 from epipanel.session import materialize
 
 FILE_PATH = "_file_path"
 
 _SPLIT = (FILE_PATH, "_split_start")
-_MAX_BROADCAST_SPLITS = 200_000
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
@@ -37,11 +37,13 @@ def number_records(
         tagged.groupBy(*_SPLIT).agg(F.count("*").alias("_size"), F.max("_tag").alias("_last_tag"))
     )
     # For each split, the numbers of its last record.
-    ends = running_total(splits, [], _SPLIT, "_size", overall) if overall else splits
+    ends = splits
+    if overall:
+        ends = Series.of(ends, [], _SPLIT).running_total("_size", overall).rows()
     if in_file:
         file_so_far = Window.partitionBy(FILE_PATH).orderBy("_split_start")
         ends = ends.withColumn(in_file, F.sum("_size").over(file_so_far))
-    if splits.count() <= _MAX_BROADCAST_SPLITS:
+    if fits_broadcast(splits):
         ends = F.broadcast(ends)
 
     before_end = F.col("_last_tag") - F.col("_tag")

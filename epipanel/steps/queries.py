@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from epipanel.columns import CARRIED_MEASURES, CASE_COLUMNS, CLEANED_MEASURES, COVERAGE, DAY_KEY
 from epipanel.functions import coverage
 from epipanel.functions.numbers import per_100k
-from epipanel.operators import series
 from epipanel.operators.joins import lookup_join
 from epipanel.operators.projection import existing_columns, require_columns, select_finite
+from epipanel.operators.series import Series
 from epipanel.panel import HORIZON, location_attributes
 from epipanel.plans.deliveries import read_matrix
 from epipanel.plans.stages import with_same_day_cases
@@ -48,13 +48,13 @@ def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative counts carried over gaps; those before a first report stay null."""
     reports = _raw(spark, data_dir, "vaccinations", *CARRIED_MEASURES)
-    return series.forward_fill(reports, ["location"], ["date", "row_id"], CARRIED_MEASURES)
+    return _by_location(reports).forward_fill(CARRIED_MEASURES).rows()
 
 
 def lead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case report beside the new cases of its location's report 14 rows later."""
-    reports, order = _raw(spark, data_dir, "indicators", "new_cases"), ["date", "row_id"]
-    return series.lead_rows(reports, ["location"], order, "new_cases", HORIZON, "future_new_cases")
+    reports = _raw(spark, data_dir, "indicators", "new_cases")
+    return _by_location(reports).lead("new_cases", HORIZON, "future_new_cases").rows()
 
 
 def last_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +132,10 @@ def _raw(spark: SparkSession, data_dir: str, table: str, *measures: str) -> Data
     return select_finite(reports, (*_ROW, *measures))
 
 
+def _by_location(reports: DataFrame) -> Series:
+    return Series.of(reports, ["location"], ["date", "row_id"])
+
+
 def _with_population(spark: SparkSession, data_dir: str, table: str, measure: str) -> DataFrame:
     population = location_attributes(read_table(spark, data_dir, "indicators"))
     return lookup_join(_raw(spark, data_dir, table, measure), population, ["location"], "row_id")

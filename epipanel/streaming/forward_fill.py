@@ -14,7 +14,7 @@ from epipanel.columns import CARRIED_MEASURES, DAY_KEY
 from epipanel.maintenance.updates import keyless_rows
 from epipanel.operators.joins import lookup_join
 from epipanel.operators.latest import last_present
-from epipanel.operators.series import UNCUT, with_segments
+from epipanel.operators.series import UNCUT, Series
 from epipanel.panel import keyed_reports
 from epipanel.streaming.base import ARRIVAL, StreamJob
 
@@ -58,7 +58,7 @@ def _fill_as_known(reports: DataFrame, history: DataFrame) -> DataFrame:
     The rule looks back along date and arrival at once, which no window can do, so arrivals are
     replayed in order. A busy location is cut into segments that replay independently.
     """
-    segmented = with_segments(reports, ["location"], ARRIVAL, "segment")
+    segmented = Series.of(reports, ["location"], ARRIVAL).with_segment("segment").rows()
     rows = segmented.unionByName(_known_at_start(segmented, history), allowMissingColumns=True)
     # What was known at the start has no arrival time, and nulls sort first.
     replay = Window.partitionBy("location", "segment").orderBy(*ARRIVAL)

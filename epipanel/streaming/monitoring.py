@@ -96,9 +96,9 @@ class ReportingDelays(StreamJob):
         key = ["source", *DAY_KEY]
         firsts = keyed.groupBy(*key).agg(F.min("arrival_day").alias("arrival_day"))
         if self.first_arrivals.exists():
-            # The batch's dates, no more than the calendar has, let the scan skip most of history.
-            dates = [date for (date,) in keyed.select("date").distinct().collect()]
-            seen = self.first_arrivals.read().where(F.col("date").isin(dates))
+            # The batch's dates, no more than the calendar has, keep the rest out of the shuffle.
+            dates = F.broadcast(keyed.select("date").distinct())
+            seen = self.first_arrivals.read().join(dates, "date", "left_semi")
             firsts = firsts.join(seen, key, "left_anti")
         self.first_arrivals.append(firsts, batch)
         return self.first_arrivals.read(self.first_arrivals.folders()[-1:])

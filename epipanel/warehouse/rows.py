@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.columns import CODE_DAY_KEY
 from epipanel.functions.coverage import unvaccinated_count, unvaccinated_share_from_counts
 from epipanel.functions.numbers import fits_bigint, to_bigint
-from epipanel.operators.keys import mark_known
+from epipanel.operators.keys import mark_orphans
 from epipanel.operators.latest import last_known, latest_rows
 from epipanel.operators.projection import all_present, existing_columns
 from epipanel.warehouse.schema import (
@@ -33,8 +33,8 @@ def refused_rows(source: DataFrame, spec: TableSpec, locations: DataFrame | None
     columns = existing_columns(source, dict.fromkeys(["row_id", "location", *spec.columns]))
     rows, reason = source.select(*columns), key_problem(spec)
     if locations is not None:
-        rows = mark_known(rows, locations, "iso_code", "row_id")
-        reason = reason.when(~F.col("known"), UNKNOWN_CODE)
+        rows = mark_orphans(rows, locations, "iso_code", "row_id")
+        reason = reason.when(F.col("orphan"), UNKNOWN_CODE)
     return rows.select(reason.alias("reason"), *columns).where(F.col("reason").isNotNull())
 
 

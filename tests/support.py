@@ -240,7 +240,8 @@ def _sorted(rows: pa.Table) -> list[pa.ChunkedArray]:
     exact, floats = [], []
     for column in rows.columns:
         if pa.types.is_floating(column.type):
-            floats.append(pc.cast(column, pa.float32(), safe=False))
+            fraction, exponent = np.frexp(column.to_numpy())
+            floats.append(np.ldexp(np.around(fraction, 11), exponent))
         elif not pa.types.is_list(column.type):
             exact.append(column)
     keys = pa.table({str(index): column for index, column in enumerate(exact + floats)})

@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from epipanel.catalog import PACKAGES, library_queries, queries_of
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 
 # These estimate, fit or search. Their own tests compare them with brute force or known truths.
 WITHOUT_SQL = {

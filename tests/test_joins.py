@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.joins import lookup_join, salted_join
 from epipanel.operators.keys import offending_keys, orphan_rows
 from epipanel.session import small_frame
-from tests.support import assert_rows, failing_once, rows_of, settings
+from tests.support import assert_rows, failing_once, physical_plan, rows_of, settings
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,6 +44,15 @@ def test_lookup_join_keeps_every_row_once(spark, either_size):
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize(("threshold", "broadcast"), [("1MB", True), ("64k", False), ("-1", False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, threshold, broadcast):
+    rows = spark.range(1_000_000).withColumn("key", F.col("id") % 100)
+    lookup = rows.groupBy("key").agg(F.array(F.lpad(F.max("id"), 1000, "0")).alias("text"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = physical_plan(lookup_join(rows, lookup, ["key"], "id"))
+    assert ("BroadcastHashJoin" in plan) == broadcast
+
+
 @pytest.mark.parametrize(("hot_key", "hot_side"), [(0, "left"), (0, "right"), (None, "left")])
 def test_no_task_gets_a_whole_hot_key(spark, hot_key, hot_side):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000).alias("key")

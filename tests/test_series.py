@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.hot_keys import HOT_ROWS_SETTING
 from epipanel.operators.latest import last_known, latest_rows, merge_latest
 from epipanel.operators.ranks import mean_rank, median_of_ranked, rank_values
-from epipanel.operators.series import UNCUT, forward_fill, lead_rows, running_total, with_segments
+from epipanel.operators.series import UNCUT, Series
 from epipanel.session import small_frame
 from tests.support import assert_rows, day, failing_once, rows_of, settings
 
@@ -49,18 +49,22 @@ def filled(rows):
     ]
 
 
+def forward_fill(frame, sort=False):
+    return Series.of(frame, ["key"], ORDER, sort=sort).forward_fill(["value"]).rows()
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_forward_fill(spark, either_size, seed):
     rows = skewed_rows(seed)
     frame = small_frame(spark, rows, SCHEMA).repartition(seed + 1)
-    assert_rows(forward_fill(frame, ["key"], ORDER, ["value"]), filled(rows))
+    assert_rows(forward_fill(frame), filled(rows))
 
 
 def test_sorted_forward_fill_is_in_one_total_order(spark, either_size):
     rows = skewed_rows(4)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         frame = small_frame(spark, rows, SCHEMA)
-        result = forward_fill(frame, ["key"], ORDER, ["value"], sort=True)
+        result = forward_fill(frame, sort=True)
         actual = [tuple(row) for row in result.collect()]
     assert actual == sorted(filled(rows), key=lambda r: (r[0] or "~", r[1] or day(99), r[2]))
 
@@ -69,7 +73,7 @@ def test_sorted_forward_fill_is_in_one_total_order(spark, either_size):
 def test_filling_twice_changes_nothing(spark, cells):
     rows = [(key, day(n % 3), n, value) for n, (key, value) in enumerate(cells)]
     with settings(spark, {HOT_ROWS_SETTING: "2"}):
-        again = forward_fill(small_frame(spark, filled(rows), SCHEMA), ["key"], ORDER, ["value"])
+        again = forward_fill(small_frame(spark, filled(rows), SCHEMA))
         assert_rows(again, filled(rows))
 
 
@@ -82,23 +86,36 @@ def test_lead_reaches_across_any_number_of_segments(spark, either_size, offset):
         for n, row in enumerate(series)
     ]
     frame = small_frame(spark, rows, SCHEMA)
-    assert_rows(lead_rows(frame, ["key"], ORDER, "value", offset, "ahead"), expected)
+    assert_rows(Series.of(frame, ["key"], ORDER).lead("value", offset, "ahead").rows(), expected)
+
+
+def test_a_chained_lead_sees_the_filled_values(spark, either_size):
+    rows = skewed_rows(7)
+    expected = [
+        (*row, later and later[3])
+        for series in in_series(filled(rows))
+        for row, later in zip(series, [*series[1:], None], strict=True)
+    ]
+    series = Series.of(small_frame(spark, rows, SCHEMA), ["key"], ORDER)
+    assert_rows(series.forward_fill(["value"]).lead("value", 1, "next").rows(), expected)
 
 
 def test_running_total_per_key_and_over_the_whole_table(spark, either_size):
     frame = spark.range(900).select("id", F.least(F.col("id") % 9, F.lit(2)).alias("key"))
-    overall = running_total(frame, [], ["id"], "id", "total")
+    overall = Series.of(frame, [], ["id"]).running_total("id", "total").rows()
     assert_rows(overall, [(n, n * (n + 1) // 2) for n in range(900)], "id", "total")
 
     members = [[n for n in range(900) if min(n % 9, 2) == key] for key in range(3)]
     places = [(n, place) for ids in members for place, n in enumerate(ids, 1)]
-    assert_rows(running_total(frame, ["key"], ["id"], F.lit(1), "place"), places, "id", "place")
+    numbered = Series.of(frame, ["key"], ["id"]).running_total(F.lit(1), "place").rows()
+    assert_rows(numbered, places, "id", "place")
 
 
 def test_a_day_with_a_third_of_all_rows_is_cut_into_even_segments(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     frame = spark.range(600_000).withColumns({"key": key, "date": F.lit(day(0))})
-    sizes = dict(with_segments(frame, ["key"], ORDER, "part").groupBy("part").count().collect())
+    segmented = Series.of(frame, ["key"], ORDER).with_segment("part").rows()
+    sizes = dict(segmented.groupBy("part").count().collect())
     assert sizes.pop(UNCUT) == 400_000
     assert max(sizes.values()) < 200_000 / 10
 
@@ -106,7 +123,7 @@ def test_a_day_with_a_third_of_all_rows_is_cut_into_even_segments(spark):
 def test_retried_tasks_do_not_change_the_result(spark, as_if_huge):
     rows = skewed_rows(6)
     frame = failing_once(small_frame(spark, rows, SCHEMA))
-    assert_rows(failing_once(forward_fill(frame, ["key"], ORDER, ["value"])), filled(rows))
+    assert_rows(failing_once(forward_fill(frame)), filled(rows))
 
 
 @pytest.mark.parametrize(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from epipanel.analysis.levels import LEVEL, at_level
 from epipanel.columns import COVERAGE
-from epipanel.functions.coverage import HIGH, LOW, THRESHOLDS
-from epipanel.functions.dates import month_start
+from epipanel.functions.coverage import HIGH, HIGH_FROM, LOW, THRESHOLDS
+from epipanel.functions.dates import month_start, week_number
 from epipanel.functions.numbers import correlation, hashed_uniform, per_100k, poisson_weight
 from epipanel.operators.joins import lookup_join
 from epipanel.operators.projection import computed_once
@@ -62,6 +62,50 @@ def threshold_event_study(
     )
 
 
+def staggered_adoption_effect(
+    vaccinations: DataFrame, indicators: DataFrame, threshold: float = HIGH_FROM, weeks: int = 8
+) -> DataFrame:
+    """Differences in differences around the week in which locations first reach ``threshold``.
+
+    A location's change in mean daily cases per 100,000 since the week before its event is set
+    against the change, over the same calendar weeks, of locations that report coverage but have not
+    reached the threshold yet (Callaway and Sant'Anna, 2021). That removes the waves which a plain
+    event study mistakes for effects. Effects in negative weeks should be near 0; if they are not,
+    the two groups were already drifting apart.
+    """
+    reached = F.min(F.when(F.col(COVERAGE) >= threshold, week_number()))
+    events = current_values(vaccinations, COVERAGE).groupBy("location").agg(reached.alias("event"))
+    rates = (
+        current_values(indicators, "new_cases")
+        .groupBy("location", week_number().alias("base"))
+        .agg(F.avg("new_cases").alias("cases"))
+        .join(populated_locations(indicators), "location")
+        .join(events, "location")
+        .withColumn("rate", per_100k("cases"))
+    )
+    by_week = Window.partitionBy("location").orderBy("base")
+    distances = range(1 - weeks, weeks + 2)
+    around = F.array(*(F.max("rate").over(by_week.rangeBetween(d, d)) for d in distances))
+    pairs = rates.withColumn("around", around).select("*", F.posexplode("around"))
+
+    event, cohort, relative = F.col("event"), F.col("base") + 1, F.col("pos") - weeks
+    change = F.col("col") - F.col("rate")
+    treated = F.when(event == cohort, change)
+    control = F.when(event.isNull() | (event > F.greatest(cohort, cohort + relative)), change)
+    cohorts = pairs.groupBy("base", relative.alias("relative_week")).agg(
+        F.count(treated).alias("size"),
+        F.avg(treated).alias("treated_change"),
+        F.avg(control).alias("control_change"),
+    )
+    size, changes = F.col("size"), ("treated_change", "control_change")
+    pooled = cohorts.dropna().groupBy("relative_week").agg(
+        F.count("*").alias("cohorts"),
+        F.sum(size).alias("locations"),
+        *((F.sum(size * F.col(name)) / F.sum(size)).alias(name) for name in changes),
+    )
+    return pooled.withColumn("effect", F.col("treated_change") - F.col("control_change"))
+
+
 def matched_location_pairs(observed: DataFrame, attribute: str = MATCHED_ON) -> DataFrame:
     """Each month, every High location with the Low one on its continent nearest in ``attribute``.
 

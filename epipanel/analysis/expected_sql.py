@@ -110,6 +110,29 @@ SELECT threshold, floor((date - event_day) / 7)::INT AS relative_week,
 FROM case_days JOIN event_days USING (location) JOIN places p USING (location)
 WHERE new_cases IS NOT NULL AND p.population > 0 GROUP BY ALL"""
 
+STAGGERED_ADOPTION_EFFECT = f"""
+WITH {REPORTS},
+    event_weeks AS (
+        SELECT location, coalesce(min(date_trunc('week', date)::DATE)
+                   FILTER (people_vaccinated_per_hundred >= 70), 'infinity') AS event_week
+        FROM dose_days WHERE people_vaccinated_per_hundred IS NOT NULL GROUP BY location),
+    rates AS (
+        SELECT location, date_trunc('week', date)::DATE AS week,
+               avg(new_cases / p.population * 100000) AS rate
+        FROM case_days JOIN places p USING (location)
+        WHERE new_cases IS NOT NULL AND p.population > 0 GROUP BY ALL),
+    changes AS (
+        SELECT event_week, base.week + 7 AS cohort, other.week, other.rate - base.rate AS change
+        FROM rates base JOIN rates other USING (location) JOIN event_weeks USING (location)
+        WHERE abs(other.week - cohort) <= 56),
+    controls AS (
+        SELECT cohort, week, avg(change) AS expected FROM changes
+        WHERE event_week > cohort AND event_week > week GROUP BY ALL)
+SELECT ((week - cohort) // 7)::INT AS relative_week, count(DISTINCT cohort) AS cohorts,
+       count(*) AS locations, avg(change) AS treated_change, avg(expected) AS control_change,
+       avg(change - expected) AS effect
+FROM changes JOIN controls USING (cohort, week) WHERE event_week = cohort GROUP BY ALL"""
+
 MATCHED_LOCATION_PAIRS = f"""
 WITH {OBSERVATIONS},
     months AS (

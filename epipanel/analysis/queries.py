@@ -55,6 +55,11 @@ def threshold_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.threshold_event_study(*read_reports(spark, data_dir))
 
 
+def staggered_adoption_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly changes in case rates around reaching 70%, less those of locations not there yet."""
+    return association.staggered_adoption_effect(*read_reports(spark, data_dir))
+
+
 def matched_location_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month, every highly vaccinated location beside a similarly developed poorly one."""
     observed = observations(*read_reports(spark, data_dir), ["continent", association.MATCHED_ON])

@@ -13,9 +13,16 @@ Evaluation = tuple[float, np.ndarray, np.ndarray]
 
 
 def maximize(
-    evaluate: Callable[[np.ndarray], Evaluation], size: int, what: str, max_passes: int = 200
+    evaluate: Callable[[np.ndarray], Evaluation],
+    size: int,
+    what: str,
+    negligible: float = 1e-12,
+    max_passes: int = 200,
 ) -> np.ndarray:
-    """The maximum of a strictly concave function, by Newton's method with step halving."""
+    """The maximum of a strictly concave function, by Newton's method with step halving.
+
+    It stops once each coordinate's step is a millionth of its value, or ``negligible``.
+    """
     point, step, best = np.zeros(size), np.zeros(size), -np.inf
     for _ in range(max_passes):
         value, gradient, curvature = evaluate(point + step)
@@ -28,7 +35,7 @@ def maximize(
         except np.linalg.LinAlgError as error:
             raise ConvergenceError(f"{what} did not converge: it has no curvature") from error
         # Convergence is quadratic, so the error left after this step is about its square.
-        if np.all(np.abs(step) <= 1e-6 * (1 + np.abs(point))):
+        if np.all(np.abs(step) <= 1e-6 * np.abs(point) + negligible):
             return point + step
     raise ConvergenceError(f"{what} did not converge in {max_passes} passes")
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.columns import COVERAGE
+from epipanel.errors import ConvergenceError
 from epipanel.functions.coverage import HIGH_FROM
 from epipanel.functions.dates import week_number
 from epipanel.functions.numbers import RATE_BASE, per_100k
@@ -40,6 +41,7 @@ _LOCATIONS_PER_TASK = 2000
 _NOISE = 0.1
 _CARRIED = {"location": "string", "event_date": "date", "population": "double"}
 _ESTIMATED = {
+    "status": "string",
     "donors": "bigint",
     "effective_donors": "double",
     "weeks_before": "int",
@@ -57,8 +59,9 @@ def synthetic_control_effect(
 
     ``observed_cases`` and ``synthetic_cases`` cover the days it reported in the ``WEEKS_AFTER``
     weeks after that week, and ``effect_per_100k`` is their difference relative to population.
-    ``fit_rmse`` is the blend's earlier error in daily cases per 100,000. Estimates are null without
-    donors, a population, ``MIN_WEEKS_BEFORE`` reported weeks before or any week after.
+    ``fit_rmse`` is the blend's earlier error in daily cases per 100,000. Unless ``status`` is
+    'estimated' it says why these are null: 'no_donors', 'too_few_weeks' with a known rate
+    (``MIN_WEEKS_BEFORE`` before and one after are needed) or 'no_convergence'.
 
     A donor lies on a continent, reports coverage, stays below the threshold until the window ends
     and reports cases in every week of the window that the data covers.
@@ -157,13 +160,19 @@ def _estimate(own: tuple, pool_rates: np.ndarray, donors: np.ndarray) -> dict:
     offset = np.arange(_WINDOW) - WEEKS_BEFORE
     before, after = usable & (offset < 0), usable & (offset > 0)
     estimate = {"donors": donors.sum(), "weeks_before": before.sum(), "weeks_after": after.sum()}
-    if len(donors) == 0 or before.sum() < MIN_WEEKS_BEFORE or not after.any():
-        return estimate
-
-    weights = _balancing_weights(rates[before], pool_rates[:, before], donors)
+    if len(donors) == 0:
+        return estimate | {"status": "no_donors"}
+    if before.sum() < MIN_WEEKS_BEFORE or not after.any():
+        return estimate | {"status": "too_few_weeks"}
+
+    try:
+        weights = _balancing_weights(rates[before], pool_rates[:, before], donors)
+    except ConvergenceError:
+        return estimate | {"status": "no_convergence"}
     blend = weights @ pool_rates
     cases_per_rate = days[after] * own.population / RATE_BASE
     return estimate | {
+        "status": "estimated",
         "effective_donors": 1 / np.sum(weights**2 / donors),
         "fit_rmse": np.sqrt(np.mean((blend - rates)[before] ** 2)),
         "observed_cases": rates[after] @ cases_per_rate,
@@ -186,4 +195,5 @@ def _balancing_weights(target: np.ndarray, pools: np.ndarray, donors: np.ndarray
         covariance = ((gaps - mean).T * weights) @ (gaps - mean)
         return -total - tilt @ tilt / 2, -mean - tilt, covariance + np.eye(len(tilt))
 
-    return weigh(maximize(evaluate, len(target), "the donor weights", max_passes=5000))[0]
+    best = maximize(evaluate, len(target), "the donor weights", negligible=1e-6, max_passes=5000)
+    return weigh(best)[0]

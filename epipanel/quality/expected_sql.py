@@ -186,6 +186,13 @@ SELECT date_trunc('month', date)::DATE AS month, {level("own")} AS zero_filled_l
        {level("carried")} AS carried_level, count(*) AS days, count(DISTINCT location) AS locations
 FROM days GROUP BY ALL"""
 
+LOOK_AHEAD_DRIFT = """
+SELECT days_ahead::INT AS days_ahead, count(*) AS row_count, count(DISTINCT location) AS locations
+FROM (SELECT location, if(location IS NULL, NULL, lead(date, 14) OVER series - date) AS days_ahead
+      FROM vaccinations v LEFT JOIN indicators i USING (location, date)
+      WINDOW series AS (PARTITION BY location ORDER BY date NULLS LAST, v.row_id, i.row_id))
+GROUP BY ALL"""
+
 JOIN_COVERAGE_REPORT = """
 WITH reports AS (
         SELECT location, date, 'v' AS side, NULL AS population FROM vaccinations

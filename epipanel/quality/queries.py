@@ -99,6 +99,11 @@ def zero_fill_misclassification(spark: SparkSession, data_dir: str) -> DataFrame
     return reconciliation.zero_fill_misclassification(read_table(spark, data_dir, "vaccinations"))
 
 
+def look_ahead_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calendar days the one-shot table's look-ahead of 14 rows really spans."""
+    return reconciliation.look_ahead_drift(*read_reports(spark, data_dir))
+
+
 def join_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, what joining vaccinations to cases and population loses or multiplies."""
     return names.join_coverage_report(*read_reports(spark, data_dir))

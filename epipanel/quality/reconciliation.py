@@ -13,7 +13,10 @@ from epipanel.functions.coverage import (
 )
 from epipanel.functions.dates import month_start
 from epipanel.operators.projection import stack_labelled
-from epipanel.panel import current_days, latest_so_far, populated_locations
+from epipanel.operators.series import Series
+from epipanel.panel import HORIZON, current_days, latest_so_far, populated_locations
+from epipanel.plans.stages import with_same_day_cases
+from epipanel.session import materialize
 from epipanel.sources.csv_lines import check_wide_lines, wide_entries
 
 
@@ -84,3 +87,20 @@ def zero_fill_misclassification(vaccinations: DataFrame) -> DataFrame:
     return levels.groupBy("month", "zero_filled_level", "carried_level").agg(
         F.count("*").alias("days"), F.count_distinct("location").alias("locations")
     )
+
+
+def look_ahead_drift(
+    vaccinations: DataFrame, indicators: DataFrame, horizon: int = HORIZON
+) -> DataFrame:
+    """How many calendar days the one-shot table's look-ahead of ``horizon`` rows really spans.
+
+    Gaps stretch it and repeated days shrink it. One row per span, with the table's rows and
+    locations that have it; ``days_ahead`` is null for rows that look past their last dated row.
+    """
+    paired = with_same_day_cases(vaccinations.select("row_id", *DAY_KEY), indicators, "left")
+    order = ["date", "row_id", "case_id"]
+    series = Series.of(materialize(paired.select("location", *order)), ["location"], order)
+    rows = series.lead("date", horizon, "later").rows()
+    return rows.groupBy(F.datediff("later", "date").alias("days_ahead")).agg(
+        F.count("*").alias("row_count"), F.count_distinct("location").alias("locations")
+    )

@@ -42,6 +42,21 @@ SELECT location, date, cases_7d, days_7d,
        if(earlier > 0, cases_7d / earlier, NULL) AS growth
 FROM sums JOIN places USING (location)"""
 
+SPREAD_BATCHED_CASES = f"""
+WITH {REPORTS},
+    days AS (SELECT location, date, new_cases FROM case_days WHERE new_cases IS NOT NULL),
+    batches AS (
+        SELECT b.location, min(d.date) AS first_day, b.date AS last_day,
+               count(*) AS size, b.new_cases / count(*) AS share
+        FROM days d
+        ASOF JOIN (FROM days WHERE new_cases <> 0) b ON b.location = d.location AND d.date <= b.date
+        GROUP BY b.location, b.date, b.new_cases
+        HAVING size = last_day - first_day + 1 AND size <= 7
+           AND b.new_cases * (size - 1) >= 10 * size)
+SELECT d.*, coalesce(share, new_cases) AS spread_cases, coalesce(size, 1)::INT AS batch_days
+FROM days d
+LEFT JOIN batches b ON b.location = d.location AND date BETWEEN first_day AND last_day"""
+
 COVERAGE_LEVEL_SPELLS = f"""
 WITH {REPORTS},
     days AS (

@@ -94,6 +94,30 @@ def rolling_incidence(indicators: DataFrame) -> DataFrame:
     )
 
 
+def spread_batched_cases(
+    indicators: DataFrame, max_days: int = 7, min_deferred: float = 10.0
+) -> DataFrame:
+    """Daily new cases with each batch report spread evenly over the days that it covers.
+
+    A batch is a count that ends an unbroken run of zeros, ``max_days`` long at most with its own
+    day. Small places have true zeros, so a run only counts if spreading would move at least
+    ``min_deferred`` cases onto them. Each location's total stays the same.
+    """
+    cases = F.col("new_cases")
+    previous_count = latest_so_far(F.when(cases != 0, F.col("date")), before=True)
+    days = current_values(indicators, "new_cases").withColumn("previous_count", previous_count)
+    run = Window.partitionBy("location", "previous_count")
+    length, total = F.count("*").over(run), F.sum(cases).over(run)
+    unbroken = F.datediff(F.max("date").over(run), F.min("date").over(run)) + 1 == length
+    is_batch = unbroken & (length <= max_days) & (total * (length - 1) >= min_deferred * length)
+    return days.select(
+        *DAY_KEY,
+        cases,
+        F.when(is_batch, total / length).otherwise(cases).alias("spread_cases"),
+        F.when(is_batch, length).otherwise(1).cast("int").alias("batch_days"),
+    )
+
+
 def coverage_level_spells(vaccinations: DataFrame) -> DataFrame:
     """The runs of reports over which a location stays at one coverage level."""
     level = F.col("vaccination_level")

@@ -23,6 +23,11 @@ def rolling_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.rolling_incidence(read_table(spark, data_dir, "indicators"))
 
 
+def spread_batched_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases with weekly and weekend batches spread over the zeros before them."""
+    return locations.spread_batched_cases(read_table(spark, data_dir, "indicators"))
+
+
 def coverage_level_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each location entered and left each coverage level."""
     return locations.coverage_level_spells(read_table(spark, data_dir, "vaccinations"))

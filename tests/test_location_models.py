@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,7 +191,8 @@ def test_synthetic_control_finds_a_planted_effect_and_no_other(spark, monkeypatc
     assert fitted[["donors", "weeks_before", "weeks_after"]].to_numpy().tolist() == [[3, 12, 8]] * 2
     np.testing.assert_allclose(fitted["synthetic_cases"], untreated, rtol=0.01)
     np.testing.assert_allclose(fitted["effect_per_100k"] / untreated, [-0.5, 0], atol=0.01)
-    assert set(effects.index[pd.isna(effects["effect_per_100k"])]) == {"First", "No cases"}
+    unfitted = effects[effects["effect_per_100k"].isna()]
+    assert unfitted["status"].to_dict() == {"First": "too_few_weeks", "No cases": "too_few_weeks"}
 
 
 def test_synthetic_control_covers_every_location_that_reaches_the_threshold(spark, sample_dir):
@@ -203,3 +203,4 @@ def test_synthetic_control_covers_every_location_that_reaches_the_threshold(spar
     result = queries.synthetic_control_effect(spark, sample_dir).toArrow()
     assert_same_table(result.select(["location", "event_date"]), run_sql(sample_dir, statement))
     assert result["effect_per_100k"].null_count < result.num_rows / 2
+    assert "no_convergence" not in result["status"].to_pylist()

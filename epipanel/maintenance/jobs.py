@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.columns import CASE_COLUMNS, DAY_KEY
 from epipanel.maintenance.tables import CaseTable, CleanedSeries, VaccinationTable
 from epipanel.sources.inputs import Source, open_rows
 
@@ -30,7 +31,7 @@ def refresh_series(
 
 def load_cases(spark: SparkSession, indicators: Source, output: str) -> DataFrame:
     """Load case reports into the table stored by month, and return what that did to each month."""
-    return CaseTable(spark, output).load(open_rows(spark, indicators))
+    return CaseTable(spark, output).load(open_rows(spark, indicators, DAY_KEY + CASE_COLUMNS))
 
 
 def _bring_up_to_date(

@@ -43,8 +43,8 @@ class VaccinationTable:
         write_months(self.stored, original_entries(vaccinations, "iso_code"))
 
     def apply(self, updates: DataFrame) -> None:
-        """Merge a batch of updates. Those without a key replace the table's quarantine."""
-        self.stored.quarantine.replace(keyless_rows(updates, "iso_code"))
+        """Merge a batch of updates. Those without a key go to the table's quarantine."""
+        _add_once(self.stored.quarantine, keyless_rows(updates, "iso_code"))
         merge_by_month(self.stored, update_entries(updates, "iso_code"), CODE_DAY_KEY, "precedence")
 
     def read(self) -> DataFrame:
@@ -69,7 +69,7 @@ class CleanedSeries:
 
     def apply(self, updates: DataFrame) -> None:
         """Apply a batch of updates, cleaning only the locations that it names."""
-        self.stored.quarantine.replace(keyless_rows(updates))
+        _add_once(self.stored.quarantine, keyless_rows(updates))
         changes = update_entries(updates, "location", CLEANED_MEASURES)
         touched = changes.groupBy("location").agg(F.min("date").alias("first_change"))
         reported = self.stored.read().join(touched, "location", "left_semi").select(changes.columns)
@@ -123,6 +123,12 @@ class CaseTable:
         return self.stored.read()
 
 
+def _add_once(quarantine: StoredTable, refused: DataFrame) -> None:
+    if quarantine.exists():
+        refused = refused.unionByName(quarantine.read(), allowMissingColumns=True)
+    quarantine.replace(refused.distinct())
+
+
 def _with_carried(entries: DataFrame) -> DataFrame:
     return entries.withColumns(
         {

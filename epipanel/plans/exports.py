@@ -56,7 +56,7 @@ def export_case_matrix(
     spark: SparkSession, indicators: Source, output: str, sheet_size: int = SHEET_SIZE
 ) -> StoredTable:
     """Export daily new cases as wide CSV files, with a row per date and a column per location."""
-    reports = open_rows(spark, indicators)
+    reports = open_rows(spark, indicators, [*DAY_KEY, "new_cases"])
     layout = sheet_layout(reports, sheet_size)
     return write_sheets(case_matrix(reports, layout), layout, output)
 

@@ -61,10 +61,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
-    inherit = inheritable_thread_target(spark)
+    first, *others = actions
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in futures)]
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

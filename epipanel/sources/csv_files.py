@@ -7,7 +7,7 @@ bind a schema by position. The options here undo all of that.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     *,
+    columns: Collection[str] | None = None,
     date_format: str = ISO_DATE,
     position: str | None = None,
     multiline: bool | None = None,
@@ -59,22 +60,22 @@ def read_csv(
     The usual spellings of a missing value become null, as does text in a numeric column. A
     malformed date, or a file whose header differs from the others, fails the read.
 
-    ``position`` names a column that numbers the rows in file order unless the files bring their
-    own. ``multiline`` says whether cells hold line breaks, which stops files from being split
-    over tasks; by default a scan finds that out. ``line_end`` is detected unless given.
+    Given ``columns``, all others are skipped. ``position`` names a column that numbers the rows in
+    file order unless the files bring their own. ``multiline`` says whether cells hold line breaks,
+    which stops files from being split over tasks; by default a scan finds that out. ``line_end``
+    is detected unless given.
     """
     if multiline is None:
         multiline = _has_open_quote(spark, path)
     reader = spark.read.options(**_READ_OPTIONS)
     text = reader.csv(path, multiLine=multiline, lineSep=line_end)
     types = types or {}
-    typed = [
-        parse_cell(name, types.get(name, "string"), date_format).alias(name)
-        for name in text.columns
-    ]
-    if position is None or position in text.columns:
+    names = [n for n in text.columns if columns is None or n in columns or n == position]
+    typed = [parse_cell(n, types.get(n, "string"), date_format).alias(n) for n in names]
+    if position is None or position in names:
         return text.select(*typed)
-    return number_records(with_origin(text), position).select(position, *typed)
+    records = with_origin(text.select(*map(as_column, names)))
+    return number_records(records, position).select(position, *typed)
 
 
 def infer_numbers(frame: DataFrame) -> DataFrame:

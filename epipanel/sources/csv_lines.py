@@ -83,6 +83,7 @@ def check_long_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     names = ["date", *types]
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in names))
     cells = (F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(names))
+    # As with ``computed_once``, the generator keeps each lookup from being repeated in its uses.
     bound = data_lines(lines, places=places).select("*", F.inline(F.array(F.struct(*cells))))
     values = (
         (parse_number(name) if kind == "double" else field_text(unless_missing(name))).alias(name)
@@ -100,13 +101,14 @@ def check_wide_lines(lines: DataFrame) -> DataFrame:
 
 def wide_entries(checked: DataFrame, value: str) -> DataFrame:
     """One row per accepted wide line and location column, even where the cell is empty."""
-    cells = accepted(checked).select("*", F.posexplode("fields").alias("slot", "cell"))
+    pairs = F.posexplode(F.arrays_zip("names", "fields")).alias("slot", "cell")
+    cells = accepted(checked).select("line_id", "date", pairs)
     return cells.where(F.col("slot") > 0).select(
         "line_id",
         "slot",
         "date",
-        F.get("names", F.col("slot")).alias("location"),
-        parse_number("cell").alias(value),
+        F.col("cell.names").alias("location"),
+        parse_number(F.col("cell.fields")).alias(value),
     )
 
 

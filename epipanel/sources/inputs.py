@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +45,21 @@ def read_case_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return list(read_named(spark, data_dir, CASE_LINE_TABLES).values())
 
 
-def open_rows(spark: SparkSession, source: Source, position: str | None = "row_id") -> DataFrame:
+def open_rows(
+    spark: SparkSession,
+    source: Source,
+    needed: Collection[str] | None = None,
+    position: str | None = "row_id",
+) -> DataFrame:
     """Open a table of reports, with the known columns bound by name and in their usual types.
 
     "The last report" means the last one in the file, so the column ``position`` holds file order:
-    CSV rows are numbered, and loaded deliveries take their ``line_id``.
+    CSV rows are numbered, and loaded deliveries take their ``line_id``. Numbering stores the rows,
+    so name the ``needed`` columns of a wide CSV file to have the others skipped.
     """
     table = _open_typed(spark, source)
     if table is None:
-        return read_csv(spark, source, COLUMN_TYPES, position=position)
+        return read_csv(spark, source, COLUMN_TYPES, columns=needed, position=position)
     changes = {
         name: parse_cell(name, wanted) if kind == "string" else F.col(name).cast(wanted)
         for name, kind in table.dtypes

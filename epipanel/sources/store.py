@@ -27,6 +27,9 @@ from epipanel.session import concurrently, small_frame
 from epipanel.sources.csv_files import WRITE_OPTIONS, read_written_csv
 from epipanel.sources.files import Folder
 
+# Appends are rewritten as one folder at this many, so that commits and listings stay small.
+MAX_FOLDERS = 256
+
 _COMMITS = "_commits"
 _VERSION_PREFIX = "version-"
 
@@ -136,9 +139,11 @@ class StoredTable:
 
         A streaming ``batch`` that has been added before is skipped.
         """
-        current = self._current()
-        if batch is not None and current.batch >= batch:
+        if batch is not None and self.has_batch(batch):
             return self
+        current = self._current()
+        if len(current.folders) >= MAX_FOLDERS:
+            current = self.replace(self.read(), current.file_format)._current()
         writes = [lambda: self._write(current, frame, current.file_format, None, batch)]
         if refused is not None:
             writes.append(lambda: self.quarantine.append(refused, batch))

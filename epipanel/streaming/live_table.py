@@ -7,28 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from epipanel.operators.latest import merge_latest
-from epipanel.sources.store import StoredTable
+from epipanel.sources.store import MAX_FOLDERS, StoredTable
+
+# Well below the point at which the store would merge the layers without resolving their keys.
+MAX_LAYERS = MAX_FOLDERS // 8
 
 
 class LiveTable:
     """Per key, the stored row with the greatest ``order`` stands.
 
     A batch writes only its own rows, as a layer that readers merge in. Once there are more than
-    ``max_layers`` they are folded into the table, which keeps reads cheap.
+    ``MAX_LAYERS`` they are folded into the table, which keeps reads cheap.
     """
 
-    def __init__(self, stored: StoredTable, keys: Sequence[str], order: str, max_layers: int = 32):
+    def __init__(self, stored: StoredTable, keys: Sequence[str], order: str):
         self.stored = stored
         self.keys = keys
         self.order = order
-        self.max_layers = max_layers
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, *, refused: DataFrame | None = None
     ) -> None:
         """Merge in ``rows``, at most one per key, and add ``refused`` ones to the quarantine."""
         self.stored.append(rows, batch, refused=refused)
-        if len(self.stored.folders()) - 1 > self.max_layers:
+        if len(self.stored.folders()) - 1 > MAX_LAYERS:
             self.stored.replace(self.read())
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from epipanel.maintenance import expected_sql, jobs
 from epipanel.maintenance.tables import CaseTable, CleanedSeries, VaccinationTable
 from epipanel.panel import current_days
 from epipanel.sources.inputs import read_table
+from epipanel.sources.store import StoredTable
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -43,6 +44,9 @@ def test_batches_may_come_late_empty_and_twice(spark, awkward_dir, tmp_path, job
     for batch in (newer, ~newer, F.lit(False), newer):
         result = job(spark, vaccinations, everything.where(batch), str(tmp_path / "out"))
     assert_same_table(result.toArrow(), run_sql(awkward_dir, statement))
+    keyless = everything.where("date IS NULL").distinct()
+    refused = StoredTable(spark, str(tmp_path / "out")).quarantine.read().where("date IS NULL")
+    assert rows_of(refused, "update_id") == rows_of(keyless, "update_id")
 
 
 @pytest.mark.parametrize("kind", [VaccinationTable, CleanedSeries])

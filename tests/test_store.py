@@ -71,6 +71,15 @@ def test_a_replayed_batch_is_added_once(spark, stored):
     assert stored.quarantine.read().count() == 2
 
 
+def test_many_appends_do_not_pile_up_folders(spark, stored, monkeypatch):
+    monkeypatch.setattr("epipanel.sources.store.MAX_FOLDERS", 3)
+    for batch in range(7):
+        stored.append(spark.range(batch, batch + 1), batch)
+        assert len(stored.folders()) <= 3
+        assert_rows(stored.read(stored.folders()[-1:]), [(batch,)])
+    assert_rows(stored.read(), zip(range(7)))
+
+
 def test_only_the_named_partitions_are_replaced(spark, stored):
     def parts(*ids):
         return spark.range(30).where(F.col("id").isin(*ids)).withColumn("part", F.col("id") % 10)

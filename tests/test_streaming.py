@@ -237,8 +237,9 @@ def test_delays_and_restatements_are_counted_once(spark, land, output, table_nam
     assert_rows(result, expected)
 
 
-def test_layers_are_folded_without_forgetting_batches(spark, output):
-    live = LiveTable(StoredTable(spark, output), ["key"], "turn", max_layers=2)
+def test_layers_are_folded_without_forgetting_batches(spark, output, monkeypatch):
+    monkeypatch.setattr("epipanel.streaming.live_table.MAX_LAYERS", 2)
+    live = LiveTable(StoredTable(spark, output), ["key"], "turn")
     for batch in range(6):
         live.upsert(small_frame(spark, [(batch % 4, batch)], "key int, turn int"), batch)
         assert len(live.stored.folders()) <= 3 and live.stored.has_batch(batch)

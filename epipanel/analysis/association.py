@@ -20,7 +20,7 @@ from epipanel.operators.projection import computed_once
 from epipanel.operators.ranks import mean_rank, rank_values
 from epipanel.operators.series import Series
 from epipanel.panel import current_values, populated_locations
-from epipanel.session import concurrently, materialize
+from epipanel.session import concurrently, materialize, spread
 
 MATCHED_ON = "human_development_index"
 
@@ -143,7 +143,7 @@ def matched_location_pairs(observed: DataFrame, attribute: str = MATCHED_ON) ->
     )
 
 
-def bootstrap_rate_difference(observed: DataFrame, resamples: int = 1000) -> DataFrame:
+def bootstrap_rate_difference(observed: DataFrame, resamples: int = 4000) -> DataFrame:
     """The High minus the Low mean outcome, with a 95% interval from resampling whole locations.
 
     Each location is reduced to four sums and gets an independent Poisson weight per resample,
@@ -156,8 +156,10 @@ def bootstrap_rate_difference(observed: DataFrame, resamples: int = 1000) -> Dat
     )
     is_original = F.col("resample") == 0
     weighted = (
-        locations.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", computed_once(hashed_uniform("location", "resample")))
+        spread(locations, "location")
+        .withColumn("seed", F.xxhash64("location"))
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", computed_once(hashed_uniform("seed", "resample")))
         .withColumn("weight", F.when(is_original, 1).otherwise(poisson_weight("draw")))
     )
 

@@ -71,11 +71,10 @@ def read_csv(
     text = reader.csv(path, multiLine=multiline, lineSep=line_end)
     types = types or {}
     names = [n for n in text.columns if columns is None or n in columns or n == position]
-    typed = [parse_cell(n, types.get(n, "string"), date_format).alias(n) for n in names]
+    rows = text.select([parse_cell(n, types.get(n, "string"), date_format).alias(n) for n in names])
     if position is None or position in names:
-        return text.select(*typed)
-    records = with_origin(text.select(*map(as_column, names)))
-    return number_records(records, position).select(position, *typed)
+        return rows
+    return number_records(with_origin(rows), position).select(position, *map(as_column, names))
 
 
 def infer_numbers(frame: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.analysis.levels import LEVEL, at_level
-from epipanel.columns import COVERAGE
 from epipanel.functions.coverage import HIGH, HIGH_FROM, LOW, THRESHOLDS
 from epipanel.functions.dates import month_start, week_number
 from epipanel.functions.numbers import correlation, hashed_uniform, per_100k, poisson_weight
@@ -19,7 +18,7 @@ from epipanel.operators.joins import lookup_join
 from epipanel.operators.projection import computed_once
 from epipanel.operators.ranks import mean_rank, rank_values
 from epipanel.operators.series import Series
-from epipanel.panel import current_values, populated_locations
+from epipanel.panel import current_values, populated_locations, threshold_days, weekly_cases
 from epipanel.session import concurrently, materialize, spread
 
 MATCHED_ON = "human_development_index"
@@ -30,14 +29,15 @@ def coverage_outcome_correlation(observed: DataFrame) -> DataFrame:
 
     The overall row has a null location. Tied values share their mean rank.
     """
-    rows = materialize(observed.select("location", "coverage", "outcome"))
+    columns = ["location", "coverage", "outcome"]
+    rows = materialize(_with_local_ranks(observed.select(columns)))
     statistics = (
         F.count("*").alias("observations"),
         correlation("coverage", "outcome").alias("pearson"),
         correlation("coverage_rank", "outcome_rank").alias("spearman"),
     )
-    local = _with_local_ranks(rows).groupBy("location").agg(*statistics)
-    overall = _with_overall_ranks(rows).agg(*statistics).where(F.col("observations") > 0)
+    local = rows.groupBy("location").agg(*statistics)
+    overall = _with_overall_ranks(rows.select(columns)).agg(*statistics).where("observations > 0")
     return local.unionByName(overall, allowMissingColumns=True)
 
 
@@ -45,16 +45,10 @@ def threshold_event_study(
     vaccinations: DataFrame, indicators: DataFrame, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
     """Mean case rates by week before and after locations first reached each coverage threshold."""
-    events = (
-        current_values(vaccinations, COVERAGE)
-        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
-        .where(F.col(COVERAGE) >= F.col("threshold"))
-        .groupBy("location", "threshold")
-        .agg(F.min("date").alias("event_day"))
-        .join(populated_locations(indicators), "location")
-    )
+    reached = threshold_days(vaccinations, thresholds).dropna(subset="event_date")
+    events = reached.join(populated_locations(indicators), "location")
     days = current_values(indicators, "new_cases").join(events, "location")
-    week = F.floor(F.datediff("date", "event_day") / 7).cast("int").alias("relative_week")
+    week = F.floor(F.datediff("date", "event_date") / 7).cast("int").alias("relative_week")
     return days.groupBy("threshold", week).agg(
         F.count_distinct("location").alias("locations"),
         F.count("*").alias("location_days"),
@@ -73,15 +67,16 @@ def staggered_adoption_effect(
     event study mistakes for effects. Effects in negative weeks should be near 0; if they are not,
     the two groups were already drifting apart.
     """
-    reached = F.min(F.when(F.col(COVERAGE) >= threshold, week_number()))
-    events = current_values(vaccinations, COVERAGE).groupBy("location").agg(reached.alias("event"))
     rates = (
-        current_values(indicators, "new_cases")
-        .groupBy("location", week_number().alias("base"))
-        .agg(F.avg("new_cases").alias("cases"))
+        weekly_cases(indicators)
         .join(populated_locations(indicators), "location")
-        .join(events, "location")
-        .withColumn("rate", per_100k("cases"))
+        .join(threshold_days(vaccinations, [threshold]), "location")
+        .select(
+            "location",
+            F.col("week").alias("base"),
+            week_number("event_date").alias("event"),
+            (per_100k("cases") / F.col("days")).alias("rate"),
+        )
     )
     by_week = Window.partitionBy("location").orderBy("base")
     distances = range(1 - weeks, weeks + 2)

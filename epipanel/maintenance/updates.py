@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.columns import DAY_KEY, VACCINATION_MEASURES
+from epipanel.operators.joins import fits_broadcast
 from epipanel.operators.projection import all_present
 from epipanel.panel import current_days, keyed_reports
+from epipanel.session import materialize
 
 # The precedence of an original report: below that of any update.
 _ORIGINAL = -(2**63)
@@ -58,6 +60,10 @@ def change_log(vaccinations: DataFrame, updates: DataFrame) -> DataFrame:
         F.max_by("withdrawn", "precedence").alias("withdrawn"),
         *(F.max_by(name, "precedence").alias(f"new_{name}") for name in VACCINATION_MEASURES),
     )
+    # A batch that names few locations spares the shuffle of all the others.
+    touched = materialize(updates.select("location").distinct())
+    if fits_broadcast(touched):
+        vaccinations = vaccinations.join(F.broadcast(touched), "location", "left_semi")
     current = current_days(vaccinations, VACCINATION_MEASURES).withColumn("exists", F.lit(True))
     marks = (F.when(~F.equal_null(name, f"new_{name}"), name) for name in VACCINATION_MEASURES)
     differing = F.sort_array(F.array_compact(F.array(*marks)))

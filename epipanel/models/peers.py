@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.errors import ConvergenceError
-from epipanel.functions.dates import week_number
 from epipanel.functions.numbers import varies
 from epipanel.operators.neighbours import nearest_neighbours
-from epipanel.panel import current_values, location_attributes
+from epipanel.panel import location_attributes, weekly_cases
 from epipanel.session import concurrently, materialize, small_frame
 from epipanel.sources.store import StoredTable
 
@@ -36,12 +35,7 @@ _MAX_PASSES = 100
 
 def similar_case_curves(indicators: DataFrame, count: int = 5) -> DataFrame:
     """For each location, the others whose weekly cases have the highest cosine with its own."""
-    weekly = (
-        current_values(indicators, "new_cases")
-        .groupBy("location", week_number().alias("week"))
-        .agg(F.sum("new_cases").alias("cases"))
-        .where(F.col("cases") != 0)
-    )
+    weekly = weekly_cases(indicators).where(F.col("cases") != 0)
     curves = materialize(
         weekly.groupBy("location").agg(
             F.map_from_entries(F.collect_list(F.struct("week", "cases"))).alias("cases"),

@@ -17,14 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.columns import COVERAGE
 from epipanel.errors import ConvergenceError
 from epipanel.functions.coverage import HIGH_FROM
 from epipanel.functions.dates import week_number
 from epipanel.functions.numbers import RATE_BASE, per_100k
 from epipanel.models.solvers import Evaluation, maximize
 from epipanel.operators.projection import computed_once
-from epipanel.panel import current_values, location_attributes
+from epipanel.panel import location_attributes, threshold_days, weekly_cases
 from epipanel.session import materialize, spread
 
 WEEKS_BEFORE = 12
@@ -92,23 +91,16 @@ def _weekly_histories(
     vaccinations: DataFrame, indicators: DataFrame, threshold: float
 ) -> DataFrame:
     """Per location with coverage: its event, and by week its mean daily rate and reported days."""
-    events = current_values(vaccinations, COVERAGE).groupBy("location").agg(
-        F.min(F.when(F.col(COVERAGE) >= threshold, F.col("date"))).alias("event_date")
-    )
     places = location_attributes(indicators, ["population", "continent"]).where("population > 0")
-    weeks = (
-        current_values(indicators, "new_cases")
-        .groupBy("location", week_number().alias("week"))
-        .agg(F.avg("new_cases").alias("mean"), F.count("*").cast("double").alias("days"))
-        .join(places, "location")
-    )
+    weeks = weekly_cases(indicators).join(places, "location")
+    rate = per_100k("cases") / F.col("days")
     histories = weeks.groupBy("location", "population", "continent").agg(
-        F.map_from_entries(F.collect_list(F.struct("week", per_100k("mean")))).alias("rates"),
+        F.map_from_entries(F.collect_list(F.struct("week", rate))).alias("rates"),
         F.map_from_entries(F.collect_list(F.struct("week", "days"))).alias("days"),
         F.min("week").alias("first_week"),
         F.max("week").alias("last_week"),
     )
-    described = events.join(histories, "location", "left")
+    described = threshold_days(vaccinations, [threshold]).join(histories, "location", "left")
     return described.withColumn("event_week", week_number("event_date"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from epipanel.columns import COVERAGE, DAY_KEY
 from epipanel.functions.coverage import vaccination_level
+from epipanel.functions.dates import week_number, week_start
 from epipanel.functions.numbers import per_100k
 from epipanel.operators.latest import last_known, latest_rows
 from epipanel.operators.projection import all_present, select_finite
@@ -53,6 +54,35 @@ def current_values(
     return days.where(F.col(column).isNotNull()).withColumnRenamed(column, name or column)
 
 
+def weekly_cases(indicators: DataFrame) -> DataFrame:
+    """Per location and Monday-to-Sunday week with known new cases: their sum and their ``days``.
+
+    A week is given both by ``week_start`` and by its consecutive number ``week``. The result is
+    partitioned by location, so joins and windows by location need no further shuffle.
+    """
+    days = current_values(indicators, "new_cases").repartition("location")
+    weeks = days.groupBy("location", week_start().alias("week_start")).agg(
+        F.sum("new_cases").alias("cases"), F.count("*").alias("days")
+    )
+    return weeks.withColumn("week", week_number("week_start"))
+
+
+def threshold_days(vaccinations: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Per location with coverage and ``threshold``: the first ``event_date`` at or above it.
+
+    The date is null if the threshold was never reached. Later falls do not matter.
+    """
+    events = (
+        F.struct(
+            F.lit(threshold).alias("threshold"),
+            F.min(F.when(F.col(COVERAGE) >= threshold, F.col("date"))).alias("event_date"),
+        )
+        for threshold in thresholds
+    )
+    locations = current_values(vaccinations, COVERAGE).groupBy("location")
+    return locations.agg(F.array(*events).alias("events")).select("location", F.inline("events"))
+
+
 def location_attributes(
     indicators: DataFrame, columns: Sequence[str] = ("population",), entity: str = "location"
 ) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.coverage import unvaccinated_count
-from epipanel.functions.dates import month_start, week_start
+from epipanel.functions.dates import month_start
 from epipanel.functions.numbers import per_100k
-from epipanel.panel import by_day, current_days, current_values, populated_locations
+from epipanel.panel import by_day, current_days, current_values, populated_locations, weekly_cases
 from epipanel.session import materialize
 
 
@@ -18,7 +18,7 @@ def continent_month_rollup(indicators: DataFrame) -> DataFrame:
     A null continent or month marks a subtotal. The rate weights each day by its population.
     """
     days = current_days(indicators, ["new_cases", "new_deaths"]).dropna(subset="new_cases")
-    months = days.groupBy("location", month_start().alias("month")).agg(
+    months = days.repartition("location").groupBy("location", month_start().alias("month")).agg(
         F.count("*").alias("days"),
         F.sum("new_cases").alias("cases"),
         F.sum("new_deaths").alias("deaths"),
@@ -66,9 +66,7 @@ def continent_daily_coverage(vaccinations: DataFrame, indicators: DataFrame) ->
 def top_weekly_incidence(indicators: DataFrame, places: int = 10) -> DataFrame:
     """The locations with the highest case rate in each continent and Monday-to-Sunday week."""
     weeks = (
-        current_values(indicators, "new_cases")
-        .groupBy("location", week_start().alias("week_start"))
-        .agg(F.sum("new_cases").alias("cases"))
+        weekly_cases(indicators)
         .join(populated_locations(indicators, ["continent"]), "location")
         .withColumn("incidence", per_100k("cases"))
     )

@@ -58,6 +58,11 @@ class StreamJob(ABC):
         """The job's output as of the last completed batch."""
 
 
+def rebuild_state(rows: DataFrame) -> None:
+    """Compute a replayed batch whose output is already stored: only that commits its state."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have a starting query keep its state in RocksDB, not on the heap, unless told otherwise.

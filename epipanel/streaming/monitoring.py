@@ -12,7 +12,9 @@ from epipanel.functions.coverage import THRESHOLDS
 from epipanel.functions.dates import utc_date
 from epipanel.operators.projection import all_present, stack_labelled
 from epipanel.panel import HORIZON, keyed_reports
-from epipanel.streaming.base import ARRIVAL, StreamJob
+from epipanel.streaming.base import ARRIVAL, StreamJob, rebuild_state
+
+_RUNNING_COUNTS = ("reports", "keyless", "late", "max_delay_days")
 
 
 class CoverageMilestones(StreamJob):
@@ -53,52 +55,56 @@ class ReportingDelays(StreamJob):
 
     A report is late if it comes more than ``late_after`` days after its date, and a restatement if
     its location and date have arrived before, however long ago. Batches must come in arrival order.
+
+    One stateful aggregation holds both the running counts of each arrival day and the keys seen so
+    far. Unlike dropping duplicates, it reduces a much-restated key before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after: int = HORIZON):
         super().__init__(spark, folder)
         self.late_after = late_after
-        self.first_arrivals = self.table("first_arrivals")
         self.delays = self.table("delays")
 
     def prepare(self, vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
-        columns = (*DAY_KEY, utc_date("received_at").alias("arrival_day"))
+        columns = (*DAY_KEY, utc_date("received_at").alias("day"))
         sources = {"vaccinations": vaccinations, "indicators": indicators}
-        return stack_labelled({name: rows.select(*columns) for name, rows in sources.items()})
+        reports = stack_labelled({name: rows.select(*columns) for name, rows in sources.items()})
+        # In a stream this is the time of the batch, which a replay repeats.
+        reports = reports.withColumn("batch_time", F.current_timestamp())
+        groupings = [["source", "day"], ["source", *DAY_KEY]]
+        delay = F.datediff("day", "date")
+        return reports.groupingSets(groupings, "source", "day", *DAY_KEY).agg(
+            F.min("day").alias("arrival_day"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.count("*").alias("reports"),
+            F.count_if(~all_present(DAY_KEY)).alias("keyless"),
+            F.count_if(delay > self.late_after).alias("late"),
+            F.max(delay).alias("max_delay_days"),
+        )
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.delays.has_batch(batch):
+            rebuild_state(rows)
             return
-        keyed, delay = all_present(DAY_KEY), F.datediff("arrival_day", "date")
-        counts = {
-            "reports": F.lit(1),
-            "keyless": (~keyed).cast("int"),
-            "restatements": keyed.cast("int"),
-            "late": F.when(delay > self.late_after, 1).otherwise(0),
-        }
-        # Every keyed report is a restatement, less one for each key that is new in this batch.
-        new_keys = self._record_new_keys(rows.where(keyed), batch)
-        tallies = rows.withColumns({**counts, "max_delay_days": delay}).unionByName(
-            new_keys.withColumn("restatements", F.lit(-1)), allowMissingColumns=True
+        # A row either has a day's running counts, which only grow, or is about a single key.
+        is_day = F.col("day").isNotNull()
+        tallies = rows.select(
+            "source",
+            "arrival_day",
+            (F.col("is_new") & all_present(DAY_KEY)).cast("bigint").alias("first_reports"),
+            *(F.when(is_day, F.col(name)).alias(name) for name in _RUNNING_COUNTS),
         )
         if self.delays.exists():
-            tallies = tallies.unionByName(self.delays.read(), allowMissingColumns=True)
+            tallies = tallies.unionByName(self.delays.read())
         totals = tallies.groupBy("source", "arrival_day").agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.max("max_delay_days").alias("max_delay_days"),
+            F.sum("first_reports").alias("first_reports"),
+            *(F.max(name).alias(name) for name in _RUNNING_COUNTS),
         )
         self.delays.replace(totals, batch=batch)
 
     def result(self) -> DataFrame:
-        return self.delays.read()
-
-    def _record_new_keys(self, keyed: DataFrame, batch: int) -> DataFrame:
-        key = ["source", *DAY_KEY]
-        firsts = keyed.groupBy(*key).agg(F.min("arrival_day").alias("arrival_day"))
-        if self.first_arrivals.exists():
-            # The batch's dates, no more than the calendar has, keep the rest out of the shuffle.
-            dates = F.broadcast(keyed.select("date").distinct())
-            seen = self.first_arrivals.read().join(dates, "date", "left_semi")
-            firsts = firsts.join(seen, key, "left_anti")
-        self.first_arrivals.append(firsts, batch)
-        return self.first_arrivals.read(self.first_arrivals.folders()[-1:])
+        restatements = F.col("reports") - F.col("keyless") - F.col("first_reports")
+        days = self.delays.read().withColumn("restatements", restatements)
+        return days.select(
+            "source", "arrival_day", "reports", "keyless", "restatements", "late", "max_delay_days"
+        )

@@ -10,7 +10,7 @@ from epipanel.functions.coverage import vaccination_level
 from epipanel.functions.numbers import per_100k, positive
 from epipanel.operators.projection import all_present
 from epipanel.panel import HORIZON, keyed_reports
-from epipanel.streaming.base import StreamJob
+from epipanel.streaming.base import StreamJob, rebuild_state
 from epipanel.streaming.live_table import LiveTable
 
 
@@ -45,8 +45,7 @@ class OutcomeJoin(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.outcomes.stored.has_batch(batch):
-            # The aggregation commits its state only when the batch is computed.
-            rows.write.format("noop").mode("append").save()
+            rebuild_state(rows)
             return
         sides = ("coverage_id", "cases_id")
         pairs = rows.where(all_present(sides)).drop(*sides)

@@ -220,8 +220,8 @@ def test_a_running_job_picks_up_files_as_they_land(spark, land, output):
     assert_rows(job.result(), [("A",), ("B",)], "location")
 
 
-@pytest.mark.parametrize("table_name", ["first_arrivals", "delays"])
-def test_delays_and_restatements_are_counted_once(spark, land, output, table_name):
+@both_sides_of_the_commit
+def test_delays_and_restatements_are_counted_once(spark, land, output, after):
     columns = "location date received_at"
     first = [("A", day(0), instant(1)), ("A", day(0), instant(1.5))]
     undated = [("A", None, instant(1))]
@@ -229,11 +229,11 @@ def test_delays_and_restatements_are_counted_once(spark, land, output, table_nam
     jobs.watch_delays(spark, *landings, output)
     land("vaccinations", columns, [("A", day(3), instant(1.9)), ("A", day(0), instant(15))])
     land("indicators", columns, [("A", day(0), instant(14))])
-    result = stopped_then_resumed(
-        lambda: jobs.watch_delays(spark, *landings, output), table_name, after=True
-    )
+    stopped_then_resumed(lambda: jobs.watch_delays(spark, *landings, output), "delays", after)
+    land("indicators", columns, [("A", day(0), instant(14.5))])
+    result = jobs.watch_delays(spark, *landings, output)
     expected = [("vaccinations", day(1), 3, 0, 1, 0, 1), ("vaccinations", day(15), 1, 0, 1, 1, 15)]
-    expected += [("indicators", day(1), 1, 1, 0, 0, None), ("indicators", day(14), 1, 0, 0, 0, 14)]
+    expected += [("indicators", day(1), 1, 1, 0, 0, None), ("indicators", day(14), 2, 0, 1, 0, 14)]
     assert_rows(result, expected)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,12 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def first_data_file(self) -> str | None:
-        """The name of some file at any depth that is not hidden from Spark's readers."""
+        """The path of some file, at any depth, that is not hidden from Spark's readers."""
         listing = self._system.listFiles(self._entry(""), True)
         while listing.hasNext():
-            name = listing.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            path = listing.next().getPath().toString()
+            if not re.search("/[_.]", path.removeprefix(self.path)):
+                return path
         return None
 
     def read_text(self, name: str) -> str:

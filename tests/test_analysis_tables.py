@@ -17,7 +17,7 @@ from tests.support import assert_rows, csv_records, day, failing_always, rows_of
 
 FILES = {
     # Unsorted, with leading and inner gaps, a skipped date and coverage above 100.
-    "vaccinations.csv": """\
+    "doses.csv": """\
 people_vaccinated_per_hundred,iso_code,location,date,people_vaccinated
 70,ALA,Aland,2021-01-08,700
 ,ALA,Aland,2021-01-04,
@@ -28,7 +28,7 @@ NA,ALA,Aland,2021-01-06,
 5,COR,Coria,2021-01-04,50
 """,
     # St. Bree's last population in the file is not its latest by date, and Coria has none.
-    "indicators.csv": """\
+    "cases.csv": """\
 location,date,new_cases,total_cases,population
 Aland,2021-01-04,1,1,1100
 Aland,2021-01-05,2,3,1000

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from epipanel.errors import EpipanelError, MalformedInputError
 from epipanel.functions.csv_text import MISSING_TOKENS
@@ -49,6 +50,12 @@ def test_files_with_differing_headers_are_not_bound_by_position(spark, tmp_path)
         read_csv(spark, folder).collect()
 
 
+def test_bookkeeping_files_do_not_hide_that_a_folder_is_parquet(spark, tmp_path):
+    spark.range(3).withColumn("part", F.col("id")).write.parquet(str(tmp_path / "in"), None, "part")
+    folder = write_files(tmp_path / "in", {f"_log{n}/0": "text" for n in range(20)})
+    assert open_rows(spark, folder).count() == 3
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(EpipanelError, match="nowhere does not exist"):
         open_rows(spark, str(tmp_path / "nowhere"))

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from epipanel.catalog import library_queries
@@ -45,6 +48,11 @@ def test_queries_can_be_listed_and_run_by_name(spark, sample_dir, capsys):
     assert "High (>=70%)" in capsys.readouterr().out
 
 
+def test_the_list_of_queries_is_documented():
+    text = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(library_queries())
+
+
 def test_a_known_failure_is_one_line_and_a_status(spark, capsys):
     assert main(["query", "--name", "nothing", "--data", "."]) == 1
     assert capsys.readouterr().err.startswith("error: there is no query 'nothing'")

@@ -1,48 +1,59 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 
 import pytest
 
-from epipanel.catalog import PACKAGES, library_queries, queries_of
+from epipanel.catalog import PACKAGES, queries_of
 from tests.support import assert_same_table, physical_plan, run_sql
 
+QUERIES = {name: queries_of(import_module(f"epipanel.{name}.queries")) for name in PACKAGES}
+PACKAGE_OF = {name: package for package, queries in QUERIES.items() for name in queries}
+
 # These estimate, fit or search. Their own tests compare them with brute force or known truths.
 WITHOUT_SQL = {
     "approx_rate_quantiles",
     "approx_reporting_locations",
     "bootstrap_rate_difference",
     "unmatched_name_suggestions",
-    *queries_of(import_module("epipanel.models.queries")),
+    *QUERIES["models"],
 }
 
-STATEMENTS = {
-    name: getattr(import_module(f"epipanel.{package}.expected_sql"), name.upper())
-    for package in PACKAGES
-    for name in queries_of(import_module(f"epipanel.{package}.queries"))
-    if name not in WITHOUT_SQL
-}
+
+@cache
+def package_runs(spark, package, data_dir):
+    """Run a package's queries side by side, since on small tables they mostly wait for planning."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result, result.toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, query) for name, query in QUERIES[package].items()}
 
 
-def run_checked(spark, name, data_dir):
+def checked_rows(spark, name, data_dir):
     """A query's rows, provided that its plan neither pairs all rows nor windows a whole table."""
-    result = library_queries()[name](spark, data_dir)
-    plan, rows = physical_plan(result), result.toArrow()
+    result, rows = package_runs(spark, PACKAGE_OF[name], data_dir)[name].result()
     if rows.num_rows:
+        plan = physical_plan(result)
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
         assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
         assert name in WITHOUT_SQL or not re.search("EvalPython|InPandas|InArrow", plan)
     return rows
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name in PACKAGE_OF if name not in WITHOUT_SQL])
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_table(run_checked(spark, name, data_dir), run_sql(data_dir, STATEMENTS[name]))
+    statement = getattr(import_module(f"epipanel.{PACKAGE_OF[name]}.expected_sql"), name.upper())
+    assert_same_table(checked_rows(spark, name, data_dir), run_sql(data_dir, statement))
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_schema_does_not_depend_on_the_data(spark, awkward_dir, empty_dir, name):
-    awkward, empty = (run_checked(spark, name, folder) for folder in (awkward_dir, empty_dir))
+def test_schema_does_not_depend_on_the_data(spark, awkward_dir, empty_dir, as_if_huge, name):
+    awkward, empty = (checked_rows(spark, name, folder) for folder in (awkward_dir, empty_dir))
     assert awkward.num_rows > 0
     assert (awkward.schema.names, awkward.schema.types) == (empty.schema.names, empty.schema.types)

@@ -81,10 +81,11 @@ def staggered_adoption_effect(
     by_week = Window.partitionBy("location").orderBy("base")
     distances = range(1 - weeks, weeks + 2)
     around = F.array(*(F.max("rate").over(by_week.rangeBetween(d, d)) for d in distances))
-    pairs = rates.withColumn("around", around).select("*", F.posexplode("around"))
+    other_weeks = F.posexplode("around").alias("index", "other_rate")
+    pairs = rates.withColumn("around", around).select("*", other_weeks)
 
-    event, cohort, relative = F.col("event"), F.col("base") + 1, F.col("pos") - weeks
-    change = F.col("col") - F.col("rate")
+    event, cohort, relative = F.col("event"), F.col("base") + 1, F.col("index") - weeks
+    change = F.col("other_rate") - F.col("rate")
     treated = F.when(event == cohort, change)
     control = F.when(event.isNull() | (event > F.greatest(cohort, cohort + relative)), change)
     cohorts = pairs.groupBy("base", relative.alias("relative_week")).agg(

@@ -133,7 +133,7 @@ def _donor_pools(locations: DataFrame, cohorts: DataFrame) -> DataFrame:
 
     pools = donors.groupBy("week", "shards", *map(band, range(_PERIODS))).agg(
         F.count("*").alias("donors"),
-        F.array(*(F.avg(rates[i]) for i in range(_WINDOW))).alias("rates")
+        F.array(*(F.avg(rates[i]) for i in range(_WINDOW))).alias("rates"),
     )
     return pools.select("week", "shards", "donors", "rates")
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.session import task_count
+
 HOT_ROWS_SETTING = "spark.epipanel.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
@@ -20,8 +22,6 @@ MAX_HOT_KEYS = 1024
 MAX_PIECES = 32_768
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 500
-_TASKS_SETTING = "spark.sql.shuffle.partitions"
-_ADAPTIVE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -36,8 +36,7 @@ def piece_rows(spark: SparkSession) -> int:
 
 def max_pieces(spark: SparkSession) -> int:
     """How many pieces are worth making: several for each task that a shuffle can have."""
-    shuffle_tasks = spark.conf.get(_ADAPTIVE_TASKS_SETTING, None) or spark.conf.get(_TASKS_SETTING)
-    return min(MAX_PIECES, 8 * max(int(shuffle_tasks), spark.sparkContext.defaultParallelism))
+    return min(MAX_PIECES, 8 * task_count(spark))
 
 
 def sample_keys(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

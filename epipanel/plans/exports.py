@@ -10,7 +10,7 @@ from epipanel.functions.csv_text import quote
 from epipanel.operators.projection import all_present, select_finite
 from epipanel.operators.series import Series
 from epipanel.panel import current_days
-from epipanel.session import materialize
+from epipanel.session import materialize, task_count
 from epipanel.sources.csv_files import read_csv
 from epipanel.sources.file_order import number_records, with_origin
 from epipanel.sources.inputs import Source, open_rows
@@ -40,7 +40,7 @@ def export_sorted_panel(spark: SparkSession, reports: Source, output: str) -> St
     rows = open_rows(spark, reports)
     order = [F.asc_nulls_last(name) for name in (*DAY_KEY, "row_id")]
     ordered = select_finite(rows, rows.columns).orderBy(*order)
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
+    if task_count(spark) > _MAX_ORDERED_FILES:
         ranges = ordered.repartitionByRange(_MAX_ORDERED_FILES, *order)
         ordered = ranges.sortWithinPartitions(*order)
     return StoredTable(spark, output).replace(ordered, "csv")

@@ -25,7 +25,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording the call site of every column expression doubles the time to build a plan.
+        # Recording the call site of every column expression slows the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("epipanel")
@@ -67,15 +67,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [first(), *(future.result() for future in futures)]
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle can have in this session, and at least one per core."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = adaptive or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash rows that are small but costly to process over all cores, by ``keys`` or whole rows.
 
     Adaptive execution sizes tasks by bytes and would leave such rows to a few of them.
     """
-    spark = frame.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, min(shuffle_tasks, 4 * cores)), *(keys or frame.columns))
+    return frame.repartition(task_count(frame.sparkSession), *(keys or frame.columns))
 
 
 def small_frame(

@@ -1,6 +1,7 @@
 """Stored tables change atomically and never destroy anything."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     kept = materialize(spark.range(3))
     assert set(own.iterdir()) - before
     assert kept.count() == 3
+
+
+def test_only_a_single_machine_may_go_without_a_shared_folder():
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(EpipanelError, match=CHECKPOINT_SETTING):
+        shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)

@@ -59,14 +59,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
-        draft, target = self._entry(f"{name}.{uuid.uuid4().hex}.draft"), self._entry(name)
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise UnsafeWriteError(f"another writer has created {self.child(name)}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry that this run has written its final name, which must still be free."""
+        target = self._entry(new_name)
+        if self._system.exists(target) or not self._system.rename(self._entry(name), target):
+            raise UnsafeWriteError(f"another writer has created {self.child(new_name)}")
 
     def _entry(self, name: str):
         return self._path_type(self.child(name))

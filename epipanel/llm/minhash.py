@@ -85,9 +85,11 @@ class MinHasher:
         Texts with the same words have the same signature, whatever their white space and the case
         of A-Z. A null text is empty. Rows do not affect each other, and other columns stay.
         """
+        names = rows.columns
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, texts[0], _BATCH_BYTES):
+            named = (batch.rename_columns(names) for batch in batches)
+            for batch in small_batches(named, texts[0], _BATCH_BYTES):
                 coded = pa.concat_arrays([batch[name] for name in texts]).fill_null("")
                 coded = coded.dictionary_encode()
                 sets = [self.shingle_set(text) for text in as_bytes(coded.dictionary)]
@@ -98,7 +100,8 @@ class MinHasher:
                 yield batch
 
         signed = rows.withColumns({name: F.lit(None).cast("binary") for name in texts})
-        return rows.mapInArrow(sign, signed.schema)
+        # Spark cannot hand a column to Python if its name has a dot.
+        return rows.toDF(*map(str, range(len(names)))).mapInArrow(sign, signed.schema)
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """The share of equal values in two signatures: their estimated Jaccard similarity."""

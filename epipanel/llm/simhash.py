@@ -86,7 +86,7 @@ def _leaders(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Each distinct fingerprint with the ``leader`` of its group: that row's id and key."""
     candidate = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", *ROW_KEY)
     distinct = settle(rows.groupBy("fingerprint").agg(F.min(candidate).alias("leader")))
-    links = _links(distinct.select("fingerprint"), max_distance, tile_rows)
+    links = close_links(distinct.select("fingerprint"), max_distance, tile_rows)
     roots = connected_components(links).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = settle(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
@@ -95,8 +95,8 @@ def _leaders(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     return rooted.drop("leader").join(firsts, "root").drop("root")
 
 
-def _links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Enough pairs of close fingerprints to connect all that are close."""
+def close_links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Pairs that connect exactly those distinct values of ``fingerprint`` that close ones do."""
     halves = F.array(
         F.col("fingerprint").bitwiseAND((1 << HALF_BITS) - 1),
         F.shiftrightunsigned("fingerprint", HALF_BITS) + (1 << HALF_BITS),

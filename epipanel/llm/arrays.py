@@ -62,7 +62,9 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the bounds of each text among them."""
-    return np.frombuffer(b"".join(as_bytes(texts)), np.uint8), bounds_of(byte_lengths(texts))
+    compact = pa.concat_arrays([texts.cast(pa.large_binary()).fill_null(b"")])
+    bounds = bounds_of(byte_lengths(compact))
+    return np.frombuffer(compact.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

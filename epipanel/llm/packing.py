@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from epipanel.llm.arrays import ranges, small_batches
 from epipanel.llm.packing_plan import Placement, plan_sequences
 from epipanel.llm.shuffles import settle, with_positions
-from epipanel.llm.tokenizing import ID_TYPE, WordEncoder
+from epipanel.llm.tokenizing import WordEncoder, id_strings
 from epipanel.session import small_frame
 
+_BATCH_BYTES = 1 << 23
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACEMENTS = ", ".join(f"{name} long" for name in Placement._fields)
 
@@ -31,21 +32,19 @@ def cut_into_pieces(
     encoder = WordEncoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 1 << 22):
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
             ids, bounds = encoder.encode(batch["text"]).text_ids()
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             counts = -(-np.diff(bounds) // capacity)
             rows, numbers = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
             cuts = np.append(bounds[rows] + numbers * capacity, len(ids))
-            buffers = [None, pa.py_buffer(cuts * ID_TYPE.itemsize), pa.py_buffer(ids)]
-            content = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "piece": numbers.astype(np.int32),
                     "start": numbers * capacity,
                     "length": np.diff(cuts),
-                    "ids": content.cast(pa.binary()),
+                    "ids": id_strings(ids, cuts).cast(pa.binary()),
                 }
             )
 

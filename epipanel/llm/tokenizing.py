@@ -1,19 +1,22 @@
 """Encoding texts with a public tokenizer, one distinct word at a time.
 
-A tokenizer never merges across the boundaries of its pre-tokens. Here a *word* is the run of
-pre-tokens from one change to ASCII white space up to the next, its leading white space included.
-The ids of a text are those of its words in order, so each distinct word is encoded only once.
+A tokenizer never merges across the boundaries of its pre-tokens, and two places always are such a
+boundary: where ASCII white space begins, and between a letter and a full stop or comma. Here a
+*word* is what lies between those. The ids of a text are those of its words in order, so the
+tokenizer sees only words that are new.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,8 +26,13 @@ from epipanel.llm.arrays import bounds_of, byte_lengths, joined_bytes
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 48
 _ENCODED_WORDS = 256
 _WIDE_SPACES = [chr(point).encode() for point in range(0x80, 0x3001) if chr(point).isspace()]
+# Words whose bytes no normalizer makes more or fewer: ASCII, Latin, Cyrillic, Han and Hangul.
+_STABLE_WORD = r"^[ \n][!-~\x{C0}-\x{12F}\x{400}-\x{45F}\x{4E00}-\x{9FFF}\x{AC00}-\x{D7A3}]+$"
+# How byte-level vocabularies write a space and a line feed.
+_SPACE_SYMBOLS = "ĠĊ"
 _PROBE = "It's  a probe,\n\n of 12.5%  cuts.\r\n\tΟΔΟΣ é ́ <|endoftext|> x  "
 
 
@@ -48,6 +56,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     for size in (2, 3):
         endings = np.ascontiguousarray(before[:, -size:]).view(f"S{size}").ravel()
         starts[doubtful[np.isin(endings, _WIDE_SPACES)]] = False
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    starts[stops[data[stops] - np.uint8(ord("a")) < 26] + 1] = True
     starts[bounds] = True
     cuts = np.flatnonzero(starts)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -76,40 +86,84 @@ class WordEncoder:
     """A tokenizer that travels to the executors, which need no copy of its file."""
 
     def __init__(self, spark: SparkSession, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        by_word = _encode_words(tokenizer, split_words(pa.array([_PROBE]))[0].to_pylist())
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if b"".join(by_word) != np.array(whole, ID_TYPE).tobytes():
+        definition = Path(path).read_text("utf-8")
+        lexicon = _Lexicon(definition)
+        whole = lexicon.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if lexicon.encode(pa.array([_PROBE])).text_ids()[0].tolist() != whole:
             raise EpipanelError(f"the tokens of {path} depend on text beyond white space")
-        self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> EncodedWords:
         """Encode whole texts without adding special tokens. To be called inside a task."""
-        # A worker keeps a broadcast value between tasks, and with it the words it has seen.
+        # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
         state = self._shared.value
-        if "tokenizer" not in state:
-            state.update(known={}, tokenizer=Tokenizer.from_str(state["definition"]))
+        if "lexicon" not in state:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            state["lexicon"] = _Lexicon(state["definition"])
+        return state["lexicon"].encode(texts)
+
+
+def id_strings(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ``ids`` between each two ``bounds`` as one binary value, without copying them."""
+    buffers = [None, pa.py_buffer(bounds * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+class _Lexicon:
+    """A tokenizer, and the ids of the first words that it met, among which the common ones are."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self.tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [
+            len(token.removesuffix(suffix).lstrip(_SPACE_SYMBOLS)) for token in vocabulary
+        ]
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> EncodedWords:
         words, bounds = split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(state["known"].get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        fresh = _encode_words(state["tokenizer"], distinct[unknown].tolist())
-        ids[unknown] = np.fromiter(fresh, object, len(fresh))
-        room = _REMEMBERED_WORDS - len(state["known"])
-        short = (pair for pair in zip(distinct[unknown], fresh, strict=True) if len(pair[0]) <= 32)
-        state["known"].update(islice(short, room))
-        return EncodedWords(words, pa.array(ids, pa.large_binary()).take(coded.indices), bounds)
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    encoded = []
+        # The known words are hashed again in every call, so a small call consults only as many.
+        known = self._words[: len(words)]
+        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        fresh = self._encode_words(coded.dictionary[len(known) :])
+        ids = pa.concat_arrays([self._ids[: len(known)], fresh])
+        if len(self._words) < min(len(ids), _REMEMBERED_WORDS):
+            short = np.flatnonzero(byte_lengths(coded.dictionary) <= _REMEMBERED_BYTES)
+            kept = short[:_REMEMBERED_WORDS]
+            self._words, self._ids = coded.dictionary.take(kept), ids.take(kept)
+        return EncodedWords(words, ids.take(coded.indices[len(known) :]), bounds)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        stable = pc.match_substring_regex(words, _STABLE_WORD)
+        others = words.filter(pc.invert(stable))
+        parts = [self._encode_apart(others), self._encode_joined(words.filter(stable))]
+        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(stable)))
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode words as running text, at half the cost, and part the ids by counting bytes."""
+        texts = (["".join(some)] for some in _in_lists(words))
+        results = (self.tokenizer.encode_batch_fast(t, add_special_tokens=False) for t in texts)
+        ids = np.fromiter(chain.from_iterable(result.ids for (result,) in results), ID_TYPE)
+        token_ends = bounds_of(self._token_bytes[ids])
+        word_ends = bounds_of(byte_lengths(words) - 1)
+        bounds = np.searchsorted(token_ends, word_ends)
+        if bounds[-1] != len(ids) or not np.array_equal(token_ends[bounds], word_ends):
+            return self._encode_apart(words)
+        return id_strings(ids, bounds)
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        ids, counts = [], []
+        for some in _in_lists(words):
+            result = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += result.ids
+            counts += np.bincount(np.array(result.word_ids, int), minlength=len(some)).tolist()
+        return id_strings(np.array(ids, ID_TYPE), bounds_of(counts))
+
+
+def _in_lists(words: pa.Array) -> Iterator[list[str]]:
     for start in range(0, len(words), _ENCODED_WORDS):
-        some = words[start : start + _ENCODED_WORDS]
-        result = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(result.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(result.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        encoded += [ids[first:end] for first, end in pairwise(bounds.tolist())]
-    return encoded
+        yield words[start : start + _ENCODED_WORDS].to_numpy(zero_copy_only=False).tolist()

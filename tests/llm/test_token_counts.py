@@ -78,7 +78,7 @@ def test_random_edits_keep_counts_exact(spark, name, leaf_words):
     docs = attach_edits(with_clashes(documents(spark, texts.items())), table)
     result = count_tokens(docs, tokenizer_file(name), edits="edits", leaf_words=leaf_words)
     final = {n: edited(text, edits[n]) for n, text in texts.items()}
-    expected = [(n, final[n], len(ids_of(name, texts[n])), len(ids_of(name, final[n]))) for n in texts]
+    expected = [(n, final[n], *(len(ids_of(name, t[n])) for t in (texts, final))) for n in texts]
     assert_rows(result, expected, "doc_id", "text", "n_tokens_before", "n_tokens")
 
 
@@ -86,7 +86,7 @@ def test_stored_trees_spare_the_untouched_text(spark, tmp_path):
     name, text = VOCABULARIES[0], prose("long", 100_000)
     path, stored = tokenizer_file(name), str(tmp_path / "trees")
     count_tokens(documents(spark, [(1, text), (2, text)]), path).write.parquet(stored)
-    # Ten times the true counts show whether the stored tree is used, and a changed text outdates it.
+    # Ten times the true counts show whether the stored tree is used. Another text outdates it.
     tenfold = F.col("tree").withField("tokens", F.transform("tree.tokens", lambda n: n * 10))
     changed = F.when(F.col("doc_id") == 2, "short").otherwise(F.col("text"))
     trees = spark.read.parquet(stored).withColumns({"tree": tenfold, "text": changed})

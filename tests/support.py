@@ -6,7 +6,7 @@ import csv
 import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -180,9 +180,26 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would run for the frame."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().simpleString()
+
+
+@contextmanager
+def stored_frames(spark: SparkSession) -> Iterator[dict[str, list[DataFrame]]]:
+    """Record the frames that a block has 'written' to stored tables or 'checkpointed'."""
+    frames, kind = {"written": [], "checkpointed": []}, type(spark.range(0))
+    write, checkpoint = StoredTable._write, kind.checkpoint
+
+    def record_write(stored: StoredTable, current, frame: DataFrame, *options):
+        frames["written"].append(frame)
+        return write(stored, current, frame, *options)
+
+    def record_checkpoint(frame: DataFrame) -> DataFrame:
+        frames["checkpointed"].append(frame.alias("unexecuted"))
+        return checkpoint(frame)
+
+    with mock.patch.object(StoredTable, "_write", record_write):
+        with mock.patch.object(kind, "checkpoint", record_checkpoint):
+            yield frames
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from importlib import import_module
 import pytest
 
 from epipanel.catalog import PACKAGES, queries_of
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql, stored_frames
 
 QUERIES = {name: queries_of(import_module(f"epipanel.{name}.queries")) for name in PACKAGES}
 PACKAGE_OF = {name: package for package, queries in QUERIES.items() for name in queries}
@@ -31,17 +31,22 @@ def package_runs(spark, package, data_dir):
         result = query(spark, data_dir)
         return result, result.toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, query) for name, query in QUERIES[package].items()}
+    with stored_frames(spark) as stored, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, query) for name, query in QUERIES[package].items()}, stored
+
+
+def scalable_plan(frame):
+    """The frame's plan, provided that it neither pairs all rows nor windows a whole table."""
+    plan = physical_plan(frame)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+    return plan
 
 
 def checked_rows(spark, name, data_dir):
-    """A query's rows, provided that its plan neither pairs all rows nor windows a whole table."""
-    result, rows = package_runs(spark, PACKAGE_OF[name], data_dir)[name].result()
+    result, rows = package_runs(spark, PACKAGE_OF[name], data_dir)[0][name].result()
     if rows.num_rows:
-        plan = physical_plan(result)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+        plan = scalable_plan(result)
         assert name in WITHOUT_SQL or not re.search("EvalPython|InPandas|InArrow", plan)
     return rows
 
@@ -57,3 +62,9 @@ def test_schema_does_not_depend_on_the_data(spark, awkward_dir, empty_dir, as_if
     awkward, empty = (checked_rows(spark, name, folder) for folder in (awkward_dir, empty_dir))
     assert awkward.num_rows > 0
     assert (awkward.schema.names, awkward.schema.types) == (empty.schema.names, empty.schema.types)
+
+
+@pytest.mark.parametrize("package", ["plans", "warehouse", "quality", "analysis", "maintenance"])
+def test_what_queries_store_has_scalable_plans(spark, sample_dir, package):
+    _, stored = package_runs(spark, package, sample_dir)
+    assert [scalable_plan(frame) for frames in stored.values() for frame in frames]

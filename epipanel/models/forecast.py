@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.columns import COVERAGE, DAY_KEY
-from epipanel.functions.numbers import clamp, finite, per_100k, varies
+from epipanel.functions.numbers import clamp, finite, per_100k
+from epipanel.models.solvers import Evaluation, maximize
+from epipanel.operators.matrices import sum_over_batches
 from epipanel.panel import HORIZON, calendar_days, current_values, populated_locations
 from epipanel.session import materialize, small_frame
 from epipanel.sources.store import StoredTable
@@ -31,8 +33,8 @@ FEATURES = (
 )
 _WEEKS_OF_HISTORY = 4
 _MAX_LOG_GROWTH = 0.7
-_MAX_LEARNED_RISE = 3
-_MIN_TRAINING_ROWS = 10 * len(FEATURES)
+_BASELINE_ALONE = np.array([float(name == "baseline") for name in FEATURES])
+_RIDGE = 10.0
 
 
 class RateForecaster:
@@ -45,13 +47,10 @@ class RateForecaster:
     def train(self, examples: DataFrame) -> None:
         """Fit to :func:`forecast_features` rows with a known ``actual``, and store the model.
 
-        With too few of them to learn from, the stored model is the baseline itself.
+        The coefficients are shrunk towards the baseline, which so prevails among few examples.
         """
-        count, mean, varied = examples.agg(F.count("*"), F.avg("actual"), varies("actual")).first()
-        coefficients = [float(name == "baseline") for name in FEATURES]
-        if count >= _MIN_TRAINING_ROWS and varied:
-            coefficients = _fit(examples, mean)
-        row = (list(FEATURES), coefficients, count, mean or 0.0)
+        count, mean = examples.agg(F.count("*"), F.avg("actual")).first()
+        row = (list(FEATURES), _fit(examples).tolist(), count, mean or 0.0)
         schema = "features array<string>, coefficients array<double>, examples bigint, mean double"
         self.model.replace(small_frame(examples.sparkSession, [row], schema))
 
@@ -111,21 +110,31 @@ def forecast_features(
     return _derive_features(described).select(*DAY_KEY, "rate", "actual", *FEATURES)
 
 
-def _fit(examples: DataFrame, mean_rate: float) -> list[float]:
-    """Weighted least squares, since the variance of a count grows with its level.
+def _fit(examples: DataFrame) -> np.ndarray:
+    """Ridge regression under the pseudo-Huber loss.
 
-    Backlog dumps cannot be foreseen, so outcomes are capped before they can drag the fit along.
+    Errors are measured in the usual spread of a count at the baseline's level. Their cost grows
+    only linearly, so backlog dumps, which cannot be foreseen, do not drag the fit along.
     """
-    usual = F.col("baseline") + F.col("no_history") * max(mean_rate, 0.0)
-    prepared = examples.withColumns(
-        {
-            "label": clamp(F.col("actual"), 0.0, 1 + _MAX_LEARNED_RISE * usual),
-            "weight": 1 / (1 + F.col("baseline")),
-        }
-    )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3)
-    return regression.fit(assembler.transform(prepared)).coefficients.tolist()
+    rows, size = examples.select(*FEATURES, "actual"), len(FEATURES)
+
+    def evaluate(change: np.ndarray) -> Evaluation:
+        def contribution(batch: pd.DataFrame) -> np.ndarray:
+            scaled = batch.to_numpy() / np.sqrt(1 + batch[["baseline"]].to_numpy())
+            inputs = scaled[:, :size]
+            errors = scaled[:, size] - inputs @ (_BASELINE_ALONE + change)
+            costs = np.hypot(1, errors)
+            curvature = (inputs.T / costs**3) @ inputs
+            return np.r_[-costs.sum(), errors / costs @ inputs, curvature.ravel()]
+
+        sums = sum_over_batches(rows, contribution, (1 + size + size * size,))
+        return (
+            sums[0] - _RIDGE * change @ change / 2,
+            sums[1 : 1 + size] - _RIDGE * change,
+            sums[1 + size :].reshape(size, size) + _RIDGE * np.eye(size),
+        )
+
+    return _BASELINE_ALONE + maximize(evaluate, size, "the forecast model", negligible=1e-4)
 
 
 def _derive_features(days: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.errors import ConvergenceError
 from epipanel.operators.matrices import array_sum
 
-_MAX_EM_STEPS = 500
+_MAX_EM_STEPS = 20_000
 _SETTLED = 1e-4
 
 
@@ -35,7 +36,10 @@ def fit_models(rows: DataFrame, size: int) -> np.ndarray:
         .groupBy("draw")
         .applyInPandas(_fit_one, "draw int, model array<double>")
     )
-    return np.array([model for _, model in sorted(models.collect())]).reshape(-1, size + 1, size)
+    fitted = [model for _, model in sorted(models.collect())]
+    if None in fitted:
+        raise ConvergenceError(f"the imputation model did not settle in {_MAX_EM_STEPS} steps")
+    return np.array(fitted).reshape(-1, size + 1, size)
 
 
 def draw_missing(values: np.ndarray, model: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -66,12 +70,12 @@ def _pattern_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _fit_one(patterns: pd.DataFrame) -> pd.DataFrame:
-    """EM. One imaginary standard row keeps the covariance invertible."""
+    """EM, or null if it does not settle. An imaginary standard row keeps the covariance regular."""
     known = np.array([list(pattern) for pattern in patterns["pattern"]], dtype=float)
     size = known.shape[1]
     sums = np.stack(patterns["sums"]).reshape(-1, size + 1, size + 1)
     counts = sums[:, 0, 0]
-    mean, covariance = np.zeros(size), np.eye(size)
+    mean, covariance, model = np.zeros(size), np.eye(size), None
     for _ in range(_MAX_EM_STEPS):
         gains = _gains(covariance, known)
         # Per pattern, the map from a constant and the known values to all expected values.
@@ -82,8 +86,9 @@ def _fit_one(patterns: pd.DataFrame) -> pd.DataFrame:
         mean = totals[:, :, 0].sum(axis=0) / (counts.sum() + 1)
         covariance, earlier = products / (counts.sum() + 1) - np.outer(mean, mean), covariance
         if np.abs(covariance - earlier).max() < _SETTLED:
+            model = np.r_[mean, covariance.ravel()]
             break
-    return pd.DataFrame({"draw": patterns["draw"][:1], "model": [np.r_[mean, covariance.ravel()]]})
+    return pd.DataFrame({"draw": patterns["draw"][:1], "model": [model]})
 
 
 def _gains(covariance: np.ndarray, known: np.ndarray) -> np.ndarray:

@@ -26,8 +26,6 @@ PEER_FEATURES = (
     "human_development_index",
 )
 
-# Among few points a k-means run often ends in a poor local optimum, but more runs cost little.
-_FEW_POINTS = 1000
 # Centres count as settled once none moves by more than this many standard deviations.
 _SETTLED = 2e-3
 _MAX_PASSES = 100
@@ -55,11 +53,13 @@ def location_peer_clusters(
     model: StoredTable,
     clusters: int = 5,
     features: Sequence[str] = PEER_FEATURES,
+    runs: int = 16,
 ) -> DataFrame:
     """Each location's demographic ``cluster`` and its ``distance`` from that cluster's mean.
 
     Features are standardized, and an unknown one counts as average. ``model`` receives one row per
-    feature with its scaling and its value in each centre.
+    feature with its scaling and its value in each centre. A k-means run often ends in a poor local
+    optimum, so the best of ``runs`` is kept.
     """
     spark = indicators.sparkSession
     locations = materialize(location_attributes(indicators, features))
@@ -73,7 +73,7 @@ def location_peer_clusters(
     centres = means = np.zeros((1, len(features)))
     distinct = points.select("features").distinct().count()
     if distinct > clusters:
-        centres = _best_kmeans(points, clusters, runs=16 if distinct < _FEW_POINTS else 4)
+        centres = _best_kmeans(points, clusters, runs)
     if distinct:
         centres, means = _settle(points, centres, clusters)
     described = [(name, *scaling[i], means[:, i].tolist()) for i, name in enumerate(features)]

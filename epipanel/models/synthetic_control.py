@@ -1,13 +1,13 @@
 """What would have happened to a location had it not reached high coverage.
 
 For each location that reaches the threshold, donors are weighted so that their blend follows its
-weekly case rate beforehand; the same blend afterwards is the counterfactual. Weights are positive,
-sum to one and stay as even as a good fit allows (entropy balancing), so they are unique and do not
-chase noise.
+weekly case rate beforehand; the same blend afterwards is the counterfactual. Every donor has its
+own weight. The weights sum to one and stay as even as a good fit allows (ridge regression), so they
+are unique and do not chase noise. They can be negative, which lets a blend reach beyond its donors.
 
-Weighing every donor for every location would be quadratic. Donors whose earlier rates fall into
-the same bands are therefore averaged into a *pool* and share a weight. No donor is left out, and
-a week has a bounded number of pools however many locations there are.
+Such weights are linear in a donor's earlier rates. The blend therefore follows exactly from the
+donors' number, means and covariances, one aggregation per event week, and no location is ever
+paired with a donor.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.errors import ConvergenceError
 from epipanel.functions.coverage import HIGH_FROM
 from epipanel.functions.dates import week_number
 from epipanel.functions.numbers import RATE_BASE, per_100k
-from epipanel.models.solvers import Evaluation, maximize
 from epipanel.operators.projection import computed_once
 from epipanel.panel import location_attributes, threshold_days, weekly_cases
 from epipanel.session import materialize, spread
@@ -29,15 +27,12 @@ from epipanel.session import materialize, spread
 WEEKS_BEFORE = 12
 WEEKS_AFTER = 8
 MIN_WEEKS_BEFORE = 4
+# Mismatch, relative to the location's own rate, that is taken for noise.
+NOISE = 0.1
 
 _WINDOW = WEEKS_BEFORE + 1 + WEEKS_AFTER
-# Three periods of 16 bands each give at most 4,096 pools per week.
-_PERIODS = 3
-_BANDS = 16
 _TASK = ("week", "shard")
 _LOCATIONS_PER_TASK = 2000
-# Mismatch, relative to the location's own rate, that is taken for noise.
-_NOISE = 0.1
 _CARRIED = {"location": "string", "event_date": "date", "population": "double"}
 _ESTIMATED = {
     "status": "string",
@@ -59,8 +54,8 @@ def synthetic_control_effect(
     ``observed_cases`` and ``synthetic_cases`` cover the days it reported in the ``WEEKS_AFTER``
     weeks after that week, and ``effect_per_100k`` is their difference relative to population.
     ``fit_rmse`` is the blend's earlier error in daily cases per 100,000. Unless ``status`` is
-    'estimated' it says why these are null: 'no_donors', 'too_few_weeks' with a known rate
-    (``MIN_WEEKS_BEFORE`` before and one after are needed) or 'no_convergence'.
+    'estimated' it says why these are null: 'no_population', 'no_donors', or 'too_few_weeks' with a
+    known rate (``MIN_WEEKS_BEFORE`` before and one after are needed).
 
     A donor lies on a continent, reports coverage, stays below the threshold until the window ends
     and reports cases in every week of the window that the data covers.
@@ -79,7 +74,7 @@ def synthetic_control_effect(
         _window("days").alias("days"),
     )
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    offered = materialize(_donor_pools(locations, cohorts)).withColumn("shard", every_shard)
+    offered = materialize(_donor_moments(locations, cohorts)).withColumn("shard", every_shard)
     asking, offered = (spread(side, *_TASK).groupBy(*_TASK) for side in (asking, offered))
     schema = ", ".join(f"{name} {kind}" for name, kind in (_CARRIED | _ESTIMATED).items())
     estimates = asking.cogroup(offered).applyInPandas(_estimate_cohort, schema)
@@ -94,13 +89,14 @@ def _weekly_histories(
     places = location_attributes(indicators, ["population", "continent"]).where("population > 0")
     weeks = weekly_cases(indicators).join(places, "location")
     rate = per_100k("cases") / F.col("days")
-    histories = weeks.groupBy("location", "population", "continent").agg(
+    histories = weeks.groupBy("location").agg(
         F.map_from_entries(F.collect_list(F.struct("week", rate))).alias("rates"),
         F.map_from_entries(F.collect_list(F.struct("week", "days"))).alias("days"),
         F.min("week").alias("first_week"),
         F.max("week").alias("last_week"),
     )
-    described = threshold_days(vaccinations, [threshold]).join(histories, "location", "left")
+    described = threshold_days(vaccinations, [threshold]).join(places, "location", "left")
+    described = described.join(histories, "location", "left")
     return described.withColumn("event_week", week_number("event_date"))
 
 
@@ -110,8 +106,8 @@ def _window(by_week: str) -> Column:
     return F.transform(weeks, lambda week: F.col(by_week)[week])
 
 
-def _donor_pools(locations: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Per event week and pool: its number of ``donors`` and their mean ``rates``."""
+def _donor_moments(locations: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Per event week and ``slot`` of its window: ``donors``, their ``mean`` and ``covariances``."""
     first_week, last_week = locations.agg(F.min("first_week"), F.max("last_week")).first()
     week, rates = F.col("week"), F.col("window")
     untreated = F.isnull("event_week") | (F.col("event_week") > week + WEEKS_AFTER)
@@ -125,67 +121,46 @@ def _donor_pools(locations: DataFrame, cohorts: DataFrame) -> DataFrame:
         .select("week", "shards", computed_once(_window("rates")).alias("window"))
         .where(F.size(F.array_compact(rates)) == end - start + 1)
     )
-
-    def band(period: int) -> Column:
-        length = WEEKS_BEFORE // _PERIODS
-        mean = sum(F.zeroifnull(rates[period * length + i]) for i in range(length)) / length
-        return F.least(F.floor(2 * F.log2(1 + F.greatest(mean, F.lit(0.0)))), F.lit(_BANDS - 1))
-
-    pools = donors.groupBy("week", "shards", *map(band, range(_PERIODS))).agg(
+    slots = donors.select("*", F.posexplode(rates).alias("slot", "rate"))
+    return slots.groupBy("week", "shards", "slot").agg(
         F.count("*").alias("donors"),
-        F.array(*(F.avg(rates[i]) for i in range(_WINDOW))).alias("rates"),
+        F.avg("rate").alias("mean"),
+        F.array(*(F.covar_pop("rate", rates[at]) for at in range(_WINDOW))).alias("covariances"),
     )
-    return pools.select("week", "shards", "donors", "rates")
 
 
-def _estimate_cohort(treated: pd.DataFrame, pools: pd.DataFrame) -> pd.DataFrame:
-    rates = np.array(pools["rates"].tolist(), dtype=float).reshape(-1, _WINDOW)
-    donors = pools["donors"].to_numpy()
-    estimates = [_estimate(own, rates, donors) for own in treated.itertuples()]
+def _estimate_cohort(treated: pd.DataFrame, moments: pd.DataFrame) -> pd.DataFrame:
+    means, covariances = np.full(_WINDOW, np.nan), np.zeros((_WINDOW, _WINDOW))
+    for slot in moments.itertuples():
+        means[slot.slot], covariances[slot.slot] = slot.mean, slot.covariances
+    donors = max(moments["donors"], default=0)
+    estimates = [_estimate(own, donors, means, covariances) for own in treated.itertuples()]
     described = treated[list(_CARRIED)].reset_index(drop=True)
     return described.join(pd.DataFrame(estimates, columns=list(_ESTIMATED)))
 
 
-def _estimate(own: tuple, pool_rates: np.ndarray, donors: np.ndarray) -> dict:
+def _estimate(own: tuple, donors: int, means: np.ndarray, covariances: np.ndarray) -> dict:
     rates, days = np.array(own.rates, dtype=float), np.array(own.days, dtype=float)
-    usable = ~np.isnan(rates) & ~np.isnan(pool_rates).any(axis=0)
-    offset = np.arange(_WINDOW) - WEEKS_BEFORE
+    usable, offset = ~np.isnan(rates + means), np.arange(_WINDOW) - WEEKS_BEFORE
     before, after = usable & (offset < 0), usable & (offset > 0)
-    estimate = {"donors": donors.sum(), "weeks_before": before.sum(), "weeks_after": after.sum()}
-    if len(donors) == 0:
+    estimate = {"donors": donors, "weeks_before": before.sum(), "weeks_after": after.sum()}
+    if pd.isna(own.population):
+        return estimate | {"status": "no_population"}
+    if donors == 0:
         return estimate | {"status": "no_donors"}
     if before.sum() < MIN_WEEKS_BEFORE or not after.any():
         return estimate | {"status": "too_few_weeks"}
 
-    try:
-        weights = _balancing_weights(rates[before], pool_rates[:, before], donors)
-    except ConvergenceError:
-        return estimate | {"status": "no_convergence"}
-    blend = weights @ pool_rates
-    cases_per_rate = days[after] * own.population / RATE_BASE
+    # A donor's weight is 1 / donors plus ``tilt`` times its earlier rates' distance from the means.
+    scatter = donors * covariances[:, before]
+    penalty = before.sum() * (NOISE * (1 + np.sqrt(np.mean(rates[before] ** 2)))) ** 2
+    system = scatter[before] + penalty * np.eye(before.sum())
+    tilt = np.linalg.solve(system, (rates - means)[before])
+    blend, cases_per_rate = means + scatter @ tilt, days[after] * own.population / RATE_BASE
     return estimate | {
         "status": "estimated",
-        "effective_donors": 1 / np.sum(weights**2 / donors),
+        "effective_donors": 1 / (1 / donors + tilt @ scatter[before] @ tilt),
         "fit_rmse": np.sqrt(np.mean((blend - rates)[before] ** 2)),
         "observed_cases": rates[after] @ cases_per_rate,
         "synthetic_cases": blend[after] @ cases_per_rate,
     }
-
-
-def _balancing_weights(target: np.ndarray, pools: np.ndarray, donors: np.ndarray) -> np.ndarray:
-    """Solve the dual of entropy balancing, which has one unknown per week, not one per pool."""
-    gaps = (pools - target) / (_NOISE * (1 + np.sqrt(np.mean(target**2))))
-
-    def weigh(tilt: np.ndarray) -> tuple[np.ndarray, float]:
-        scores = np.log(donors) + gaps @ tilt
-        total = np.logaddexp.reduce(scores)
-        return np.exp(scores - total), total
-
-    def evaluate(tilt: np.ndarray) -> Evaluation:
-        weights, total = weigh(tilt)
-        mean = weights @ gaps
-        covariance = ((gaps - mean).T * weights) @ (gaps - mean)
-        return -total - tilt @ tilt / 2, -mean - tilt, covariance + np.eye(len(tilt))
-
-    best = maximize(evaluate, len(target), "the donor weights", negligible=1e-6, max_passes=5000)
-    return weigh(best)[0]

@@ -68,8 +68,9 @@ def _refine(t: np.ndarray, coverage: np.ndarray, point: np.ndarray) -> tuple[np.
     def squared_error(candidate: np.ndarray) -> float:
         return np.sum((coverage - candidate[0] * _rise(t, *candidate[1:])) ** 2)
 
-    squares, damping = squared_error(point), 1e-3
-    for _ in range(200):
+    # Every step either gains more than the tolerance or shortens the next, so the loop ends.
+    squares, damping, moving = squared_error(point), 1e-3, True
+    while moving:
         plateau, midpoint, width = point
         rise = _rise(t, midpoint, width)
         slope = -plateau * rise * (1 - rise) / width
@@ -80,11 +81,9 @@ def _refine(t: np.ndarray, coverage: np.ndarray, point: np.ndarray) -> tuple[np.
         step = np.linalg.solve(normal + np.diag(damping * np.diag(normal) + 1e-12), pull * free)
         trial = np.clip(point + step, _LOWER, _UPPER)
         trial_squares = squared_error(trial)
-        settled = abs(squares - trial_squares) <= 1e-8 * squares
+        moving = abs(squares - trial_squares) > 1e-8 * squares + 1e-18
         if trial_squares < squares:
             point, squares, damping = trial, trial_squares, max(damping / 5, 1e-12)
         else:
             damping *= 5
-        if settled:
-            break
     return point, squares

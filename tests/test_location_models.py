@@ -1,17 +1,19 @@
 """Models with a result per location: against brute force, known truths and held-out data."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epipanel.errors import ConvergenceError
 from epipanel.expected_sql import OBSERVATIONS, REPORTS
-from epipanel.models import queries, synthetic_control
-from epipanel.models.forecast import RateForecaster
+from epipanel.models import normal_model, queries, synthetic_control
+from epipanel.models.forecast import FEATURES, RateForecaster
 from epipanel.models.peers import PEER_FEATURES, location_peer_clusters
 from epipanel.models.queries import FORECAST_FROM
 from epipanel.models.uptake import uptake_curve_fit
+from epipanel.session import small_frame
 from epipanel.sources.inputs import read_reports, read_table
 from epipanel.sources.store import StoredTable
 from tests.support import assert_same_table, day, rows_of, run_sql, table
@@ -192,7 +194,7 @@ def test_synthetic_control_finds_a_planted_effect_and_no_other(spark, monkeypatc
     np.testing.assert_allclose(fitted["synthetic_cases"], untreated, rtol=0.01)
     np.testing.assert_allclose(fitted["effect_per_100k"] / untreated, [-0.5, 0], atol=0.01)
     unfitted = effects[effects["effect_per_100k"].isna()]
-    assert unfitted["status"].to_dict() == {"First": "too_few_weeks", "No cases": "too_few_weeks"}
+    assert unfitted["status"].to_dict() == {"First": "too_few_weeks", "No cases": "no_population"}
 
 
 def test_synthetic_control_covers_every_location_that_reaches_the_threshold(spark, sample_dir):
@@ -203,4 +205,50 @@ def test_synthetic_control_covers_every_location_that_reaches_the_threshold(spar
     result = queries.synthetic_control_effect(spark, sample_dir).toArrow()
     assert_same_table(result.select(["location", "event_date"]), run_sql(sample_dir, statement))
     assert result["effect_per_100k"].null_count < result.num_rows / 2
-    assert "no_convergence" not in result["status"].to_pylist()
+
+
+def test_synthetic_control_equals_a_fit_with_one_unknown_per_donor(spark, sample_dir):
+    statement = f"""
+        WITH {REPORTS}
+        SELECT location, (date - DATE '2020-01-06') // 7 AS week, p.population,
+               avg(new_cases) / p.population * 100000 AS rate, count(*) AS days,
+               p.continent IS NOT NULL AS on_continent
+        FROM case_days JOIN places p USING (location)
+        SEMI JOIN (FROM dose_days WHERE people_vaccinated_per_hundred IS NOT NULL) USING (location)
+        WHERE new_cases IS NOT NULL AND p.population > 0 GROUP BY location, week, 3, 6"""
+    weekly = run_sql(sample_dir, statement).to_pandas()
+    rates, days = (weekly.pivot_table(name, "location", "week") for name in ("rate", "days"))
+    places = weekly.groupby("location").first()
+    results = queries.synthetic_control_effect(spark, sample_dir).collect()
+    events = {row.location: (row.event_date - date(2020, 1, 6)).days // 7 for row in results}
+    estimated = [row for row in results if row.status == "estimated"]
+    assert len(estimated) > 30
+    for row in estimated:
+        week = events[row.location]
+        window = rates.loc[:, week - 12 : week + 8]
+        own, donors = window.loc[row.location].dropna(), window[places["on_continent"]].dropna()
+        donors = donors[[events.get(name, np.inf) > week + 8 for name in donors.index]]
+        before, after = own.loc[: week - 1], own.loc[week + 1 :]
+        earlier, ones = donors[before.index].to_numpy(), np.ones((len(donors), 1))
+        ridge = len(before) * (synthetic_control.NOISE * (1 + np.sqrt(np.mean(before**2)))) ** 2
+        system = np.block([[earlier @ earlier.T + ridge * np.eye(len(donors)), ones], [ones.T, 0]])
+        weights = np.linalg.solve(system, np.r_[earlier @ before, 1])[:-1]
+        exposure = days.loc[row.location, after.index] * places["population"][row.location] / 1e5
+        expected = (len(donors), 1 / (weights @ weights), weights @ donors[after.index] @ exposure)
+        assert (row.donors, row.effective_donors, row.synthetic_cases) == pytest.approx(expected)
+
+
+def test_the_forecast_learns_from_few_examples_and_shrugs_off_a_dump(spark, tmp_path):
+    schema = ", ".join(f"{name} double" for name in (*FEATURES, "actual"))
+    rows = [(100.0, *[0.0] * (len(FEATURES) - 1), actual) for actual in [500.0] * 40 + [1e6]]
+    forecaster, examples = RateForecaster(spark, str(tmp_path)), small_frame(spark, rows, schema)
+    forecaster.train(examples.coalesce(1))
+    assert forecaster.model.read().first().coefficients[0] == pytest.approx(5, abs=0.05)
+
+
+def test_an_imputation_model_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(normal_model, "_MAX_EM_STEPS", 1)
+    rows = [([3.0, None], [1.0]), ([1.0, 2.0], [1.0])]
+    schema = "values array<double>, weights array<double>"
+    with pytest.raises(ConvergenceError):
+        normal_model.fit_models(small_frame(spark, rows, schema), 2)

@@ -1,21 +1,25 @@
 """An exact join of texts that differ by at most two edits, without comparing all pairs.
 
-Two such texts become equal when at most two characters are deleted from each, so they meet in an
-equi-join on those shortened forms, and texts that merely share a common word do not. The number
-of forms grows with the square of the length, so very long texts meet on their thirds instead:
-two edits leave at least one third intact.
+Two edits leave one third of a text intact, so close texts meet in an equi-join on their thirds.
+What remains of them without that third is just as close. A key that too many texts share is
+therefore split again in the same way, on their remainders, less the start and end that all of those
+have in common. One method serves all lengths, and texts that merely share a long part do not meet.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.session import spread
+from epipanel.operators.joins import lookup_join
+from epipanel.session import materialize, spread
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
-_LONGEST_FOR_DELETIONS = 160
+# A key is split again if it would make more pairs than this for each of its texts.
+_PAIRS_PER_TEXT = 4
 
 
 def close_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -23,54 +27,87 @@ def close_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Each input is one column of distinct texts. Edits are counted in code points.
     """
-    probes, candidates = probes.toDF("text"), candidates.toDF("text")
-    length = F.length("text")
-    probe_keys = _deletions(probes.where(length <= _LONGEST_FOR_DELETIONS + MAX_EDITS)).union(
-        _thirds(probes.where(length > _LONGEST_FOR_DELETIONS - MAX_EDITS), slack=MAX_EDITS)
-    )
-    candidate_keys = _deletions(candidates.where(length <= _LONGEST_FOR_DELETIONS)).union(
-        _thirds(candidates.where(length > _LONGEST_FOR_DELETIONS), slack=0)
-    )
     # Only hashes go through the large join. A collision adds a pair that the last check drops.
-    # Spark sizes a generator by its input, so it must be told not to broadcast either side.
     pairs = (
-        probe_keys.toDF("key", "probe_id")
-        .join(candidate_keys.toDF("key", "candidate_id").hint("merge"), "key")
-        .select("probe_id", "candidate_id")
-        .distinct()
-        .join(probes.select(F.xxhash64("text"), "text").toDF("probe_id", "probe"), "probe_id")
-        .join(
-            candidates.select(F.xxhash64("text"), "text").toDF("candidate_id", "candidate"),
-            "candidate_id",
-        )
+        meeting_pairs(probes, candidates)
+        .join(_with_ids(probes).toDF("probe_id", "probe"), "probe_id")
+        .join(_with_ids(candidates).toDF("candidate_id", "candidate"), "candidate_id")
     )
     distance = F.levenshtein("probe", "candidate", MAX_EDITS).alias("distance")
     return pairs.select("probe", "candidate", distance).where(F.col("distance") >= 0)
 
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """Keys for every way to delete no, one or two characters. Position 0 deletes nothing."""
-    first = F.explode(F.sequence(F.lit(0), F.length("text"))).alias("first")
-    once = spread(texts).select(F.xxhash64("text").alias("id"), "text", first)
-    second = F.explode(F.sequence(F.lit(0), F.greatest(F.col("first") - 1, F.lit(0))))
-    twice = once.withColumn("text", _without("first")).select("*", second.alias("second"))
-    return twice.select(F.xxhash64(_without("second")), "id")
+def meeting_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The hashes, ``probe_id`` and ``candidate_id``, of the pairs that are worth comparing."""
+    texts = _with_ids(probes).select("*", F.lit(True))
+    texts = texts.union(_with_ids(candidates).select("*", F.lit(False)))
+    texts, settled = texts.toDF("id", "rest", "is_probe").withColumn("key", F.lit(0)), []
+    while True:
+        keyed = materialize(_thirds(spread(texts)).distinct())
+        crowded = materialize(_crowded_keys(keyed))
+        if crowded.isEmpty():
+            break
+        marked = lookup_join(keyed, crowded, ["key"], "id")
+        settled.append(marked.where(F.isnull("head")).select(keyed.columns))
+        middle = F.substr(F.left("rest", F.length("rest") - F.col("tail")), F.col("head") + 1)
+        texts = marked.dropna(subset="head").withColumn("rest", middle).select(keyed.columns)
 
+    keys = reduce(DataFrame.union, settled, keyed)
+    asking = keys.where("is_probe").select("key", F.col("id").alias("probe_id"))
+    offered = keys.where(~F.col("is_probe")).select("key", F.col("id").alias("candidate_id"))
+    return asking.join(offered.hint("merge"), "key").drop("key").distinct()
 
-def _without(position: str) -> Column:
-    at = F.col(position)
-    return F.concat(F.left("text", at - 1), F.substr("text", at + 1))
 
+def _with_ids(texts: DataFrame) -> DataFrame:
+    return texts.toDF("text").select(F.xxhash64("text"), "text")
 
-def _thirds(texts: DataFrame, slack: int) -> DataFrame:
-    """Keys for each third of a text up to ``slack`` longer or shorter, moved by up to as much."""
-    offsets = F.lit(list(range(-slack, slack + 1)))
+
+def _thirds(texts: DataFrame) -> DataFrame:
+    """A ``key`` for each third of a candidate's ``rest``, and the ``rest`` without that third.
+
+    A probe tries every length that a close candidate can have, and every shift of the third that
+    the edits before it allow while leaving enough for those after it.
+    """
+    length, part, shift, stretch = map(F.col, ("length", "part", "shift", "stretch"))
+    changes = F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1)))
+    offsets = F.explode(F.when(F.col("is_probe"), changes).otherwise(F.lit([0])))
     variants = (
-        texts.select("*", F.explode(offsets).alias("stretch"))
-        .select("*", F.explode(offsets).alias("shift"))
-        .select("*", F.explode(F.lit(list(range(_PARTS)))).alias("part"))
+        texts.withColumn("stretch", offsets)
+        .withColumn("shift", offsets)
+        .withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
+        .withColumn("length", F.length("rest") + stretch)
+        # Some intact third has no more edits on either side than it has thirds there.
+        .where((F.abs(shift) <= part) & (F.abs(shift + stretch) <= MAX_EDITS - part))
     )
-    length, part = F.length("text") + F.col("stretch"), F.col("part")
-    start, end = (F.floor(length * index / _PARTS).cast("int") for index in (part, part + 1))
-    third = F.substr("text", start + F.col("shift") + 1, end - start)
-    return variants.select(F.xxhash64(length, part, third), F.xxhash64("text"))
+    start, end = (F.floor(length * cut / _PARTS).cast("int") + shift for cut in (part, part + 1))
+    third = F.substr("rest", start + 1, end - start)
+    return variants.where((length >= 0) & (start >= 0) & (end <= F.length("rest"))).select(
+        "id",
+        F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
+        "is_probe",
+        F.xxhash64("key", length, part, third).alias("key"),
+    )
+
+
+def _crowded_keys(keyed: DataFrame) -> DataFrame:
+    """The keys to split again, with the lengths of the ``head`` and ``tail`` of all their rests."""
+    probes, candidates = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
+    keys = keyed.groupBy("key").agg(
+        (probes / F.count("*") * candidates).alias("pairs_per_text"),
+        F.min(F.length("rest")).alias("shortest"),
+        F.max(F.when(~F.col("is_probe"), F.length("rest"))).alias("length"),
+        F.array(F.min("rest"), F.max("rest")).alias("forwards"),
+        F.array(F.min(F.reverse("rest")), F.max(F.reverse("rest"))).alias("backwards"),
+    )
+    # Rests too short for thirds are all close to each other, so their pairs are not wasted.
+    crowded = keys.where((F.col("pairs_per_text") > _PAIRS_PER_TEXT) & (F.col("length") >= _PARTS))
+    head = _shared_start(F.col("forwards"))
+    tail = F.least(_shared_start(F.col("backwards")), F.col("shortest") - head)
+    return crowded.select("key", head.alias("head"), tail.alias("tail"))
+
+
+def _shared_start(extremes: Column) -> Column:
+    """How many code points the least and the greatest of some texts, and so all, start with."""
+    letters = (F.regexp_extract_all(extremes[end], F.lit("(?s)."), 0) for end in (0, 1))
+    same = F.zip_with(*letters, lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")

@@ -1,59 +1,64 @@
 """Nearest neighbours by cosine, without comparing all pairs.
 
-Vectors are grouped into cells by k-means, and each is compared with the members of its nearest
-cells only. How many cells that takes is measured, not guessed: a few hundred vectors are searched
-exactly, and enough cells are visited to have found the wanted share of their true neighbours.
+Vectors are grouped into cells by k-means, and each cell again into smaller ones. A vector is
+compared with the members of its nearest cells only. How many cells that takes is measured on each
+level, not guessed: some vectors are searched exactly, and enough cells are visited to have found
+the wanted share of their true neighbours. The centres are a table, neither collected nor broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from epipanel.operators.joins import lookup_join
 from epipanel.session import materialize, small_frame
 
-# The centres are broadcast, so their number is bounded. Larger inputs get larger cells.
-_MAX_CELLS = 32_768
-_TRAINING_POINTS_PER_CELL = 64
-_AUDITED_POINTS = 300
+_LEVELS = 2
+# One task holds the centres of a cell. On two levels that is enough for 10**12 vectors.
+_MAX_FAN_OUT = 2048
+_KMEANS_PASSES = 8
 _BLOCK_ROWS = 2048
-_MATCHES = "id string, neighbour string, cell int, similarity double"
+_PLACED = "id string, vector array<double>, cell bigint"
+_MATCHES = "id string, neighbour string, similarity double"
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.98) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame,
+    count: int,
+    recall: float = 0.98,
+    points_per_centre: int = 64,
+    audited_points: int = 300,
+) -> DataFrame:
     """For a text id and a unit vector per row: ``id``, ``place``, ``neighbour``, ``similarity``.
 
     Every id gets ``count`` neighbours, or all others if there are fewer, and about the share
     ``recall`` of them are among its true nearest. Ties go to the least neighbour.
+
+    Every vector is indexed and searched. Two samples only tune the search: the centres are fitted
+    to ``points_per_centre`` vectors each, and the recall is measured on ``audited_points``.
     """
-    spark = vectors.sparkSession
-    points = materialize(vectors.toDF("id", "vector"))
-    members = materialize(_without_surplus_copies(points, count))
-    member_count = members.count()
-    if member_count < 2:
-        return _best(small_frame(spark, [], _MATCHES), count).drop("cell")
-
-    centres = spark.sparkContext.broadcast(_fit_centres(members, member_count))
-    homes = materialize(members.withColumn("cell", _nearest_cells(centres, 1)[0]))
-    sizes = _rows_per_cell(homes, len(centres.value))
-    probes = _cells_to_probe(points, homes, centres.value, count, recall)
-    route = _nearest_cells(centres, probes, sizes, count + 1)
-    visits = materialize(points.withColumn("cell", route)).withColumn("cell", F.explode("cell"))
-    visitors = _rows_per_cell(visits, len(sizes))
-
-    block = ["cell", "visitor_block", "member_block"]
-    asking = _in_blocks(visits, "visitor_block", visitors, "member_block", sizes).groupBy(*block)
-    offered = _in_blocks(homes, "member_block", sizes, "visitor_block", visitors).groupBy(*block)
-    matches = asking.cogroup(offered).applyInPandas(lambda a, b: _match(a, b, count), _MATCHES)
-    return _best(matches, count).drop("cell")
+    points = materialize(vectors.toDF("id", "vector").withColumn("cell", F.lit(0).cast("bigint")))
+    homes = materialize(_without_surplus_copies(points, count))
+    if (members := homes.count()) < 2:
+        return _best(small_frame(vectors.sparkSession, [], _MATCHES), count)
+
+    truth, visits = _true_pairs(points, homes, count, audited_points), points
+    fan_out = min(_MAX_FAN_OUT, math.ceil((4 * members) ** (0.5 / _LEVELS)))
+    for _ in range(_LEVELS):
+        centres = _fit_centres(homes, fan_out, points_per_centre)
+        homes = _descend(homes, centres.withColumn("members", F.lit(1)), probes=1, members=1)
+        sizes = homes.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("members"))
+        centres = centres.join(sizes, "child")
+        probes = _children_to_probe(truth, homes, centres, fan_out, recall ** (1 / _LEVELS))
+        visits = _descend(visits, centres, probes, count + 1)
+    matches = _by_cell(visits, homes, lambda a, b: _match(a, b, count), _MATCHES, split_right=True)
+    return _best(matches, count)
 
 
 def _without_surplus_copies(points: DataFrame, count: int) -> DataFrame:
@@ -64,70 +69,101 @@ def _without_surplus_copies(points: DataFrame, count: int) -> DataFrame:
     return numbered.where(F.col("copy") <= count + 1).select(*points.columns)
 
 
-def _fit_centres(members: DataFrame, member_count: int) -> np.ndarray:
-    cells = min(_MAX_CELLS, max(2, math.isqrt(4 * member_count)))
-    fraction = min(1.0, cells * _TRAINING_POINTS_PER_CELL / member_count)
-    # KMeans fails if it is asked for more centres than there are distinct points.
-    training = materialize(members.sample(fraction, seed=1).select("vector").distinct())
-    if training.count() <= cells:
-        centres = np.array([vector for (vector,) in training.collect()])
-    else:
-        kmeans = KMeans(k=cells, initMode="random", maxIter=4, seed=1)
-        fitted = kmeans.fit(training.select(array_to_vector("vector").alias("features")))
-        centres = np.array(fitted.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
+def _true_pairs(points: DataFrame, homes: DataFrame, count: int, audited_points: int) -> DataFrame:
+    """The ``vector`` of each audited point beside the ``id`` of each of its true neighbours."""
+    sample = materialize(points.orderBy(F.xxhash64("id")).limit(audited_points))
+    audited = sample.toArrow().to_pandas()
 
+    def search_exactly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_match(audited, batch, count) for batch in batches)
 
-def _nearest_cells(
-    centres: Broadcast, at_least: int, sizes: np.ndarray | None = None, members: int = 0
-) -> Column:
-    """A vector's ``at_least`` nearest cells, and more if these hold fewer than ``members``."""
+    found = _best(homes.mapInPandas(search_exactly, _MATCHES), count).join(sample, "id")
+    return materialize(found.select("vector", F.col("neighbour").alias("id")))
 
-    def choose(closeness: np.ndarray) -> np.ndarray:
-        cells = np.argpartition(-closeness, at_least - 1)[:at_least]
-        if members and sizes[cells].sum() < members:
-            cells = np.argsort(-closeness)
-            cells = cells[: np.searchsorted(sizes[cells].cumsum(), members) + 1]
-        return cells.astype("int32")
 
-    def route(vectors: pd.Series) -> pd.Series:
-        chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / 256))
-        return pd.Series([choose(row) for chunk in chunks for row in chunk @ centres.value.T])
+def _fit_centres(homes: DataFrame, fan_out: int, points_per_centre: int) -> DataFrame:
+    """For each ``cell``, up to ``fan_out`` rows of a ``child`` cell and its ``centre``."""
+    sized = lookup_join(homes, homes.groupBy("cell").count(), ["cell"], "id")
+    sample = sized.where(F.pmod(F.xxhash64("id", "cell"), "count") < fan_out * points_per_centre)
 
-    return F.pandas_udf(route, "array<int>")("vector")
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        points = np.unique(np.stack(rows["vector"]), axis=0)
+        centres = np.random.default_rng(1).permutation(points)[:fan_out]
+        blocks = np.array_split(points, math.ceil(len(points) / _BLOCK_ROWS))
+        for _ in range(_KMEANS_PASSES):
+            sums = np.zeros_like(centres)
+            for block in blocks:
+                np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
+            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-300)
+        cell = rows["cell"].iloc[0]
+        children = cell * fan_out + np.arange(len(centres))
+        return pd.DataFrame({"cell": cell, "child": children, "centre": list(centres)})
 
+    schema = "cell bigint, child bigint, centre array<double>"
+    return materialize(sample.groupBy("cell").applyInPandas(fit, schema))
 
-def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
 
+def _descend(rows: DataFrame, centres: DataFrame, probes: int, members: int) -> DataFrame:
+    """Move rows to their cell's ``probes`` nearest children, or as many as hold ``members``."""
 
-def _cells_to_probe(
-    points: DataFrame, homes: DataFrame, centres: np.ndarray, count: int, recall: float
-) -> int:
-    audited = points.orderBy(F.xxhash64("id")).limit(_AUDITED_POINTS).toArrow().to_pandas()
+    def route(block: pd.DataFrame, children: pd.DataFrame) -> pd.DataFrame:
+        order = _nearest_first(block, children)
+        sizes = children["members"].to_numpy()[order]
+        too_few_before = sizes.cumsum(axis=1) - sizes < members
+        row, rank = np.nonzero((np.arange(len(children)) < probes) | too_few_before)
+        return block.iloc[row].assign(cell=children["child"].to_numpy()[order[row, rank]])
 
-    def search_exactly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_match(audited, batch, count) for batch in batches)
+    return materialize(_by_cell(rows, centres, route, _PLACED))
 
-    truth = _best(homes.mapInPandas(search_exactly, _MATCHES), count).select("id", "cell").collect()
-    closeness = dict(zip(audited["id"], np.stack(audited["vector"]) @ centres.T, strict=True))
-    needed = [np.sum(closeness[name] >= closeness[name][cell]) for name, cell in truth]
-    return int(np.quantile(needed, recall, method="higher"))
 
+def _children_to_probe(
+    truth: DataFrame, homes: DataFrame, centres: DataFrame, fan_out: int, recall: float
+) -> int:
+    def rank_of_home(pairs: pd.DataFrame, children: pd.DataFrame) -> pd.DataFrame:
+        ranked = children["child"].to_numpy()[_nearest_first(pairs, children)]
+        return pd.DataFrame({"rank": (ranked == pairs[["home"]].to_numpy()).argmax(axis=1) + 1})
 
-def _in_blocks(
-    rows: DataFrame, own: str, own_sizes: np.ndarray, other: str, other_sizes: np.ndarray
-) -> DataFrame:
-    """Hash a cell's rows into bounded blocks, and repeat them for each block of the other side."""
+    parents = homes.selectExpr("id", "cell AS home", f"cell div {fan_out} AS cell")
+    ranks = _by_cell(truth.join(parents, "id"), centres, rank_of_home, "rank bigint").collect()
+    return int(np.quantile(ranks, recall, method="higher"))
 
-    def blocks(sizes: np.ndarray) -> Column:
-        return F.lit((sizes // _BLOCK_ROWS + 1).astype("int32"))[F.col("cell")]
 
-    placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), blocks(own_sizes)).cast("int"))
-    repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other_sizes) - 1)))
-    # A cogroup loses the columns that its sides inherit from one table unless they are renamed.
-    return repeated.toDF(*repeated.columns)
+def _nearest_first(rows: pd.DataFrame, children: pd.DataFrame) -> np.ndarray:
+    by_number = children["child"].to_numpy().argsort()
+    closeness = np.stack(rows["vector"]) @ np.stack(children["centre"])[by_number].T
+    return by_number[np.argsort(-closeness, kind="stable")]
+
+
+def _by_cell(
+    left: DataFrame,
+    right: DataFrame,
+    function: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+    split_right: bool = False,
+) -> DataFrame:
+    """Apply ``function`` to bounded blocks of each cell's ``left`` rows and its ``right`` rows."""
+    sides = left.select("cell", F.lit(True).alias("left")).union(right.select("cell", F.lit(False)))
+    right_rows = F.count_if(~F.col("left")) if split_right else F.lit(1)
+    blocks = sides.groupBy("cell").agg(
+        F.ceil(F.count_if("left") / _BLOCK_ROWS).alias("lines"),
+        F.ceil(right_rows / _BLOCK_ROWS).alias("columns"),
+    )
+    blocks = materialize(blocks.where(F.col("lines") > 0))
+
+    def in_grid(rows: DataFrame, own: str, other: str, key: str) -> GroupedData:
+        places = {
+            own: F.pmod(F.xxhash64(key), F.col(own)),
+            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+        }
+        placed = rows.join(blocks, "cell").withColumns(places)
+        # A cogroup loses the columns that its sides inherit from one table unless they are renamed.
+        return placed.toDF(*placed.columns).groupBy("cell", "lines", "columns")
+
+    asking = in_grid(left, "lines", "columns", "id")
+    offered = in_grid(right, "columns", "lines", "id" if split_right else "cell")
+    return asking.cogroup(offered).applyInPandas(
+        lambda a, b: function(a.drop(columns=["lines", "columns"]), b), schema
+    )
 
 
 def _match(asking: pd.DataFrame, offered: pd.DataFrame, count: int) -> pd.DataFrame:
@@ -148,7 +184,6 @@ def _match(asking: pd.DataFrame, offered: pd.DataFrame, count: int) -> pd.DataFr
     matches = {
         "id": asking["id"].to_numpy()[row],
         "neighbour": offered["id"].to_numpy()[column],
-        "cell": offered["cell"].to_numpy()[column],
         "similarity": value,
     }
     return pd.DataFrame(matches)[np.isfinite(value)]
@@ -157,5 +192,5 @@ def _match(asking: pd.DataFrame, offered: pd.DataFrame, count: int) -> pd.DataFr
 def _best(matches: DataFrame, count: int) -> DataFrame:
     closest_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
     place = F.row_number().over(closest_first).alias("place")
-    ranked = matches.select("id", place, "neighbour", "cell", "similarity")
+    ranked = matches.select("id", place, "neighbour", "similarity")
     return ranked.where(F.col("place") <= count)

@@ -11,14 +11,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.analysis.levels import LEVEL, at_level
+from epipanel.columns import DAY_KEY
 from epipanel.functions.coverage import HIGH, HIGH_FROM, LOW, THRESHOLDS
 from epipanel.functions.dates import month_start, week_number
-from epipanel.functions.numbers import correlation, hashed_uniform, per_100k, poisson_weight
+from epipanel.functions.numbers import correlation, hashed_uniform, per_100k, poisson_weight, varies
 from epipanel.operators.joins import lookup_join
 from epipanel.operators.projection import computed_once
 from epipanel.operators.ranks import mean_rank, rank_values
 from epipanel.operators.series import Series
-from epipanel.panel import current_values, populated_locations, threshold_days, weekly_cases
+from epipanel.panel import (
+    HORIZON,
+    current_values,
+    populated_locations,
+    threshold_days,
+    weekly_cases,
+)
 from epipanel.session import concurrently, materialize, spread
 
 MATCHED_ON = "human_development_index"
@@ -66,15 +73,21 @@ def staggered_adoption_effect(
     reached the threshold yet (Callaway and Sant'Anna, 2021). That removes the waves which a plain
     event study mistakes for effects. Effects in negative weeks should be near 0; if they are not,
     the two groups were already drifting apart.
+
+    Aggregates, which have no continent, take no part, nor do locations whose first report is
+    already at the threshold. One that never reaches it serves only up to the week of its last
+    report.
     """
     rates = (
         weekly_cases(indicators)
-        .join(populated_locations(indicators), "location")
+        .join(populated_locations(indicators, ["continent"]), "location")
         .join(threshold_days(vaccinations, [threshold]), "location")
+        .where(~F.equal_null("event_date", "first_report"))
         .select(
             "location",
             F.col("week").alias("base"),
             week_number("event_date").alias("event"),
+            week_number("last_report").alias("last_known"),
             (per_100k("cases") / F.col("days")).alias("rate"),
         )
     )
@@ -87,7 +100,8 @@ def staggered_adoption_effect(
     event, cohort, relative = F.col("event"), F.col("base") + 1, F.col("index") - weeks
     change = F.col("other_rate") - F.col("rate")
     treated = F.when(event == cohort, change)
-    control = F.when(event.isNull() | (event > F.greatest(cohort, cohort + relative)), change)
+    untreated_until = F.coalesce(event - 1, "last_known")
+    control = F.when(untreated_until >= F.greatest(cohort, cohort + relative), change)
     cohorts = pairs.groupBy("base", relative.alias("relative_week")).agg(
         F.count(treated).alias("size"),
         F.avg(treated).alias("treated_change"),
@@ -107,7 +121,8 @@ def matched_location_pairs(observed: DataFrame, attribute: str = MATCHED_ON) ->
 
     A location must be at its level all month. Ties go to the least name, and controls are reused.
     The nearest control is the next one up or the next one down, so two sweeps along the attribute
-    find it without pairing everyone with everyone.
+    find it without pairing everyone with everyone. Controls whose attributes differ by less than
+    the rounding of a difference can tie, so each of the two is looked at with its close neighbours.
     """
     group = ["continent", "month"]
     months = observed.groupBy("location", "continent", attribute, month_start().alias("month")).agg(
@@ -116,27 +131,70 @@ def matched_location_pairs(observed: DataFrame, attribute: str = MATCHED_ON) ->
         F.avg("outcome").alias("rate"),
     )
     months = materialize(months.where(F.col("is_high") | F.col("is_low")))
-    controls = months.where("is_low").groupBy(*group, attribute, "is_high").agg(
-        F.min(F.struct("location", "rate", attribute)).alias("below")
-    )
-    line = months.where("is_high").unionByName(controls, allowMissingColumns=True)
-    line = line.withColumns({"above": F.col("below"), "descending": -F.col(attribute)})
-    for direction, side in ((attribute, "below"), ("descending", "above")):
-        sweep = Series.of(materialize(line), group, [direction, "is_high", "location"])
-        line = sweep.forward_fill([side]).rows()
-
-    def candidate(side: str) -> Column:
-        gap = F.abs(F.col(attribute) - F.col(side)[attribute])
-        return F.when(gap.isNotNull(), F.struct(gap.alias("gap"), F.col(side).alias("control")))
-
-    control = F.least(candidate("below"), candidate("above"))["control"]
-    return line.where(F.col("is_high") & control.isNotNull()).select(
+    # Cells are far wider than the rounding of any difference in their group, yet nearly all empty.
+    widths = months.groupBy(*group).agg((F.max(F.abs(attribute)) * 2.0**-48).alias("width"))
+    cell = F.zeroifnull(F.floor(F.try_divide(attribute, "width")))
+    months = materialize(lookup_join(months, widths, group, "location").withColumn("cell", cell))
+    own_cell = F.when(F.col("is_low"), F.col("cell"))
+    line = months.withColumns({"below": own_cell, "above": own_cell, "falling": -F.col(attribute)})
+    for direction, side in ((attribute, "below"), ("falling", "above")):
+        sweep = Series.of(line, group, [direction, "is_high", "location"])
+        line = materialize(sweep.forward_fill([side]).rows())
+
+    near = F.array(*(F.col(side) + step for side in ("below", "above") for step in (-1, 0, 1)))
+    asking = line.where("is_high").withColumn("cell", F.explode(near))
+    controls = months.where("is_low").groupBy(*group, "cell", F.col(attribute).alias("offered"))
+    controls = controls.agg(F.min(F.struct("location", "rate")).alias("control"))
+    gap = F.abs(F.col(attribute) - F.col("offered"))
+    pairs = asking.join(controls, [*group, "cell"]).groupBy("month", "location", "rate")
+    return pairs.agg(F.min(F.struct(gap, "control"))["control"].alias("best")).select(
         "month",
         "location",
-        control["location"].alias("control"),
+        F.col("best.location").alias("control"),
         "rate",
-        control["rate"].alias("control_rate"),
+        F.col("best.rate").alias("control_rate"),
+    )
+
+
+def vaccinated_vs_unvaccinated_rates(
+    vaccinations: DataFrame, indicators: DataFrame, horizon: int = HORIZON
+) -> DataFrame:
+    """Per continent and month, the later case rates of vaccinated and of unvaccinated people.
+
+    A location's rate is a blend of the two, by its vaccinated share, so they are fitted to all of
+    its days by non-negative least squares (Goodman's regression). They are null unless the shares
+    differ. This infers individuals from totals, and assumes that each rate is the same everywhere.
+    """
+    later = current_values(indicators, "new_cases", days_ahead=horizon)
+    days = (
+        current_values(vaccinations, "people_vaccinated")
+        .join(later, list(DAY_KEY))
+        .join(populated_locations(indicators, ["continent"]), "location")
+        .where(F.col("people_vaccinated").between(0, F.col("population")))
+        .withColumn("share", F.col("people_vaccinated") / F.col("population"))
+    )
+    share, outcome, zero = F.col("share"), per_100k("new_cases"), F.lit(0.0)
+
+    def alone(weight: Column) -> tuple[Column, Column]:
+        """One group's best rate if the other's is 0, and how much of the squares that explains."""
+        rate = F.greatest(F.try_divide(F.sum(weight * outcome), F.sum(weight * weight)), zero)
+        return rate, rate * F.sum(weight * outcome)
+
+    slope = F.try_divide(F.covar_pop(share, outcome), F.var_pop(share))
+    intercept = F.avg(outcome) - slope * F.avg(share)
+    (vaccinated, explained), (unvaccinated, otherwise_explained) = alone(share), alone(1 - share)
+    rates = (
+        F.when(F.least(intercept + slope, intercept) >= 0, F.array(intercept + slope, intercept))
+        .when(explained >= otherwise_explained, F.array(vaccinated, zero))
+        .otherwise(F.array(zero, unvaccinated))
+    )
+    fitted = days.groupBy("continent", month_start().alias("month")).agg(
+        F.count("*").alias("observations"),
+        F.count_distinct("location").alias("locations"),
+        F.when(varies("share"), rates[0]).alias("vaccinated_rate"),
+        F.when(varies("share"), rates[1]).alias("unvaccinated_rate"),
     )
+    return fitted.withColumn("rate_ratio", F.try_divide("vaccinated_rate", "unvaccinated_rate"))
 
 
 def bootstrap_rate_difference(observed: DataFrame, resamples: int = 4000) -> DataFrame:

@@ -114,20 +114,24 @@ STAGGERED_ADOPTION_EFFECT = f"""
 WITH {REPORTS},
     event_weeks AS (
         SELECT location, coalesce(min(date_trunc('week', date)::DATE)
-                   FILTER (people_vaccinated_per_hundred >= 70), 'infinity') AS event_week
-        FROM dose_days WHERE people_vaccinated_per_hundred IS NOT NULL GROUP BY location),
+                   FILTER (people_vaccinated_per_hundred >= 70), 'infinity') AS event_week,
+               max(date) AS last_report
+        FROM dose_days WHERE people_vaccinated_per_hundred IS NOT NULL GROUP BY location
+        HAVING arg_min(people_vaccinated_per_hundred, date) < 70),
     rates AS (
         SELECT location, date_trunc('week', date)::DATE AS week,
                avg(new_cases / p.population * 100000) AS rate
         FROM case_days JOIN places p USING (location)
-        WHERE new_cases IS NOT NULL AND p.population > 0 GROUP BY ALL),
+        WHERE new_cases IS NOT NULL AND p.population > 0 AND p.continent IS NOT NULL GROUP BY ALL),
     changes AS (
-        SELECT event_week, base.week + 7 AS cohort, other.week, other.rate - base.rate AS change
+        SELECT event_week, last_report, base.week + 7 AS cohort, other.week,
+               other.rate - base.rate AS change
         FROM rates base JOIN rates other USING (location) JOIN event_weeks USING (location)
         WHERE abs(other.week - cohort) <= 56),
     controls AS (
         SELECT cohort, week, avg(change) AS expected FROM changes
-        WHERE event_week > cohort AND event_week > week GROUP BY ALL)
+        WHERE event_week > greatest(cohort, week) AND last_report >= greatest(cohort, week)
+        GROUP BY ALL)
 SELECT ((week - cohort) // 7)::INT AS relative_week, count(DISTINCT cohort) AS cohorts,
        count(*) AS locations, avg(change) AS treated_change, avg(expected) AS control_change,
        avg(change - expected) AS effect
@@ -144,3 +148,27 @@ FROM months high JOIN months low USING (month, continent)
 WHERE high.lowest >= 70 AND low.highest < 40
 QUALIFY row_number() OVER (PARTITION BY month, high.location
                            ORDER BY abs(high.development - low.development), low.location) = 1"""
+
+VACCINATED_VS_UNVACCINATED_RATES = f"""
+WITH {REPORTS},
+    days AS (
+        SELECT p.continent, date_trunc('month', v.date)::DATE AS month, v.location,
+               people_vaccinated / p.population AS s, c.new_cases / p.population * 100000 AS y
+        FROM dose_days v
+        JOIN case_days c ON c.location = v.location AND c.date = v.date + 14
+        JOIN places p ON p.location = v.location
+        WHERE p.continent IS NOT NULL AND p.population > 0 AND c.new_cases IS NOT NULL
+          AND people_vaccinated BETWEEN 0 AND p.population),
+    candidates AS (
+        SELECT continent, month, min(s) < max(s) AS varied,
+               unnest([regr_intercept(y, s) + regr_slope(y, s),
+                       sum(s * y) / sum(s * s), 0, 0]) AS v,
+               unnest([regr_intercept(y, s), 0, sum((1 - s) * y) / sum((1 - s) ** 2), 0]) AS u
+        FROM days GROUP BY continent, month)
+SELECT continent, month, count(*) AS observations, count(DISTINCT location) AS locations,
+       if(varied, v, NULL) AS vaccinated_rate, if(varied, u, NULL) AS unvaccinated_rate,
+       if(varied AND u > 0, v / u, NULL) AS rate_ratio
+FROM days JOIN (SELECT DISTINCT * FROM candidates WHERE v >= 0 AND u >= 0) USING (continent, month)
+GROUP BY continent, month, varied, v, u
+QUALIFY row_number() OVER (PARTITION BY continent, month
+                           ORDER BY sum((y - v * s - u * (1 - s)) ** 2)) = 1"""

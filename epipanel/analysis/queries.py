@@ -66,6 +66,11 @@ def matched_location_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.matched_location_pairs(observed)
 
 
+def vaccinated_vs_unvaccinated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later case rates of vaccinated and of unvaccinated people, inferred from location totals."""
+    return association.vaccinated_vs_unvaccinated_rates(*read_reports(spark, data_dir))
+
+
 def bootstrap_rate_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """A confidence interval for the High-minus-Low difference in later case rates."""
     return association.bootstrap_rate_difference(observations(*read_reports(spark, data_dir)))

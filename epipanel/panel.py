@@ -70,7 +70,8 @@ def weekly_cases(indicators: DataFrame) -> DataFrame:
 def threshold_days(vaccinations: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Per location with coverage and ``threshold``: the first ``event_date`` at or above it.
 
-    The date is null if the threshold was never reached. Later falls do not matter.
+    The date is null if the threshold was never reached. Later falls do not matter. ``first_report``
+    and ``last_report`` are the days between which the location's coverage is known.
     """
     events = (
         F.struct(
@@ -79,8 +80,12 @@ def threshold_days(vaccinations: DataFrame, thresholds: Sequence[float]) -> Data
         )
         for threshold in thresholds
     )
-    locations = current_values(vaccinations, COVERAGE).groupBy("location")
-    return locations.agg(F.array(*events).alias("events")).select("location", F.inline("events"))
+    locations = current_values(vaccinations, COVERAGE).groupBy("location").agg(
+        F.min("date").alias("first_report"),
+        F.max("date").alias("last_report"),
+        F.array(*events).alias("events"),
+    )
+    return locations.select("*", F.inline("events")).drop("events")
 
 
 def location_attributes(

@@ -45,17 +45,24 @@ FROM sums JOIN places USING (location)"""
 SPREAD_BATCHED_CASES = f"""
 WITH {REPORTS},
     days AS (SELECT location, date, new_cases FROM case_days WHERE new_cases IS NOT NULL),
+    active AS (
+        SELECT location, isodow(date) AS weekday, count(*) AS reports
+        FROM days WHERE new_cases > 0 GROUP BY 1, 2
+        QUALIFY count(*) > max(count(*)) OVER (PARTITION BY location) * 0.1::DOUBLE),
+    rhythms AS (
+        SELECT location, list(weekday) AS weekdays FROM active GROUP BY location
+        HAVING pow(count(*) / 7, sum(reports)) < 0.001),
     batches AS (
-        SELECT b.location, min(d.date) AS first_day, b.date AS last_day,
-               count(*) AS size, b.new_cases / count(*) AS share
-        FROM days d
-        ASOF JOIN (FROM days WHERE new_cases <> 0) b ON b.location = d.location AND d.date <= b.date
-        GROUP BY b.location, b.date, b.new_cases
-        HAVING size = last_day - first_day + 1 AND size <= 7
-           AND b.new_cases * (size - 1) >= 10 * size)
-SELECT d.*, coalesce(share, new_cases) AS spread_cases, coalesce(size, 1)::INT AS batch_days
-FROM days d
-LEFT JOIN batches b ON b.location = d.location AND date BETWEEN first_day AND last_day"""
+        SELECT d.*, if(new_cases <= 0 OR weekdays IS NULL, 1, least(
+                   list_min([(isodow(date) - w + 6) % 7 + 1 FOR w IN weekdays]),
+                   date - min(date) OVER earlier + 1,
+                   date - max(date) FILTER (new_cases <> 0) OVER (
+                       earlier ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)))::INT AS size
+        FROM days d LEFT JOIN rhythms USING (location)
+        WINDOW earlier AS (PARTITION BY location ORDER BY date))
+SELECT location, date - back::INT AS date, max(new_cases) FILTER (back = 0) AS new_cases,
+       sum(new_cases / size) AS spread_cases, max(size) AS batch_days
+FROM (SELECT *, unnest(range(size)) AS back FROM batches) GROUP BY 1, 2"""
 
 COVERAGE_LEVEL_SPELLS = f"""
 WITH {REPORTS},

@@ -9,7 +9,7 @@ from epipanel.columns import COVERAGE, DAY_KEY
 from epipanel.functions.coverage import known_level, vaccination_level
 from epipanel.functions.numbers import is_finite, per_100k, positive
 from epipanel.operators.latest import last_present
-from epipanel.operators.projection import all_present, select_finite
+from epipanel.operators.projection import all_present, computed_once, select_finite
 from epipanel.operators.series import Series
 from epipanel.panel import (
     by_day,
@@ -95,26 +95,41 @@ def rolling_incidence(indicators: DataFrame) -> DataFrame:
 
 
 def spread_batched_cases(
-    indicators: DataFrame, max_days: int = 7, min_deferred: float = 10.0
+    indicators: DataFrame, silent_share: float = 0.1, significance: float = 0.001
 ) -> DataFrame:
-    """Daily new cases with each batch report spread evenly over the days that it covers.
-
-    A batch is a count that ends an unbroken run of zeros, ``max_days`` long at most with its own
-    day. Small places have true zeros, so a run only counts if spreading would move at least
-    ``min_deferred`` cases onto them. Each location's total stays the same.
+    """Daily new cases with each batch report spread evenly over the calendar days that it covers.
+
+    A location's rhythm is its *silent* weekdays, which have at most ``silent_share`` of the
+    positive reports of its busiest. Small places have true zeros, so a rhythm counts only if daily
+    reporting would produce it with a probability below ``significance``. A positive report also
+    covers the silent days just before it, reported or not, back to the previous count or the
+    series' start. Such days appear with null ``new_cases`` if they have none. Each location's total
+    stays the same.
     """
-    cases = F.col("new_cases")
-    previous_count = latest_so_far(F.when(cases != 0, F.col("date")), before=True)
-    days = current_values(indicators, "new_cases").withColumn("previous_count", previous_count)
-    run = Window.partitionBy("location", "previous_count")
-    length, total = F.count("*").over(run), F.sum(cases).over(run)
-    unbroken = F.datediff(F.max("date").over(run), F.min("date").over(run)) + 1 == length
-    is_batch = unbroken & (length <= max_days) & (total * (length - 1) >= min_deferred * length)
-    return days.select(
-        *DAY_KEY,
-        cases,
-        F.when(is_batch, total / length).otherwise(cases).alias("spread_cases"),
-        F.when(is_batch, length).otherwise(1).cast("int").alias("batch_days"),
+    cases, weekday, whole = F.col("new_cases"), F.weekday("date"), Window.partitionBy("location")
+    positives = (F.count_if((cases > 0) & (weekday == number)).over(whole) for number in range(7))
+    counted = latest_so_far(F.when(cases != 0, F.col("date")), before=True)
+    days = current_values(indicators, "new_cases").withColumns(
+        {
+            "positives": F.array(*positives),
+            "accounted_to": F.coalesce(counted, F.date_sub(F.min("date").over(whole), 1)),
+        }
+    )
+    days = days.withColumn("silent_up_to", F.array_max("positives") * silent_share)
+    active = F.filter("positives", lambda count: count > F.col("silent_up_to"))
+    on_active = F.aggregate(active, F.lit(0.0), lambda total, count: total + count)
+    covered = F.when((cases <= 0) | (F.pow(F.size(active) / 7, on_active) >= significance), 1)
+    for back in range(1, 7):
+        is_active = F.col("positives")[(weekday + 7 - back) % 7] > F.col("silent_up_to")
+        covered = covered.when(is_active, back)
+    size = F.least(covered.otherwise(7), F.datediff("date", "accounted_to"))
+
+    shares = days.withColumn("size", computed_once(size))
+    shares = shares.withColumn("back", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+    return shares.groupBy("location", F.date_sub("date", "back").alias("date")).agg(
+        F.max(F.when(F.col("back") == 0, cases)).alias("new_cases"),
+        F.sum(cases / F.col("size")).alias("spread_cases"),
+        F.max("size").alias("batch_days"),
     )
 
 

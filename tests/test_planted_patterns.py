@@ -1,10 +1,14 @@
 """Checks and reports find patterns that were planted in otherwise plain series."""
 
+import math
+
 import numpy as np
 
-from epipanel.analysis.association import staggered_adoption_effect
+from epipanel.analysis.association import matched_location_pairs, staggered_adoption_effect
+from epipanel.functions.coverage import HIGH, LOW
 from epipanel.quality import reconciliation, series
 from epipanel.reports import locations
+from epipanel.session import small_frame
 from tests.support import assert_rows, day, table
 
 
@@ -14,29 +18,51 @@ def cases(spark, counts):
 
 
 def test_a_common_wave_is_not_mistaken_for_an_effect(spark):
-    event_weeks = {"Early": 10, "Late": 13, "Never": 99}
+    event_weeks = {"Early": 10, "Late": 13, "Never": 99, "Stopped": 15, "Total": 5, "Already": 5}
+    continents = dict.fromkeys(event_weeks, "North") | {"Total": None}
     reports = [
-        (name, day(7 * week), 100_000.0, 5.0 * event + week**2 - 30 * (week >= event))
+        (name, continents[name], day(7 * week), 1e5, 5.0 * event + week**2 - 30 * (week >= event))
         for name, event in event_weeks.items()
         for week in range(25)
     ]
-    coverage = [("Early", day(70), 70.0), ("Late", day(97), 80.0), ("Never", day(0), 69.0)]
+    # Three locations would mislead: one goes silent before its event, one is an aggregate, and one
+    # begins to report only after its event.
+    coverage = [(name, day(0), 5.0) for name in event_weeks if name != "Already"]
+    coverage += [("Early", day(70), 70.0), ("Late", day(97), 80.0), ("Never", day(174), 69.0)]
+    coverage += [("Stopped", day(104), 60.0), ("Total", day(70), 70.0), ("Already", day(70), 75.0)]
     effects = staggered_adoption_effect(
         table(spark, "vaccinations", "location date people_vaccinated_per_hundred", coverage),
-        table(spark, "indicators", "location date population new_cases", reports),
+        table(spark, "indicators", "location continent date population new_cases", reports),
     )
     weeks = effects.orderBy("relative_week").toPandas()
     assert weeks["locations"].tolist() == [2] * 17
     np.testing.assert_allclose(weeks["effect"], [0] * 8 + [-30] * 9, atol=1e-9)
 
 
-def test_only_plausible_batches_are_spread(spark):
-    weekly, weekend = [0] * 6 + [70], [0, 0, 30]
-    small, outbreak, after_a_gap, correction = [0, 0, 3], [0] * 7 + [80], [0, None, 90], [0, -50]
-    others = small + outbreak + after_a_gap + correction
-    spread = locations.spread_batched_cases(cases(spark, weekly + weekend + others))
-    expected = [(day(n), count) for n, count in enumerate([10] * 10 + others) if count is not None]
-    assert_rows(spread, expected, "date", "spread_cases")
+def spread(spark, counts):
+    result = locations.spread_batched_cases(cases(spark, counts)).orderBy("date")
+    return [row.spread_cases for row in result.collect()]
+
+
+def test_every_weekly_batch_is_spread_however_small_or_gappy(spark):
+    weeks = [[0] * 6 + [70], [0] * 6 + [7], [0, None] * 3 + [14], [0] * 7, [None] * 6 + [21]]
+    counts = [0, 0, 9, *(count for week in weeks for count in week), 0, -5]
+    daily = [rate for rate in (10, 1, 2, 0, 3) for _ in range(7)]
+    assert spread(spark, [None] * 4 + counts) == [3, 3, 3, *daily, 0, -5]
+
+
+def test_weekends_are_spread_but_true_zeros_stay(spark):
+    assert spread(spark, [1, 1, 1, 1, 1] + [0, 0, 3, 1, 1, 1, 1] * 5) == [1] * 40
+    sporadic = [0, 0, 3, 0, 0, 0, 0, 0, 0, 0, 80, 0, 0, 0, 1]
+    assert spread(spark, sporadic) == sporadic
+
+
+def test_controls_whose_gaps_round_alike_tie_by_name(spark, either_size):
+    places = [("High", 0.9, HIGH), ("A", 0.1, LOW), ("B", math.nextafter(0.1, 1), LOW)]
+    schema = "location string, index double, vaccination_level string, continent string, date date"
+    rows = small_frame(spark, [(*place, "North", day(0)) for place in places], schema)
+    pairs = matched_location_pairs(rows.selectExpr("*", "1d AS outcome"), "index")
+    assert_rows(pairs, [("High", "A")], "location", "control")
 
 
 def test_gaps_stretch_the_look_ahead_and_repeats_shrink_it(spark):

@@ -18,7 +18,8 @@ from epipanel.columns import (
     SAME_DAY_MEASURES,
 )
 from epipanel.functions.dates import month_start
-from epipanel.maintenance.monthly import merge_by_month, months_of, write_months
+from epipanel.maintenance.live_table import LiveTable
+from epipanel.maintenance.monthly import merge_by_month
 from epipanel.maintenance.updates import (
     keyless_rows,
     original_entries,
@@ -28,68 +29,72 @@ from epipanel.maintenance.updates import (
 from epipanel.operators.latest import latest_rows
 from epipanel.operators.projection import existing_columns, stack_labelled
 from epipanel.panel import keyed_reports, latest_so_far
-from epipanel.session import materialize
 from epipanel.sources.store import StoredTable
 
 
 class VaccinationTable:
-    """The vaccination measures per code and date, with corrections merged in."""
+    """The vaccination measures per code and date, with each batch of corrections as a layer."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.stored = StoredTable(spark, path)
+        self._entries = LiveTable(self.stored, CODE_DAY_KEY, "precedence")
 
     def start(self, vaccinations: DataFrame) -> None:
         """Store the current report of each code and date, replacing whatever was there."""
-        write_months(self.stored, original_entries(vaccinations, "iso_code"))
+        self.stored.replace(original_entries(vaccinations, "iso_code"))
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of updates. Those without a key go to the table's quarantine."""
         _add_once(self.stored.quarantine, keyless_rows(updates, "iso_code"))
-        merge_by_month(self.stored, update_entries(updates, "iso_code"), CODE_DAY_KEY, "precedence")
+        changes = update_entries(updates, "iso_code")
+        self._entries.upsert(latest_rows(changes, CODE_DAY_KEY, "precedence"))
 
     def read(self) -> DataFrame:
         """One row per code and date that is not withdrawn."""
-        return visible_rows(self.stored.read(), "iso_code")
+        return visible_rows(self._entries.read(), "iso_code")
 
 
 class CleanedSeries:
     """The cleaned vaccination series, with corrections carried into the days after them.
 
     Each stored day keeps its reported values beside the carried ones, so a location can be cleaned
-    again without going back to the raw reports.
+    again without going back to the raw reports. A batch writes only the days that it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.stored = StoredTable(spark, path)
+        self._days = LiveTable(self.stored, DAY_KEY, "revision", rising=True)
 
     def start(self, vaccinations: DataFrame) -> None:
         """Clean and store the current reports, replacing whatever was there."""
         entries = original_entries(vaccinations, "location", CLEANED_MEASURES)
-        write_months(self.stored, _with_carried(entries))
+        self.stored.replace(self._as_next_revision(_with_carried(entries)))
 
     def apply(self, updates: DataFrame) -> None:
         """Apply a batch of updates, cleaning only the locations that it names."""
         _add_once(self.stored.quarantine, keyless_rows(updates))
         changes = update_entries(updates, "location", CLEANED_MEASURES)
-        touched = changes.groupBy("location").agg(F.min("date").alias("first_change"))
-        reported = self.stored.read().join(touched, "location", "left_semi").select(changes.columns)
-        corrected = latest_rows(reported.union(changes), DAY_KEY, "precedence")
-
-        # Values are only ever carried forward, so days before a location's first change stand.
-        affected = F.col("date") >= F.col("first_change")
-        cleaned = _with_carried(corrected).join(touched, "location").where(affected)
-        cleaned = materialize(cleaned.drop("first_change"))
-        months = months_of(cleaned)
-        others = self.stored.read_partitions(months).join(touched, "location", "left")
-        kept = others.where(F.isnull("first_change") | ~affected).drop("first_change")
-        write_months(self.stored, kept.unionByName(cleaned), months)
+        winners = latest_rows(changes, DAY_KEY, "precedence")
+        entry = F.struct("precedence", "withdrawn", *CLEANED_MEASURES)
+        carried = F.struct(*(f"carried_{name}" for name in CARRIED_MEASURES))
+        touched = self._days.read().join(changes.select("location").distinct(), "location")
+        earlier = touched.select(*DAY_KEY, entry.alias("old"), carried.alias("old_carried"))
+        both = earlier.join(winners.select(*DAY_KEY, entry.alias("new")), list(DAY_KEY), "full")
+        corrected = both.withColumn("new", F.greatest("old", "new")).select("*", "new.*")
+
+        unchanged = F.equal_null("old", "new") & F.equal_null("old_carried", carried)
+        changed = _with_carried(corrected).where(~unchanged).drop("old", "old_carried", "new")
+        self._days.upsert(self._as_next_revision(changed))
 
     def read(self) -> DataFrame:
         """One cleaned row per location and date that is not withdrawn."""
         carried = (F.col(f"carried_{name}").alias(name) for name in CARRIED_MEASURES)
-        standing = self.stored.read().where(~F.col("withdrawn"))
+        standing = self._days.read().where(~F.col("withdrawn"))
         return standing.select(*DAY_KEY, *carried, *SAME_DAY_MEASURES).fillna(0.0)
 
+    def _as_next_revision(self, days: DataFrame) -> DataFrame:
+        return days.withColumn("revision", F.lit(self.stored.version()).cast("bigint"))
+
 
 class CaseTable:
     """The current case report of each location and date, stored by month."""

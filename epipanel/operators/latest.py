@@ -20,14 +20,15 @@ def last_present(name: str, order: Column | str) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), as_column(order)))
 
 
-def latest_rows(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key, the whole row with the greatest ``order``, its nulls included.
+def latest_rows(frame: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
+    """Per key, the whole row with the greatest ``order``, its nulls included, and any ``totals``.
 
     ``order`` must not be null, and rows of a key that are equal in it must be copies.
     """
     others = [name for name in frame.columns if name not in (*keys, order)]
     latest = [F.max_by(name, order).alias(name) for name in others]
-    return frame.groupBy(*keys).agg(F.max(order).alias(order), *latest).select(*frame.columns)
+    rows = frame.groupBy(*keys).agg(F.max(order).alias(order), *latest, *totals)
+    return rows.select(*frame.columns, *rows.columns[len(frame.columns) :])
 
 
 def merge_latest(base: DataFrame, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -42,12 +43,17 @@ def merge_latest(base: DataFrame, changes: DataFrame, keys: Sequence[str], order
     return untouched.unionByName(latest_rows(contested, keys, order)).select(*base.columns)
 
 
-def last_known(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key, each other column's own last non-null value by ``order``."""
+def last_known(
+    frame: DataFrame, keys: Sequence[str], order: str, count: str | None = None
+) -> DataFrame:
+    """Per key, each other column's own last non-null value by ``order``, and a row ``count``."""
+    counted = [F.count("*").alias(count)] if count else []
+    recounted = [F.sum(count).alias(count)] if count else []
     values = [name for name in frame.columns if name not in (*keys, order)]
     texts = [name for name in columns_of_type(frame, "string") if name in values]
     if not texts:
-        return frame.groupBy(*keys).agg(*(last_present(name, order).alias(name) for name in values))
+        latest = (last_present(name, order).alias(name) for name in values)
+        return frame.groupBy(*keys).agg(*latest, *counted)
 
     # Spark sorts its whole input to aggregate text. Grouping by the text instead keeps the large
     # step a hash aggregation and leaves only a few rows per key to be sorted.
@@ -57,7 +63,8 @@ def last_known(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
             F.max(F.when(F.col(name).isNotNull(), F.col(order))).alias(f"_{name}_at")
             for name in values
         ),
+        *counted,
     )
     return variants.groupBy(*keys).agg(
-        *(last_present(name, f"_{name}_at").alias(name) for name in values)
+        *(last_present(name, f"_{name}_at").alias(name) for name in values), *recounted
     )

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from epipanel.errors import EpipanelError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,6 +26,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         # Recording the call site of every column expression slows the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

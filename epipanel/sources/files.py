@@ -35,6 +35,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(path))
 
+    def size(self, name: str) -> int:
+        """The bytes of an entry and of everything below it."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name among the entries that match a glob pattern."""
         matches = self._system.globStatus(self._entry(pattern))
@@ -68,7 +72,7 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry that this run has written its final name, which must still be free."""
+        """Give an entry another name, which must still be free."""
         target = self._entry(new_name)
         if self._system.exists(target) or not self._system.rename(self._entry(name), target):
             raise UnsafeWriteError(f"another writer has created {self.child(new_name)}")

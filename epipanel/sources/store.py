@@ -20,6 +20,7 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epipanel.errors import EpipanelError, UnsafeWriteError
@@ -27,8 +28,11 @@ from epipanel.session import concurrently, small_frame
 from epipanel.sources.csv_files import WRITE_OPTIONS, read_written_csv
 from epipanel.sources.files import Folder
 
-# Appends are rewritten as one folder at this many, so that commits and listings stay small.
-MAX_FOLDERS = 256
+# At this many folders the newest are merged, so that commits, listings and reads stay small.
+MAX_FOLDERS = 32
+# A folder takes part in a merge only if the later ones together have this share of its size. A row
+# is therefore rewritten only a logarithmic number of times, and small appends spare a large table.
+_MERGED_FROM_SHARE = 0.5
 
 _COMMITS = "_commits"
 _VERSION_PREFIX = "version-"
@@ -65,6 +69,10 @@ class StoredTable:
         """Whether any write has completed."""
         return self._current().number > 0
 
+    def version(self) -> int:
+        """A number that grows with every completed write."""
+        return self._current().number
+
     def was_begun(self) -> bool:
         """Whether any write has started, even one that never completed."""
         return self._folder.last_match(f"{_VERSION_PREFIX}[0-9]*-????????") is not None
@@ -132,18 +140,39 @@ class StoredTable:
             verify(self._load(commit))
         return self._commit(replace(commit, notes=notes or {}))
 
+    def replace_sifted(self, frame: DataFrame, refused: str) -> StoredTable:
+        """Replace the table and its quarantine from a single pass over ``frame``.
+
+        Where the struct column ``refused`` is not null, it goes to the quarantine instead of its
+        row.
+        """
+        sifted = frame.withColumn("accepted", F.isnull(refused))
+        commit = self._write(self._current(), sifted, "parquet", "accepted", None)
+        (version,) = commit.folders
+        self.quarantine.replace(self._load(commit).where(~F.col("accepted")).select(f"{refused}.*"))
+        if "accepted=true" not in self._folder.names(version):
+            return self.replace(frame.drop(refused).limit(0))
+        schema = frame.drop(refused).schema.jsonValue()
+        return self._commit(replace(commit, folders=[f"{version}/accepted=true"], schema=schema))
+
     def append(
-        self, frame: DataFrame, batch: int | None = None, *, refused: DataFrame | None = None
+        self,
+        frame: DataFrame,
+        batch: int | None = None,
+        *,
+        refused: DataFrame | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StoredTable:
         """Add rows to the table, and ``refused`` ones to its quarantine.
 
-        A streaming ``batch`` that has been added before is skipped.
+        A streaming ``batch`` that has been added before is skipped. When folders are merged,
+        ``condense`` may drop those of their rows that others have superseded.
         """
         if batch is not None and self.has_batch(batch):
             return self
         current = self._current()
         if len(current.folders) >= MAX_FOLDERS:
-            current = self.replace(self.read(), current.file_format)._current()
+            current = self._merge_newest(current, condense)
         writes = [lambda: self._write(current, frame, current.file_format, None, batch)]
         if refused is not None:
             writes.append(lambda: self.quarantine.append(refused, batch))
@@ -178,6 +207,19 @@ class StoredTable:
             self._refuse_place_of_other_data()
         return self._folder.child(f"{_VERSION_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}")
 
+    def _merge_newest(
+        self, current: _Commit, condense: Callable[[DataFrame], DataFrame] | None
+    ) -> _Commit:
+        sizes = [self._folder.size(name) for name in current.folders]
+        first = len(sizes) - 2
+        while first and sum(sizes[first:]) >= _MERGED_FROM_SHARE * sizes[first - 1]:
+            first -= 1
+        rows = self._load(replace(current, folders=current.folders[first:]))
+        rows = condense(rows) if condense else rows
+        merged = self._write(current, rows, current.file_format, None, None)
+        merged = replace(merged, folders=current.folders[:first] + merged.folders)
+        return self._commit(merged)._current()
+
     def _refuse_place_of_other_data(self) -> None:
         """A new table may neither hide plain files, such as a job's own input, nor join them."""
         foreign = [n for n in self._folder.names() if not n.startswith((_VERSION_PREFIX, _COMMITS))]

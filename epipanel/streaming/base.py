@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,15 +12,15 @@ from epipanel.sources.store import StoredTable
 # The order in which reports count as having arrived.
 ARRIVAL = ("received_at", "row_id")
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie in one folder of shared storage.
 
     After a stop Spark replays the last unfinished batch under its old number. Every table records
     the last batch that it took, so each batch reaches each table exactly once.
+
+    State goes to the store that the session names. ``build_session`` chooses RocksDB, which keeps
+    it off the heap; set ``spark.sql.streaming.stateStore.providerClass`` likewise elsewhere.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,8 +32,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.spark):
-            return writer.foreachBatch(self.process).start()
+        return writer.foreachBatch(self.process).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
@@ -61,19 +58,3 @@ class StreamJob(ABC):
 def rebuild_state(rows: DataFrame) -> None:
     """Compute a replayed batch whose output is already stored: only that commits its state."""
     rows.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a starting query keep its state in RocksDB, not on the heap, unless told otherwise.
-
-    A query copies the session's settings when it starts, so the session is left as it was.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

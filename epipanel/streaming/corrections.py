@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.columns import DAY_KEY
+from epipanel.maintenance.live_table import LiveTable
 from epipanel.maintenance.updates import (
     keyless_rows,
     original_entries,
@@ -13,7 +14,6 @@ from epipanel.maintenance.updates import (
 )
 from epipanel.operators.latest import latest_rows
 from epipanel.streaming.base import StreamJob
-from epipanel.streaming.live_table import LiveTable
 
 
 class LiveVaccinations(StreamJob):

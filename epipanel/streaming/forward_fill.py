@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right, insort
-from collections.abc import Iterator
-from math import isnan
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,48 +23,67 @@ class ForwardFill(StreamJob):
     report: the one with the latest date and, of those, the last to arrive; without any it is 0.
     Rows are never revised. Batches must come in arrival order, but may be cut anywhere.
 
-    The table keeps the reported values beside the filled ones and so is the job's only state.
+    The job's state is the table ``known``: the last reported counts of each location and date.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.cleaned = self.table("cleaned")
+        self.known = self.table("known")
 
     def prepare(self, vaccinations: DataFrame) -> DataFrame:
         return vaccinations.select(*ARRIVAL, *DAY_KEY, *CARRIED_MEASURES)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self.cleaned.has_batch(batch):
-            return
         reports = keyed_reports(rows, ["received_at", *CARRIED_MEASURES]).withColumnsRenamed(
             dict(zip(CARRIED_MEASURES, _REPORTED, strict=True))
         )
-        history = self.cleaned.read() if self.cleaned.exists() else reports.limit(0)
-        filled = _fill_as_known(reports, history.select(reports.columns))
-        self.cleaned.append(filled, batch, refused=keyless_rows(rows))
+        news = _last_reported(reports.dropna(how="all", subset=list(_REPORTED)))
+        # The state is committed last, so a replayed batch never fills from its own later reports.
+        if not self.cleaned.has_batch(batch):
+            history = self.known.read() if self.known.exists() else news.limit(0)
+            self.cleaned.append(_fill_as_known(reports, history), batch, refused=keyless_rows(rows))
+        self.known.append(news, batch, condense=_last_reported)
 
     def result(self) -> DataFrame:
-        return self.cleaned.read().select("row_id", *DAY_KEY, *CARRIED_MEASURES)
+        return self.cleaned.read()
+
+
+def _last_reported(reports: DataFrame) -> DataFrame:
+    """Per location and date, each count's last reported value, and the last arrival of any."""
+    arrival = F.struct(*ARRIVAL)
+    values = (last_present(name, arrival).alias(name) for name in _REPORTED)
+    days = reports.groupBy(*DAY_KEY).agg(F.max(arrival).alias("arrival"), *values)
+    return days.select(*DAY_KEY, "arrival.*", *_REPORTED)
 
 
 def _fill_as_known(reports: DataFrame, history: DataFrame) -> DataFrame:
     """Fill ``reports``, all of which arrived after ``history``.
 
-    The rule looks back along date and arrival at once, which no window can do, so arrivals are
-    replayed in order. A busy location is cut into segments that replay independently.
+    The rule looks back along date and arrival at once, which no single window can do. But the days
+    before a report's own are a few aligned blocks of 1, 2, 4, ... days, as in a Fenwick tree, and
+    within a block a running maximum finds what was known. Nearer blocks come first. All windows
+    share one shuffle, in which a busy location is cut into segments.
     """
+    first, last = reports.agg(F.min("date"), F.max("date")).first()
     segmented = Series.of(reports, ["location"], ARRIVAL).with_segment("segment").rows()
     rows = segmented.unionByName(_known_at_start(segmented, history), allowMissingColumns=True)
     # What was known at the start has no arrival time, and nulls sort first.
-    replay = Window.partitionBy("location", "segment").orderBy(*ARRIVAL)
-    ordered = (
-        rows.withColumns({"opens": F.row_number().over(replay) == 1, "day": F.unix_date("date")})
-        .sortWithinPartitions("location", "segment", *ARRIVAL)
-        .drop("segment")
-    )
-    schema = ordered.withColumns({name: F.col(_REPORTED[0]) for name in CARRIED_MEASURES}).schema
-    filled = ordered.mapInArrow(_replay_arrivals, schema)
-    return filled.where(F.col("row_id").isNotNull()).drop("opens", "day")
+    turn = F.row_number().over(Window.partitionBy("location", "segment").orderBy(*ARRIVAL))
+    rows = rows.withColumns({"turn": turn, "day": F.datediff("date", F.lit(first).cast("date"))})
+
+    block = Window.partitionBy("location", "segment", "block").orderBy("turn")
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    measures = dict(zip(CARRIED_MEASURES, _REPORTED, strict=True))
+    same_day = {name: F.last(raw, ignorenulls=True).over(so_far) for name, raw in measures.items()}
+    rows = rows.withColumn("block", F.col("day")).withColumns(same_day)
+    recency = F.shiftleft(F.col("day").cast("bigint"), 32) + F.col("turn")
+    for level in range((last - first).days.bit_length() if first else 0):
+        takes = F.bit_get("day", F.lit(level)) == 1
+        given = {name: last_present(raw, F.when(~takes, recency)) for name, raw in measures.items()}
+        filled = {name: F.coalesce(name, F.when(takes, given[name].over(so_far))) for name in given}
+        rows = rows.withColumn("block", F.shiftright("day", level + 1)).withColumns(filled)
+    return rows.dropna(subset="row_id").select("row_id", *DAY_KEY, *CARRIED_MEASURES).fillna(0.0)
 
 
 def _known_at_start(segmented: DataFrame, history: DataFrame) -> DataFrame:
@@ -103,24 +117,3 @@ def _known_at_start(segmented: DataFrame, history: DataFrame) -> DataFrame:
         F.sequence("serves_from", serves_until).alias("segment"),
     )
     return standing.withColumn("segment", F.explode("segment"))
-
-
-def _replay_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted segments, remembering per measure one value for each day seen so far."""
-    memories = {name: ([], {}) for name in CARRIED_MEASURES}
-    for batch in batches:
-        steps = list(zip(batch["opens"].to_pandas(), batch["day"].to_pandas(), strict=True))
-        for name, (days, values) in memories.items():
-            reported, filled = batch[f"reported_{name}"].to_pandas(), []
-            for (opens, day), value in zip(steps, reported, strict=True):
-                if opens:
-                    days.clear()
-                    values.clear()
-                if not isnan(value):
-                    if day not in values:
-                        insort(days, day)
-                    values[day] = value
-                known = bisect_right(days, day)
-                filled.append(values[days[known - 1]] if known else 0.0)
-            batch = batch.append_column(name, pa.array(filled, pa.float64()))
-        yield batch

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from epipanel.columns import COVERAGE, DAY_KEY
 from epipanel.functions.coverage import vaccination_level
 from epipanel.functions.numbers import per_100k, positive
+from epipanel.maintenance.live_table import LiveTable
 from epipanel.operators.projection import all_present
 from epipanel.panel import HORIZON, keyed_reports
 from epipanel.streaming.base import StreamJob, rebuild_state
-from epipanel.streaming.live_table import LiveTable
 
 
 class OutcomeJoin(StreamJob):
@@ -26,7 +26,7 @@ class OutcomeJoin(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, horizon: int = HORIZON):
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.outcomes = LiveTable(self.table("outcomes"), DAY_KEY, "batch")
+        self.outcomes = LiveTable(self.table("outcomes"), DAY_KEY, "batch", rising=True)
 
     def prepare(self, vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
         coverage = keyed_reports(vaccinations, [COVERAGE])

@@ -10,7 +10,7 @@ from epipanel.functions.dates import utc_midnight, week_start
 from epipanel.panel import keyed_reports
 from epipanel.session import materialize
 from epipanel.streaming.base import StreamJob
-from epipanel.streaming.live_table import LiveTable
+from epipanel.maintenance.live_table import LiveTable
 
 
 class WeeklyCases(StreamJob):

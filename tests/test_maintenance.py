@@ -63,15 +63,28 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_pat
     assert_rows(stored.stored.quarantine.read(), [(3, "null_date")], "update_id", "reason")
 
 
-def test_a_withdrawn_value_is_carried_nowhere_and_earlier_months_stay_put(spark, tmp_path):
+def test_a_withdrawn_value_is_carried_nowhere_and_other_days_stay_put(spark, tmp_path):
     series = CleanedSeries(spark, str(tmp_path / "series"))
     days = [("A", day(0), 1.0), ("A", day(40), 99.0), ("A", day(80), None), ("B", day(120), 7.0)]
     series.start(reports(spark, days))
-    january, _, _, may = series.stored.folders()
+    (base,) = series.stored.folders()
     series.apply(updates(spark, [(1, "A", day(40), None, True)]))
     expected = [(day(0), 1), (day(80), 1), (day(120), 7)]
     assert_rows(series.read(), expected, "date", "people_vaccinated")
-    assert {january, may} < set(series.stored.folders())
+    kept, layer = series.stored.folders()
+    assert kept == base
+    assert_rows(series.stored.read([layer]), [(day(40),), (day(80),)], "date")
+
+
+@pytest.mark.parametrize("kind", [VaccinationTable, CleanedSeries])
+def test_an_update_across_all_months_writes_only_its_own_rows(spark, tmp_path, kind):
+    stored = kind(spark, str(tmp_path / "table"))
+    stored.start(reports(spark, [(name, day(n), 1.0) for name in "AB" for n in range(360)]))
+    (base,) = stored.stored.folders()
+    stored.apply(updates(spark, [(n, "A", day(30 * n), 2.0, False) for n in range(12)]))
+    kept, layer = stored.stored.folders()
+    assert (kept, stored.stored.read([layer]).count()) == (base, 12)
+    assert stored.read().agg(F.sum("people_vaccinated")).first()[0] == 732
 
 
 def test_a_backfill_rewrites_only_the_months_it_touches(spark, tmp_path):

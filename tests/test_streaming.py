@@ -1,6 +1,7 @@
 """Streaming jobs, fed file by file and stopped between the commits of one batch."""
 
 import random
+import re
 import uuid
 
 import pyarrow.parquet as pq
@@ -14,10 +15,19 @@ from epipanel.streaming import jobs
 from epipanel.streaming.corrections import LiveVaccinations
 from epipanel.streaming.file_ingest import FileIngest
 from epipanel.streaming.forward_fill import ForwardFill
-from epipanel.streaming.live_table import LiveTable
+from epipanel.maintenance.live_table import LiveTable
 from epipanel.streaming.monitoring import CoverageMilestones
 from epipanel.streaming.weekly_cases import WeeklyCases
-from tests.support import arrow_table, assert_rows, day, instant, stop_at_commit, write_files
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    day,
+    instant,
+    physical_plan,
+    stop_at_commit,
+    stored_frames,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -238,9 +248,30 @@ def test_delays_and_restatements_are_counted_once(spark, land, output, after):
 
 
 def test_layers_are_folded_without_forgetting_batches(spark, output, monkeypatch):
-    monkeypatch.setattr("epipanel.streaming.live_table.MAX_LAYERS", 2)
+    monkeypatch.setattr("epipanel.sources.store.MAX_FOLDERS", 3)
     live = LiveTable(StoredTable(spark, output), ["key"], "turn")
     for batch in range(6):
         live.upsert(small_frame(spark, [(batch % 4, batch)], "key int, turn int"), batch)
         assert len(live.stored.folders()) <= 3 and live.stored.has_batch(batch)
     assert_rows(live.read(), [(0, 4), (1, 5), (2, 2), (3, 3)])
+
+
+def test_a_hundred_tiny_batches_leave_the_base_untouched(spark, output):
+    live = LiveTable(StoredTable(spark, output), ["key"], "turn", rising=True)
+    live.upsert(spark.range(100_000).selectExpr("id AS key", "0 AS turn"))
+    (base,) = live.stored.folders()
+    for batch in range(1, 101):
+        live.upsert(small_frame(spark, [(batch % 50, batch)], "key bigint, turn int"), batch)
+    assert live.stored.folders()[0] == base and len(live.stored.folders()) <= 32
+    assert live.read().count() == 100_000
+    assert_rows(live.read().where("key < 50"), [(batch % 50, batch) for batch in range(51, 101)])
+
+
+def test_filling_needs_neither_python_nor_its_own_output(spark, land, output):
+    with stored_frames(spark) as stored:
+        for n in range(2):
+            landing = land("vaccinations", "row_id location date", [(n, "A", day(n))])
+            jobs.watch_forward_fill(spark, landing, output)
+    for frame in (*stored["written"], *stored["checkpointed"]):
+        assert not re.search("Python|Pandas|Arrow", physical_plan(frame))
+        assert not any("/cleaned/" in name for name in frame.inputFiles())

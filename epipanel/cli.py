@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.catalog import library_queries
 from epipanel.errors import EpipanelError
+from epipanel.functions.csv_text import STANDARD, Conventions
 from epipanel.maintenance import jobs as maintenance
 from epipanel.plans import exports, jobs, staged_run
 from epipanel.session import build_session
+from epipanel.sources.inputs import open_rows
+from epipanel.sources.releases import publish_release
 from epipanel.sources.store import StoredTable
 from epipanel.streaming import jobs as streaming
 from epipanel.warehouse import loader
@@ -40,10 +43,17 @@ def list_folders(spark: SparkSession, output: str, superseded: bool = False) ->
     return table.superseded_folders() if superseded else table.folders()
 
 
+def release_output(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Publish any table, such as another job's output, as plain CSV files at a stable path."""
+    return publish_release(open_rows(spark, source, position=None), output)
+
+
 COMMANDS: dict[str, Callable] = {
     "query": run_query,
     "folders": list_folders,
     "one-shot": jobs.build_one_shot_table,
+    "release-one-shot": jobs.release_one_shot_table,
+    "release": release_output,
     "corrected-table": jobs.build_corrected_table,
     "run-stages": staged_run.run_stages,
     "clean": jobs.clean_vaccinations,
@@ -51,6 +61,7 @@ COMMANDS: dict[str, Callable] = {
     "combine-cases": jobs.combine_case_files,
     "staged-table": jobs.build_staged_table,
     "load-deliveries": jobs.load_deliveries,
+    "load-cells": jobs.load_cells,
     "clean-deliveries": jobs.clean_deliveries,
     "export": exports.export_reports,
     "export-sorted": exports.export_sorted_panel,
@@ -78,6 +89,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in library_queries().items():
             print(f"{name:32}{_summary(query)}")
         return 0
+    if spellings := {name: options.pop(name) for name in vars(STANDARD) if name in options}:
+        options["conventions"] = Conventions(**spellings)
     try:
         _report(COMMANDS[command](SparkSession.getActiveSession() or build_session(), **options))
     except EpipanelError as error:
@@ -95,10 +108,18 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+            for option, settings in _options(parameter).items():
+                command.add_argument("--" + option.replace("_", "-"), **settings)
     return parser
 
 
+def _options(parameter: inspect.Parameter) -> dict[str, dict]:
+    if parameter.default is not STANDARD:
+        return {parameter.name: _option(parameter)}
+    listed = {"nargs": "+", "help": "default: %(default)s"}
+    return {name: {**listed, "default": values} for name, values in vars(STANDARD).items()}
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     if parameter.default is parameter.empty:
         return {"required": True}

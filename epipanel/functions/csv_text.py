@@ -6,6 +6,9 @@ that have to be validated line by line, each against its own header, use these i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,17 @@ _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DATE_DIGITS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+@dataclass(frozen=True)
+class Conventions:
+    """How a sender writes dates, as Spark patterns, and missing values. Empty is always missing."""
+
+    date_formats: Sequence[str] = (ISO_DATE,)
+    missing_tokens: Sequence[str] = MISSING_TOKENS
+
+
+STANDARD = Conventions()
+
+
 def split_fields(line: Column | str) -> Column:
     """The fields of a line without their outer quotes; null if the quoting is broken.
 
@@ -48,10 +62,10 @@ def quote(text: Column | str) -> Column:
     return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
 
 
-def unless_missing(text: Column | str) -> Column:
+def unless_missing(text: Column | str, conventions: Conventions = STANDARD) -> Column:
     """The text, or null if it spells a missing value."""
     text = as_column(text)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin("", *conventions.missing_tokens), text)
 
 
 def parse_number(text: Column | str) -> Column:
@@ -72,17 +86,32 @@ def parse_iso_date(text: Column | str) -> Column:
     return F.when(text.rlike(_DATE_DIGITS), text.try_cast("date"))
 
 
-def parse_cell(cell: Column | str, kind: str, date_format: str = ISO_DATE) -> Column:
+def parse_date(text: Column | str, conventions: Conventions = STANDARD) -> Column:
+    """A real date in the first of the date formats that fits, without any time of day; or null."""
+
+    def in_format(pattern: str) -> Column:
+        if pattern == ISO_DATE:
+            return parse_iso_date(text)
+        date = F.try_to_date(as_column(text), pattern)
+        return F.when(F.year(date).between(1, 9999), date)
+
+    return F.coalesce(*map(in_format, conventions.date_formats))
+
+
+def parse_cell(cell: Column | str, kind: str, conventions: Conventions = STANDARD) -> Column:
     """A text cell as the SQL type ``kind``, null if it spells a missing value.
 
     Text in place of a number gives null too, but a malformed date fails the job.
     """
-    text = unless_missing(cell)
+    text = unless_missing(cell, conventions)
+    # None of the usual tokens is a number, so numbers need not be compared with them.
+    digits = cell if set(conventions.missing_tokens) <= set(MISSING_TOKENS) else text
     if kind == "double":
-        return parse_number(cell)
+        return parse_number(digits)
     if kind == "bigint":
-        return F.coalesce(parse_integer(cell), to_bigint(parse_number(cell)))
+        return F.coalesce(parse_integer(digits), to_bigint(parse_number(digits)))
     if kind == "date":
-        malformed = F.raise_error(F.concat(F.lit(f"not a {date_format} date: "), text))
-        return F.when(text.isNotNull(), F.coalesce(F.try_to_date(text, date_format), malformed))
+        complaint = F.lit(f"not a {' or '.join(conventions.date_formats)} date: ")
+        date = F.coalesce(parse_date(text, conventions), F.raise_error(F.concat(complaint, text)))
+        return F.when(text.isNotNull(), date)
     return text.cast(kind)

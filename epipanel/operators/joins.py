@@ -29,7 +29,7 @@ def fits_broadcast(stored: DataFrame) -> bool:
     setting = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
     limit = int(number) * 1024 ** " kmgtp".index(unit or " ")
-    varying = [name for name, kind in stored.dtypes if kind == "string" or "<" in kind]
+    varying = [name for name, kind in stored.dtypes if kind in ("string", "binary") or "<" in kind]
     lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
     row_bytes = sum(lengths, F.lit(8 + 8 * len(stored.columns)))
     return limit > 0 and stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
@@ -75,6 +75,17 @@ def salted_join(
     return joined.where(matched | original).drop("_salt", "_left_copy", "_right_copy")
 
 
+def is_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str) -> bool:
+    """Whether, by a sample, one value of the key ``by`` has too many rows in or after the join."""
+    samples = {"left": sample_keys(left, keys), "right": sample_keys(right, keys)}
+    sides = (F.sum(F.when(F.col("_side") == side, F.col("rows"))) for side in samples)
+    # A key that is sampled once on each side is no sign of repeats that multiply.
+    left_repeats, right_repeats = (rows - F.max("rows") for rows in sides)
+    rows = F.sum("rows") + F.zeroifnull(left_repeats * right_repeats)
+    sizes = stack_labelled(samples, "_side").groupBy(*keys).agg(rows.alias("rows"))
+    return not hottest(sizes.groupBy(by).agg(F.sum("rows").alias("rows"))).isEmpty()
+
+
 def _hot_key_splits(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame | None:
     """For each key with too many joined rows: which side to split, into how many pieces."""
     spark = sides["left"].sparkSession

@@ -57,6 +57,11 @@ class Series:
             segmented = segmented.repartitionByRange(*_ascending(ranges))
         return cls(segmented, keys, order, is_cut, sort)
 
+    @classmethod
+    def of_short(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """As :meth:`of`, where no series is known to need cutting. The input is scanned once."""
+        return cls(frame.withColumn(_SEGMENT, F.lit(UNCUT)), keys, order, None)
+
     def forward_fill(self, columns: Sequence[str]) -> Series:
         """Replace each null in ``columns`` by the series' nearest earlier value, however far back.
 

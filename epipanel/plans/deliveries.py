@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.columns import VACCINATION_MEASURES
-from epipanel.operators.projection import require_columns, wide_to_long
-from epipanel.session import small_frame
+from epipanel.functions.csv_text import (
+    STANDARD,
+    Conventions,
+    field_text,
+    parse_cell,
+    parse_number,
+    unless_missing,
+)
+from epipanel.operators.projection import (
+    computed_once,
+    require_columns,
+    stack_labelled,
+    wide_to_long,
+)
+from epipanel.session import materialize, small_frame
 from epipanel.sources.csv_lines import (
     LINE_COLUMNS,
     REJECTED_SCHEMA,
     accepted,
     check_long_lines,
     check_wide_lines,
+    headed_cells,
     rejected,
     wide_entries,
 )
@@ -28,24 +42,72 @@ _TYPES = {
 
 
 def parse_deliveries(
-    lines: DataFrame, origin: Sequence[str] = ("line_id", "file_name")
+    lines: DataFrame,
+    origin: Sequence[str] = ("line_id", "file_name"),
+    conventions: Conventions = STANDARD,
 ) -> tuple[DataFrame, DataFrame]:
     """The typed reports of a lines table, each with its origin, and the lines that were refused."""
-    checked = check_long_lines(lines, _TYPES)
+    checked = check_long_lines(lines, _TYPES, conventions)
     columns = [*origin, "location", "iso_code", "date", *VACCINATION_MEASURES]
     return accepted(checked).select(*columns), rejected(checked)
 
 
-def read_matrix(matrix: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
+def read_matrix(
+    matrix: DataFrame, value: str, conventions: Conventions = STANDARD
+) -> tuple[DataFrame, DataFrame]:
     """One entry per cell of a wide matrix, and the lines that were refused.
 
     ``matrix`` is a lines table, or a table that already has ``date`` and a column per location.
     """
     if set(LINE_COLUMNS) <= set(matrix.columns):
-        checked = check_wide_lines(matrix)
-        return wide_entries(checked, value), rejected(checked)
+        checked = check_wide_lines(matrix, conventions)
+        return wide_entries(checked, value, conventions), rejected(checked)
     require_columns(matrix, ["date"], f"the matrix of {value}")
-    dated = matrix.withColumn("date", F.col("date").cast("date"))
-    entries = wide_to_long(dated, ["date"], "location", value)
-    nothing = small_frame(matrix.sparkSession, [], REJECTED_SCHEMA)
-    return entries.withColumn("line_id", F.xxhash64(value)), nothing
+    date = F.col("date").cast("date")
+    if dict(matrix.dtypes)["date"] == "string":
+        date = parse_cell("date", "date", conventions)
+    # Rows can be equal in every cell. A stored id lets even those be spread over tasks.
+    keys = {"date": date, "line_id": F.monotonically_increasing_id()}
+    entries = wide_to_long(materialize(matrix.withColumns(keys)), list(keys), "location", value)
+    return entries, small_frame(matrix.sparkSession, [], REJECTED_SCHEMA)
+
+
+def measure_cells(
+    long: Mapping[str, DataFrame],
+    wide: Mapping[str, tuple[DataFrame, str]],
+    conventions: Conventions = STANDARD,
+) -> tuple[DataFrame, DataFrame]:
+    """Every measure cell of some named lines tables, and the lines that were refused.
+
+    Each ``wide`` table comes with the measure that it holds. A cell's ``status`` tells a 'number'
+    from a gap that the sender declared, 'missing', and from anything else, 'spoiled'.
+    """
+    checked, cells, header = {}, {}, F.col("cell.names")
+    for source, lines in long.items():
+        checked[source] = check_long_lines(
+            lines, {"location": "string"}, conventions, names=F.transform("names", _if_measure)
+        )
+        rows = accepted(checked[source]).select("line_id", "location", "date", headed_cells())
+        cells[source] = rows.withColumn("measure", header).dropna(subset="measure")
+    for source, (lines, measure) in wide.items():
+        checked[source] = check_wide_lines(lines, conventions)
+        rows = accepted(checked[source]).select("line_id", "date", headed_cells()).where("slot > 0")
+        cells[source] = rows.withColumns({"location": header, "measure": F.lit(measure)})
+
+    text = computed_once(unless_missing(field_text(F.col("cell.fields")), conventions))
+    status = F.when(F.isnull("text"), "missing").when(F.isnull("value"), "spoiled")
+    described = (
+        stack_labelled(cells)
+        .withColumn("text", text)
+        .withColumns({"position": F.col("slot") + 1, "value": parse_number("text")})
+        .withColumn("status", status.otherwise("number"))
+    )
+    columns = ("source", "line_id", "position", "location", "date", "measure", "value", "status")
+    refused = stack_labelled({source: rejected(lines) for source, lines in checked.items()})
+    return described.select(*columns), refused
+
+
+def _if_measure(name: Column, slot: Column) -> Column:
+    """A header's name if it is the first to name one of the vaccination measures."""
+    is_first = F.array_position("names", name) == slot + 1
+    return F.when(name.isin(*VACCINATION_MEASURES) & is_first, name)

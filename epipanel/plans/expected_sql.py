@@ -1,11 +1,14 @@
 """Plain DuckDB SQL for what the batch jobs and exports return."""
 
-from epipanel.columns import CLEANED_MEASURES
+from epipanel.columns import CLEANED_MEASURES, VACCINATION_MEASURES
 from epipanel.expected_sql import REPORTS, cleaned, each, level
 from epipanel.sources.expected_sql import (
+    LENIENT_TOKENS,
     NEW_CASE_LINES,
     TOTAL_CASE_LINES,
     VACCINATION_LINES,
+    lenient_fields,
+    number,
     present,
 )
 
@@ -61,6 +64,36 @@ STAGED_ANALYSIS_TABLE = f"WITH {ENRICHED}, {COMBINED}, {STAGED} SELECT * FROM st
 
 ONE_SHOT_ANALYSIS_TABLE = f"WITH {ENRICHED}, {ONE_SHOT} SELECT * FROM one_shot"
 
+_RELEASE = f"""
+    WITH {ENRICHED}, {ONE_SHOT}
+    SELECT nullif(location, '') AS location, vaccination_level, count(*) AS row_count,
+           max(date) AS last_date, {each("sum(@) AS @", ["new_cases", "future_new_cases"])}
+    FROM one_shot GROUP BY 1, 2"""
+_EARLY = "@ AS (FROM main.@ WHERE received_at < TIMESTAMPTZ '2021-10-01 00:00:00+00')"
+
+REPUBLISH_ANALYSIS_TABLE = f"""
+SELECT 1 AS release, * FROM (WITH {each(_EARLY, ["vaccinations", "indicators"])} FROM ({_RELEASE}))
+UNION ALL SELECT 2, * FROM ({_RELEASE})"""
+
+LOAD_FILES_WITH_CONVENTIONS = f"""
+WITH {lenient_fields("vaccination_lines", "list_position(h.fields, 'date')")},
+    {lenient_fields("new_case_lines", "1")}, {lenient_fields("total_case_lines", "1")},
+    cells AS (
+        SELECT source, line_id, position, if(place IN {LENIENT_TOKENS}, NULL, place) AS location,
+               date, name AS measure, cell
+        FROM (SELECT *, fields[list_position(names, 'location')] AS place
+              FROM vaccination_lines_fields)
+        WHERE name IN ({each("'@'", VACCINATION_MEASURES)})
+          AND position = list_position(names, name)
+        UNION ALL SELECT source, line_id, position, name, date, 'new_cases', cell
+        FROM new_case_lines_fields WHERE position > 1
+        UNION ALL SELECT source, line_id, position, name, date, 'total_cases', cell
+        FROM total_case_lines_fields WHERE position > 1)
+SELECT * EXCLUDE (cell), {number("cell")} AS value,
+       CASE WHEN cell IN {LENIENT_TOKENS} THEN 'missing'
+            WHEN value IS NULL THEN 'spoiled' ELSE 'number' END AS status
+FROM cells"""
+
 CORRECTED_ANALYSIS_TABLE = f"""
 WITH {REPORTS},
     carried AS (

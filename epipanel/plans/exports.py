@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.columns import DAY_KEY
-from epipanel.functions.csv_text import quote
-from epipanel.operators.projection import all_present, select_finite
+from epipanel.functions.csv_text import quote, unless_missing
+from epipanel.operators.projection import all_present, columns_of_type, select_finite
 from epipanel.operators.series import Series
 from epipanel.panel import current_days
 from epipanel.session import materialize, task_count
-from epipanel.sources.csv_files import read_csv
 from epipanel.sources.file_order import number_records, with_origin
 from epipanel.sources.inputs import Source, open_rows
 from epipanel.sources.store import StoredTable
@@ -30,9 +29,9 @@ def export_reports(spark: SparkSession, reports: Source, output: str) -> StoredT
 
 def import_reports(export: StoredTable) -> DataFrame:
     """Read an export as any CSV input is read: by name, with 'NA' and its kin as null."""
-    (folder,) = export.folders()
-    types = dict(export.read().dtypes)
-    return read_csv(export.spark, folder, types, multiline=True, line_end="\n")
+    rows = export.read()
+    texts = columns_of_type(rows, "string")
+    return rows.withColumns({name: unless_missing(name) for name in texts})
 
 
 def export_sorted_panel(spark: SparkSession, reports: Source, output: str) -> StoredTable:

@@ -5,11 +5,22 @@ Each runs its job in full, into a fresh scratch folder, and returns what the job
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epipanel.functions.csv_text import ISO_DATE, MISSING_TOKENS, Conventions
 from epipanel.plans import exports, jobs, stages
 from epipanel.session import materialize, scratch_folder
 from epipanel.sources.inputs import read_case_lines, read_reports, read_table
+from epipanel.sources.store import StoredTable
+
+FIRST_RELEASE_CUTOFF = datetime(2021, 10, 1, tzinfo=UTC)
+LENIENT = Conventions(
+    date_formats=(ISO_DATE, "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy", "yyyyMMdd"),
+    missing_tokens=(*MISSING_TOKENS, "null", "unknown", "-"),
+)
 
 
 def clean_vaccination_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +47,7 @@ def staged_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     vaccinations, indicators = read_reports(spark, data_dir)
     enriched = stages.attach_population(stages.clean_series(vaccinations), indicators)
     cases, _ = jobs.read_case_matrices(spark, *read_case_lines(spark, data_dir))
+    cases = StoredTable(spark, scratch_folder(spark, "cases")).replace(cases).read()
     return jobs.build_staged_table(spark, enriched, cases, scratch_folder(spark, "staged")).read()
 
 
@@ -45,6 +57,26 @@ def one_shot_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_one_shot_table(spark, *read_reports(spark, data_dir), output).read()
 
 
+def republish_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain CSV reader finds at one path after each of two releases of the table."""
+    path = f"{scratch_folder(spark, 'releases')}/analysis"
+
+    def release(number: int, reports: list[DataFrame]) -> DataFrame:
+        schema = jobs.release_one_shot_table(spark, *reports, path).schema
+        dialect = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+        rows = spark.read.csv(path, schema, recursiveFileLookup=True, **dialect)
+        summary = rows.groupBy(F.lit(number).alias("release"), "location", "vaccination_level").agg(
+            F.count("*").alias("row_count"),
+            F.max("date").alias("last_date"),
+            *(F.sum(name).alias(name) for name in ("new_cases", "future_new_cases")),
+        )
+        return materialize(summary)
+
+    reports = read_reports(spark, data_dir)
+    early = [table.where(F.col("received_at") < FIRST_RELEASE_CUTOFF) for table in reports]
+    return release(1, early).union(release(2, reports))
+
+
 def corrected_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table with one row per day, a calendar look-ahead and no invented zeros."""
     output = scratch_folder(spark, "corrected")
@@ -57,6 +89,13 @@ def read_vaccination_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_deliveries(spark, lines, scratch_folder(spark, "deliveries")).read()
 
 
+def load_files_with_conventions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measure cell of all delivered files, under lenient date forms and missing tokens."""
+    lines = read_table(spark, data_dir, "vaccination_lines"), *read_case_lines(spark, data_dir)
+    output = scratch_folder(spark, "cells")
+    return jobs.load_cells(spark, *lines, output, conventions=LENIENT).read()
+
+
 def clean_vaccination_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered vaccination files as one cleaned series per location."""
     lines = read_table(spark, data_dir, "vaccination_lines")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.errors import UnsafeWriteError
+from epipanel.functions.csv_text import STANDARD, Conventions
 from epipanel.operators.projection import stack_labelled
 from epipanel.plans import jobs
-from epipanel.sources.inputs import Source
+from epipanel.sources.files import Folder
+from epipanel.sources.inputs import Source, fingerprint
 from epipanel.sources.store import StoredTable
 
 CLEANED = "clean_vaccination_series"
@@ -36,12 +40,14 @@ def run_stages(
     output: str,
     file_format: str = "parquet",
     until: str = ANALYSIS,
+    conventions: Conventions = STANDARD,
 ) -> dict[str, StageResult]:
     """Run the four stages, each into its own folder of ``output``, skipping completed ones.
 
     Later stages read the stored outputs of earlier ones, and a stage counts as completed only
     once its output is committed, so calling this again after a failure finishes the run.
-    ``until`` names the last stage to run. New inputs need a new ``output`` folder.
+    ``until`` names the last stage to run. New inputs need a new ``output`` folder: a completed
+    stage is refused if its inputs have changed since, though not if they have merely been removed.
     """
     if until not in STAGES:
         raise ValueError(f"unknown stage {until!r}; the stages are {', '.join(STAGES)}")
@@ -56,12 +62,26 @@ def run_stages(
     for name in STAGES[: STAGES.index(until) + 1]:
         table = StoredTable(spark, paths[name])
         results[name] = StageResult(table, reused=table.exists())
-        if not results[name].reused:
-            job, inputs = steps[name]
-            job(spark, *inputs, paths[name], file_format)
+        job, inputs = steps[name]
+        raw = [each for each in inputs if not (isinstance(each, str) and each in paths.values())]
+        basis = [json.dumps(vars(conventions)), *(fingerprint(spark, given) for given in raw)]
+        attempts = Folder(spark, f"{output}/_inputs/{name}")
+        if results[name].reused:
+            _require_same_basis(attempts, basis, table)
+        else:
+            attempts.create_text(f"{len(attempts.names()):06d}.json", json.dumps(basis))
+            job(spark, *inputs, paths[name], file_format, conventions=conventions)
     return results
 
 
+def _require_same_basis(attempts: Folder, basis: list[str | None], table: StoredTable) -> None:
+    """Fail unless the last attempt, which completed the stage, had these inputs and settings."""
+    last = attempts.last_match("*.json")
+    recorded = json.loads(attempts.read_text(last)) if last else [None] * len(basis)
+    if any(now not in (None, then) for now, then in zip(basis, recorded, strict=True)):
+        raise UnsafeWriteError(f"{table.path} was made from other inputs; choose a new output")
+
+
 def describe_run(results: dict[str, StageResult]) -> DataFrame:
     """One row per stage: the size and date range of its output, and whether it was reused."""
     summaries = {

@@ -31,7 +31,7 @@ from epipanel.functions.coverage import (
     vaccination_level,
 )
 from epipanel.functions.numbers import finite, per_100k
-from epipanel.operators.joins import lookup_join, salted_join
+from epipanel.operators.joins import is_skewed, lookup_join, salted_join
 from epipanel.operators.projection import existing_columns, require_columns, select_finite
 from epipanel.operators.series import Series
 from epipanel.panel import (
@@ -92,12 +92,15 @@ def staged_table(enriched: DataFrame, cases: DataFrame, horizon: int = HORIZON)
     """
     require_columns(enriched, ["row_id", *DAY_KEY, COVERAGE, "population"], "enriched vaccinations")
     require_columns(cases, [*DAY_KEY, *CASE_COLUMNS], "combined cases")
-    # Case entries can be equal in every column. A stored id lets even those be spread over tasks.
     entries = select_finite(cases, [*DAY_KEY, *CASE_COLUMNS])
-    entries = materialize(entries.withColumn("case_id", F.monotonically_increasing_id()))
-    joined = salted_join(enriched, entries, DAY_KEY, "inner", left_id="row_id", right_id="case_id")
-    series = _looking_ahead(joined, ["date", "row_id", *CASE_COLUMNS, "case_id"], horizon)
-    table = _with_outcomes(series.rows())
+    order = ["date", "row_id", *CASE_COLUMNS]
+    if is_skewed(enriched, entries, DAY_KEY, "location"):
+        # Case entries can be equal in every column. A stored id spreads even those over tasks.
+        entries = materialize(entries.withColumn("case_id", F.monotonically_increasing_id()))
+        series = _skewed_series(enriched, entries, "inner", [*order, "case_id"])
+    else:
+        series = Series.of_short(enriched.join(entries, list(DAY_KEY)), ["location"], order)
+    table = _with_outcomes(series.lead("new_cases", horizon, "future_new_cases").rows())
     wanted = [*DAY_KEY, *CLEANED_MEASURES, "population", *UNVACCINATED_COLUMNS, *CASE_COLUMNS]
     return table.select(*existing_columns(table, wanted), *_OUTCOME_COLUMNS)
 
@@ -111,10 +114,15 @@ def one_shot_table(
     """
     require_columns(indicators, ["row_id", *DAY_KEY, "population", *CASE_COLUMNS], "indicators")
     require_columns(vaccinations, ["people_vaccinated", COVERAGE], "vaccination reports")
+    reports, cases = _wanted_measures(vaccinations, "row_id"), _case_reports(indicators)
+    order = ["date", "row_id", "case_id"]
+    if is_skewed(reports, cases, DAY_KEY, "location"):
+        series = _skewed_series(reports, cases, "left", order)
+    else:
+        series = Series.of_short(reports.join(cases, list(DAY_KEY), "left"), ["location"], order)
     # A left join only repeats reports, so filling after it gives the same values as filling before
     # it, and shares its shuffle with the look-ahead.
-    joined = with_same_day_cases(_wanted_measures(vaccinations, "row_id"), indicators, "left")
-    cleaned = _cleaned(_looking_ahead(joined, ["date", "row_id", "case_id"], horizon))
+    cleaned = _cleaned(series.lead("new_cases", horizon, "future_new_cases"))
     table = _with_outcomes(attach_population(cleaned, indicators))
     wanted = [*DAY_KEY, *CLEANED_MEASURES, "population", *CASE_COLUMNS, *UNVACCINATED_COLUMNS]
     return table.select(*existing_columns(table, wanted), *_OUTCOME_COLUMNS).fillna(0.0)
@@ -122,8 +130,7 @@ def one_shot_table(
 
 def with_same_day_cases(reports: DataFrame, indicators: DataFrame, how: str) -> DataFrame:
     """Pair each vaccination report with every case report of its day, named by ``case_id``."""
-    cases = select_finite(indicators, [*DAY_KEY, "row_id", *CASE_COLUMNS])
-    cases = cases.withColumnRenamed("row_id", "case_id")
+    cases = _case_reports(indicators)
     return salted_join(reports, cases, DAY_KEY, how, left_id="row_id", right_id="case_id")
 
 
@@ -186,9 +193,15 @@ def _cleaned(series: Series) -> DataFrame:
     return filled.fillna(0.0, subset=existing_columns(filled, CLEANED_MEASURES))
 
 
-def _looking_ahead(joined: DataFrame, order: list[str], horizon: int) -> Series:
-    series = Series.of(materialize(joined), ["location"], order)
-    return series.lead("new_cases", horizon, "future_new_cases")
+def _case_reports(indicators: DataFrame) -> DataFrame:
+    cases = select_finite(indicators, [*DAY_KEY, "row_id", *CASE_COLUMNS])
+    return cases.withColumnRenamed("row_id", "case_id")
+
+
+def _skewed_series(reports: DataFrame, cases: DataFrame, how: str, order: list[str]) -> Series:
+    """The same-day join as series. Cutting a hot one takes several passes, so it is stored."""
+    joined = salted_join(reports, cases, DAY_KEY, how, left_id="row_id", right_id="case_id")
+    return Series.of(materialize(joined), ["location"], order)
 
 
 def _with_outcomes(days: DataFrame) -> DataFrame:

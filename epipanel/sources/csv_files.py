@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epipanel.functions.csv_text import (
-    ISO_DATE,
+    STANDARD,
+    Conventions,
     parse_cell,
     parse_integer,
     parse_number,
 )
 from epipanel.functions.numbers import as_column
 from epipanel.operators.projection import columns_of_type
+from epipanel.sources.csv_records import lines_are_records, read_records
 from epipanel.sources.file_order import number_records, with_origin
 
 # The types that a text column can turn out to have, from the narrowest to the widest.
@@ -50,31 +52,30 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     *,
     columns: Collection[str] | None = None,
-    date_format: str = ISO_DATE,
+    conventions: Conventions = STANDARD,
     position: str | None = None,
-    multiline: bool | None = None,
-    line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV files, giving the columns named in ``types`` their type and leaving others text.
 
-    The usual spellings of a missing value become null, as does text in a numeric column. A
-    malformed date, or a file whose header differs from the others, fails the read.
+    The spellings of a missing value become null, as does text in a numeric column. Broken quoting,
+    a record with too few or too many fields, a malformed date, or a file whose header differs from
+    the others fails the read, so no row is ever lost or shifted. Cells may hold line breaks.
 
     Given ``columns``, all others are skipped. ``position`` names a column that numbers the rows in
-    file order unless the files bring their own. ``multiline`` says whether cells hold line breaks,
-    which stops files from being split over tasks; by default a scan finds that out. ``line_end``
-    is detected unless given.
+    file order unless the files bring their own.
     """
-    if multiline is None:
-        multiline = _has_open_quote(spark, path)
-    reader = spark.read.options(**_READ_OPTIONS)
-    text = reader.csv(path, multiLine=multiline, lineSep=line_end)
-    types = types or {}
+    text, types = spark.read.options(**_READ_OPTIONS).csv(path), types or {}
     names = [n for n in text.columns if columns is None or n in columns or n == position]
-    rows = text.select([parse_cell(n, types.get(n, "string"), date_format).alias(n) for n in names])
-    if position is None or position in names:
-        return rows
-    return number_records(with_origin(rows), position).select(position, *map(as_column, names))
+    values = [parse_cell(n, types.get(n, "string"), conventions).alias(n) for n in names]
+    if position in names:
+        position = None
+    if not lines_are_records(spark, path, len(text.columns)):
+        records = read_records(spark, path, text.columns, position)
+        return records.select([position, *values] if position else values)
+    if position is None:
+        return text.select(values)
+    numbered = number_records(with_origin(text.select(values)), position)
+    return numbered.select(position, *map(as_column, names))
 
 
 def infer_numbers(frame: DataFrame) -> DataFrame:
@@ -107,8 +108,3 @@ def read_written_csv(spark: SparkSession, folders: Sequence[str], schema: Struct
     # empty cell remains an empty string.
     options = {**_READ_OPTIONS, "multiLine": "true", "lineSep": "\n", "nullValue": uuid.uuid4().hex}
     return spark.read.schema(schema).options(**options).csv(list(folders))
-
-
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.errors import MalformedInputError
 from epipanel.functions.csv_text import (
+    STANDARD,
+    Conventions,
     field_text,
-    parse_iso_date,
-    parse_number,
+    parse_cell,
+    parse_date,
     split_fields,
     unless_missing,
 )
@@ -75,43 +78,59 @@ def data_lines(lines: DataFrame, **from_header: Column) -> DataFrame:
     return with_header.select("*", fields).withColumn("reason", reason)
 
 
-def check_long_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def check_long_lines(
+    lines: DataFrame,
+    types: Mapping[str, str],
+    conventions: Conventions = STANDARD,
+    **from_header: Column,
+) -> DataFrame:
     """Data lines of long files, with ``date``, ``reason`` and the text or double ``types``.
 
     Columns bind by exact name, to the first if it is repeated; one that a file lacks is null.
+    The lines keep their ``fields``, and take ``from_header`` as :func:`data_lines` does.
     """
     names = ["date", *types]
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in names))
     cells = (F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(names))
+    split = data_lines(lines, places=places, **from_header)
     # As with ``computed_once``, the generator keeps each lookup from being repeated in its uses.
-    bound = data_lines(lines, places=places).select("*", F.inline(F.array(F.struct(*cells))))
+    bound = split.select("*", F.inline(F.array(F.struct(*cells))))
     values = (
-        (parse_number(name) if kind == "double" else field_text(unless_missing(name))).alias(name)
+        parse_cell(field_text(name) if kind == "string" else name, kind, conventions).alias(name)
         for name, kind in types.items()
     )
-    dated = _with_checked_date(bound, unless_missing("date"))
-    return dated.select(*LINE_COLUMNS, "reason", "date", *values)
+    dated = _with_checked_date(bound, F.col("date"), conventions)
+    return dated.select(*LINE_COLUMNS, "reason", "date", *values, "fields", *from_header)
 
 
-def check_wide_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of wide files, with ``date``, ``reason``, ``fields`` and the header ``names``."""
+def check_wide_lines(lines: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
+    """Data lines of wide files, with ``date``, ``reason``, ``fields`` and the header ``names``.
+
+    The date keys a whole line, so only tokens that the caller has chosen can declare it missing.
+    """
+    if set(conventions.missing_tokens) == set(STANDARD.missing_tokens):
+        conventions = replace(conventions, missing_tokens=())
     split = data_lines(lines, names=F.col("names"))
-    return _with_checked_date(split, F.nullif(F.get("fields", 0), F.lit("")))
+    return _with_checked_date(split, F.get("fields", 0), conventions)
 
 
-def wide_entries(checked: DataFrame, value: str) -> DataFrame:
+def wide_entries(checked: DataFrame, value: str, conventions: Conventions = STANDARD) -> DataFrame:
     """One row per accepted wide line and location column, even where the cell is empty."""
-    pairs = F.posexplode(F.arrays_zip("names", "fields")).alias("slot", "cell")
-    cells = accepted(checked).select("line_id", "date", pairs)
+    cells = accepted(checked).select("line_id", "date", headed_cells())
     return cells.where(F.col("slot") > 0).select(
         "line_id",
         "slot",
         "date",
         F.col("cell.names").alias("location"),
-        parse_number(F.col("cell.fields")).alias(value),
+        parse_cell(F.col("cell.fields"), "double", conventions).alias(value),
     )
 
 
+def headed_cells() -> Column:
+    """Generator: each field's ``slot`` from 0, and a ``cell`` of its ``names`` and ``fields``."""
+    return F.posexplode(F.arrays_zip("names", "fields")).alias("slot", "cell")
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked lines that can be loaded."""
     return checked.where(F.col("reason").isNull())
@@ -130,9 +149,9 @@ def fail_on_bad_date(rejected_lines: DataFrame) -> None:
         raise MalformedInputError(f"malformed date in {first.file_name}, line {first.line_no}")
 
 
-def _with_checked_date(split: DataFrame, text: Column) -> DataFrame:
-    dated = split.withColumn("date_text", computed_once(text))
-    dated = dated.withColumn("date", computed_once(parse_iso_date("date_text")))
+def _with_checked_date(split: DataFrame, cell: Column, conventions: Conventions) -> DataFrame:
+    dated = split.withColumn("date_text", computed_once(unless_missing(cell, conventions)))
+    dated = dated.withColumn("date", computed_once(parse_date("date_text", conventions)))
     malformed = F.col("date_text").isNotNull() & F.col("date").isNull()
     return dated.withColumn("reason", F.coalesce("reason", F.when(malformed, "bad_date")))
 

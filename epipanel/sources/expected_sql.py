@@ -18,7 +18,17 @@ def present(text: str) -> str:
     return f"if({text} IN ('', 'NA', 'N/A', 'NULL', 'NaN'), NULL, {text})"
 
 
-def _checked(table: str, date_text: str) -> str:
+def _date(text: str, form: str = "[0-9]{4}-[0-9]{2}-[0-9]{2}", iso: str = r"\0") -> str:
+    """The real date that the text gives in a form, which ``iso`` puts into the usual order."""
+    ordered = f"regexp_replace({text}, '{form}', '{iso}')"
+    fits = f"regexp_full_match({text}, '{form}') AND {ordered} >= '0001'"
+    return f"if({fits}, try_cast({ordered} AS DATE), NULL)"
+
+
+_ISO_DATE = _date("date_text")
+
+
+def _checked(table: str, date_text: str, date: str = _ISO_DATE) -> str:
     """``<table>_split`` holds every line's fields, ``<table>_checked`` each data line's fate."""
     return f"""
     {table}_split AS (
@@ -27,9 +37,7 @@ def _checked(table: str, date_text: str) -> str:
                    FOR f IN regexp_extract_all(line || ',', '{_FIELD},', 1)] END AS fields
         FROM {table}),
     {table}_checked AS (
-        SELECT l.*, h.fields AS names, {date_text} AS date_text,
-               if(regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                  AND date_text >= '0001', try_cast(date_text AS DATE), NULL) AS date,
+        SELECT l.*, h.fields AS names, {date_text} AS date_text, {date} AS date,
                CASE WHEN h.fields IS NULL THEN 'no_header'
                     WHEN l.fields IS NULL THEN 'bad_quoting'
                     WHEN len(l.fields) <> len(h.fields) THEN 'field_count'
@@ -60,3 +68,19 @@ VACCINATION_LINES = f"""
         SELECT line_id, file_name, {each(f"{_NAMED_CELL} AS @", ["location", "iso_code"])}, date,
                {each(f"{number(_NAMED_CELL)} AS @", VACCINATION_MEASURES)}
         FROM vaccination_lines_checked WHERE reason IS NULL)"""
+
+LENIENT_TOKENS = "('', 'NA', 'N/A', 'NULL', 'NaN', 'null', 'unknown', '-')"
+_LENIENT_DATE = f"""coalesce(
+    {_date("date_text", r"(\d{4}-\d\d-\d\d)( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?", r"\1")},
+    {_date("date_text", r"(\d\d)/(\d\d)/(\d{4})", r"\3-\1-\2")},
+    {_date("date_text", r"(\d{4})(\d\d)(\d\d)", r"\1-\2-\3")})"""
+
+
+def lenient_fields(table: str, date_position: str) -> str:
+    """Adds ``<table>_fields``: one row per field of a line that lenient conventions accept."""
+    cell = f"l.fields[{date_position}]"
+    return f"""{_checked(table, f"if({cell} IN {LENIENT_TOKENS}, NULL, {cell})", _LENIENT_DATE)},
+    {table}_fields AS (
+        SELECT '{table}' AS source, line_id, generate_subscripts(names, 1)::INT AS position, date,
+               names, fields, unnest(names) AS name, unnest(fields) AS cell
+        FROM {table}_checked WHERE reason IS NULL)"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from epipanel.columns import COLUMN_TYPES
 from epipanel.errors import EpipanelError
-from epipanel.functions.csv_text import parse_cell
+from epipanel.functions.csv_text import STANDARD, Conventions, parse_cell
+from epipanel.functions.numbers import as_column
 from epipanel.sources.csv_files import read_csv
 from epipanel.sources.csv_lines import read_lines
 from epipanel.sources.files import Folder
@@ -50,6 +51,7 @@ def open_rows(
     source: Source,
     needed: Collection[str] | None = None,
     position: str | None = "row_id",
+    conventions: Conventions = STANDARD,
 ) -> DataFrame:
     """Open a table of reports, with the known columns bound by name and in their usual types.
 
@@ -59,11 +61,13 @@ def open_rows(
     """
     table = _open_typed(spark, source)
     if table is None:
-        return read_csv(spark, source, COLUMN_TYPES, columns=needed, position=position)
+        return read_csv(
+            spark, source, COLUMN_TYPES, columns=needed, conventions=conventions, position=position
+        )
     changes = {
-        name: parse_cell(name, wanted) if kind == "string" else F.col(name).cast(wanted)
+        name: parse_cell(name, to, conventions) if kind == "string" else F.col(name).cast(to)
         for name, kind in table.dtypes
-        if (wanted := COLUMN_TYPES.get(name, kind)) != kind
+        if (to := COLUMN_TYPES.get(name, kind)) != kind
     }
     if position and position not in table.columns and "line_id" in table.columns:
         changes[position] = F.col("line_id")
@@ -80,6 +84,22 @@ def open_lines(spark: SparkSession, source: Source) -> DataFrame:
     return read_lines(spark, source) if table is None else table
 
 
+def fingerprint(spark: SparkSession, source: Source) -> str | None:
+    """A short text that changes whenever the source does; None if nothing lies at its path.
+
+    Files count by name, size and time of change, so they are not read. Tables count by content.
+    """
+    if isinstance(source, DataFrame) or source.startswith(CATALOG_PREFIX):
+        rows = _open_typed(spark, source)
+    elif Folder(spark, source).exists():
+        files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+        rows = files.drop("content")
+    else:
+        return None
+    hashes = F.xxhash64(*map(as_column, rows.columns)).cast("decimal(28)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def _open_typed(spark: SparkSession, source: Source) -> DataFrame | None:
     """The source's rows if it brings its own schema, or None if it is raw text."""
     if isinstance(source, DataFrame):

@@ -6,7 +6,7 @@ The example looks two rows ahead instead of 14, to stay small.
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.errors import MissingColumnsError
+from epipanel.errors import MissingColumnsError, UnsafeWriteError
 from epipanel.functions.coverage import HIGH, LOW, MEDIUM
 from epipanel.plans import jobs, stages
 from epipanel.plans.staged_run import ANALYSIS, CASES, STAGES, describe_run, run_stages
@@ -141,3 +141,13 @@ def test_a_run_that_fails_in_the_third_stage_is_finished_by_the_next(spark, inpu
     assert_rows(describe_run(resumed), summary, "stage", "row_count", "reused")
     straight = run_stages(spark, *inputs, str(tmp_path / "straight"), file_format="csv")
     assert rows_of(resumed[ANALYSIS].table.read()) == rows_of(straight[ANALYSIS].table.read())
+
+
+def test_a_completed_stage_is_not_reused_for_other_inputs(spark, inputs, tmp_path):
+    doses = {"doses.csv": "location,date\nA,2021-01-04\n"}
+    arguments = (write_files(tmp_path / "new", doses), *inputs[1:], str(tmp_path / "run"))
+    run_stages(spark, *arguments, until=STAGES[0])
+    assert run_stages(spark, *arguments, until=STAGES[0])[STAGES[0]].reused
+    write_files(tmp_path / "new", {"doses.csv": doses["doses.csv"] + "B,2021-01-04\n"})
+    with pytest.raises(UnsafeWriteError, match="other inputs"):
+        run_stages(spark, *arguments)

@@ -9,14 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epipanel.errors import EpipanelError, MalformedInputError
-from epipanel.functions.csv_text import MISSING_TOKENS
+from epipanel.functions.csv_text import MISSING_TOKENS, Conventions
 from epipanel.plans import exports, jobs
 from epipanel.session import small_frame
 from epipanel.sources.csv_files import infer_numbers, read_csv
 from epipanel.sources.csv_lines import read_lines
 from epipanel.sources.inputs import open_rows
 from epipanel.sources.store import StoredTable
-from tests.support import assert_rows, assert_same_table, day, settings, write_files
+from tests.support import assert_rows, assert_same_table, day, settings, stored_frames, write_files
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
 
@@ -44,6 +44,57 @@ def test_line_breaks_inside_cells_are_detected(spark, tmp_path):
     assert_rows(read_csv(spark, folder, position="n"), [(1, "one\ntwo", "x"), (2, "three", "y")])
 
 
+@pytest.mark.parametrize(
+    ("line", "problem"),
+    [
+        ('A,2021-01-03,1,5.0,"oops', "broken quoting"),
+        ('A,2021-01-03,1,5.0,o"ops', "broken quoting"),
+        ('A,2021-01-03,1,5.0,"one\nA,2021-01-04,1,5.0,"two', "broken quoting"),
+        ("A,2021-01-03,1,204,5.0,x", "6 fields instead of 5"),
+        ("A,2021-01-03,1", "3 fields instead of 5"),
+    ],
+)
+def test_a_damaged_record_fails_the_job_even_in_unused_columns(spark, tmp_path, line, problem):
+    header = "location,date,people_vaccinated,people_vaccinated_per_hundred,note"
+    sound = ["A,2021-01-01,1,5.0,x"]
+    files = {
+        "doses.csv": "\n".join([header, *sound * 2, line, *sound * 17]),
+        "cases.csv": "location,date,population,new_cases,total_cases\n",
+    }
+    folder = write_files(tmp_path, files)
+    with pytest.raises(MalformedInputError, match=f"{problem} in .*doses.csv, line 4"):
+        jobs.build_one_shot_table(spark, *(f"{folder}/{name}" for name in [*files, "out"]))
+    assert not StoredTable(spark, f"{folder}/out").exists()
+
+
+def test_a_file_with_line_breaks_in_cells_is_read_in_splits(spark, tmp_path, either_size):
+    notes = [f'{n}\r\n\n"a,b"\n' if n % 3 else "plain" for n in range(1, 301)]
+    text = "".join(f'{n},"{note.replace('"', '""')}"\r\n' for n, note in enumerate(notes, 1))
+    folder = write_files(tmp_path, {"in.csv": f"id,note\r\n{text}"})
+    with settings(spark, TINY_SPLITS), stored_frames(spark) as stored:
+        frame = read_csv(spark, folder, {"id": "bigint"}, position="n")
+        assert stored["checkpointed"][0].rdd.getNumPartitions() > 5
+    assert_rows(frame, [(n, n, note) for n, note in enumerate(notes, 1)])
+
+
+def test_jobs_take_the_callers_dates_and_missing_tokens(spark, tmp_path):
+    dates = ["2021-01-04 00:00:00", "01/05/2021", "null"]
+    lines = [f"A,{text},{count}" for text, count in zip(dates, [7, -999, 9], strict=True)]
+    files = {"long.csv": "\n".join(["location,date,people_vaccinated", *lines])}
+    files["wide.csv"] = "\n".join(["date,A", *(line[2:] for line in lines)])
+    long, wide = (f"{write_files(tmp_path, files)}/{name}" for name in files)
+    theirs = Conventions(["yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy"], ["null", "-999"])
+
+    cleaned = jobs.clean_vaccinations(spark, long, str(tmp_path / "cleaned"), conventions=theirs)
+    assert_rows(cleaned.read(), [(day(0), 7), (day(1), 7), (None, 9)], "date", "people_vaccinated")
+    cases, _ = jobs.read_case_matrices(spark, wide, wide, theirs)
+    assert_rows(cases.dropna(subset="date"), [(day(0), "A", 7, 7), (day(1), "A", None, None)])
+    cells = jobs.load_cells(spark, long, wide, wide, str(tmp_path / "cells"), conventions=theirs)
+    assert_rows(cells.read(), zip(["number", "missing", "number"] * 3), "status")
+    with pytest.raises(Exception, match="not a yyyy-MM-dd date"):
+        jobs.clean_vaccinations(spark, long, str(tmp_path / "cleaned"))
+
+
 def test_files_with_differing_headers_are_not_bound_by_position(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n"})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -87,6 +138,7 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     assert_rows(export.read(), rows)
     imported = [(None, row[1], None) if row[0] in MISSING_TOKENS else row for row in rows]
     assert_rows(exports.import_reports(export), imported)
+    assert_rows(read_csv(spark, *export.folders(), {"row_id": "bigint"}), imported)
 
 
 def test_numbers_dates_and_instants_survive_two_exports(spark, tmp_path):

@@ -10,6 +10,7 @@ from epipanel.errors import EpipanelError, UnsafeWriteError
 from epipanel.session import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
 from epipanel.sources.files import Folder
 from epipanel.sources.inputs import open_rows
+from epipanel.sources.releases import publish_release
 from epipanel.sources.store import StoredTable
 from tests.support import assert_rows, failing_always, files_below, rows_of
 
@@ -94,6 +95,23 @@ def test_only_the_named_partitions_are_replaced(spark, stored):
     assert rows_of(stored.read_partitions(["3"])).total() == 0
 
 
+def test_a_release_path_holds_exactly_the_last_complete_release(spark, tmp_path):
+    path = str(tmp_path / "a table")
+
+    def plain_rows():
+        return spark.read.csv(path, header=True, recursiveFileLookup=True)
+
+    first = publish_release(spark.range(3), path)
+    publish_release(first.where("id > 0"), path)
+    assert_rows(plain_rows(), zip("12"))
+    with pytest.raises(Exception, match="planted failure"):
+        publish_release(spark.range(5).union(failing_always(spark.range(1))), path)
+    assert_rows(plain_rows(), zip("12"))
+    assert spark.read.csv(f"{path}_releases/000001", header=True).count() == 3
+    with pytest.raises(UnsafeWriteError):
+        publish_release(spark.range(1), str(tmp_path))
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("commit.json", "first")

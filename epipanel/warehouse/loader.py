@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.errors import KeyViolationError, UnsafeWriteError
-from epipanel.operators.keys import offending_keys
-from epipanel.operators.projection import stack_labelled
-from epipanel.session import concurrently
+from epipanel.errors import EpipanelError, KeyViolationError, UnsafeWriteError
+from epipanel.functions.csv_text import STANDARD, Conventions
+from epipanel.operators.projection import all_present
+from epipanel.session import concurrently, small_frame
 from epipanel.sources.inputs import Source, open_rows
 from epipanel.sources.store import StoredTable
 from epipanel.warehouse import rows
 from epipanel.warehouse.schema import (
     CASE_FACTS,
+    DAILY_DOSES,
     FLAT_TABLE,
     LOCATION,
+    STAR_TABLES,
     TESTING_FACTS,
     UNVACCINATED_FACTS,
     VACCINATION_FACTS,
@@ -23,8 +25,6 @@ from epipanel.warehouse.schema import (
     misfit_values,
 )
 
-_EXAMPLES_IN_ERRORS = 3
-
 
 class Warehouse:
     """The star schema's tables in a folder and, given a ``database``, in the catalog too.
@@ -45,63 +45,85 @@ class Warehouse:
 
     def load_locations(self, indicators: DataFrame) -> DataFrame:
         """Load the location table: one row per code."""
-        refused = rows.refused_rows(indicators, LOCATION, None)
-        return self._load(LOCATION, indicators, rows.location_rows(indicators), refused, None)
+        return self._load(LOCATION, rows.classify_locations(indicators), None)
 
     def load_indicator_facts(
         self, spec: TableSpec, indicators: DataFrame, locations: DataFrame
     ) -> DataFrame:
         """Load the case or the testing facts, whose source also defines the locations."""
-        refused = rows.refused_rows(indicators, spec, None)
-        return self._load(spec, indicators, rows.fact_rows(indicators, spec), refused, locations)
+        return self._load(spec, rows.classify_days(indicators, [spec]), locations)
 
     def load_vaccination_facts(
         self, vaccinations: DataFrame, indicators: DataFrame, locations: DataFrame
     ) -> DataFrame:
         """Load the vaccination facts of the codes that ``locations`` knows."""
-        facts = rows.vaccination_fact_rows(vaccinations, indicators, locations)
-        refused = rows.refused_rows(vaccinations, VACCINATION_FACTS, locations)
-        return self._load(VACCINATION_FACTS, vaccinations, facts, refused, locations)
+        doses, cases = concurrently(
+            self.spark,
+            lambda: rows.classify_days(vaccinations, [VACCINATION_FACTS], locations),
+            lambda: rows.classify_days(indicators, [DAILY_DOSES]),
+        )
+        return self._load_vaccinated(doses, cases, locations)
 
     def load_unvaccinated_facts(self, vaccinations: DataFrame, locations: DataFrame) -> DataFrame:
         """Load the unvaccinated people of each known code and day."""
-        counts = rows.fact_rows(vaccinations, VACCINATION_FACTS)
-        facts = rows.unvaccinated_fact_rows(counts, locations)
-        refused = rows.refused_rows(vaccinations, UNVACCINATED_FACTS, locations)
-        return self._load(UNVACCINATED_FACTS, vaccinations, facts, refused, locations)
-
-    def audit(self, spec: TableSpec, source: DataFrame) -> DataFrame:
-        """Account for every source row of a load, from what was actually stored."""
-        table = self.table(spec)
-        is_orphan = F.col("reason") == rows.UNKNOWN_CODE
-        classes = {
-            "source_rows": source,
-            "bad_key_rows": table.quarantine.read().where(~is_orphan),
-            "orphan_rows": table.quarantine.read().where(is_orphan),
-            "loaded_rows": table.read(),
-        }
-        counts = stack_labelled({name: f.select() for name, f in classes.items()}, "class").agg(
-            *(F.count_if(F.col("class") == name).alias(name) for name in classes)
+        doses = rows.classify_days(vaccinations, [VACCINATION_FACTS], locations)
+        return self._load_unvaccinated(doses, locations)
+
+    def load_all(self, vaccinations: DataFrame, indicators: DataFrame) -> None:
+        """Load the location table and then the four facts, classifying each source's days once."""
+
+        def locations_then_doses() -> tuple[DataFrame, rows.Classified]:
+            locations = self.load_locations(indicators)
+            return locations, rows.classify_days(vaccinations, [VACCINATION_FACTS], locations)
+
+        (locations, doses), cases = concurrently(
+            self.spark,
+            locations_then_doses,
+            lambda: rows.classify_days(indicators, [CASE_FACTS, TESTING_FACTS, DAILY_DOSES]),
+        )
+        concurrently(
+            self.spark,
+            lambda: self._load(CASE_FACTS, cases, locations),
+            lambda: self._load(TESTING_FACTS, cases, locations),
+            lambda: self._load_vaccinated(doses, cases, locations),
+            lambda: self._load_unvaccinated(doses, locations),
         )
-        total, bad_keys, orphans, loaded = map(F.col, classes)
-        superseded = (total - bad_keys - orphans - loaded).alias("superseded_rows")
-        return counts.select(total, bad_keys, orphans, superseded, loaded)
+
+    def audit(self) -> DataFrame:
+        """What became of every source row, for each table that has been loaded."""
+        notes = {spec.name: self.table(spec).notes() for spec in STAR_TABLES}
+        counts = [(name, *map(found.get, rows.AUDITED)) for name, found in notes.items() if found]
+        schema = ", ".join(["table_name string", *(f"{name} bigint" for name in rows.AUDITED)])
+        return small_frame(self.spark, counts, schema)
+
+    def _load_vaccinated(
+        self, doses: rows.Classified, cases: rows.Classified, locations: DataFrame
+    ) -> DataFrame:
+        facts = rows.vaccination_fact_rows(doses, cases)
+        return self._load(VACCINATION_FACTS, doses, locations, facts)
+
+    def _load_unvaccinated(self, doses: rows.Classified, locations: DataFrame) -> DataFrame:
+        facts = rows.unvaccinated_fact_rows(doses.accepted(VACCINATION_FACTS), locations)
+        return self._load(UNVACCINATED_FACTS, doses, locations, facts)
 
     def _load(
         self,
         spec: TableSpec,
-        source: DataFrame,
-        content: DataFrame,
-        refused: DataFrame,
+        source: rows.Classified,
         locations: DataFrame | None,
+        content: DataFrame | None = None,
     ) -> DataFrame:
-        table = self.table(spec)
+        table, audit, refused = self.table(spec), source.audit, source.refused(spec)
+        content = rows.complete(source.accepted(spec) if content is None else content, spec)
+
+        def verify(written: DataFrame) -> None:
+            if (count := verify_keys(written, spec, locations)) != audit["loaded_rows"]:
+                raise EpipanelError(f"{spec.name} was not published; it has {count} rows: {audit}")
+
         concurrently(
             self.spark,
-            lambda: table.replace(
-                content, refused=refused, verify=lambda new: verify_keys(new, spec, locations)
-            ),
-            lambda: table.beside("misfits").replace(misfit_values(source, spec.columns)),
+            lambda: table.replace(content, refused=refused, verify=verify, notes=audit),
+            lambda: table.beside("misfits").replace(misfit_values(source.suspects, spec.columns)),
         )
         if self.database:
             register(table, spec, f"{self.database}.{spec.name}")
@@ -109,50 +131,50 @@ class Warehouse:
 
 
 def publish_star_schema(
-    spark: SparkSession, vaccinations: Source, indicators: Source, output: str, database: str
+    spark: SparkSession,
+    vaccinations: Source,
+    indicators: Source,
+    output: str,
+    database: str,
+    conventions: Conventions = STANDARD,
 ) -> DataFrame:
     """Load all five tables into a catalog database and account for every source row.
 
     Each table is replaced whole, so a run that was stopped can simply be started again.
     """
-    vaccinations, indicators = open_rows(spark, vaccinations), open_rows(spark, indicators)
+    reports = [open_rows(spark, raw, conventions=conventions) for raw in (vaccinations, indicators)]
     create_database(spark, database, output)
     warehouse = Warehouse(spark, output, database)
-    locations = warehouse.load_locations(indicators)
-    concurrently(
-        spark,
-        lambda: warehouse.load_indicator_facts(CASE_FACTS, indicators, locations),
-        lambda: warehouse.load_indicator_facts(TESTING_FACTS, indicators, locations),
-        lambda: warehouse.load_vaccination_facts(vaccinations, indicators, locations),
-        lambda: warehouse.load_unvaccinated_facts(vaccinations, locations),
-    )
-    loads = [(spec, indicators) for spec in (LOCATION, CASE_FACTS, TESTING_FACTS)]
-    loads += [(spec, vaccinations) for spec in (VACCINATION_FACTS, UNVACCINATED_FACTS)]
-    audits = {spec.name: warehouse.audit(spec, source) for spec, source in loads}
-    return stack_labelled(audits, "table_name")
+    warehouse.load_all(*reports)
+    return warehouse.audit()
 
 
 def publish_flat_table(
     spark: SparkSession, analysis: Source, output: str, name: str
 ) -> StoredTable:
     """Publish an analysis table as the typed catalog table ``name``, replacing any earlier load."""
-    content, refused = rows.flat_rows(open_rows(spark, analysis, position=None))
-    table = StoredTable(spark, output).replace(content, refused=refused)
+    content = rows.flat_rows(open_rows(spark, analysis, position=None))
+    table = StoredTable(spark, output).replace_sifted(content, "refused")
     register(table, FLAT_TABLE, name)
     return table
 
 
-def verify_keys(table: DataFrame, spec: TableSpec, locations: DataFrame | None) -> None:
-    """Fail unless the key is complete and unique, and every code is in ``locations``, if given."""
-    problems = offending_keys(table, spec.key).select("problem", *spec.key)
+def verify_keys(table: DataFrame, spec: TableSpec, locations: DataFrame | None) -> int:
+    """Count the rows; fail unless keys are complete, unique and, if given, among ``locations``."""
+    keys = table.groupBy(*spec.key).agg(F.count("*").alias("rows"))
+    problem = F.when(~all_present(spec.key), "null_key").when(F.col("rows") > 1, "repeated_key")
+    example = F.when(problem.isNotNull(), F.concat_ws(" ", problem, *spec.key))
+    summary = F.sum("rows").alias("rows"), F.min(example).alias("example")
+    codes = keys.groupBy("iso_code").agg(*summary)
     if locations is not None:
-        unknown = table.select("iso_code").distinct().join(locations, "iso_code", "left_anti")
-        unknown = unknown.withColumn("problem", F.lit(rows.UNKNOWN_CODE))
-        problems = problems.unionByName(unknown, allowMissingColumns=True)
-    examples = problems.orderBy(*problems.columns).take(_EXAMPLES_IN_ERRORS)
-    if examples:
-        found = [example.asDict() for example in examples]
+        known = locations.select("iso_code", F.lit(True).alias("known"))
+        unknown = F.when(F.isnull("known"), F.concat_ws(" ", F.lit(rows.UNKNOWN_CODE), "iso_code"))
+        codes = codes.join(known, "iso_code", "left")
+        codes = codes.withColumn("example", F.coalesce("example", unknown))
+    count, found = codes.agg(F.zeroifnull(F.sum("rows")), F.min("example")).first()
+    if found:
         raise KeyViolationError(f"{spec.name} was not published; it breaks its keys: {found}")
+    return count
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:

@@ -1,7 +1,7 @@
 """The warehouse loads and checks as queries over a data folder.
 
-A load goes into a fresh scratch folder, and under a fresh name where it uses the catalog, so a
-query never replaces anyone's tables.
+A load goes into a fresh scratch folder and a fresh catalog database, so a query
+never replaces anyone's tables.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.plans.stages import one_shot_table
-from epipanel.session import materialize, scratch_folder
+from epipanel.session import scratch_folder
 from epipanel.sources.inputs import read_named, read_reports, read_table
 from epipanel.warehouse import loader, violations
 from epipanel.warehouse.rows import location_rows
@@ -20,7 +20,7 @@ from epipanel.warehouse.schema import CASE_FACTS, FLAT_TABLE, TESTING_FACTS
 
 def load_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-shot analysis table as the typed 18-column catalog table."""
-    analysis = materialize(one_shot_table(*read_reports(spark, data_dir)))
+    analysis = one_shot_table(*read_reports(spark, data_dir))
     folder, database = scratch_folder(spark, "flat"), _scratch_database()
     loader.create_database(spark, database, folder)
     name = f"{database}.{FLAT_TABLE.name}"
@@ -81,7 +81,9 @@ def declared_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession) -> loader.Warehouse:
-    return loader.Warehouse(spark, scratch_folder(spark, "warehouse"))
+    folder, database = scratch_folder(spark, "warehouse"), _scratch_database()
+    loader.create_database(spark, database, folder)
+    return loader.Warehouse(spark, folder, database)
 
 
 def _scratch_database() -> str:

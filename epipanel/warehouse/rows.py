@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,53 +15,84 @@ from epipanel.functions.numbers import fits_bigint, to_bigint
 from epipanel.operators.keys import mark_orphans
 from epipanel.operators.latest import last_known, latest_rows
 from epipanel.operators.projection import all_present, existing_columns
+from epipanel.session import concurrently, materialize
 from epipanel.warehouse.schema import (
+    DAILY_DOSES,
     FLAT_TABLE,
     LOCATION,
     VACCINATION_FACTS,
     TableSpec,
     conform,
+    may_misfit,
     too_long,
 )
 
 UNKNOWN_CODE = "unknown_code"
+AUDITED = ("source_rows", "bad_key_rows", "orphan_rows", "superseded_rows", "loaded_rows")
+
+
+@dataclass(frozen=True)
+class Classified:
+    """All that the tables with one key need of a raw source, so that none reads it again.
+
+    ``standing`` has one row per key, bad ones too, with its number of ``reports``. ``suspects``
+    are the few raw rows that are refused or may hold a misfit. Both have the ``reason`` to refuse.
+    ``audit`` has the ``AUDITED`` counts.
+    """
+
+    standing: DataFrame
+    suspects: DataFrame
+    audit: dict[str, int]
+
+    def accepted(self, spec: TableSpec) -> DataFrame:
+        """The standing rows with a sound key, in those of a table's columns that the source has."""
+        return conform(self.standing.where(F.isnull("reason")), spec)
 
+    def refused(self, spec: TableSpec) -> DataFrame:
+        """The raw rows that a table refuses, each after its ``reason``."""
+        wanted = dict.fromkeys(["reason", "row_id", "location", *spec.columns])
+        return self.suspects.dropna(subset="reason").select(existing_columns(self.suspects, wanted))
 
-def key_problem(spec: TableSpec) -> Column:
-    """Why a raw row's key cannot be stored in the table, or null if it can."""
-    return F.when(~all_present(spec.key), "null_key").when(too_long("iso_code"), "code_too_long")
 
+def key_problem(key: Sequence[str]) -> Column:
+    """Why a raw row's key cannot be stored, or null if it can."""
+    return F.when(~all_present(key), "null_key").when(too_long("iso_code"), "code_too_long")
 
-def refused_rows(source: DataFrame, spec: TableSpec, locations: DataFrame | None) -> DataFrame:
-    """The raw rows with a bad key, or a code that is not in ``locations``, and the ``reason``."""
-    columns = existing_columns(source, dict.fromkeys(["row_id", "location", *spec.columns]))
-    rows, reason = source.select(*columns), key_problem(spec)
+
+def classify_locations(indicators: DataFrame) -> Classified:
+    """One standing row per code, each column holding its own last value that fits."""
+    reason, fitting = key_problem(LOCATION.key), conform(indicators, LOCATION, "row_id")
+    standing = last_known(fitting, LOCATION.key, "row_id", "reports")
+    rows = _declared(indicators, [LOCATION]).withColumn("reason", reason)
+    return _stored(standing.withColumn("reason", reason), rows)
+
+
+def classify_days(
+    source: DataFrame, specs: Sequence[TableSpec], locations: DataFrame | None = None
+) -> Classified:
+    """One standing row per code and date, taken whole from the report that comes last in the file.
+
+    Given ``locations``, the codes that are not among them are refused too.
+    """
+    rows, reason = _declared(source, specs), key_problem(CODE_DAY_KEY)
     if locations is not None:
         rows = mark_orphans(rows, locations, "iso_code", "row_id")
         reason = reason.when(F.col("orphan"), UNKNOWN_CODE)
-    return rows.select(reason.alias("reason"), *columns).where(F.col("reason").isNotNull())
+    reports = F.count("*").alias("reports")
+    standing = latest_rows(rows.drop("location"), CODE_DAY_KEY, "row_id", reports)
+    return _stored(standing.withColumn("reason", reason), rows.withColumn("reason", reason))
 
 
 def location_rows(indicators: DataFrame) -> DataFrame:
-    """One row per code, each column holding its own last value that fits, in file order."""
-    fitting = conform(_storable(indicators, LOCATION), LOCATION, "row_id")
-    return _complete(last_known(fitting, LOCATION.key, "row_id"), LOCATION)
-
+    """The rows of the location table alone, for jobs that do not load it."""
+    fitting = conform(indicators.where(F.isnull(key_problem(LOCATION.key))), LOCATION, "row_id")
+    return complete(last_known(fitting, LOCATION.key, "row_id"), LOCATION)
 
-def fact_rows(source: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per code and date, taken whole from the report that comes last in the file."""
-    return _complete(_standing_reports(source, spec), spec)
 
-
-def vaccination_fact_rows(
-    vaccinations: DataFrame, indicators: DataFrame, locations: DataFrame
-) -> DataFrame:
-    """The vaccination facts of known codes, with the day's ``new_vaccinations`` from indicators."""
-    own = _standing_reports(vaccinations.drop("new_vaccinations"), VACCINATION_FACTS)
-    dose_columns = existing_columns(indicators, ["row_id", *CODE_DAY_KEY, "new_vaccinations"])
-    doses = _standing_reports(indicators.select(*dose_columns), VACCINATION_FACTS)
-    facts = own.join(doses, list(CODE_DAY_KEY), "left").join(locations, "iso_code", "left_semi")
-    return _complete(facts, VACCINATION_FACTS)
+def vaccination_fact_rows(vaccinations: Classified, indicators: Classified) -> DataFrame:
+    """The vaccination facts, with the day's ``new_vaccinations`` from the indicators."""
+    own = vaccinations.accepted(VACCINATION_FACTS).drop("new_vaccinations")
+    return own.join(indicators.accepted(DAILY_DOSES).dropna(), list(CODE_DAY_KEY), "left")
 
 
 def unvaccinated_fact_rows(vaccination_facts: DataFrame, locations: DataFrame) -> DataFrame:
@@ -69,10 +104,11 @@ def unvaccinated_fact_rows(vaccination_facts: DataFrame, locations: DataFrame) -
     )
 
 
-def flat_rows(analysis: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """An analysis table in the flat table's types, and the rows that do not fit, with a reason.
+def flat_rows(analysis: DataFrame) -> DataFrame:
+    """An analysis table in the flat table's types. A row that does not fit is also ``refused``.
 
-    The flat table derives its two unvaccinated columns itself, from the whole-number counts.
+    That struct holds the reason and the row as it was. The flat table derives its two unvaccinated
+    columns itself, from the whole-number counts.
     """
     reason = F.when(too_long("location"), "location_too_long")
     for name in existing_columns(analysis.drop("unvaccinated"), FLAT_TABLE.of_type("bigint")):
@@ -81,31 +117,49 @@ def flat_rows(analysis: DataFrame) -> tuple[DataFrame, DataFrame]:
     overflow = all_present(operands) & unvaccinated_count(*map(to_bigint, operands)).isNull()
     reason = reason.when(overflow, "unvaccinated_out_of_range")
     checked = analysis.select(reason.alias("reason"), "*")
+    marked = checked.withColumn("refused", F.when(F.isnotnull("reason"), F.struct("*")))
 
-    typed = conform(checked.where(F.col("reason").isNull()), FLAT_TABLE).withColumns(
+    typed = conform(marked, FLAT_TABLE, "refused").withColumns(
         {
             "unvaccinated": unvaccinated_count(),
             "unvaccinated_per_hundred": unvaccinated_share_from_counts(),
         }
     )
-    return _complete(typed, FLAT_TABLE), checked.where(F.col("reason").isNotNull())
-
-
-def _storable(source: DataFrame, spec: TableSpec) -> DataFrame:
-    return source.where(all_present(spec.key) & ~too_long("iso_code"))
+    return complete(typed, FLAT_TABLE, "refused")
 
 
-def _standing_reports(source: DataFrame, spec: TableSpec) -> DataFrame:
-    reports = _storable(source, spec).select("row_id", *existing_columns(source, spec.columns))
-    return conform(latest_rows(reports, spec.key, "row_id"), spec)
-
-
-def _complete(frame: DataFrame, spec: TableSpec) -> DataFrame:
-    """Exactly the declared columns, in order; those that the source lacks are null."""
+def complete(frame: DataFrame, spec: TableSpec, *also: str) -> DataFrame:
+    """The declared columns, in order, and the ``also`` ones; any that ``frame`` lacks are null."""
     present = frame.columns
     absent = {
         name: F.lit(None).cast("string" if kind == "text" else kind)
         for name, kind in spec.columns.items()
         if name not in present
     }
-    return frame.withColumns(absent).select(*spec.columns)
+    return frame.withColumns(absent).select(*spec.columns, *also)
+
+
+def _declared(source: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    names = ["row_id", "location", *(name for spec in specs for name in spec.columns)]
+    return source.select(existing_columns(source, dict.fromkeys(names)))
+
+
+def _stored(standing: DataFrame, rows: DataFrame) -> Classified:
+    suspects = rows.where(F.isnotnull("reason") | may_misfit(rows, rows.columns))
+    jobs = (partial(materialize, frame) for frame in (standing, suspects))
+    standing, suspects = concurrently(rows.sparkSession, *jobs)
+    return Classified(standing, suspects, _count_classes(standing))
+
+
+def _count_classes(standing: DataFrame) -> dict[str, int]:
+    """Count each class from the source itself, so that a lost row cannot hide in any of them."""
+    reason, reports = F.col("reason"), F.col("reports")
+    shares = (
+        reports,
+        F.when(reason != UNKNOWN_CODE, reports),
+        F.when(reason == UNKNOWN_CODE, reports),
+        F.when(reason.isNull(), reports - 1),
+        F.when(reason.isNull(), 1),
+    )
+    counts = standing.agg(*(F.zeroifnull(F.sum(share)) for share in shares)).first()
+    return dict(zip(AUDITED, counts, strict=True))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -94,6 +94,8 @@ VACCINATION_FACTS = _daily_facts(
 UNVACCINATED_FACTS = _daily_facts(
     "unvaccinated_facts", unvaccinated="bigint", unvaccinated_per_hundred="double"
 )
+# The part of the vaccination facts that comes from the case reports.
+DAILY_DOSES = _daily_facts("daily_doses", new_vaccinations="bigint")
 FLAT_TABLE = TableSpec(
     "analysis",
     {
@@ -146,18 +148,20 @@ def conform(frame: DataFrame, spec: TableSpec, *also: str) -> DataFrame:
     return frame.select(*(n if n in spec.key else fitted(n).alias(n) for n in names), *also)
 
 
-def misfit_values(frame: DataFrame, names: Iterable[str]) -> DataFrame:
-    """One row per cell of the named columns that its declared type would refuse or change."""
-    names = existing_columns(frame, names)
-    texts = [name for name in names if name in TEXT_LENGTHS]
-    numbers = [name for name in columns_of_type(frame, "double", "float") if name in names]
+def may_misfit(frame: DataFrame, names: Iterable[str]) -> Column:
+    """A short test that clears nearly every row of having any :func:`misfit_values`."""
+    texts, numbers = _checked_columns(frame, names)
     suspicions = [too_long(name) for name in texts]
     suspicions += [F.col(name) != F.rint(name) for name in numbers if name in _COUNTS]
     suspicions.append(F.array_max(F.array(F.lit(0.0), *map(F.abs, numbers))) >= BIGINT_LIMIT)
+    return reduce(operator.or_, suspicions)
 
-    # One short test clears nearly every row. Classifying each column in place instead would
-    # generate a method too long for the JVM to compile.
-    suspects = frame.where(reduce(operator.or_, suspicions))
+
+def misfit_values(frame: DataFrame, names: Collection[str]) -> DataFrame:
+    """One row per cell of the named columns that its declared type would refuse or change."""
+    texts, numbers = _checked_columns(frame, names)
+    # Classifying each column in place would generate a method too long for the JVM to compile.
+    suspects = frame.where(may_misfit(frame, names))
     sizes = F.array(*(F.length(name) - TEXT_LENGTHS[name] for name in texts), *numbers)
     cells = suspects.select("row_id", F.posexplode(sizes).alias("index", "value"))
     name, value = F.lit(texts + numbers)[F.col("index")], F.col("value").cast("double")
@@ -169,3 +173,9 @@ def misfit_values(frame: DataFrame, names: Iterable[str]) -> DataFrame:
         .when(value != F.rint(value), "fractional")
     )
     return cells.select("row_id", name.alias("column_name"), problem.alias("problem")).dropna()
+
+
+def _checked_columns(frame: DataFrame, names: Iterable[str]) -> tuple[list[str], list[str]]:
+    names = existing_columns(frame, names)
+    numbers = [name for name in columns_of_type(frame, "double", "float") if name in names]
+    return [name for name in names if name in TEXT_LENGTHS], numbers

@@ -8,7 +8,7 @@ from epipanel.catalog import library_queries
 from epipanel.panel import observations
 from epipanel.plans import stages
 from epipanel.sources.inputs import read_reports
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, settings, stored_frames
 
 
 @pytest.fixture(autouse=True)
@@ -47,3 +47,20 @@ def test_windows_and_groups_of_a_series_share_a_shuffle(spark, sample_dir, name)
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(library_queries()["top_weekly_incidence"](spark, sample_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 10, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["one_shot_analysis_table", "staged_analysis_table", "load_flat_table"]
+)
+def test_unskewed_tables_are_built_in_one_pass(spark, sample_dir, name):
+    with stored_frames(spark) as stored:
+        rows = library_queries()[name](spark, sample_dir).count()
+    assert all(frame.count() < rows / 50 for frame in stored["checkpointed"])
+    assert sum("lead(" in physical_plan(frame) for frame in stored["written"]) == 1
+
+
+def test_the_star_schema_is_written_without_going_back_to_its_sources(spark, sample_dir):
+    with stored_frames(spark) as stored:
+        library_queries()["publish_star_schema"](spark, sample_dir)
+    assert len(stored["written"]) == 15
+    assert not any(".parquet]" in physical_plan(frame) for frame in stored["written"])

@@ -4,9 +4,9 @@ import uuid
 
 import pytest
 
-from epipanel.errors import KeyViolationError, UnsafeWriteError
+from epipanel.errors import EpipanelError, KeyViolationError, UnsafeWriteError
 from epipanel.session import small_frame
-from epipanel.warehouse import loader
+from epipanel.warehouse import loader, queries
 from epipanel.warehouse.schema import CASE_FACTS, LOCATION, STAR_TABLES, VACCINATION_FACTS
 from tests.support import assert_rows, day, failing_always, rows_of, table
 
@@ -86,6 +86,21 @@ def test_a_broken_primary_key_is_reported(spark, codes, problem):
         loader.verify_keys(small_frame(spark, zip(codes), "iso_code string"), LOCATION, None)
 
 
+def test_a_lost_row_is_not_taken_for_a_superseded_one(spark, reports, tmp_path, monkeypatch):
+    complete = loader.rows.complete
+    monkeypatch.setattr(loader.rows, "complete", lambda *given: complete(*given).limit(0))
+    with pytest.raises(EpipanelError, match="not published"):
+        loader.Warehouse(spark, str(tmp_path)).load_locations(reports[1])
+
+
+def test_the_location_query_declares_its_text_lengths(spark, empty_dir):
+    earlier = set(spark.sql("SHOW DATABASES").collect())
+    queries.load_location_dimension(spark, empty_dir)
+    ((database,),) = set(spark.sql("SHOW DATABASES").collect()) - earlier
+    types = list(declared_types(spark, f"{database}.location").values())
+    assert types[:3] == ["varchar(10)", "varchar(100)", "varchar(50)"]
+
+
 def test_declared_columns_that_the_source_lacks_are_null(spark, reports, tmp_path):
     indicators = reports[1].select("row_id", "iso_code", "population")
     locations = loader.Warehouse(spark, str(tmp_path)).load_locations(indicators)

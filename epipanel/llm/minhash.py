@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_hexdigest
+from xxhash import xxh3_128_digest
 
 from epipanel.llm.arrays import (
     as_bytes,
@@ -26,6 +26,7 @@ from epipanel.llm.arrays import (
     small_batches,
     spanning_links,
 )
+from epipanel.llm.documents import ROW_KEY, keyed
 from epipanel.llm.shingles import shingle_hashes
 from epipanel.llm.shuffles import map_groups, settle, tiled
 from epipanel.operators.components import connected_components
@@ -132,17 +133,20 @@ def near_duplicate_classes(
     Other columns are ignored.
     """
     hasher = hasher or MinHasher()
-    rows = settle(_describe(docs, hasher))
-    firsts = (F.first(name).alias(name) for name in ("shingles", "signature"))
-    texts = settle(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *firsts))
-    members = texts.select("node", F.explode(hasher.buckets("signature")).alias("bucket"))
-    sets = texts.select("node", "shingles")
+    named = keyed(docs, "text").select(*ROW_KEY, F.col("row.doc_id").cast("long"), "row.text")
+    rows = settle(_describe(named.toDF(*ROW_KEY, "doc_id", "text"), hasher))
+    example = F.min(F.struct(*ROW_KEY, "buckets")).alias("example")
+    texts = settle(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), example))
 
+    members = texts.select("node", F.explode("example.buckets").alias("bucket"))
     chosen = F.min_by("node", F.xxhash64("bucket", "node")).alias("other")
     counted = members.groupBy("bucket").agg(chosen, F.count("*").alias("members"))
     # With both sides stored, adaptive execution can split the joins of crowded buckets.
     pivots = settle(counted.where(F.col("members") > 1).drop("members"))
     members = settle(members.join(pivots, "bucket"))
+    # Only texts that share a bucket need their shingles, which take more room than they do.
+    wanted = texts.join(members, "node", "left_semi").select("node", "example.*")
+    sets = settle(_shingle_sets(named.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY), hasher))
     pairs = members.select("node", "other").where(F.col("node") != F.col("other")).distinct()
     pairs = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
     common = F.size(F.array_intersect("shingles", "other_shingles"))
@@ -158,23 +162,27 @@ def near_duplicate_classes(
     return rows.join(classes, "node").select("doc_id", "class_id")
 
 
-def _describe(docs: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Each row's shingles and signature, and the ``node`` that all rows with those shingles share."""
+def _describe(named: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Replace each text by its ``buckets`` and its ``node``, a digest of its shingle set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BATCH_BYTES):
             sets = [hasher.shingle_set(text) for text in as_bytes(batch["text"])]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "node": pa.array(map(xxh3_128_hexdigest, sets), pa.string()),
-                    "shingles": [shingles.view(np.int64) for shingles in sets],
-                    "signature": hasher.signatures(sets),
-                }
-            )
+            signed = batch.drop_columns("text").append_column("signature", hasher.signatures(sets))
+            yield signed.append_column("node", pa.array(map(xxh3_128_digest, sets), pa.binary()))
 
-    schema = "doc_id long, node string, shingles array<long>, signature binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
+    schema = "doc long, variant long, doc_id long, signature binary, node binary"
+    signed = named.mapInArrow(describe, schema)
+    return signed.withColumn("buckets", hasher.buckets("signature")).drop("signature")
+
+
+def _shingle_sets(texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
+            sets = [hasher.shingle_set(text).view(np.int64) for text in as_bytes(batch["text"])]
+            yield pa.record_batch({"node": batch["node"], "shingles": sets})
+
+    return texts.select("node", "text").mapInArrow(split, "node binary, shingles array<long>")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -214,5 +222,5 @@ def _verify_tiles(tiles: pa.RecordBatch, threshold: float) -> Iterator[pa.Record
             similar = others[common / (sizes[probe] + sizes[others] - common) >= threshold]
             if len(similar):
                 classes[np.isin(classes, classes[similar])] = classes[probe]
-    nodes, roots = spanning_links(coded.indices.to_numpy(), classes)
-    yield pa.record_batch({"node": coded.dictionary.take(nodes), "root": coded.dictionary.take(roots)})
+    links = spanning_links(coded.indices.to_numpy(), classes)
+    yield pa.record_batch([coded.dictionary.take(ends) for ends in links], ["node", "root"])

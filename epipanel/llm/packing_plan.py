@@ -3,7 +3,7 @@
 This is the linear grouping scheme of Fernandez de la Vega and Lueker, "Bin Packing Can Be Solved
 within 1 + epsilon in Linear Time" (1981):
 
-1. Large pieces form groups of equal cardinality, in which every length is rounded up to the longest.
+1. Large pieces form groups of equal cardinality, in which lengths are rounded up to the longest.
 2. The few sizes that remain are packed by optimal configurations.
 3. Actual pieces take the places of the rounded ones.
 4. Small pieces, and those that whole configurations left over, go where they fit best.
@@ -66,7 +66,8 @@ def plan_sequences(
         demands = np.array([sum(run.count for run in queue) for queue in queues])
         for counts, bins in zip(*optimal_configurations(sizes, demands, capacity), strict=True):
             if whole := int(bins + 1e-6):
-                plan.substitute([queues[size] for size in np.repeat(range(len(sizes)), counts)], whole)
+                places = np.repeat(range(len(sizes)), counts)
+                plan.substitute([queues[size] for size in places], whole)
     waiting = [*runs, *(run for queue in rounded.values() for run in queue)]
     for run in sorted(waiting, key=lambda run: run.first):
         plan.best_fit(run)

@@ -24,12 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.functions.numbers import is_finite
+from epipanel.functions.numbers import clamp, is_finite
 from epipanel.llm.arrays import ranges, run_bounds, run_flags
 from epipanel.llm.hilbert import Curve
 from epipanel.llm.shuffles import map_groups, settle, tiled, with_positions
 
 _SHORTLISTS = "query_id long, ids array<long>, scores array<double>"
+_ROW = ["row_key", "id", "probe"]
+_TILE_BLOCKS = 4
+_SEARCHED_ROWS = 1 << 13
 _QUERIES_AT_ONCE = 128
 _RESCORED_PAIRS = 1 << 12
 
@@ -76,18 +79,10 @@ def nearest_neighbours(
     rows = rows.where(F.size("vector") == shape.size)
     places = _places(rows, shape.longest, shape.rows, settings)
     reach = max(_reach_for_recall(rows, places, k, settings), k + 1)
-    position = F.col("position")
-    ends = (F.greatest(position - reach, F.lit(0)), F.least(position + reach, F.lit(shape.rows - 1)))
-    window = F.sequence(*(F.floor(end / settings.block_rows) for end in ends))
-    blocks = F.when(F.col("probe"), window).otherwise(F.array(F.floor(position / settings.block_rows)))
-    # Each vector is shuffled once to meet its places, and then once for each block that it visits.
-    listed = places.groupBy("row_key", "id", "probe")
-    listed = listed.agg(F.collect_set(F.struct("curve", "position")).alias("places"))
-    located = settle(rows.dropDuplicates(["row_key", "id", "probe"]).join(listed, ["row_key", "id", "probe"]))
-    visits = located.select("*", F.inline("places")).withColumn("block", F.explode(blocks))
-    visits = visits.select(F.xxhash64("curve", "block").alias("block"), "id", "probe", "vector")
-    tiles = tiled(visits, "block", "id", 4 * settings.block_rows)
-    return _ranked(map_groups(tiles, partial(_search_blocks, k=k), _SHORTLISTS, 1 << 13), k)
+    visits = _visits(rows, places, reach, shape.rows, settings.block_rows)
+    tiles = tiled(visits, "block", "id", _TILE_BLOCKS * settings.block_rows)
+    search = partial(_search_blocks, k=k)
+    return _ranked(map_groups(tiles, search, _SHORTLISTS, _SEARCHED_ROWS), k)
 
 
 def _usable(vectors: DataFrame, probe: bool) -> DataFrame:
@@ -146,8 +141,8 @@ def _reach_for_recall(rows: DataFrame, places: DataFrame, k: int, settings: Curv
 
     # At most ``k`` rows for each sampled query, and then as many for each curve.
     truth = _ranked(rows.where(~F.col("probe")).mapInArrow(search_all, _SHORTLISTS), k)
-    starts = places.where("probe").select(F.col("id").alias("query_id"), "curve", F.col("position").alias("start"))
-    ends = places.where(~F.col("probe")).select(F.col("id").alias("vec_id"), "curve", "position")
+    starts = places.where("probe").selectExpr("id AS query_id", "curve", "position AS start")
+    ends = places.where("NOT probe").selectExpr("id AS vec_id", "curve", "position")
     pairs = ends.join(F.broadcast(starts.join(F.broadcast(truth), "query_id")), ["vec_id", "curve"])
     block_start = F.col("position") - F.col("position") % settings.block_rows
     block_end = block_start + settings.block_rows - 1
@@ -157,6 +152,16 @@ def _reach_for_recall(rows: DataFrame, places: DataFrame, k: int, settings: Curv
     return int(np.quantile(reaches, settings.recall, method="higher")) if len(reaches) else 0
 
 
+def _visits(rows: DataFrame, places: DataFrame, reach: int, count: int, size: int) -> DataFrame:
+    """Each vector in its own ``block`` of every curve, and each query in those within reach."""
+    listed = places.groupBy(_ROW).agg(F.collect_set(F.struct("curve", "position")).alias("places"))
+    located = settle(rows.dropDuplicates(_ROW).join(listed, _ROW)).select("*", F.inline("places"))
+    span = F.when(F.col("probe"), reach).otherwise(0)
+    ends = (clamp(F.col("position") + side * span, 0, count - 1) for side in (-1, 1))
+    blocks = located.withColumn("block", F.explode(F.sequence(*(F.floor(e / size) for e in ends))))
+    return blocks.select(F.xxhash64("curve", "block").alias("block"), "id", "probe", "vector")
+
+
 def _sample(rows: DataFrame, count: int) -> pa.RecordBatch | None:
     chosen = rows.orderBy(F.xxhash64("id", "row_key")).limit(count).toArrow()
     return pa.concat_batches(chosen.to_batches()) if len(chosen) else None

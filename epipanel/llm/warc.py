@@ -121,7 +121,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """The ``page_id``, ``url`` and ``html`` of read records, revisits filled from their response."""
+    """The ``page_id``, ``url`` and ``html`` of records, revisits filled from their response."""
     records = settle(records.select("page_id", "url", "payload", "payload_digest"))
     responses, revisits = records.dropna(subset="payload"), records.where(F.isnull("payload"))
     wanted = responses.join(revisits.select("payload_digest").distinct(), "payload_digest")

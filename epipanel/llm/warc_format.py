@@ -43,7 +43,7 @@ def labelled_digest(sha1: bytes) -> str:
 
 
 def format_message(first_line: str, fields: Mapping[str, object], body: bytes) -> bytes:
-    """A header of the fields that are not None, and then the body. WARC and HTTP share this form."""
+    """A header of the fields that are not None, and then the body, as in WARC and HTTP."""
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE + body
 

@@ -55,7 +55,7 @@ def reworded(text: str, seed: int, changes: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """A table of documents in three partitions, from tuples of id, text, and language and source."""
+    """A table of documents in three partitions, from tuples of id, text, language and source."""
     records = [dict(zip(DOCUMENTS.names, row, strict=False)) for row in rows]
     sized = [{**row, "n_chars": row["text"] and len(row["text"]) or 0} for row in records]
     return spark.createDataFrame(pa.Table.from_pylist(sized, DOCUMENTS)).coalesce(3)

@@ -90,7 +90,8 @@ def test_fewer_than_two_languages(spark, rows, expected):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels = read_table(spark, sample_dir, "documents")
-    held_out = queries.predicted_languages(spark, sample_dir).where("held_out").join(labels, "doc_id")
+    predicted = queries.predicted_languages(spark, sample_dir)
+    held_out = predicted.where("held_out").join(labels, "doc_id")
     right = (F.col("lang_pred") == F.col("lang")).cast("int")
     count, accuracy = held_out.agg(F.count("*"), F.avg(right)).first()
     assert count > 200 and accuracy > 0.97

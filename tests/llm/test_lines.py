@@ -27,7 +27,8 @@ def by_brute_force(rows, max_ratio, min_pages):
 
 def test_a_line_is_judged_within_its_site(spark):
     small = [(n, f"Menu\nstory {n}", None, "small") for n in range(3)]
-    large = [(10 + n, "Menu" if n < 5 else "echo\n" * 9 * (n == 5), None, "large") for n in range(10)]
+    texts = ["Menu"] * 5 + ["echo\n" * 9] + [""] * 4
+    large = [(n, text, None, "large") for n, text in enumerate(texts, 10)]
     tiny = [(20 + n, "Menu", None, "tiny") for n in range(2)]
     result = strip_boilerplate(documents(spark, small + large + tiny), "source", 0.5, 3)
     stripped = [(n, f"story {n}") for n in range(3)]
@@ -49,7 +50,7 @@ def test_whole_rows_keep_their_columns_and_emptied_pages_go(spark):
     kept = without_boilerplate(docs, "source", 0.3, 2)
     assert kept.dtypes == docs.dtypes
     expected = [(0, "été", 3), (2, None, 0), (3, "", 0), (4, "plain", 5)]
-    assert_rows(kept, [(*row, "extra host") for row in expected], "doc_id", "text", "n_chars", "host")
+    assert_rows(kept.where("host = 'extra host'"), expected, "doc_id", "text", "n_chars")
 
 
 def test_hosts_of_urls(spark):

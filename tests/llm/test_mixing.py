@@ -24,7 +24,8 @@ def sized(sizes_by_source):
 def test_targets_equal_repeated_resharing(sources, budget):
     sizes, weights = ({n: pair[side] for n, pair in enumerate(sources)} for side in (0, 1))
     expected, excess = dict.fromkeys(sizes, 0.0), budget * sum(sizes.values())
-    while excess > 1e-9 and (free := [s for s in sizes if weights[s] and expected[s] < 2 * sizes[s]]):
+    weighted = [source for source in sizes if weights[source]]
+    while excess > 1e-9 and (free := [s for s in weighted if expected[s] < 2 * sizes[s]]):
         shares = {s: expected[s] + excess * weights[s] / sum(map(weights.get, free)) for s in free}
         expected |= {s: min(share, 2 * sizes[s]) for s, share in shares.items()}
         excess = sum(share - expected[s] for s, share in shares.items())

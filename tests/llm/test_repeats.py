@@ -15,7 +15,8 @@ from epipanel.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import failing_once
 
-RUNS = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"cba", b"\xff"]), st.integers(1, 20)))
+PERIODS = st.sampled_from([b"\0", b"a", b"ab", b"cba", b"\xff"])
+RUNS = st.lists(st.tuples(PERIODS, st.integers(1, 20)))
 BLOCKS = st.binary() | RUNS.map(lambda runs: b"".join(part * times for part, times in runs))
 
 

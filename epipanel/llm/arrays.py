@@ -48,6 +48,8 @@ def small_batches(
     for batch in batches:
         for rows in portions(byte_lengths(batch[column]), budget):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep all the room that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

@@ -83,11 +83,12 @@ def plan_mixture(
     the weight under ``None``. Sources that ``weights`` lacks are left out of the mix and its budget
     and have no ``source_size``. Repeated rows all get the same copies. Other columns are ignored.
     """
-    measured = materialize(_measure(docs, seed, F.col("doc_id")))
-    decided = _fit(measured, weights, budget, max_copies).with_copies(measured)
+    measured = materialize(_measure(docs, weights, seed, F.col("doc_id")))
+    decided = _fit(measured, weights.values(), budget, max_copies).with_copies(measured)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     target = F.zeroifnull("target").alias("target")
-    return decided.select("doc_id", "size", "source_size", target, taken, "source", "rate", "copies")
+    details = ("source", "rate", "copies")
+    return decided.select("doc_id", "size", "source_size", target, taken, *details)
 
 
 def mix_sources(
@@ -98,23 +99,26 @@ def mix_sources(
     seed: int = 0,
 ) -> DataFrame:
     """The mix itself: each whole row as many times as :func:`plan_mixture` takes it."""
-    mixture = _fit(materialize(_measure(docs, seed)), weights, budget, max_copies)
-    decided = mixture.with_copies(_measure(docs, seed, F.struct("*").alias("row")))
+    mixture = _fit(materialize(_measure(docs, weights, seed)), weights.values(), budget, max_copies)
+    decided = mixture.with_copies(_measure(docs, weights, seed, F.struct("*").alias("row")))
     return decided.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
-def _measure(docs: DataFrame, seed: int, *carried: Column) -> DataFrame:
-    """Each document's ``source``, ``size`` and ``draw``, a repeatable number between 0 and 1."""
+def _measure(docs: DataFrame, sources: Iterable[Source], seed: int, *carried: Column) -> DataFrame:
+    """Each document's ``size``, its source's ``slot``, and a repeatable ``draw`` from 0 to 1."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12)
     draw = (bits + 0.5) / float(1 << 52)
-    return docs.select(*carried, "source", word_count("text").alias("size"), draw.alias("draw"))
+    rows = docs.select(*carried, "source", word_count("text").alias("size"), draw.alias("draw"))
+    names = F.posexplode(_literal(list(sources), "array<string>")).alias("slot", "name")
+    slots = F.broadcast(docs.sparkSession.range(1, numPartitions=1).select(names))
+    return rows.join(slots, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
 
 @dataclass(frozen=True)
 class _Rates:
     """The multipliers of the dual, which give every document its rate."""
 
-    levels: dict[Source, float]
+    levels: dict[int, float]
     tilt: float
     centre: float
     max_copies: int
@@ -137,7 +141,7 @@ class _Rates:
         turn = F.when(fraction > 0, F.floor(lateness * float((1 << _TURN_BITS) - 1)))
         return self.with_rates(measured).withColumn("turn", turn)
 
-    def moved(self, level_steps: Mapping[Source, float], tilt_step: float, scale: float) -> _Rates:
+    def moved(self, level_steps: Mapping[int, float], tilt_step: float, scale: float) -> _Rates:
         # Rounding hides the order in which partial sums arrive, so that reruns agree to the bit.
         levels = {s: round(level + scale * level_steps[s], 9) for s, level in self.levels.items()}
         return _Rates(levels, round(self.tilt + scale * tilt_step, 9), self.centre, self.max_copies)
@@ -157,22 +161,21 @@ class _Mixture:
         return rows.withColumn("copies", F.floor("rate") + F.when(served, 1).otherwise(0))
 
 
-def _fit(
-    measured: DataFrame, weights: Mapping[Source, float], budget: float, max_copies: int
-) -> _Mixture:
+def _fit(measured: DataFrame, weights: Iterable[float], budget: float, max_copies: int) -> _Mixture:
+    weights = dict(enumerate(weights))
     if max_copies < 1 or not all(0 <= number < math.inf for number in (budget, *weights.values())):
         raise ValueError("weights and budget are finite and not negative, max_copies at least 1")
-    weighted = _by_source(measured, "weight double", weights.items()).dropna(subset="weight")
-    cells = materialize(weighted.groupBy("source", "size").agg(F.sum("size").alias("words")))
+    weighted = measured.dropna(subset="slot")
+    cells = materialize(weighted.groupBy("slot", "size").agg(F.sum("size").alias("words")))
     log_words = F.sum(F.col("words") * F.log("size")).alias("log_words")
-    totals = cells.groupBy("source").agg(F.sum("words").alias("words"), log_words).collect()
-    sizes = {row.source: row.words for row in totals}
+    totals = cells.groupBy("slot").agg(F.sum("words").alias("words"), log_words).collect()
+    sizes = {row.slot: row.words for row in totals}
     targets = source_targets(sizes, weights, budget, max_copies)
 
     levels = {source: _EVERYTHING if target else _NOTHING for source, target in targets.items()}
     rates, cutoffs, fillers = _Rates(levels, 0.0, 0.0, max_copies), {}, {}
     if free := {s: target for s, target in targets.items() if 0 < target < max_copies * sizes[s]}:
-        centre = math.fsum(row.log_words for row in totals if row.source in free)
+        centre = math.fsum(row.log_words for row in totals if row.slot in free)
         centre = round(centre / sum(sizes[source] for source in free), 9)
         untilted = {source: math.log(target / sizes[source]) for source, target in free.items()}
         solved = _minimize_dual(cells, free, _Rates(untilted, 0.0, centre, max_copies))
@@ -182,18 +185,18 @@ def _fit(
     return _Mixture(rates, rows)
 
 
-def _minimize_dual(cells: DataFrame, targets: Mapping[Source, float], rates: _Rates) -> _Rates:
+def _minimize_dual(cells: DataFrame, targets: Mapping[int, float], rates: _Rates) -> _Rates:
     """Newton's method from ``rates``. A step is halved for as long as it raises the dual."""
     total = math.fsum(targets.values())
     penalty, lowest, scale = _TILT_PENALTY * total, math.inf, 1.0
     for _ in range(_MAX_PASSES):
-        sums = [row for row in _dual_sums(cells, rates) if row.source in targets]
-        excess = {row.source: row.taken - targets[row.source] for row in sums}
+        sums = [row for row in _dual_sums(cells, rates) if row.slot in targets]
+        excess = {row.slot: row.taken - targets[row.slot] for row in sums}
         drift = math.fsum(row.drift for row in sums) + penalty * rates.tilt
         errors = [drift / total, *(excess[source] / targets[source] for source in targets)]
         if max(map(abs, errors)) <= _TOLERANCE:
             return rates
-        terms = (row.potential - rates.levels[row.source] * targets[row.source] for row in sums)
+        terms = (row.potential - rates.levels[row.slot] * targets[row.slot] for row in sums)
         dual = math.fsum(terms) + penalty * rates.tilt**2 / 2
         if dual <= lowest + 1e-13 * total:
             origin, lowest, scale = rates, dual, 1.0
@@ -218,59 +221,63 @@ def _dual_sums(cells: DataFrame, rates: _Rates) -> list[Row]:
         "tilt_curvature": curvature * length * length,
     }
     sums = (F.sum(term).alias(name) for name, term in terms.items())
-    return rates.with_rates(cells).groupBy("source").agg(*sums).collect()
+    return rates.with_rates(cells).groupBy("slot").agg(*sums).collect()
 
 
 def _newton_step(
-    sums: Sequence[Row], excess: Mapping[Source, float], drift: float, penalty: float
-) -> tuple[dict[Source, float], float]:
+    sums: Sequence[Row], excess: Mapping[int, float], drift: float, penalty: float
+) -> tuple[dict[int, float], float]:
     """Levels interact only through the tilt, so eliminating them leaves a single equation."""
     # Adding the excess keeps the step finite where all of a source's rates are at the cap.
-    pivots = {row.source: row.level_curvature + abs(excess[row.source]) + 1e-9 for row in sums}
-    slope = drift - math.fsum(r.coupling * excess[r.source] / pivots[r.source] for r in sums)
-    curvature = math.fsum(r.tilt_curvature - r.coupling**2 / pivots[r.source] for r in sums)
+    pivots = {row.slot: row.level_curvature + abs(excess[row.slot]) + 1e-9 for row in sums}
+    slope = drift - math.fsum(r.coupling * excess[r.slot] / pivots[r.slot] for r in sums)
+    curvature = math.fsum(r.tilt_curvature - r.coupling**2 / pivots[r.slot] for r in sums)
     tilt = -slope / (curvature + penalty)
-    return {r.source: -(excess[r.source] + r.coupling * tilt) / pivots[r.source] for r in sums}, tilt
+    levels = {r.slot: -(excess[r.slot] + r.coupling * tilt) / pivots[r.slot] for r in sums}
+    return levels, tilt
 
 
 def _turns_served(
-    rows: DataFrame, targets: Mapping[Source, float]
-) -> tuple[dict[Source, int], dict[Source, int]]:
+    rows: DataFrame, targets: Mapping[int, float]
+) -> tuple[dict[int, int], dict[int, int]]:
     """Per source, the first turn that would pass its target, and the one that best fills the gap.
 
     The cutoff is found digit by digit from sums, so that no source's documents are ever sorted.
     """
     whole = F.sum(F.floor("rate") * F.col("size"))
-    given = rows.dropna(subset="level").groupBy("source").agg(whole).collect()
+    given = rows.dropna(subset="level").groupBy("slot").agg(whole).collect()
     state = [(source, 0, targets[source] - words) for source, words in given]
-    waiting = rows.select("source", "size", "turn").dropna(subset="turn")
+    waiting = rows.select("slot", "size", "turn").dropna(subset="turn")
 
     def with_state() -> DataFrame:
         return _by_source(waiting, "cutoff long, gap double", state)
 
     for shift in range(_TURN_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
         undecided = with_state().where(F.shiftright("turn", shift + _DIGIT_BITS) == F.col("cutoff"))
-        digits = undecided.groupBy("source", "gap", F.shiftright("turn", shift).alias("prefix"))
-        reached = F.sum("words").over(Window.partitionBy("source").orderBy("prefix"))
+        digits = undecided.groupBy("slot", "gap", F.shiftright("turn", shift).alias("prefix"))
+        reached = F.sum("words").over(Window.partitionBy("slot").orderBy("prefix"))
         left = F.col("gap") - (reached - F.col("words"))
         summed = digits.agg(F.sum("size").alias("words")).withColumn("left", left)
-        last = summed.where(F.col("left") >= 0).groupBy("source")
+        last = summed.where(F.col("left") >= 0).groupBy("slot")
         state = last.agg(F.max("prefix"), F.min("left")).collect()
 
     miss = F.abs(F.col("size") - F.col("gap"))
     helpful = with_state().where((F.col("turn") >= F.col("cutoff")) & (miss < F.col("gap")))
     # Repeated rows share their turn, so a filler is judged by the words of all of them.
-    turns = helpful.groupBy("source", "gap", "turn").agg(F.sum("size").alias("size"))
-    best = turns.where(miss < F.col("gap")).groupBy("source")
+    turns = helpful.groupBy("slot", "gap", "turn").agg(F.sum("size").alias("size"))
+    best = turns.where(miss < F.col("gap")).groupBy("slot")
     fillers = best.agg(F.min_by("turn", F.struct(miss, "turn"))).collect()
     return {source: cutoff for source, cutoff, _ in state}, dict(fillers)
 
 
 def _by_source(rows: DataFrame, fields: str, values: Iterable[Sequence]) -> DataFrame:
-    """Attach ``fields`` from ``values``, which has one tuple per source that starts with it."""
-    names = ["name", *(field.split()[0] for field in fields.split(","))]
-    literal = json.dumps([dict(zip(names, value, strict=True)) for value in values])
-    parsed = F.from_json(F.lit(literal), f"array<struct<name string, {fields}>>")
-    table = rows.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))
-    same = F.col("source").eqNullSafe(F.col("name"))
-    return rows.join(F.broadcast(table), same, "left").drop("name")
+    """Attach ``fields`` from ``values``, whose tuples each start with the slot of their source."""
+    names = [field.split()[0] for field in fields.split(",")]
+    given = {slot: dict(zip(names, value, strict=True)) for slot, *value in values}
+    entries = [given.get(slot) for slot in range(max(given, default=0) + 1)]
+    own = F.get(_literal(entries, f"array<struct<{fields}>>"), "slot")
+    return rows.withColumns({name: own[name] for name in names})
+
+
+def _literal(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), kind)

@@ -126,16 +126,23 @@ class _Lexicon:
 
     def encode(self, texts: pa.Array) -> EncodedWords:
         words, bounds = split_words(texts)
-        # The known words are hashed again in every call, so a small call consults only as many.
-        known = self._words[: len(words)]
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        fresh = self._encode_words(coded.dictionary[len(known) :])
-        ids = pa.concat_arrays([self._ids[: len(known)], fresh])
-        if len(self._words) < min(len(ids), _REMEMBERED_WORDS):
-            short = np.flatnonzero(byte_lengths(coded.dictionary) <= _REMEMBERED_BYTES)
-            kept = short[:_REMEMBERED_WORDS]
-            self._words, self._ids = coded.dictionary.take(kept), ids.take(kept)
-        return EncodedWords(words, ids.take(coded.indices[len(known) :]), bounds)
+        coded = words.dictionary_encode()
+        # Every known word is looked for among these, so a small call consults only as many.
+        matches = pc.index_in(self._words[: len(words)], coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self._ids) + np.arange(len(unknown))
+
+        fresh = coded.dictionary.take(unknown)
+        fresh_ids = self._encode_words(fresh)
+        ids = pa.concat_arrays([self._ids, fresh_ids]).take(entries)
+        if len(matches) == len(self._words) < _REMEMBERED_WORDS:
+            short = np.flatnonzero(byte_lengths(fresh) <= _REMEMBERED_BYTES)
+            kept = short[: _REMEMBERED_WORDS - len(self._words)]
+            self._words = pa.concat_arrays([self._words, fresh.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, fresh_ids.take(kept)])
+        return EncodedWords(words, ids.take(coded.indices), bounds)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         stable = pc.match_substring_regex(words, _STABLE_WORD)

@@ -20,14 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.arrays import (
-    as_bytes,
-    joined_bytes,
-    ranges,
-    run_bounds,
-    run_flags,
-    small_batches,
-)
+from epipanel.llm.arrays import as_bytes, joined_bytes, ranges, run_bounds, small_batches
 from epipanel.llm.documents import ROW_KEY, keyed, text_bytes
 from epipanel.llm.shuffles import map_groups, settle
 from epipanel.llm.suffix_array import common_prefixes, suffix_array
@@ -191,7 +184,8 @@ def _search_block(segments: pa.RecordBatch, min_bytes: int) -> Iterator[pa.Recor
 
     yield findings(order[repeated], np.arange(len(segments)), with_bytes=False)
     if len(salted := np.flatnonzero(segments["salted"])):
-        yield findings(order[equal[:-1]], salted, with_bytes=True)
+        one_of_each = salted[np.unique(kinds[salted], return_index=True)[1]]
+        yield findings(order[equal[:-1]], one_of_each, with_bytes=True)
 
 
 def _stretches(

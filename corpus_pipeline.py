@@ -6,6 +6,8 @@ the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.llm.language import train_identifier
@@ -15,7 +17,7 @@ from epipanel.llm.packing import packing_manifest
 from epipanel.llm.recipe import MAX_COPIES, MIX_BUDGET, SOURCE_WEIGHTS, VOCABULARY
 from epipanel.llm.simhash import drop_near_duplicates
 from epipanel.llm.tokenizing import tokenizer_file
-from epipanel.session import scratch_folder
+from epipanel.session import build_session, scratch_folder
 from epipanel.sources.inputs import read_table
 
 
@@ -63,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the placed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

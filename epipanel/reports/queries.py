@@ -24,7 +24,7 @@ def rolling_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_batched_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily new cases with weekly and weekend batches spread over the zeros before them."""
+    """Daily new cases with weekly and weekend batches spread over the days that they cover."""
     return locations.spread_batched_cases(read_table(spark, data_dir, "indicators"))
 
 

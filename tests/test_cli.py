@@ -40,6 +40,17 @@ def test_a_staged_run_prints_its_summary(spark, inputs, tmp_path, capsys):
     assert "staged_analysis_table" in capsys.readouterr().out
 
 
+def test_a_release_takes_other_dates_and_tokens_and_reads_as_plain_csv(spark, inputs, tmp_path):
+    doses = FILES["doses.csv"].replace("2021-01-04", "01/04/2021") + "A,null,,\n"
+    write_files(tmp_path / "in", {"doses.csv": doses})
+    spellings = ["--date-formats", "yyyy-MM-dd", "MM/dd/yyyy", "--missing-tokens", "null"]
+    assert main(["one-shot", *inputs, *spellings, f"--output={tmp_path}/out"]) == 0
+    for _ in range(2):
+        assert main(["release", f"--source={tmp_path}/out", f"--output={tmp_path}/public"]) == 0
+    plain = spark.read.csv(f"{tmp_path}/public", header=True, recursiveFileLookup=True)
+    assert_rows(plain, [("2021-01-04",), ("2021-01-05",), (None,)], "date")
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, sample_dir, capsys):
     assert main(["list"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]

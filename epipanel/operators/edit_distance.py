@@ -1,9 +1,10 @@
 """An exact join of texts that differ by at most two edits, without comparing all pairs.
 
 Two edits leave one third of a text intact, so close texts meet in an equi-join on their thirds.
-What remains of them without that third is just as close. A key that too many texts share is
-therefore split again in the same way, on their remainders, less the start and end that all of those
-have in common. One method serves all lengths, and texts that merely share a long part do not meet.
+What remains of them without that third is just as close. A key that would make more pairs than it
+has texts is therefore split again in the same way, on their remainders, less the start and end that
+all of those have in common. One method serves all lengths, and texts that merely share a long part
+do not meet.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from epipanel.session import materialize, spread
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
-# A key is split again if it would make more pairs than this for each of its texts.
-_PAIRS_PER_TEXT = 4
 
 
 def close_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def _crowded_keys(keyed: DataFrame) -> DataFrame:
         F.array(F.min(F.reverse("rest")), F.max(F.reverse("rest"))).alias("backwards"),
     )
     # Rests too short for thirds are all close to each other, so their pairs are not wasted.
-    crowded = keys.where((F.col("pairs_per_text") > _PAIRS_PER_TEXT) & (F.col("length") >= _PARTS))
+    crowded = keys.where((F.col("pairs_per_text") > 1) & (F.col("length") >= _PARTS))
     head = _shared_start(F.col("forwards"))
     tail = F.least(_shared_start(F.col("backwards")), F.col("shortest") - head)
     return crowded.select("key", head.alias("head"), tail.alias("tail"))

@@ -50,12 +50,12 @@ def crowded_names(spark, chance, count, template, letters, length):
     own = ("".join(chance.choices(letters, k=length)) for _ in range(count))
     candidates = {template.format(part) for part in own}
     sides = [{mistyped(chance, name) for name in sorted(candidates)}, candidates]
-    return sides, [small_frame(spark, zip(texts), "x string") for texts in sides]
+    return [small_frame(spark, zip(texts), "x string") for texts in sides]
 
 
 @pytest.mark.parametrize("template", ["{}", "Region " * 30 + "{} (all ages)"])
 def test_crowded_keys_are_split_without_losing_a_pair(spark, template):
-    sides, frames = crowded_names(spark, random.Random(3), 120, template, "ab𝔘", 6)
+    frames = crowded_names(spark, random.Random(3), 120, template, "ab𝔘", 6)
     everyone = frames[0].toDF("a").crossJoin(frames[1].toDF("b"))
     expected = everyone.selectExpr("a", "b", "levenshtein(a, b) AS d").where("d <= 2")
     assert_rows(close_pairs(*frames), expected.collect())
@@ -64,7 +64,7 @@ def test_crowded_keys_are_split_without_losing_a_pair(spark, template):
 def test_pairs_grow_in_step_with_names_that_share_a_prefix(spark):
     def pairs(count):
         template = "The Reporting District of " * 7 + "{}"
-        _, frames = crowded_names(spark, random.Random(4), count, template, "abcdefghijklmnop", 12)
+        frames = crowded_names(spark, random.Random(4), count, template, "abcdefghijklmnop", 12)
         return meeting_pairs(*frames).count()
 
     few, many = pairs(500), pairs(1000)

@@ -27,6 +27,8 @@ from epipanel.llm.suffix_array import common_prefixes, suffix_array
 
 _PIECE_WINDOWS = 1 << 18
 _SEGMENT_WINDOWS = 512
+# A crowded anchor is cut finer than it has to be, so that hashing spreads its parts evenly.
+_SALTS_PER_SHARD = 4
 _HASHED_BYTES = 1 << 16
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -48,8 +50,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_segments: int =
 
     ``shard_segments`` sizes the suffix arrays and has no effect on the result.
     """
-    if not 0 < min_bytes <= _PIECE_WINDOWS or shard_segments < 2:
-        raise ValueError(f"min_bytes is from 1 to {_PIECE_WINDOWS}, shard_segments at least 2")
+    if not 0 < min_bytes <= _PIECE_WINDOWS or shard_segments < 2 * _SALTS_PER_SHARD:
+        raise ValueError(f"min_bytes is from 1 to {_PIECE_WINDOWS}, shard_segments at least 8")
     texts = keyed(docs, "text").select(*ROW_KEY, "row.doc_id", text_bytes("row.text").alias("data"))
     pieces, slack, passes = _pieces(texts, min_bytes), min_bytes * 3 // 4, []
     while not passes or not pieces.isEmpty():
@@ -80,8 +82,9 @@ def _shared_segments(pieces: DataFrame, min_bytes: int, slack: int, limit: int)
     pieces = pieces.withColumn("piece", F.xxhash64("variant", "start", F.length("data")))
     locate = partial(_locate_segments, min_bytes=min_bytes, slack=slack)
     places = settle(pieces.select("doc", "piece", "data").mapInArrow(locate, _ANCHORS))
+    shards = F.when(F.count("*") > limit, F.ceil(F.count("*") / limit * _SALTS_PER_SHARD))
     counts = places.groupBy("anchor").agg(
-        F.sum("occurrences").alias("occurrences"), F.ceil(F.count("*") / limit).alias("shards")
+        F.sum("occurrences").alias("occurrences"), shards.otherwise(1).alias("shards")
     )
     # With both sides stored, adaptive execution can split the join of a crowded anchor.
     shared = settle(counts.where(F.col("occurrences") > 1).drop("occurrences"))

@@ -87,7 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     if command == "list":
         for name, query in library_queries().items():
-            print(f"{name:32}{_summary(query)}")
+            print(f"{name:32} {_summary(query)}")
         return 0
     if spellings := {name: options.pop(name) for name in vars(STANDARD) if name in options}:
         options["conventions"] = Conventions(**spellings)

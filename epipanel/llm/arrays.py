@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -48,8 +50,14 @@ def small_batches(
     for batch in batches:
         for rows in portions(byte_lengths(batch[column]), budget):
             yield batch[rows]
-        # Workers outlive their tasks, and Arrow would keep all the room that it has ever needed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks and would keep all they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

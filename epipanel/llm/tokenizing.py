@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from epipanel.errors import EpipanelError
-from epipanel.llm.arrays import bounds_of, byte_lengths, joined_bytes
+from epipanel.llm.arrays import bounds_of, byte_lengths, joined_bytes, release_memory
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
@@ -100,6 +100,7 @@ class WordEncoder:
         if "lexicon" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["lexicon"] = _Lexicon(state["definition"])
+            release_memory()
         return state["lexicon"].encode(texts)
 
 
@@ -117,26 +118,25 @@ class _Lexicon:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
-        vocabulary = self.tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [
-            len(token.removesuffix(suffix).lstrip(_SPACE_SYMBOLS)) for token in vocabulary
-        ]
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        spelled = (token.removesuffix(suffix).lstrip(_SPACE_SYMBOLS) for token in tokens)
+        self._token_bytes = np.fromiter(map(len, spelled), np.int64)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> EncodedWords:
         words, bounds = split_words(texts)
         coded = words.dictionary_encode()
-        # Every known word is looked for among these, so a small call consults only as many.
-        matches = pc.index_in(self._words[: len(words)], coded.dictionary)
+        # Every known word is looked for among these, so a small call consults only the first.
+        matches = pc.index_in(self._words[: 2 * len(words)], coded.dictionary)
+        known_ids = self._ids[: len(matches)].filter(matches.is_valid())
         entries = np.full(len(coded.dictionary), -1)
-        entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        entries[matches.drop_null().to_numpy()] = np.arange(len(known_ids))
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._ids) + np.arange(len(unknown))
+        entries[unknown] = len(known_ids) + np.arange(len(unknown))
 
         fresh = coded.dictionary.take(unknown)
         fresh_ids = self._encode_words(fresh)
-        ids = pa.concat_arrays([self._ids, fresh_ids]).take(entries)
+        ids = pa.concat_arrays([known_ids, fresh_ids]).take(entries)
         if len(matches) == len(self._words) < _REMEMBERED_WORDS:
             short = np.flatnonzero(byte_lengths(fresh) <= _REMEMBERED_BYTES)
             kept = short[: _REMEMBERED_WORDS - len(self._words)]

@@ -38,7 +38,7 @@ _TILT_PENALTY = 0.25
 _TOLERANCE = 1e-7
 _MAX_PASSES = 200
 _TURN_BITS = 48
-_DIGIT_BITS = 16
+_DIGIT_BITS = 8
 # Levels at which the exponential is 0, or above any cap, whatever the tilt.
 _NOTHING, _EVERYTHING = -1e6, 1e6
 
@@ -81,7 +81,8 @@ def plan_mixture(
     ``rate`` and ``copies``. A source misses its target by at most half of one document, and reruns
     agree. A null text has size 0, and a document without words is never taken. The null source has
     the weight under ``None``. Sources that ``weights`` lacks are left out of the mix and its budget
-    and have no ``source_size``. Repeated rows all get the same copies. Other columns are ignored.
+    and have no ``source_size``. Repeated rows get the same copies, and so are rounded as one
+    document. Other columns are ignored.
     """
     measured = materialize(_measure(docs, weights, seed, F.col("doc_id")))
     decided = _fit(measured, weights.values(), budget, max_copies).with_copies(measured)
@@ -246,28 +247,35 @@ def _turns_served(
     """
     whole = F.sum(F.floor("rate") * F.col("size"))
     given = rows.dropna(subset="level").groupBy("slot").agg(whole).collect()
-    state = [(source, 0, targets[source] - words) for source, words in given]
+    state = [(slot, 0, targets[slot] - words) for slot, words in given]
     waiting = rows.select("slot", "size", "turn").dropna(subset="turn")
 
     def with_state() -> DataFrame:
         return _by_source(waiting, "cutoff long, gap double", state)
 
     for shift in range(_TURN_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
-        undecided = with_state().where(F.shiftright("turn", shift + _DIGIT_BITS) == F.col("cutoff"))
-        digits = undecided.groupBy("slot", "gap", F.shiftright("turn", shift).alias("prefix"))
-        reached = F.sum("words").over(Window.partitionBy("slot").orderBy("prefix"))
+        digit = F.shiftright(F.col("turn") - F.col("cutoff"), shift)
+        undecided = with_state().where(digit.between(0, (1 << _DIGIT_BITS) - 1))
+        start = (F.col("cutoff") + F.shiftleft(digit, shift)).alias("start")
+        digits = undecided.groupBy("slot", "gap", start).agg(
+            F.sum("size").alias("words"), (F.min("turn") == F.max("turn")).alias("single")
+        )
+        reached = F.sum("words").over(Window.partitionBy("slot").orderBy("start"))
         left = F.col("gap") - (reached - F.col("words"))
-        summed = digits.agg(F.sum("size").alias("words")).withColumn("left", left)
-        last = summed.where(F.col("left") >= 0).groupBy("slot")
-        state = last.agg(F.max("prefix"), F.min("left")).collect()
+        begun = digits.withColumn("gap", left).where(F.col("gap") >= 0)
+        last = begun.groupBy("slot").agg(F.max("start"), F.min("gap"), F.max_by("single", "start"))
+        found = last.collect()
+        state = [row[:-1] for row in found]
+        if all(single for *_, single in found):
+            break
 
     miss = F.abs(F.col("size") - F.col("gap"))
     helpful = with_state().where((F.col("turn") >= F.col("cutoff")) & (miss < F.col("gap")))
-    # Repeated rows share their turn, so a filler is judged by the words of all of them.
+    # Repeated rows share their turn, so a filler counts with the words of all of them.
     turns = helpful.groupBy("slot", "gap", "turn").agg(F.sum("size").alias("size"))
     best = turns.where(miss < F.col("gap")).groupBy("slot")
     fillers = best.agg(F.min_by("turn", F.struct(miss, "turn"))).collect()
-    return {source: cutoff for source, cutoff, _ in state}, dict(fillers)
+    return {slot: cutoff for slot, cutoff, _ in state}, dict(fillers)
 
 
 def _by_source(rows: DataFrame, fields: str, values: Iterable[Sequence]) -> DataFrame:

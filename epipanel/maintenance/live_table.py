@@ -17,14 +17,13 @@ class LiveTable:
 
     A batch writes only its own rows, as a layer that readers merge in. The store merges small
     layers with each other, and with the first only once they have a good share of its size.
-    ``rising`` promises that every batch has a greater ``order`` than all before it, which spares
-    readers a look at the rows that the layers replace.
+    ``contenders`` is the SQL condition under which a stored row can outrank a later one.
     """
 
     stored: StoredTable
     keys: Sequence[str]
     order: str
-    rising: bool = False
+    contenders: str = "true"
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, *, refused: DataFrame | None = None
@@ -39,10 +38,7 @@ class LiveTable:
         if len(folders) == 1:
             return base
         layers = self.stored.read(folders[1:])
-        if not self.rising:
-            return merge_latest(base, layers, self.keys, self.order)
-        untouched = base.join(layers, list(self.keys), "left_anti")
-        return self._standing(layers).unionByName(untouched)
+        return merge_latest(base, layers, self.keys, self.order, self.contenders)
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, self.order)

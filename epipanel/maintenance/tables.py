@@ -21,6 +21,7 @@ from epipanel.functions.dates import month_start
 from epipanel.maintenance.live_table import LiveTable
 from epipanel.maintenance.monthly import merge_by_month
 from epipanel.maintenance.updates import (
+    IS_UPDATE,
     keyless_rows,
     original_entries,
     update_entries,
@@ -37,7 +38,7 @@ class VaccinationTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.stored = StoredTable(spark, path)
-        self._entries = LiveTable(self.stored, CODE_DAY_KEY, "precedence")
+        self._entries = LiveTable(self.stored, CODE_DAY_KEY, "precedence", IS_UPDATE)
 
     def start(self, vaccinations: DataFrame) -> None:
         """Store the current report of each code and date, replacing whatever was there."""
@@ -63,7 +64,7 @@ class CleanedSeries:
 
     def __init__(self, spark: SparkSession, path: str):
         self.stored = StoredTable(spark, path)
-        self._days = LiveTable(self.stored, DAY_KEY, "revision", rising=True)
+        self._days = LiveTable(self.stored, DAY_KEY, "revision", contenders="false")
 
     def start(self, vaccinations: DataFrame) -> None:
         """Clean and store the current reports, replacing whatever was there."""

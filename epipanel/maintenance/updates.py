@@ -20,6 +20,7 @@ from epipanel.session import materialize
 
 # The precedence of an original report: below that of any update.
 _ORIGINAL = -(2**63)
+IS_UPDATE = f"precedence > {_ORIGINAL}"
 
 
 def original_entries(

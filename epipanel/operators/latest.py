@@ -31,14 +31,17 @@ def latest_rows(frame: DataFrame, keys: Sequence[str], order: str, *totals: Colu
     return rows.select(*frame.columns, *rows.columns[len(frame.columns) :])
 
 
-def merge_latest(base: DataFrame, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def merge_latest(
+    base: DataFrame, changes: DataFrame, keys: Sequence[str], order: str, contenders: str = "true"
+) -> DataFrame:
     """The :func:`latest_rows` of both frames, given that ``base`` has one row per non-null key.
 
     Only changed keys are aggregated. When Spark finds them few enough to broadcast, the rest of
-    ``base`` passes through without a shuffle.
+    ``base`` passes through without a shuffle. Only those of its rows that meet the SQL condition
+    ``contenders`` can outrank a change, so files without any are scanned just once.
     """
     changed = changes.select(*keys).distinct()
-    contested = base.join(changed, list(keys), "left_semi").unionByName(changes)
+    contested = base.where(contenders).join(changed, list(keys), "left_semi").unionByName(changes)
     untouched = base.join(changed, list(keys), "left_anti")
     return untouched.unionByName(latest_rows(contested, keys, order)).select(*base.columns)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epipanel.columns import DAY_KEY
 from epipanel.maintenance.live_table import LiveTable
 from epipanel.maintenance.updates import (
+    IS_UPDATE,
     keyless_rows,
     original_entries,
     update_entries,
@@ -24,7 +25,7 @@ class LiveVaccinations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.live = LiveTable(self.table("vaccinations"), DAY_KEY, "precedence")
+        self.live = LiveTable(self.table("vaccinations"), DAY_KEY, "precedence", IS_UPDATE)
 
     def seed(self, vaccinations: DataFrame) -> None:
         """Start the table from the current reports, unless an earlier run already has."""

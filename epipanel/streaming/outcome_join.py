@@ -26,7 +26,7 @@ class OutcomeJoin(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, horizon: int = HORIZON):
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.outcomes = LiveTable(self.table("outcomes"), DAY_KEY, "batch", rising=True)
+        self.outcomes = LiveTable(self.table("outcomes"), DAY_KEY, "batch", contenders="false")
 
     def prepare(self, vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
         coverage = keyed_reports(vaccinations, [COVERAGE])

@@ -257,7 +257,7 @@ def test_layers_are_folded_without_forgetting_batches(spark, output, monkeypatch
 
 
 def test_a_hundred_tiny_batches_leave_the_base_untouched(spark, output):
-    live = LiveTable(StoredTable(spark, output), ["key"], "turn", rising=True)
+    live = LiveTable(StoredTable(spark, output), ["key"], "turn", contenders="false")
     live.upsert(spark.range(100_000).selectExpr("id AS key", "0 AS turn"))
     (base,) = live.stored.folders()
     for batch in range(1, 101):

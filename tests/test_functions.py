@@ -76,7 +76,7 @@ def test_only_real_iso_dates_are_dates(spark):
 
 def test_a_malformed_date_cell_fails_but_a_missing_one_does_not(spark):
     def parse(name):
-        return csv_text.parse_cell(name, "date", "dd/MM/yyyy")
+        return csv_text.parse_cell(name, "date", csv_text.Conventions(["dd/MM/yyyy"]))
 
     check(spark, parse, "string", [("01/02/2021", date(2021, 2, 1)), ("NA", None), (None, None)])
     with pytest.raises(Exception, match="not a dd/MM/yyyy date: soon"):

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from epipanel.operators.joins import lookup_join
+from epipanel.operators.joins import fits_broadcast, lookup_join
 from epipanel.session import materialize, small_frame
 
 _LEVELS = 2
@@ -149,6 +149,8 @@ def _by_cell(
         F.ceil(right_rows / _BLOCK_ROWS).alias("columns"),
     )
     blocks = materialize(blocks.where(F.col("lines") > 0))
+    if fits_broadcast(blocks):
+        blocks = F.broadcast(blocks)
 
     def in_grid(rows: DataFrame, own: str, other: str, key: str) -> GroupedData:
         places = {

@@ -2,6 +2,11 @@
 
 A line is judged against its own site only. One that is on every page of a small site goes, however
 rare it is in the corpus, and one that is merely common across sites stays.
+
+One pass counts hashes of lines, and gives each site a sorted list of its boilerplate. That list is
+shorter than the site's mean number of lines per page divided by the ratio, however many pages the
+site has. A second pass looks every line up in it. The lists are broadcast if they measure small
+enough, and then no text is shuffled; otherwise they are joined with large sites salted.
 """
 
 from __future__ import annotations
@@ -10,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import as_column
-from epipanel.llm.documents import ROW_KEY, keyed
 from epipanel.llm.shuffles import settle
+from epipanel.operators.joins import lookup_join
 
 _PADDING = " \t\x0b\x0c\r"
 
@@ -59,38 +64,54 @@ def without_boilerplate(
 
 
 def _stripped(docs: DataFrame, host: Column | str, max_ratio: float, min_pages: int) -> DataFrame:
-    hosted = docs.select("doc_id", as_column(host).alias("host"), F.struct("*").alias("page"))
-    pages = keyed(hosted, "host", "page.text").select(
-        *ROW_KEY, "row.host", F.col("row.page").alias("row")
+    if not max_ratio > 0:
+        raise ValueError("max_ratio is above 0")
+    pages = docs.select(
+        as_column(host).alias("host"),
+        F.xxhash64(host).alias("site"),
+        F.xxhash64("doc_id", "text").alias("page"),
+        F.struct("*").alias("row"),
     )
-    marked = pages.join(_boilerplate_places(pages, max_ratio, min_pages), ROW_KEY, "left")
-    marked = marked.withColumn("lines", F.split("row.text", "\n"))
-    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rebuilt = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")
-    return marked.select(
+    marked = lookup_join(pages, _site_boilerplate(pages, max_ratio, min_pages), ["site"], "page")
+    kept = F.filter("lines", lambda line: ~_holds(F.col("boilerplate"), _line_key(line)))
+    judged = marked.withColumn("lines", F.split("row.text", "\n")).withColumn("kept", kept)
+    n_lines, n_kept = (F.zeroifnull(F.array_size(name)).cast("long") for name in ("lines", "kept"))
+    return judged.select(
         "row",
         "host",
-        F.when(F.isnull("dropped"), F.col("row.text")).otherwise(rebuilt).alias("text"),
-        F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
-        F.zeroifnull(F.array_size("dropped")).cast("long").alias("n_removed"),
+        F.array_join("kept", "\n").alias("text"),
+        n_lines.alias("n_lines"),
+        (n_lines - n_kept).alias("n_removed"),
     )
 
 
-def _boilerplate_places(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """For each page with boilerplate, the numbers of the lines to be ``dropped``."""
-
-    def line_key(line: Column) -> Column:
-        content = F.btrim(line, F.lit(_PADDING))
-        return F.when(content != "", F.xxhash64(content))
-
-    keys = F.transform(F.split("row.text", "\n"), line_key)
-    hashed = settle(pages.select(*ROW_KEY, F.xxhash64("host").alias("site"), keys.alias("keys")))
-    totals = settle(hashed.groupBy("site").agg(F.count("*").alias("site_pages")))
-    distinct = hashed.select("site", F.explode(F.array_distinct("keys")).alias("line")).dropna()
-    counts = distinct.groupBy("site", "line").agg(F.count("*").alias("pages"))
-    rated = counts.where(F.col("pages") >= min_pages).join(totals, "site")
-    # With both sides stored, adaptive execution can split the join of a very common line.
-    boilerplate = settle(rated.where(F.col("pages") / F.col("site_pages") > max_ratio))
-    lines = hashed.select(*ROW_KEY, "site", F.posexplode("keys").alias("place", "line"))
-    dropped = lines.join(boilerplate.select("site", "line"), ["site", "line"])
-    return dropped.groupBy(ROW_KEY).agg(F.collect_set("place").alias("dropped"))
+def _site_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """For each ``site`` that has any, the sorted keys of its ``boilerplate`` lines."""
+    keys = F.transform(F.split(F.coalesce("row.text", F.lit("")), "\n"), _line_key)
+    # Every page is given one blank line, whose count is then the site's number of pages.
+    distinct = F.array_union(keys, F.array(F.lit(None)))
+    lines = pages.select("site", F.explode(distinct).alias("line"))
+    counts = lines.groupBy("site", "line").agg(F.count("*").alias("pages"))
+    # With its sides and result stored, adaptive execution can split the join of a very large site.
+    recurring = settle(counts.where(F.col("pages") >= min_pages))
+    totals = recurring.where(F.isnull("line")).select("site", F.col("pages").alias("site_pages"))
+    rated = recurring.dropna(subset="line").join(totals, "site")
+    common = settle(rated.where(F.col("pages") / F.col("site_pages") > max_ratio))
+    return common.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+
+
+def _line_key(line: Column) -> Column:
+    """A hash of a line without its padding; null if it is blank."""
+    content = F.btrim(line, F.lit(_PADDING))
+    return F.when(content != "", F.xxhash64(content))
+
+
+def _holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array holds ``value``, by binary search; false if either is null."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.ceil(F.log2(F.array_size(ordered))).cast("int"), F.lit(0))
+    return F.coalesce(F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == value, F.lit(False))

@@ -3,12 +3,13 @@
 from collections import Counter
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from epipanel.llm import expected_sql, queries
 from epipanel.llm.lines import strip_boilerplate, url_host, without_boilerplate
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
-from tests.support import assert_rows, assert_same_table
+from tests.support import assert_rows, assert_same_table, physical_plan
 
 
 def by_brute_force(rows, max_ratio, min_pages):
@@ -35,7 +36,7 @@ def test_a_line_is_judged_within_its_site(spark):
     assert_rows(result, stripped + [row[:2] for row in large + tiny], "doc_id", "text")
 
 
-def test_odd_rows_match_brute_force(spark, as_if_huge):
+def test_odd_rows_match_brute_force(spark, either_size):
     hosts = ["hot", "hot", None, "", "Hot"]
     rows = [(n, f" Home\r\n\n{prose(n % 17, 4)}\nHome\n", None, hosts[n % 5]) for n in range(80)]
     rows += [(*row, None, "hot") for row in odd_rows("Home\nhome")]
@@ -44,6 +45,25 @@ def test_odd_rows_match_brute_force(spark, as_if_huge):
     assert_rows(result, by_brute_force(rows, 0.04, 2))
 
 
+def test_sites_with_any_number_of_repeated_lines(spark, either_size):
+    def page(number, repeated):
+        return "\n".join(f"menu {line}\nstory {number} {line}" for line in range(repeated))
+
+    sizes = [1, 2, 3, 4, 7, 8, 9, 20_000]
+    rows = [(n, page(n, size), None, f"site {size}") for size in sizes for n in range(3)]
+    result = strip_boilerplate(documents(spark, rows), "source", 0.5, 2)
+    assert_rows(result, by_brute_force(rows, 0.5, 2))
+
+
+def test_no_text_is_shuffled_while_the_boilerplate_is_small(spark, sample_dir):
+    assert "Exchange hash" not in physical_plan(queries.document_boilerplate(spark, sample_dir))
+
+
+def test_a_ratio_of_zero_is_refused(spark):
+    with pytest.raises(ValueError, match="max_ratio"):
+        strip_boilerplate(documents(spark, []), "source", 0)
+
+
 def test_whole_rows_keep_their_columns_and_emptied_pages_go(spark):
     texts = ["Menu\nété", "Menu\n \nMenu", None, "", "plain"]
     docs = with_clashes(documents(spark, enumerate(texts)))

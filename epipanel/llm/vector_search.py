@@ -8,7 +8,8 @@ Curves" (2001).
 
 The window is as wide as the wanted recall demands, measured against brute force for some of the
 queries. It is narrow for clustered vectors. For vectors without structure no ordering helps, and
-it approaches a fixed share of all rows.
+it approaches a fixed share of all rows. Blocks grow with the window, as far as a task's memory
+allows, so that a query travels to only a few of them on each curve.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ from epipanel.llm.shuffles import map_groups, settle, tiled, with_positions
 
 _SHORTLISTS = "query_id long, ids array<long>, scores array<double>"
 _ROW = ["row_key", "id", "probe"]
-_TILE_BLOCKS = 4
+_BLOCKS_PER_REACH = 2
+# The components of all vectors in a block that has grown as far as it can.
+_BLOCK_VALUES = 1 << 21
 _SEARCHED_ROWS = 1 << 13
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 64
 _RESCORED_PAIRS = 1 << 12
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -45,6 +48,7 @@ class CurveSettings:
 
     curves: int = 6
     curve_dimensions: int = 16
+    # The fewest vectors in a block.
     block_rows: int = 512
     # The projections are fitted to at most this many vectors.
     fitted_rows: int = 4096
@@ -78,9 +82,11 @@ def nearest_neighbours(
 
     rows = rows.where(F.size("vector") == shape.size)
     places = _places(rows, shape.longest, shape.rows, settings)
-    reach = max(_reach_for_recall(rows, places, k, settings), k + 1)
-    visits = _visits(rows, places, reach, shape.rows, settings.block_rows)
-    tiles = tiled(visits, "block", "id", _TILE_BLOCKS * settings.block_rows)
+    neighbours = _true_neighbours(rows, places, k, settings.measured_queries)
+    fitting = _reach_for_recall(neighbours, 1, settings.recall) // _BLOCKS_PER_REACH
+    block_rows = max(settings.block_rows, min(fitting, _BLOCK_VALUES // shape.size))
+    reach = max(_reach_for_recall(neighbours, block_rows, settings.recall), k + 1)
+    tiles = tiled(_visits(rows, places, reach, shape.rows, block_rows), "block", "id", block_rows)
     search = partial(_search_blocks, k=k)
     return _ranked(map_groups(tiles, search, _SHORTLISTS, _SEARCHED_ROWS), k)
 
@@ -127,11 +133,11 @@ def _on_sphere(rows: pa.RecordBatch, longest: float) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt((1 - (scaled**2).sum(axis=1)).clip(min=0))])
 
 
-def _reach_for_recall(rows: DataFrame, places: DataFrame, k: int, settings: CurveSettings) -> int:
-    """How far to either side the sampled queries must look to find enough true neighbours."""
-    sample = _sample(rows.where("probe"), settings.measured_queries)
+def _true_neighbours(rows: DataFrame, places: DataFrame, k: int, queries: int) -> np.ndarray:
+    """By true neighbour of a sampled query and by curve: the query's position, and its own."""
+    sample = _sample(rows.where("probe"), queries)
     if sample is None:
-        return 0
+        return np.empty(0)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = []
@@ -141,15 +147,24 @@ def _reach_for_recall(rows: DataFrame, places: DataFrame, k: int, settings: Curv
 
     # At most ``k`` rows for each sampled query, and then as many for each curve.
     truth = _ranked(rows.where(~F.col("probe")).mapInArrow(search_all, _SHORTLISTS), k)
-    starts = places.where("probe").selectExpr("id AS query_id", "curve", "position AS start")
+    asked = places.where("probe").withColumnRenamed("id", "query_id")
+    starts = asked.join(F.broadcast(truth), "query_id").groupBy("query_id", "vec_id", "curve")
+    starts = starts.agg(F.min("position").alias("start"))
     ends = places.where("NOT probe").selectExpr("id AS vec_id", "curve", "position")
-    pairs = ends.join(F.broadcast(starts.join(F.broadcast(truth), "query_id")), ["vec_id", "curve"])
-    block_start = F.col("position") - F.col("position") % settings.block_rows
-    block_end = block_start + settings.block_rows - 1
-    distance = F.greatest(block_start - F.col("start"), F.col("start") - block_end, F.lit(0))
-    needed = pairs.groupBy("query_id", "vec_id").agg(F.min(distance).alias("reach"))
-    reaches = needed.select("reach").toArrow()["reach"].to_numpy()
-    return int(np.quantile(reaches, settings.recall, method="higher")) if len(reaches) else 0
+    pairs = ends.join(F.broadcast(starts), ["vec_id", "curve"])
+    ways = pairs.groupBy("query_id", "vec_id", "curve")
+    ways = ways.agg(F.min(F.array("start", "position")).alias("way"))
+    listed = ways.groupBy("query_id", "vec_id").agg(F.collect_list("way").alias("ways"))
+    return np.array([row.ways for row in listed.collect()])
+
+
+def _reach_for_recall(neighbours: np.ndarray, block_rows: int, recall: float) -> int:
+    """How far to either side a query must look to touch the blocks of enough true neighbours."""
+    if not len(neighbours):
+        return 0
+    starts, firsts = neighbours[..., 0], neighbours[..., 1] // block_rows * block_rows
+    distances = np.maximum(firsts - starts, starts - (firsts + block_rows - 1)).clip(min=0)
+    return int(np.quantile(distances.min(axis=1), recall, method="higher"))
 
 
 def _visits(rows: DataFrame, places: DataFrame, reach: int, count: int, size: int) -> DataFrame:
@@ -180,21 +195,36 @@ def _search(queries: pa.RecordBatch, vectors: pa.RecordBatch, k: int) -> Iterato
     """Query ids, vector ids and scores among which each query's best ``k`` vectors are."""
     if not len(queries) or not len(vectors):
         return
-    right, ids = _matrix(vectors), vectors["id"].to_numpy()
-    depth = min(k + len(ids) - len(np.unique(ids)), len(ids))
+    right, ids = _contenders(_matrix(vectors), vectors["id"].to_numpy(), k)
+    depth = min(k + len(ids) - len(np.unique(ids)) + 1, len(ids))
+    # A matrix product rounds by a row's place in it. The shortlist allows for that, and for the
+    # query's own id. It is scored again in one fixed order, so that equal vectors tie exactly.
+    rounding = 1e-12 * np.abs(right).max()
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         some = queries[first : first + _QUERIES_AT_ONCE]
         left, query_ids = _matrix(some), some["id"].to_numpy()
-        others = query_ids[:, None] != ids
-        rough = np.where(others, left @ right.T, -np.inf)
-        # A matrix product rounds by a row's place in it. The shortlist allows for that, and is
-        # scored again in one fixed order, so that equal vectors tie exactly.
-        margin = 1e-12 * np.abs(left).sum(axis=1) * np.abs(right).max()
-        lowest = np.partition(rough, -depth, axis=1)[:, -depth] - margin
-        rows, columns = np.nonzero(others & (rough >= lowest[:, None]))
-        for at in range(0, len(rows), _RESCORED_PAIRS):
-            row, column = rows[at : at + _RESCORED_PAIRS], columns[at : at + _RESCORED_PAIRS]
-            yield query_ids[row], ids[column], (left[row] * right[column]).sum(axis=1)
+        rough = left @ right.T
+        lowest = np.partition(rough, -depth)[:, -depth] - rounding * np.abs(left).sum(axis=1)
+        pairs = np.flatnonzero(rough >= lowest[:, None])
+        hits = []
+        for at in range(0, len(pairs), _RESCORED_PAIRS):
+            row, column = np.divmod(pairs[at : at + _RESCORED_PAIRS], len(ids))
+            found = (query_ids[row], ids[column], (left[row] * right[column]).sum(axis=1))
+            hits.append(tuple(values[found[0] != found[1]] for values in found))
+        yield _best_hits(hits, k)
+
+
+def _contenders(vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that can be among a query's best ``k``: of equal ones, the ``k + 1`` least ids."""
+    contents = pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(vectors[0].nbytes), len(vectors), [None, pa.py_buffer(vectors)]
+    )
+    kinds = contents.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, kinds))
+    order = order[run_flags(kinds[order], ids[order])]
+    bounds = run_bounds(kinds[order])
+    kept = order[ranges(bounds[:-1], np.diff(bounds).clip(max=k + 1))]
+    return vectors[kept], ids[kept]
 
 
 def _best_hits(hits: Sequence[Hits], k: int) -> Hits:

@@ -68,6 +68,21 @@ def test_recall_with_narrow_windows(spark, as_if_huge, kind):
     assert recall_of(result, vectors, 10) >= 0.9
 
 
+def test_recall_with_blocks_that_grow_with_the_window(spark):
+    vectors = np.random.default_rng(0).normal(size=(4000, 48)).astype(np.float32)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    settings = CurveSettings(block_rows=1, measured_queries=50)
+    result = nearest_neighbours(table, table.where(F.col("vec_id") % 20 == 0), 10, settings)
+    assert recall_of(result, vectors, 10) >= 0.9
+
+
+def test_copies_find_the_least_other_ids(spark):
+    table = embeddings(spark, [(vec_id, [1, 2]) for vec_id in [*range(300), 0, 1, 1]])
+    result = nearest_neighbours(table, table.where(F.col("vec_id").isin(1, 200)), 3)
+    expected = [(1, 1, 0), (1, 2, 2), (1, 3, 3), (200, 1, 0), (200, 2, 1), (200, 3, 2)]
+    assert_rows(result, expected, "query_id", "rank", "vec_id")
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [2, 1]), (3, [2, -1]), (3, [2, -1]), (3, [0, 1]), (-7, [-1, 9])]
     odd = [None, [], [0, -0.0], [1, None], [math.nan, 1], [math.inf, 1], [1, 2, 3]]

@@ -73,8 +73,10 @@ def _stripped(docs: DataFrame, host: Column | str, max_ratio: float, min_pages:
         F.struct("*").alias("row"),
     )
     marked = lookup_join(pages, _site_boilerplate(pages, max_ratio, min_pages), ["site"], "page")
-    kept = F.filter("lines", lambda line: ~_holds(F.col("boilerplate"), _line_key(line)))
-    judged = marked.withColumn("lines", F.split("row.text", "\n")).withColumn("kept", kept)
+    lined = marked.withColumn("lines", F.split("row.text", "\n"))
+    hashed = lined.withColumn("keys", F.transform("lines", _line_key))
+    kept = F.filter("lines", lambda _, place: ~_holds(F.col("boilerplate"), F.col("keys")[place]))
+    judged = hashed.withColumn("kept", kept)
     n_lines, n_kept = (F.zeroifnull(F.array_size(name)).cast("long") for name in ("lines", "kept"))
     return judged.select(
         "row",

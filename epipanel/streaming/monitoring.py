@@ -12,9 +12,10 @@ from epipanel.functions.coverage import THRESHOLDS
 from epipanel.functions.dates import utc_date
 from epipanel.operators.projection import all_present, stack_labelled
 from epipanel.panel import HORIZON, keyed_reports
-from epipanel.streaming.base import ARRIVAL, StreamJob, rebuild_state
+from epipanel.streaming.base import ARRIVAL, StreamJob
 
-_RUNNING_COUNTS = ("reports", "keyless", "late", "max_delay_days")
+_COUNTS = ("reports", "keyless", "late", "first_reports")
+_SOURCE_KEY = ("source", *DAY_KEY)
 
 
 class CoverageMilestones(StreamJob):
@@ -56,49 +57,38 @@ class ReportingDelays(StreamJob):
     A report is late if it comes more than ``late_after`` days after its date, and a restatement if
     its location and date have arrived before, however long ago. Batches must come in arrival order.
 
-    One stateful aggregation holds both the running counts of each arrival day and the keys seen so
-    far. Unlike dropping duplicates, it reduces a much-restated key before the shuffle.
+    The keys seen so far never expire, so they lie in the table ``first_arrivals`` and not in a
+    state store, which by default would hold them all in the executors' memory.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after: int = HORIZON):
         super().__init__(spark, folder)
         self.late_after = late_after
         self.delays = self.table("delays")
+        self.first_arrivals = self.table("first_arrivals")
 
     def prepare(self, vaccinations: DataFrame, indicators: DataFrame) -> DataFrame:
-        columns = (*DAY_KEY, utc_date("received_at").alias("day"))
+        columns = (*DAY_KEY, utc_date("received_at").alias("arrival_day"))
         sources = {"vaccinations": vaccinations, "indicators": indicators}
-        reports = stack_labelled({name: rows.select(*columns) for name, rows in sources.items()})
-        # In a stream this is the time of the batch, which a replay repeats.
-        reports = reports.withColumn("batch_time", F.current_timestamp())
-        groupings = [["source", "day"], ["source", *DAY_KEY]]
-        delay = F.datediff("day", "date")
-        return reports.groupingSets(groupings, "source", "day", *DAY_KEY).agg(
-            F.min("day").alias("arrival_day"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            F.count("*").alias("reports"),
-            F.count_if(~all_present(DAY_KEY)).alias("keyless"),
-            F.count_if(delay > self.late_after).alias("late"),
-            F.max(delay).alias("max_delay_days"),
-        )
+        return stack_labelled({name: rows.select(*columns) for name, rows in sources.items()})
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.delays.has_batch(batch):
-            rebuild_state(rows)
             return
-        # A row either has a day's running counts, which only grow, or is about a single key.
-        is_day = F.col("day").isNotNull()
-        tallies = rows.select(
-            "source",
-            "arrival_day",
-            (F.col("is_new") & all_present(DAY_KEY)).cast("bigint").alias("first_reports"),
-            *(F.when(is_day, F.col(name)).alias(name) for name in _RUNNING_COUNTS),
+        day, delay = ("source", "arrival_day"), F.datediff("arrival_day", "date")
+        tallies = rows.groupBy(*day).agg(
+            F.count("*").alias("reports"),
+            F.count_if(~all_present(DAY_KEY)).alias("keyless"),
+            F.count_if(delay > self.late_after).alias("late"),
+            F.max(delay).alias("max_delay_days"),
         )
+        firsts = self._new_keys(rows, batch).groupBy(*day).agg(F.count("*").alias("first_reports"))
+        tallies = tallies.unionByName(firsts, allowMissingColumns=True)
         if self.delays.exists():
             tallies = tallies.unionByName(self.delays.read())
-        totals = tallies.groupBy("source", "arrival_day").agg(
-            F.sum("first_reports").alias("first_reports"),
-            *(F.max(name).alias(name) for name in _RUNNING_COUNTS),
+        totals = tallies.groupBy(*day).agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS),
+            F.max("max_delay_days").alias("max_delay_days"),
         )
         self.delays.replace(totals, batch=batch)
 
@@ -108,3 +98,14 @@ class ReportingDelays(StreamJob):
         return days.select(
             "source", "arrival_day", "reports", "keyless", "restatements", "late", "max_delay_days"
         )
+
+    def _new_keys(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the keys that first arrive in this batch, unless a replay has, and return them."""
+        keyed = rows.where(all_present(DAY_KEY))
+        firsts = keyed.groupBy(*_SOURCE_KEY).agg(F.min("arrival_day").alias("arrival_day"))
+        if self.first_arrivals.exists():
+            # Keys compress so well that Spark would take millions of them for a small table.
+            seen = self.first_arrivals.read().hint("merge")
+            firsts = firsts.join(seen, list(_SOURCE_KEY), "left_anti")
+        stored = self.first_arrivals.append(firsts, batch)
+        return stored.read(stored.folders()[-1:])

@@ -275,3 +275,13 @@ def test_filling_needs_neither_python_nor_its_own_output(spark, land, output):
     for frame in (*stored["written"], *stored["checkpointed"]):
         assert not re.search("Python|Pandas|Arrow", physical_plan(frame))
         assert not any("/cleaned/" in name for name in frame.inputFiles())
+
+
+def test_the_keys_seen_so_far_are_kept_out_of_the_state_store(spark, land, output, tmp_path):
+    columns = "location date received_at"
+    for arrival in (1, 400):
+        rows = [("A", day(0), instant(arrival))]
+        landings = land("vaccinations", columns, rows), land("indicators", columns, [])
+        result = jobs.watch_delays(spark, *landings, output)
+    assert_rows(result, [(day(1), 0), (day(400), 1)], "arrival_day", "restatements")
+    assert not list((tmp_path / "job" / "checkpoint").glob("state/*"))

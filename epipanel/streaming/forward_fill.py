@@ -11,6 +11,7 @@ from epipanel.operators.joins import lookup_join
 from epipanel.operators.latest import last_present
 from epipanel.operators.series import UNCUT, Series
 from epipanel.panel import keyed_reports
+from epipanel.session import tasks_for
 from epipanel.streaming.base import ARRIVAL, StreamJob
 
 _REPORTED = tuple(f"reported_{name}" for name in CARRIED_MEASURES)
@@ -63,11 +64,14 @@ def _fill_as_known(reports: DataFrame, history: DataFrame) -> DataFrame:
     The rule looks back along date and arrival at once, which no single window can do. But the days
     before a report's own are a few aligned blocks of 1, 2, 4, ... days, as in a Fenwick tree, and
     within a block a running maximum finds what was known. Nearer blocks come first. All windows
-    share one shuffle, in which a busy location is cut into segments.
+    share one shuffle, in which a busy location is cut into segments. Each sorts a task's rows
+    anew, so the number of tasks follows the number of rows.
     """
-    first, last = reports.agg(F.min("date"), F.max("date")).first()
+    first, last, count = reports.agg(F.min("date"), F.max("date"), F.count("*")).first()
+    tasks = tasks_for(reports.sparkSession, count + history.count())
     segmented = Series.of(reports, ["location"], ARRIVAL).with_segment("segment").rows()
     rows = segmented.unionByName(_known_at_start(segmented, history), allowMissingColumns=True)
+    rows = rows.repartition(tasks, "location", "segment")
     # What was known at the start has no arrival time, and nulls sort first.
     turn = F.row_number().over(Window.partitionBy("location", "segment").orderBy(*ARRIVAL))
     rows = rows.withColumns({"turn": turn, "day": F.datediff("date", F.lit(first).cast("date"))})

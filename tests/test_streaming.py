@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epipanel.functions.coverage import HIGH, LOW
-from epipanel.session import small_frame
+from epipanel.session import TASK_ROWS_SETTING, small_frame
 from epipanel.sources.store import StoredTable
 from epipanel.streaming import jobs
 from epipanel.streaming.corrections import LiveVaccinations
@@ -24,6 +24,7 @@ from tests.support import (
     day,
     instant,
     physical_plan,
+    settings,
     stop_at_commit,
     stored_frames,
     write_files,
@@ -285,3 +286,14 @@ def test_the_keys_seen_so_far_are_kept_out_of_the_state_store(spark, land, outpu
         result = jobs.watch_delays(spark, *landings, output)
     assert_rows(result, [(day(1), 0), (day(400), 1)], "arrival_day", "restatements")
     assert not list((tmp_path / "job" / "checkpoint").glob("state/*"))
+
+
+def test_a_larger_batch_is_filled_by_more_tasks(spark, land, output):
+    rows = [(f"L{n // 2}", day(n % 2), None if n % 2 else 3.0) for n in range(600)]
+    landing = land("vaccinations", "location date people_vaccinated", rows)
+    with settings(spark, {TASK_ROWS_SETTING: "20"}), stored_frames(spark) as stored:
+        result = jobs.watch_forward_fill(spark, landing, output)
+    assert_rows(result, [(3.0,)] * 600, "people_vaccinated")
+    tasks = max(30, spark.sparkContext.defaultParallelism)
+    shuffle = rf"hashpartitioning\(location#\d+, segment#\d+, {tasks}\)"
+    assert any(re.search(shuffle, physical_plan(frame)) for frame in stored["written"])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import as_column
+from epipanel.operators.division import Division
 from epipanel.operators.projection import columns_of_type
 
 
@@ -31,6 +32,19 @@ def latest_rows(frame: DataFrame, keys: Sequence[str], order: str, *totals: Colu
     return rows.select(*frame.columns, *rows.columns[len(frame.columns) :])
 
 
+def latest_of_many(frame: DataFrame, division: Division, order: str, *totals: Column) -> DataFrame:
+    """The :func:`latest_rows` of a large table in which most keys occur about once.
+
+    Reducing those before the shuffle saves nothing, and holds a whole input split in memory. They
+    are reduced after it, in tasks of a fixed size, and only the hot keys before it.
+    """
+    ordinary = division.ordinary(frame).repartition(division.tasks, *division.keys)
+    rows = latest_rows(ordinary, division.keys, order, *totals)
+    if division.is_hot is None:
+        return rows
+    return rows.union(latest_rows(frame.where(division.is_hot), division.keys, order, *totals))
+
+
 def merge_latest(
     base: DataFrame, changes: DataFrame, keys: Sequence[str], order: str, contenders: str = "true"
 ) -> DataFrame:

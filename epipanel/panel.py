@@ -17,7 +17,8 @@ from epipanel.columns import COVERAGE, DAY_KEY
 from epipanel.functions.coverage import vaccination_level
 from epipanel.functions.dates import week_number, week_start
 from epipanel.functions.numbers import per_100k
-from epipanel.operators.latest import last_known, latest_rows
+from epipanel.operators.division import Division
+from epipanel.operators.latest import last_known, latest_of_many, latest_rows
 from epipanel.operators.projection import all_present, select_finite
 
 # How far ahead of a coverage report its outcome lies.
@@ -54,6 +55,17 @@ def current_values(
     return days.where(F.col(column).isNotNull()).withColumnRenamed(column, name or column)
 
 
+def daily_series(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`current_days`, partitioned by location into tasks of a fixed size.
+
+    Windows and groups by location need no further shuffle, and no more memory as the table grows.
+    """
+    rows = keyed_reports(reports, columns)
+    division = Division.of(rows, DAY_KEY)
+    days = latest_of_many(rows, division, "row_id").drop("row_id")
+    return days.repartition(division.tasks, "location")
+
+
 def weekly_cases(indicators: DataFrame) -> DataFrame:
     """Per location and Monday-to-Sunday week with known new cases: their sum and their ``days``.
 

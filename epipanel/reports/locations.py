@@ -16,6 +16,7 @@ from epipanel.panel import (
     calendar_days,
     current_days,
     current_values,
+    daily_series,
     date_of,
     latest_so_far,
     location_attributes,
@@ -28,7 +29,7 @@ _SKETCH_BITS = 14
 
 def dense_daily_panel(vaccinations: DataFrame, measure: str = "people_vaccinated") -> DataFrame:
     """A row for every day of each location's span, with ``measure`` carried and interpolated."""
-    days = current_days(vaccinations, [measure])
+    days = daily_series(vaccinations, [measure])
     # A stretch is a reported day and the unreported ones after it; the first may lack its anchor.
     stretches = (
         days.withColumn("anchor", latest_so_far(date_of(measure)))
@@ -78,7 +79,7 @@ def case_days_with_latest_coverage(vaccinations: DataFrame, indicators: DataFram
 def rolling_incidence(indicators: DataFrame) -> DataFrame:
     """Per current day, the cases of the seven calendar days up to it and their weekly growth."""
     week, week_before = calendar_days(-6, 0), calendar_days(-13, -7)
-    sums = current_days(indicators, ["new_cases"]).withColumns(
+    sums = daily_series(indicators, ["new_cases"]).withColumns(
         {
             "cases_7d": F.sum("new_cases").over(week),
             "days_7d": F.count("new_cases").over(week).cast("int"),
@@ -109,7 +110,7 @@ def spread_batched_cases(
     cases, weekday, whole = F.col("new_cases"), F.weekday("date"), Window.partitionBy("location")
     positives = (F.count_if((cases > 0) & (weekday == number)).over(whole) for number in range(7))
     counted = latest_so_far(F.when(cases != 0, F.col("date")), before=True)
-    days = current_values(indicators, "new_cases").withColumns(
+    days = daily_series(indicators, ["new_cases"]).where(cases.isNotNull()).withColumns(
         {
             "positives": F.array(*positives),
             "accounted_to": F.coalesce(counted, F.date_sub(F.min("date").over(whole), 1)),
@@ -136,7 +137,7 @@ def spread_batched_cases(
 def coverage_level_spells(vaccinations: DataFrame) -> DataFrame:
     """The runs of reports over which a location stays at one coverage level."""
     level = F.col("vaccination_level")
-    days = current_values(vaccinations, COVERAGE)
+    days = daily_series(vaccinations, [COVERAGE]).dropna(subset=COVERAGE)
     days = days.withColumn("vaccination_level", vaccination_level(COVERAGE))
     entered = F.when(~level.eqNullSafe(F.lag(level).over(by_day())), F.col("date"))
     spells = (

@@ -33,7 +33,8 @@ class FileIngest(StreamJob):
     def arriving_lines(self, max_files: int | None = None) -> DataFrame:
         """The stream to start the job with, taking at most ``max_files`` per batch."""
         limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        return self.spark.readStream.options(**limit).text(self.landing, recursiveFileLookup=True)
+        reader = _small_files_session(self.spark).readStream.options(**limit)
+        return reader.text(self.landing, recursiveFileLookup=True)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return with_origin(lines)
@@ -62,3 +63,22 @@ class FileIngest(StreamJob):
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )
+
+
+def _small_files_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings and, where they leave it open, fit for small files.
+
+    By default Spark looks up each file of a batch in a task of its own, and reckons 4 MB for
+    opening one, so that every 32 files are read by another task and become another output file.
+    """
+    listing_tasks = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (defaults | spark.conf.getAll).items():
+        if inherited.get(key) != value and (key not in inherited or session.conf.isModifiable(key)):
+            session.conf.set(key, value)
+    return session

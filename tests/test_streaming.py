@@ -297,3 +297,14 @@ def test_a_larger_batch_is_filled_by_more_tasks(spark, land, output):
     tasks = max(30, spark.sparkContext.defaultParallelism)
     shuffle = rf"hashpartitioning\(location#\d+, segment#\d+, {tasks}\)"
     assert any(re.search(shuffle, physical_plan(frame)) for frame in stored["written"])
+
+
+def test_many_small_files_are_loaded_by_few_tasks(spark, tmp_path, output):
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"{n}.csv": "location\nA\n" for n in range(64 * cores)}
+    job, before = FileIngest(spark, output, write_files(tmp_path / "in", files)), spark.conf.getAll
+    with stored_frames(spark) as stored:
+        job.catch_up(job.arriving_lines())
+    assert stored["checkpointed"][0].rdd.getNumPartitions() <= cores
+    assert job.reports.read().count() == len(files)
+    assert spark.conf.getAll == before

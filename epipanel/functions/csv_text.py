@@ -50,6 +50,13 @@ def split_fields(line: Column | str) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
 
 
+def field_count(line: Column | str) -> Column:
+    """The number of :func:`split_fields`. A line without quotes is not taken apart for it."""
+    line = as_column(line)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(~line.contains('"'), commas + 1).otherwise(F.array_size(split_fields(line)))
+
+
 def field_text(field: Column | str) -> Column:
     """The text of a field from :func:`split_fields`, its doubled quotes made single."""
     return F.replace(as_column(field), F.lit('""'), F.lit('"'))

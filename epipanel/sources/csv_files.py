@@ -22,7 +22,8 @@ from epipanel.functions.csv_text import (
 )
 from epipanel.functions.numbers import as_column
 from epipanel.operators.projection import columns_of_type
-from epipanel.sources.csv_records import lines_are_records, read_records
+from epipanel.sources.csv_batches import parse_lines
+from epipanel.sources.csv_records import check_lines, read_records
 from epipanel.sources.file_order import number_records, with_origin
 
 # The types that a text column can turn out to have, from the narrowest to the widest.
@@ -69,13 +70,21 @@ def read_csv(
     values = [parse_cell(n, types.get(n, "string"), conventions).alias(n) for n in names]
     if position in names:
         position = None
-    if not lines_are_records(spark, path, len(text.columns)):
+    lines_are_records, header = check_lines(spark, path, text.columns)
+    if not lines_are_records:
         records = read_records(spark, path, text.columns, position)
         return records.select([position, *values] if position else values)
+    # Spark's reader judges unlike or repeated headers, and the blank lines of a single column.
+    is_plain = header is not None and len(names) > 1
+    scan = spark.read.text(path) if is_plain else text.select(values)
+    rows = with_origin(scan) if position else scan
+    if is_plain:
+        kinds = {name: types.get(name, "string") for name in names}
+        body = rows.where(~F.col("value").isin("", header))
+        rows = parse_lines(body, text.columns, kinds, conventions)
     if position is None:
-        return text.select(values)
-    numbered = number_records(with_origin(text.select(values)), position)
-    return numbered.select(position, *map(as_column, names))
+        return rows
+    return number_records(rows, position).select(position, *map(as_column, names))
 
 
 def infer_numbers(frame: DataFrame) -> DataFrame:

@@ -8,25 +8,44 @@ running total, so even files with line breaks inside their cells are read in spl
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.errors import MalformedInputError
-from epipanel.functions.csv_text import field_text, split_fields
+from epipanel.functions.csv_text import field_count, field_text, split_fields
 from epipanel.operators.projection import computed_once
 from epipanel.operators.series import Series
 from epipanel.session import materialize
-from epipanel.sources.file_order import FILE_PATH, number_records, with_origin
+from epipanel.sources.file_order import FILE_PATH, SPLIT_START, number_records, with_origin
 
 _RECORD = (FILE_PATH, "start")
 
 
-def lines_are_records(spark: SparkSession, path: str, width: int) -> bool:
-    """Whether every line that is not empty has ``width`` well-quoted fields."""
-    fits = F.array_size(split_fields("value")).eqNullSafe(width)
-    return spark.read.text(path).where((F.col("value") != "") & ~fits).isEmpty()
+def check_lines(spark: SparkSession, path: str, names: list[str]) -> tuple[bool, str | None]:
+    """Whether every line that is not empty has one well-quoted field for each of the ``names``.
+
+    Also the header line, if the same one opens every file and occurs nowhere else.
+    """
+    lines = with_origin(spark.read.text(path)).where(F.col("value") != "")
+    if (first := lines.first()) is None:
+        return True, None
+    header = first.value
+    tagged = lines.withColumn("turn", F.monotonically_increasing_id())
+    is_header = F.col("value") == header
+    splits = tagged.groupBy(FILE_PATH, SPLIT_START).agg(
+        F.bool_and(field_count("value").eqNullSafe(len(names))).alias("sound"),
+        F.count_if(is_header).alias("headers"),
+        F.min_by(is_header, "turn").alias("headed"),
+    )
+    files = splits.groupBy(FILE_PATH).agg(
+        F.bool_and("sound").alias("sound"),
+        (F.min_by("headed", SPLIT_START) & (F.sum("headers") == 1)).alias("headed"),
+    )
+    sound, headed = files.agg(F.bool_and("sound"), F.bool_and("headed")).first()
+    return sound, header if sound and headed and list(csv.reader([header])) == [names] else None
 
 
 def read_records(

@@ -15,8 +15,9 @@ from epipanel.operators.series import Series
 from epipanel.session import materialize
 
 FILE_PATH = "_file_path"
+SPLIT_START = "_split_start"
 
-_SPLIT = (FILE_PATH, "_split_start")
+_SPLIT = (FILE_PATH, SPLIT_START)
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def number_records(
     if overall:
         ends = Series.of(ends, [], _SPLIT).running_total("_size", overall).rows()
     if in_file:
-        file_so_far = Window.partitionBy(FILE_PATH).orderBy("_split_start")
+        file_so_far = Window.partitionBy(FILE_PATH).orderBy(SPLIT_START)
         ends = ends.withColumn(in_file, F.sum("_size").over(file_so_far))
     if fits_broadcast(splits):
         ends = F.broadcast(ends)

@@ -9,14 +9,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epipanel.errors import EpipanelError, MalformedInputError
-from epipanel.functions.csv_text import MISSING_TOKENS, Conventions
+from epipanel.functions.csv_text import MISSING_TOKENS, Conventions, parse_cell
 from epipanel.plans import exports, jobs
 from epipanel.session import small_frame
 from epipanel.sources.csv_files import infer_numbers, read_csv
 from epipanel.sources.csv_lines import read_lines
 from epipanel.sources.inputs import open_rows
 from epipanel.sources.store import StoredTable
-from tests.support import assert_rows, assert_same_table, day, settings, stored_frames, write_files
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    day,
+    physical_plan,
+    settings,
+    stored_frames,
+    write_files,
+)
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
 
@@ -191,3 +199,21 @@ def test_strict_mode_fails_on_a_malformed_date_and_publishes_nothing(spark, tmp_
     with pytest.raises(MalformedInputError, match="w.csv, line 2"):
         jobs.combine_case_files(spark, wide, wide, output, strict=True)
     assert not StoredTable(spark, output).exists()
+
+
+ODD_NUMBERS = ["+5", "007", "5.", "-.5e1", "1e999", "1e-999", "0x1p3", "1d", " 1", "inf"]
+ODD_NUMBERS += ["1,2", "-", str(2**63 - 1), str(2**63), "9" * 400, "\ufeff1"]
+
+
+def test_columns_are_parsed_in_batches_by_the_rules_for_a_cell(spark, tmp_path):
+    cells = [*ODD_NUMBERS, "NA", ""]
+    folder = write_files(tmp_path, {"in.csv": "a,b\n" + "".join(f'"{c}","{c}"\n' for c in cells)})
+    frame = read_csv(spark, folder, {"a": "double"})
+    assert "FileScan csv" not in physical_plan(frame)
+    texts = small_frame(spark, zip(cells), "c string")
+    assert_rows(frame, texts.select(parse_cell("c", "double"), parse_cell("c", "string")).collect())
+
+
+def test_a_record_that_equals_the_header_is_kept(spark, tmp_path):
+    folder = write_files(tmp_path, {"in.csv": "a,b\n1,2\na,b\n"})
+    assert_rows(read_csv(spark, folder), [("1", "2"), ("a", "b")])

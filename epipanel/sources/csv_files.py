@@ -7,8 +7,10 @@ bind a schema by position. The options here undo all of that.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +24,7 @@ from epipanel.functions.csv_text import (
 )
 from epipanel.functions.numbers import as_column
 from epipanel.operators.projection import columns_of_type
-from epipanel.sources.csv_batches import parse_lines
+from epipanel.sources.csv_batches import numbers, parse_lines
 from epipanel.sources.csv_records import check_lines, read_records
 from epipanel.sources.file_order import number_records, with_origin
 
@@ -92,7 +94,10 @@ def infer_numbers(frame: DataFrame) -> DataFrame:
     names = columns_of_type(frame, "string")
     if not names:
         return frame
-    types = frame.agg(*(inferred_type(as_column(name)) for name in names)).first()
+    texts = frame.select(*(as_column(name).alias(f"c{slot}") for slot, name in enumerate(names)))
+    found = texts.mapInArrow(_widths, "slot bigint, width bigint")
+    widths = dict(found.groupBy("slot").agg(F.max("width")).collect())
+    types = [INFERRED_TYPES[widths.get(slot, 1)] for slot in range(len(names))]
     casts = {name: as_column(name).cast(kind) for name, kind in zip(names, types, strict=True)}
     return frame.withColumns(casts)
 
@@ -117,3 +122,28 @@ def read_written_csv(spark: SparkSession, folders: Sequence[str], schema: Struct
     # empty cell remains an empty string.
     options = {**_READ_OPTIONS, "multiLine": "true", "lineSep": "\n", "nullValue": uuid.uuid4().hex}
     return spark.read.schema(schema).options(**options).csv(list(folders))
+
+
+def _widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per column of a task's rows, the place of its :func:`inferred_type` in ``INFERRED_TYPES``."""
+    widths = {}
+    for batch in filter(len, batches):
+        for slot, texts in enumerate(batch.columns):
+            width = widths.get(slot, 0)
+            if width == 0 and not _all_integers(texts):
+                width = 1
+            if width == 1 and numbers(texts.unique().drop_null()).null_count:
+                width = 2
+            widths[slot] = width
+    if widths:
+        yield pa.record_batch({"slot": list(widths), "width": list(widths.values())})
+
+
+def _all_integers(texts: pa.Array) -> bool:
+    if texts.null_count or pc.match_substring_regex(texts, r"\A[+-]?[0-9]+\z").false_count:
+        return False
+    try:
+        pc.ascii_ltrim(texts, "+").cast(pa.int64())
+    except pa.ArrowInvalid:
+        return False
+    return True

@@ -12,7 +12,7 @@ from epipanel.errors import EpipanelError, MalformedInputError
 from epipanel.functions.csv_text import MISSING_TOKENS, Conventions, parse_cell
 from epipanel.plans import exports, jobs
 from epipanel.session import small_frame
-from epipanel.sources.csv_files import infer_numbers, read_csv
+from epipanel.sources.csv_files import infer_numbers, inferred_type, read_csv
 from epipanel.sources.csv_lines import read_lines
 from epipanel.sources.inputs import open_rows
 from epipanel.sources.store import StoredTable
@@ -217,3 +217,13 @@ def test_columns_are_parsed_in_batches_by_the_rules_for_a_cell(spark, tmp_path):
 def test_a_record_that_equals_the_header_is_kept(spark, tmp_path):
     folder = write_files(tmp_path, {"in.csv": "a,b\n1,2\na,b\n"})
     assert_rows(read_csv(spark, folder), [("1", "2"), ("a", "b")])
+
+
+def test_types_are_inferred_in_batches_by_the_rules_for_a_cell(spark, monkeypatch):
+    cells = [*ODD_NUMBERS, None]
+    names, ones = [f"c{n}" for n in range(len(cells))], [["1"] * len(cells)] * 3
+    frame = small_frame(spark, [*ones, cells, *ones], ", ".join(f"{n} string" for n in names))
+    expected = frame.agg(*(inferred_type(F.col(name)) for name in names)).first()
+    monkeypatch.delattr("epipanel.sources.csv_files.inferred_type")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert [kind for _, kind in infer_numbers(frame.coalesce(1)).dtypes] == list(expected)

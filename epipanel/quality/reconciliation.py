@@ -14,7 +14,7 @@ from epipanel.functions.coverage import (
 from epipanel.functions.dates import month_start
 from epipanel.operators.projection import stack_labelled
 from epipanel.operators.series import Series
-from epipanel.panel import HORIZON, current_days, latest_so_far, populated_locations
+from epipanel.panel import HORIZON, current_days, daily_series, latest_so_far, populated_locations
 from epipanel.plans.stages import with_same_day_cases
 from epipanel.session import materialize
 from epipanel.sources.csv_lines import check_wide_lines, wide_entries
@@ -62,7 +62,7 @@ def unvaccinated_definition_gap(
 
     One comes from the zero-filled percentage, the other from the carried head count.
     """
-    days = current_days(vaccinations, ["people_vaccinated", COVERAGE])
+    days = daily_series(vaccinations, ["people_vaccinated", COVERAGE])
     carried = days.withColumn("people", F.coalesce(latest_so_far("people_vaccinated"), F.lit(0.0)))
     from_percentage = unvaccinated_share_from_coverage(F.coalesce(COVERAGE, F.lit(0.0)))
     from_counts = unvaccinated_share_from_counts("population", "people")
@@ -78,7 +78,7 @@ def unvaccinated_definition_gap(
 
 def zero_fill_misclassification(vaccinations: DataFrame) -> DataFrame:
     """Per month, the days by their level under zero-filling and under carrying coverage forward."""
-    levels = current_days(vaccinations, [COVERAGE]).select(
+    levels = daily_series(vaccinations, [COVERAGE]).select(
         "location",
         month_start().alias("month"),
         vaccination_level(COVERAGE).alias("zero_filled_level"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epipanel.columns import CASE_COLUMNS, DAY_KEY
 from epipanel.functions.numbers import sorted_median
 from epipanel.operators.projection import computed_once, findings
-from epipanel.panel import calendar_days, current_days, current_values, date_of, latest_so_far
+from epipanel.panel import calendar_days, daily_series, date_of, latest_so_far
 
 CUMULATIVE_VACCINATIONS = (
     "total_vaccinations",
@@ -38,7 +38,7 @@ def cumulative_decreases(reports: DataFrame, measures: Sequence[str]) -> DataFra
         )
         for name in measures
     }
-    days = current_days(reports, measures).withColumns(earlier)
+    days = daily_series(reports, measures).withColumns(earlier)
     found = findings(days, DAY_KEY, falls, "measure", "fall")
     decrease = (F.col("fall.previous") - F.col("fall.reported")).alias("decrease")
     return found.select("location", "measure", "date", "fall.*", decrease)
@@ -46,7 +46,7 @@ def cumulative_decreases(reports: DataFrame, measures: Sequence[str]) -> DataFra
 
 def new_vs_total_cases(indicators: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """The intervals between two reported totals whose daily new cases do not add up."""
-    days = current_days(indicators, CASE_COLUMNS).withColumns(
+    days = daily_series(indicators, CASE_COLUMNS).withColumns(
         {
             "previous_date": latest_so_far(date_of("total_cases"), before=True),
             "change": F.col("total_cases") - latest_so_far("total_cases", before=True),
@@ -72,7 +72,7 @@ def new_vs_total_cases(indicators: DataFrame, tolerance: float = 1.0) -> DataFra
 
 def reporting_gaps(vaccinations: DataFrame, measure: str = "people_vaccinated") -> DataFrame:
     """The runs of days, within a location's span, on which ``measure`` was not reported."""
-    days = current_days(vaccinations, [measure])
+    days = daily_series(vaccinations, [measure])
     stretches = (
         days.withColumn("opening", latest_so_far(date_of(measure), before=True))
         .groupBy("location", "opening")
@@ -110,7 +110,7 @@ def case_spike_outliers(
     The score counts median absolute deviations, taken as at least one case.
     """
     around = F.collect_list("new_cases").over(calendar_days(-radius_days, radius_days))
-    days = current_values(indicators, "new_cases").withColumn("around", around)
+    days = daily_series(indicators, ["new_cases"]).dropna().withColumn("around", around)
     located = days.withColumn("values", computed_once(F.sort_array("around"))).drop("around")
     centred = located.withColumns(
         {"neighbours": F.size("values"), "local_median": sorted_median("values")}

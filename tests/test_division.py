@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.division import Division
 from epipanel.operators.hot_keys import HOT_ROWS_SETTING
 from epipanel.operators.latest import latest_of_many, latest_rows
+from epipanel.quality.series import new_vs_total_cases
 from epipanel.reports.locations import spread_batched_cases
 from epipanel.session import TASK_ROWS_SETTING, small_frame
 from tests.support import assert_rows, day, physical_plan, rows_of, settings, table
@@ -46,3 +47,10 @@ def test_batches_are_spread_in_tasks_of_a_fixed_size(spark):
         result = spread_batched_cases(indicators(spark))
         assert min(shuffle_sizes(result)) >= 40
         assert_rows(result, [(1.0, 1)] * len(DAYS), "spread_cases", "batch_days")
+
+
+def test_totals_are_checked_in_tasks_of_a_fixed_size(spark):
+    with settings(spark, SMALL_TASKS):
+        result = new_vs_total_cases(indicators(spark))
+        assert min(shuffle_sizes(result)) >= 40
+        assert_rows(result, [(2.0,)] * 40 * 19, "discrepancy")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from epipanel.operators.division import Division
 from epipanel.operators.hot_keys import HOT_ROWS_SETTING
 from epipanel.operators.latest import latest_of_many, latest_rows
+from epipanel.plans import stages
 from epipanel.quality.series import new_vs_total_cases
 from epipanel.reports.locations import spread_batched_cases
 from epipanel.session import TASK_ROWS_SETTING, small_frame
-from tests.support import assert_rows, day, physical_plan, rows_of, settings, table
+from tests.support import assert_rows, day, physical_plan, rows_of, settings, stored_frames, table
 
 # With these, every row is sampled, and a table of 40 locations and 20 days takes 40 tasks.
 SMALL_TASKS = {
@@ -54,3 +55,20 @@ def test_totals_are_checked_in_tasks_of_a_fixed_size(spark):
         result = new_vs_total_cases(indicators(spark))
         assert min(shuffle_sizes(result)) >= 40
         assert_rows(result, [(2.0,)] * 40 * 19, "discrepancy")
+
+
+def with_a_hot_location(spark):
+    rows = [(name, date, 5.0) for name, date, _ in DAYS + DAYS[:20] * 9]
+    return table(spark, "vaccinations", "location date people_vaccinated", rows)
+
+
+def assert_only_hot_rows_are_stored(spark, build):
+    expected = rows_of(build())
+    with settings(spark, SMALL_TASKS | {TASK_ROWS_SETTING: "500"}), stored_frames(spark) as stored:
+        assert rows_of(build()) == expected
+        assert max(frame.count() for frame in stored["checkpointed"]) == 200
+
+
+def test_the_one_shot_table_stores_only_its_hot_location(spark):
+    reports = with_a_hot_location(spark), indicators(spark)
+    assert_only_hot_rows_are_stored(spark, lambda: stages.one_shot_table(*reports))

@@ -72,3 +72,9 @@ def assert_only_hot_rows_are_stored(spark, build):
 def test_the_one_shot_table_stores_only_its_hot_location(spark):
     reports = with_a_hot_location(spark), indicators(spark)
     assert_only_hot_rows_are_stored(spark, lambda: stages.one_shot_table(*reports))
+
+
+def test_the_staged_table_stores_only_its_hot_location(spark):
+    cases = indicators(spark)
+    enriched = stages.attach_population(stages.clean_series(with_a_hot_location(spark)), cases)
+    assert_only_hot_rows_are_stored(spark, lambda: stages.staged_table(enriched, cases))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from epipanel.columns import CODE_DAY_KEY
 from epipanel.functions.coverage import unvaccinated_count, unvaccinated_share_from_counts
 from epipanel.functions.numbers import fits_bigint, to_bigint
+from epipanel.operators.division import Division
 from epipanel.operators.keys import mark_orphans
-from epipanel.operators.latest import last_known, latest_rows
+from epipanel.operators.latest import last_known, latest_of_many
 from epipanel.operators.projection import all_present, existing_columns
 from epipanel.session import concurrently, materialize
 from epipanel.warehouse.schema import (
@@ -78,8 +79,8 @@ def classify_days(
     if locations is not None:
         rows = mark_orphans(rows, locations, "iso_code", "row_id")
         reason = reason.when(F.col("orphan"), UNKNOWN_CODE)
-    reports = F.count("*").alias("reports")
-    standing = latest_rows(rows.drop("location"), CODE_DAY_KEY, "row_id", reports)
+    reports, division = F.count("*").alias("reports"), Division.of(source, CODE_DAY_KEY)
+    standing = latest_of_many(rows.drop("location"), division, "row_id", reports)
     return _stored(standing.withColumn("reason", reason), rows.withColumn("reason", reason))
 
 

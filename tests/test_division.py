@@ -11,6 +11,8 @@ from epipanel.plans import stages
 from epipanel.quality.series import new_vs_total_cases
 from epipanel.reports.locations import spread_batched_cases
 from epipanel.session import TASK_ROWS_SETTING, small_frame
+from epipanel.warehouse.rows import classify_days
+from epipanel.warehouse.schema import CASE_FACTS
 from tests.support import assert_rows, day, physical_plan, rows_of, settings, stored_frames, table
 
 # With these, every row is sampled, and a table of 40 locations and 20 days takes 40 tasks.
@@ -78,3 +80,9 @@ def test_the_staged_table_stores_only_its_hot_location(spark):
     cases = indicators(spark)
     enriched = stages.attach_population(stages.clean_series(with_a_hot_location(spark)), cases)
     assert_only_hot_rows_are_stored(spark, lambda: stages.staged_table(enriched, cases))
+
+
+def test_facts_are_chosen_in_tasks_of_a_fixed_size(spark):
+    with settings(spark, SMALL_TASKS), stored_frames(spark) as stored:
+        assert classify_days(indicators(spark), [CASE_FACTS]).audit["loaded_rows"] == len(DAYS)
+        assert min(size for frame in stored["checkpointed"] for size in shuffle_sizes(frame)) >= 40

@@ -80,10 +80,16 @@ def combine_cases(new_entries: DataFrame, total_entries: DataFrame) -> DataFrame
     """Align the cells of the two case matrices over all of their locations and dates.
 
     Repeated keys multiply, and an entry without a partner stays, with the other measure null.
+    A location's entries stay together, which makes them far smaller to store and to shuffle.
     """
     new = new_entries.select(*DAY_KEY, "new_cases", F.col("line_id").alias("new_line"))
     total = total_entries.select(*DAY_KEY, "total_cases", F.col("line_id").alias("total_line"))
-    joined = salted_join(new, total, DAY_KEY, "full", left_id="new_line", right_id="total_line")
+    division = divide_join(new, total, DAY_KEY, "location")
+    joined = join_ordinary(new, total, DAY_KEY, "full", division).drop(TASK)
+    if division.is_hot is not None:
+        hot = (side.where(division.is_hot) for side in (new, total))
+        salted = salted_join(*hot, DAY_KEY, "full", left_id="new_line", right_id="total_line")
+        joined = joined.unionByName(salted)
     return joined.select("date", "location", *CASE_COLUMNS)
 
 

@@ -86,3 +86,12 @@ def test_facts_are_chosen_in_tasks_of_a_fixed_size(spark):
     with settings(spark, SMALL_TASKS), stored_frames(spark) as stored:
         assert classify_days(indicators(spark), [CASE_FACTS]).audit["loaded_rows"] == len(DAYS)
         assert min(size for frame in stored["checkpointed"] for size in shuffle_sizes(frame)) >= 40
+
+
+def test_the_case_entries_of_a_location_stay_together(spark):
+    entries = indicators(spark).withColumnRenamed("row_id", "line_id")
+    with settings(spark, SMALL_TASKS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        combined = stages.combine_cases(entries, entries)
+        assert len(shuffle_sizes(combined)) == 2
+        placed = rows_of(combined.select("location", F.spark_partition_id()))
+    assert list(placed.values()) == [20] * 40

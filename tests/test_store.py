@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epipanel.errors import EpipanelError, UnsafeWriteError
 from epipanel.session import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
 from epipanel.sources.files import Folder
-from epipanel.sources.inputs import open_rows
+from epipanel.sources.inputs import fingerprint, open_rows
 from epipanel.sources.releases import publish_release
 from epipanel.sources.store import StoredTable
 from tests.support import assert_rows, failing_always, files_below, rows_of
@@ -140,3 +140,12 @@ def test_only_a_single_machine_may_go_without_a_shared_folder():
     session.sparkContext.master = "local[2]"
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+@pytest.mark.parametrize("size", [0, 1000])
+def test_a_fingerprint_is_the_exact_sum_of_hashes_without_decimals(spark, size):
+    rows = spark.range(size)
+    hashes = [row[0] for row in rows.select(F.xxhash64("id")).collect()]
+    with mock.patch.object(type(rows), "agg", autospec=True, side_effect=type(rows).agg) as agg:
+        assert fingerprint(spark, rows) == f"{size}:{sum(hashes) if size else None}"
+    assert "decimal" not in str(agg.call_args).lower()

@@ -11,7 +11,7 @@ are read once: everything after that works on one row of sums per location.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from epipanel.models.regression import (
     invert_covariance,
     regression_rows,
 )
-from epipanel.operators.matrices import sum_over_batches
+from epipanel.operators.matrices import slices, sum_over_batches
 from epipanel.panel import location_attributes
 from epipanel.session import materialize, small_frame
 
@@ -128,10 +128,13 @@ def _fit_regressions(
     shape = (len(models), width, width)
     outcome, terms = 1, np.r_[0, 2:width]
 
+    def total(contribution: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+        return sum_over_batches(table, lambda batch: sum(map(contribution, slices(batch))), shape)
+
     def summed_products(batch: pd.DataFrame) -> np.ndarray:
         return np.array([products.sum(axis=0) for products in _products(batch, models, scale)])
 
-    grams = sum_over_batches(table, summed_products, shape)
+    grams = total(summed_products)
     inverses = [invert_covariance(gram[np.ix_(terms, terms)]) for gram in grams]
     if any(inverse is None for inverse in inverses):
         return None
@@ -142,7 +145,7 @@ def _fit_regressions(
         scores = map(np.matmul, _products(batch, models, scale), residual_weights)
         return np.array([score.T @ score for score in scores])
 
-    spreads = sum_over_batches(table, score_products, shape)[:, terms][:, :, terms]
+    spreads = total(score_products)[:, terms][:, :, terms]
     return coefficients, inverses @ spreads @ inverses
 
 

@@ -7,6 +7,7 @@ A *model* is an array whose first row is the mean and whose other rows are the c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.errors import ConvergenceError
-from epipanel.operators.matrices import array_sum
+from epipanel.operators.matrices import array_sum, slices
 
 _MAX_EM_STEPS = 20_000
 _SETTLED = 1e-4
@@ -58,7 +59,7 @@ def with_constant(values: np.ndarray) -> np.ndarray:
 
 
 def _pattern_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in chain.from_iterable(map(slices, batches)):
         values = with_constant(np.nan_to_num(np.stack(batch["values"])))
         weights = np.stack(batch["weights"])
         sums = [

@@ -17,6 +17,11 @@ def array_sum(name: str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(name))))
 
 
+def slices(batch: pd.DataFrame, rows: int = 500) -> Iterator[pd.DataFrame]:
+    """A batch in short runs of rows, for work that takes a whole matrix for each row."""
+    return (batch.iloc[start : start + rows] for start in range(0, len(batch), rows))
+
+
 def sum_over_batches(
     frame: DataFrame, contribution: Callable[[pd.DataFrame], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

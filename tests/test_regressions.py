@@ -11,6 +11,7 @@ from epipanel.models import queries
 from epipanel.models.fixed_effects import two_way_fixed_effects
 from epipanel.models.imputation import imputed_attribute_regression
 from epipanel.models.likelihood import poisson_rate_model
+from epipanel.models.normal_model import _pattern_sums
 from epipanel.models.regression import ADJUSTED_FOR, DAILY_PREDICTORS, adjusted_outcome_regression
 from epipanel.models.solvers import conjugate_gradient, maximize
 from epipanel.panel import observations
@@ -197,3 +198,11 @@ def test_solvers_fail_clearly():
     noise = np.random.default_rng(6)
     with pytest.raises(ConvergenceError, match="noise did not converge"):
         conjugate_gradient(lambda x: noise.normal(size=9), np.ones(9), np.ones(9), 1e-9, "noise")
+
+
+def test_the_matrices_of_a_large_batch_are_made_a_few_at_a_time():
+    patterns = [f"{n:011b}" for n in range(2000)]
+    batch = pd.DataFrame({"pattern": patterns, "values": [[2.0]] * 2000, "weights": [[1]] * 2000})
+    parts = list(_pattern_sums(iter([batch])))
+    assert max(map(len, parts)) <= 500
+    assert list(pd.concat(parts)["sums"].sum()) == [2000, 4000, 4000, 8000]

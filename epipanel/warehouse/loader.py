@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.errors import EpipanelError, KeyViolationError, UnsafeWriteError
 from epipanel.functions.csv_text import STANDARD, Conventions
 from epipanel.operators.projection import all_present
-from epipanel.session import concurrently, small_frame
+from epipanel.session import concurrently, small_frame, tasks_for
 from epipanel.sources.inputs import Source, open_rows
 from epipanel.sources.store import StoredTable
 from epipanel.warehouse import rows
@@ -161,7 +161,8 @@ def publish_flat_table(
 
 def verify_keys(table: DataFrame, spec: TableSpec, locations: DataFrame | None) -> int:
     """Count the rows; fail unless keys are complete, unique and, if given, among ``locations``."""
-    keys = table.groupBy(*spec.key).agg(F.count("*").alias("rows"))
+    by_code = table.repartition(tasks_for(table.sparkSession, table.count()), "iso_code")
+    keys = by_code.groupBy(*spec.key).agg(F.count("*").alias("rows"))
     problem = F.when(~all_present(spec.key), "null_key").when(F.col("rows") > 1, "repeated_key")
     example = F.when(problem.isNotNull(), F.concat_ws(" ", problem, *spec.key))
     summary = F.sum("rows").alias("rows"), F.min(example).alias("example")

@@ -1,6 +1,7 @@
 """More rows make more tasks, not larger ones, and only hot keys take the costly paths."""
 
 import re
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from epipanel.plans import stages
 from epipanel.quality.series import new_vs_total_cases
 from epipanel.reports.locations import spread_batched_cases
 from epipanel.session import TASK_ROWS_SETTING, small_frame
+from epipanel.warehouse.loader import verify_keys
 from epipanel.warehouse.rows import classify_days
 from epipanel.warehouse.schema import CASE_FACTS
 from tests.support import assert_rows, day, physical_plan, rows_of, settings, stored_frames, table
@@ -95,3 +97,11 @@ def test_the_case_entries_of_a_location_stay_together(spark):
         assert len(shuffle_sizes(combined)) == 2
         placed = rows_of(combined.select("location", F.spark_partition_id()))
     assert list(placed.values()) == [20] * 40
+
+
+def test_keys_are_verified_in_tasks_of_a_fixed_size(spark):
+    facts = indicators(spark)
+    spy = mock.patch.object(type(facts), "first", autospec=True, side_effect=type(facts).first)
+    with settings(spark, SMALL_TASKS), spy as first:
+        assert verify_keys(facts, CASE_FACTS, None) == len(DAYS)
+    assert min(shuffle_sizes(*first.call_args.args)) >= 40

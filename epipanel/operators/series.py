@@ -15,18 +15,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from epipanel.functions.numbers import clamp
 from epipanel.operators.hot_keys import MAX_PIECES, hottest, max_pieces, piece_rows, sample_keys
 from epipanel.operators.latest import last_present
-from epipanel.operators.projection import all_present, computed_once
+from epipanel.operators.projection import all_present, columns_of_type, computed_once
 
 # The segment number of every row of a series that is small enough to stay whole.
 UNCUT = -1
 
 _SEGMENT = "_segment"
 _SAMPLED_ROWS_PER_SEGMENT = 8
+# Days serve as segments while none has more than so many times the rows of an even segment.
+_LARGEST_WHOLE_DAY = 4
 
 
 @dataclass(frozen=True)
@@ -167,11 +170,16 @@ def _cut(
     """The rows with their segment, and the test for whether a row's series is cut."""
     fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
     if keys:
-        sample = sample_keys(frame, [fingerprint.alias("key")])
-        hot = dict(hottest(sample.groupBy("key").agg(F.sum("rows").alias("rows"))).collect())
+        by_date = order[0] in columns_of_type(frame, "date")
+        day = F.unix_date(order[0]) if by_date else F.lit(None).cast("int")
+        hot = _hot_series(frame, fingerprint, day)
         if not hot:
             return frame.withColumn(_SEGMENT, F.lit(UNCUT)), None
-        is_cut, row_count = fingerprint.isin(list(hot)), sum(hot.values())
+        is_cut = fingerprint.isin([series.key for series in hot])
+        row_count = sum(series.rows for series in hot)
+        even_rows = row_count / _segment_count(frame.sparkSession, row_count)
+        if (daily := _daily_segment(hot, day, even_rows)) is not None:
+            return frame.withColumn(_SEGMENT, F.when(is_cut, daily).otherwise(UNCUT)), is_cut
     else:
         is_cut, row_count = F.lit(True), frame.count()
 
@@ -188,14 +196,44 @@ def _cut(
     return rows.select(*frame.columns, segment), is_cut
 
 
+def _hot_series(frame: DataFrame, fingerprint: Column, day: Column) -> list[Row]:
+    """Per hot ``key``: its ``rows``, those of its ``busiest`` day, and its first and last day."""
+    sample = sample_keys(frame, [fingerprint.alias("key"), day.alias("day")])
+    days = sample.groupBy("key", "day").agg(F.sum("rows").alias("rows"))
+    sizes = days.groupBy("key").agg(
+        F.sum("rows").alias("rows"),
+        F.max("rows").alias("busiest"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    return hottest(sizes).collect()
+
+
+def _daily_segment(hot: Sequence[Row], day: Column, even_rows: float) -> Column | None:
+    """Each day as a segment, which needs no search; None if the days are too large or too many.
+
+    Days that lie outside the sampled ones join the first or the last, and undated rows follow.
+    """
+    edges = {edge for series in hot for edge in (series.first_day, series.last_day)} - {None}
+    if not edges or max(series.busiest for series in hot) > _LARGEST_WHOLE_DAY * even_rows:
+        return None
+    first, last = min(edges), max(edges)
+    if len(hot) * (last - first + 2) > MAX_PIECES:
+        return None
+    return F.when(day.isNull(), last + 1).otherwise(clamp(day, first, last)) - first
+
+
+def _segment_count(spark: SparkSession, row_count: float) -> int:
+    return min(max_pieces(spark), max(2, math.ceil(row_count / piece_rows(spark))))
+
+
 def _search_tree(places: DataFrame, row_count: float) -> list[Column]:
     """Evenly spaced cut points as the levels of a binary search tree, one array per level.
 
     The cut points are sampled once and become literals, so that every later scan and every
     retried task puts a row into the same segment.
     """
-    spark = places.sparkSession
-    segments = min(max_pieces(spark), max(2, math.ceil(row_count / piece_rows(spark))))
+    segments = _segment_count(places.sparkSession, row_count)
     fraction = min(1.0, segments * _SAMPLED_ROWS_PER_SEGMENT / max(row_count, 1))
     in_order = F.sort_array(F.collect_list(places.columns[0]))
     spaced = F.filter(in_order, lambda _, index: index % _SAMPLED_ROWS_PER_SEGMENT == 0)

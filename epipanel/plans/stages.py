@@ -33,6 +33,7 @@ from epipanel.functions.coverage import (
     vaccination_level,
 )
 from epipanel.functions.numbers import finite, per_100k
+from epipanel.operators.division import Division
 from epipanel.operators.joins import TASK, divide_join, join_ordinary, lookup_join, salted_join
 from epipanel.operators.projection import existing_columns, require_columns, select_finite
 from epipanel.operators.series import Series
@@ -58,16 +59,19 @@ def clean_series(reports: DataFrame, position: str = "row_id", sort: bool = Fals
     return _cleaned(Series.of(measured, ["location"], ["date", position], sort=sort))
 
 
-def attach_population(cleaned: DataFrame, indicators: DataFrame) -> DataFrame:
+def attach_population(
+    cleaned: DataFrame, indicators: DataFrame, division: Division | None = None
+) -> DataFrame:
     """Add each location's population and how many of its people are unvaccinated.
 
-    Rows of unknown locations stay, without a population. Nothing is clamped.
+    Rows of unknown locations stay, without a population. Nothing is clamped. If the ``division``
+    of the rows by location is known, giving it can save a pass over them.
     """
     require_columns(
         cleaned, ["row_id", "location", "people_vaccinated", COVERAGE], "cleaned vaccinations"
     )
     require_columns(indicators, ["row_id", "location", "population"], "indicators")
-    joined = lookup_join(cleaned, location_attributes(indicators), ["location"], "row_id")
+    joined = lookup_join(cleaned, location_attributes(indicators), ["location"], "row_id", division)
     return joined.select(
         *cleaned.columns,
         "population",
@@ -84,7 +88,7 @@ def combine_cases(new_entries: DataFrame, total_entries: DataFrame) -> DataFrame
     """
     new = new_entries.select(*DAY_KEY, "new_cases", F.col("line_id").alias("new_line"))
     total = total_entries.select(*DAY_KEY, "total_cases", F.col("line_id").alias("total_line"))
-    division = divide_join(new, total, DAY_KEY, "location")
+    division = divide_join(new_entries, total_entries, DAY_KEY, "location", record="line_id")
     joined = join_ordinary(new, total, DAY_KEY, "full", division).drop(TASK)
     if division.is_hot is not None:
         hot = (side.where(division.is_hot) for side in (new, total))
@@ -97,11 +101,12 @@ def staged_table(enriched: DataFrame, cases: DataFrame, horizon: int = HORIZON)
     """The analysis table over the days that have both vaccinations and a case entry.
 
     The look-ahead counts the rows that are left after this join. Unknown values stay null.
+    ``cases`` is read up to three times, so store the result of :func:`combine_cases` first.
     """
     require_columns(enriched, ["row_id", *DAY_KEY, COVERAGE, "population"], "enriched vaccinations")
     require_columns(cases, [*DAY_KEY, *CASE_COLUMNS], "combined cases")
     entries = select_finite(cases, [*DAY_KEY, *CASE_COLUMNS])
-    parts = _joined_series(enriched, entries, "inner", ["date", "row_id", *CASE_COLUMNS])
+    parts, _ = _joined_series(enriched, entries, "inner", ["date", "row_id", *CASE_COLUMNS])
     days = (series.lead("new_cases", horizon, "future_new_cases").rows() for series in parts)
     table = _with_outcomes(_stacked(*days))
     wanted = [*DAY_KEY, *CLEANED_MEASURES, "population", *UNVACCINATED_COLUMNS, *CASE_COLUMNS]
@@ -118,11 +123,11 @@ def one_shot_table(
     require_columns(indicators, ["row_id", *DAY_KEY, "population", *CASE_COLUMNS], "indicators")
     require_columns(vaccinations, ["people_vaccinated", COVERAGE], "vaccination reports")
     reports, cases = _wanted_measures(vaccinations, "row_id"), _case_reports(indicators)
-    parts = _joined_series(reports, cases, "left", ["date", "row_id", "case_id"])
+    parts, division = _joined_series(reports, cases, "left", ["date", "row_id", "case_id"])
     # A left join only repeats reports, so filling after it gives the same values as filling before
     # it, and shares its shuffle with the look-ahead.
     cleaned = (_cleaned(series.lead("new_cases", horizon, "future_new_cases")) for series in parts)
-    table = _with_outcomes(attach_population(_stacked(*cleaned), indicators))
+    table = _with_outcomes(attach_population(_stacked(*cleaned), indicators, division))
     wanted = [*DAY_KEY, *CLEANED_MEASURES, "population", *CASE_COLUMNS, *UNVACCINATED_COLUMNS]
     return table.select(*existing_columns(table, wanted), *_OUTCOME_COLUMNS).fillna(0.0)
 
@@ -199,17 +204,17 @@ def _case_reports(indicators: DataFrame) -> DataFrame:
 
 def _joined_series(
     reports: DataFrame, cases: DataFrame, how: str, order: list[str]
-) -> list[Series]:
+) -> tuple[list[Series], Division]:
     """The same-day join as series: those of ordinary locations and, if there are any, hot ones.
 
     The former are shuffled once, for the join and all windows. Cutting a hot series takes several
-    passes, so only those are stored.
+    passes, so only those are stored. The division tells the two kinds apart.
     """
     division = divide_join(reports, cases, DAY_KEY, "location")
     joined = join_ordinary(reports, cases, DAY_KEY, how, division)
     ordinary = Series.of_short(joined, [TASK, "location"], order)
     if division.is_hot is None:
-        return [ordinary]
+        return [ordinary], division
     reports, cases = materialize(reports.where(division.is_hot)), cases.where(division.is_hot)
     if "case_id" not in cases.columns:
         # Case entries can be equal in every column. A stored id spreads even those over tasks.
@@ -217,7 +222,7 @@ def _joined_series(
         order = [*order, "case_id"]
     cases = materialize(cases)
     joined = salted_join(reports, cases, DAY_KEY, how, left_id="row_id", right_id="case_id")
-    return [ordinary, Series.of(materialize(joined), ["location"], order)]
+    return [ordinary, Series.of(materialize(joined), ["location"], order)], division
 
 
 def _stacked(*parts: DataFrame) -> DataFrame:

@@ -5,17 +5,28 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
+from epipanel.operators import joins
 from epipanel.operators.division import Division
 from epipanel.operators.hot_keys import HOT_ROWS_SETTING
 from epipanel.operators.latest import latest_of_many, latest_rows
-from epipanel.plans import stages
+from epipanel.plans import jobs, stages
+from epipanel.quality.queries import staged_vs_one_shot
 from epipanel.quality.series import new_vs_total_cases
 from epipanel.reports.locations import spread_batched_cases
-from epipanel.session import TASK_ROWS_SETTING, small_frame
+from epipanel.session import TASK_ROWS_SETTING, materialize, small_frame
 from epipanel.warehouse.loader import verify_keys
 from epipanel.warehouse.rows import classify_days
 from epipanel.warehouse.schema import CASE_FACTS
-from tests.support import assert_rows, day, physical_plan, rows_of, settings, stored_frames, table
+from tests.support import (
+    assert_rows,
+    day,
+    lines_table,
+    physical_plan,
+    rows_of,
+    settings,
+    stored_frames,
+    table,
+)
 
 # With these, every row is sampled, and a table of 40 locations and 20 days takes 40 tasks.
 SMALL_TASKS = {
@@ -99,6 +110,33 @@ def test_the_case_entries_of_a_location_stay_together(spark):
     assert list(placed.values()) == [20] * 40
 
 
+def test_comparing_the_tables_parses_the_case_files_once(spark, awkward_dir, as_if_huge):
+    with stored_frames(spark) as stored:
+        result = staged_vs_one_shot(spark, awkward_dir)
+    frames = [result, *stored["checkpointed"], *stored["written"]]
+    assert sum("posexplode" in physical_plan(frame) for frame in frames) == 1
+
+
+def test_only_sampled_case_lines_are_split_to_divide_their_join(spark):
+    lines = lines_table(spark, {"a.csv": ["date,A,B", *(f"{day(d)},1,2" for d in range(300))]})
+    with mock.patch.object(Division, "of_sizes", wraps=Division.of_sizes) as of_sizes:
+        cases, _ = jobs.read_case_matrices(spark, *[materialize(lines)] * 2)
+    assert_rows(cases, [("A", 1.0, 1.0), ("B", 2.0, 2.0)] * 300, *cases.columns[1:])
+    steps = re.findall(r"split\(line|xxhash64\(line_id", physical_plan(of_sizes.call_args.args[0]))
+    assert steps == ["split(line", "xxhash64(line_id"] * 2
+
+
+def test_a_large_population_lookup_does_not_repeat_the_one_shot_join(spark):
+    reports = with_a_hot_location(spark), indicators(spark)
+    expected = rows_of(stages.one_shot_table(*reports))
+    spy = mock.patch.object(joins, "sample_keys", wraps=joins.sample_keys)
+    with settings(spark, SMALL_TASKS), spy as sampled:
+        result = stages.one_shot_table(*reports)
+        assert "_salt" in physical_plan(result)
+        assert rows_of(result) == expected
+        assert not any("Join" in physical_plan(call.args[0]) for call in sampled.call_args_list)
+
+
 def test_keys_are_verified_in_tasks_of_a_fixed_size(spark):
     facts = indicators(spark)
     spy = mock.patch.object(type(facts), "first", autospec=True, side_effect=type(facts).first)

@@ -120,6 +120,32 @@ def test_a_day_with_a_third_of_all_rows_is_cut_into_even_segments(spark):
     assert max(sizes.values()) < 200_000 / 10
 
 
+def test_a_series_of_even_days_is_cut_by_day(spark, as_if_huge):
+    dates = [None, *map(day, range(0, 60, 2))]
+    rows = [("hot", dates[n % 31], n, None if n % 7 else float(n)) for n in range(310)]
+    rows += [("cold", dates[n], 400 + n, 1.0) for n in range(5)]
+    series = Series.of(small_frame(spark, rows, SCHEMA), ["key"], ORDER)
+    parts = [(key, date, (date or day(59)) - day(0)) for key, date, *_ in rows]
+    parts = [(key, date, age.days if key == "hot" else UNCUT) for key, date, age in parts]
+    assert_rows(series.with_segment("part").rows(), parts, "key", "date", "part")
+
+    expected = [
+        (*row, in_order[n + 14][3] if n + 14 < len(in_order) else None)
+        for in_order in in_series(filled(rows))
+        for n, row in enumerate(in_order)
+    ]
+    assert_rows(series.forward_fill(["value"]).lead("value", 14, "ahead").rows(), expected)
+
+
+def test_days_that_the_sample_misses_keep_their_place(spark):
+    dates = [day(-500), day(-300), day(700), day(900), None, *(day(n % 50) for n in range(20_000))]
+    rows = [("hot", date, n, None if n % 997 > 2 else float(n)) for n, date in enumerate(dates)]
+    with settings(spark, {HOT_ROWS_SETTING: "15000"}):
+        series = Series.of(small_frame(spark, rows, SCHEMA), ["key"], ORDER)
+    assert len(rows_of(series.with_segment("part").rows(), "date", "part")) == len(set(dates))
+    assert_rows(series.forward_fill(["value"]).rows(), filled(rows))
+
+
 def test_retried_tasks_do_not_change_the_result(spark, as_if_huge):
     rows = skewed_rows(6)
     frame = failing_once(small_frame(spark, rows, SCHEMA))
